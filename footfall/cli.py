@@ -47,7 +47,7 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
             if dataclasses.is_dataclass(parameter.annotation):
                 group = command.add_argument_group(parameter.name, inspect.getdoc(parameter.annotation))
                 for field in dataclasses.fields(parameter.annotation):
-                    _add_option(group, field.name, field.type, field.default)
+                    _add_option(group, field.name, field.type, getattr(parameter.default, field.name))
             else:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser

@@ -50,6 +50,11 @@ def wall_clock() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def in_utc(instant: ColumnOrName) -> Column:
+    """An instant, such as a broker's timestamp, as the zone-less time that it was in UTC."""
+    return moment(UNIX_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
+
+
 def elapsed(start: ColumnOrName, end: ColumnOrName, unit: timedelta = MICROSECOND) -> Column:
     """The whole units from `start` to `end`, negative if `end` is earlier."""
     return F.call_function("div", column(end) - column(start), F.lit(unit))

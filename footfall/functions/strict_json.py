@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName, column, compute_once
 
-# A JSON number that has a fraction, an exponent or both.
-_FRACTIONAL = r"-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)"
+# A number as JSON writes it.
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def allow_repeated_names(spark: SparkSession) -> None:
@@ -75,10 +75,10 @@ def scalar_text(value: ColumnOrName) -> Column:
     return F.when(~is_container(value), F.try_variant_get(value, "$", "string"))
 
 
-def quote_fractions(text: ColumnOrName, names: Sequence[str]) -> Column:
-    """JSON text in which fractional numbers under the given names have become strings.
+def quote_numbers(text: ColumnOrName, names: Sequence[str]) -> Column:
+    """JSON text in which the numbers under the given names have become strings.
 
     A variant keeps a number's value but not its spelling, and would make one id of 1.5 and 1.50.
     """
     alternatives = "|".join(map(re.escape, names))
-    return F.regexp_replace(text, rf'("(?:{alternatives})"\s*:\s*)({_FRACTIONAL})', '$1"$2"')
+    return F.regexp_replace(text, rf'("(?:{alternatives})"\s*:\s*)({_NUMBER})', '$1"$2"')

@@ -15,7 +15,7 @@ def with_payload_fields(events: DataFrame, *names: str, as_json: Sequence[str] =
     A field is null unless the payload is a JSON object and the field is a string, number or
     boolean. The fields in `as_json` are added as variants, for callers that need their kind.
     """
-    parsed = strict_json.with_json(events, "_json", strict_json.quote_fractions("event_data", names))
+    parsed = strict_json.with_json(events, "_json", strict_json.quote_numbers("event_data", names))
     split = compute_once(parsed, _fields=strict_json.members("_json", [*names, *as_json]))
     texts = {name: strict_json.scalar_text(F.col("_fields")[name]) for name in names}
     variants = {name: F.col("_fields")[name] for name in as_json}

@@ -108,13 +108,20 @@ def encode_event(payload: ColumnOrName = "event_data") -> Column:
     )
 
 
+def with_wire_text(events: DataFrame, name: str) -> DataFrame:
+    """Add stored events' wire JSON. A stored payload that is no JSON object is left out."""
+    payload = F.when(strict_json.is_object("_payload"), F.col("event_data"))
+    parsed = strict_json.with_json(events, "_payload", "event_data")
+    return parsed.withColumn(name, encode_event(payload)).drop("_payload")
+
+
 def _parsed(rows: DataFrame, text: str) -> DataFrame:
     """Add `_value`, the parsed text, and for the rare text that needs it `_spelled`.
 
-    That is a second reading in which fractional ids keep their spelling. It cannot serve for
+    That is a second reading in which numeric ids keep their spelling. It cannot serve for
     the payload too, where a field of the same name has to stay a number.
     """
-    quoted = strict_json.quote_fractions(text, list(TEXT_FIELDS.values()))
+    quoted = strict_json.quote_numbers(text, list(TEXT_FIELDS.values()))
     rows = strict_json.with_json(compute_once(rows, _quoted=quoted), "_value", text)
     return strict_json.with_json(rows, "_spelled", F.nullif("_quoted", text)).drop("_quoted")
 

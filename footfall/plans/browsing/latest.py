@@ -1,11 +1,13 @@
 """The newest events of every user and type. Newest means by event time, ties by higher id."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.operators.ranking import BY_EVENT_TIME, top_per_group
+from footfall.operators.ranking import BY_EVENT_TIME, BY_HANDLING, top, top_per_group
 from footfall.plans.browsing.filters import ALL_EVENTS, EVENT_VIEW, EventFilter
 from footfall.sources.event_table import read_events
+from footfall.sources.schemas import POSITION
 
 DEFAULT_USER_EVENTS = 100
 MAX_USER_EVENTS = 1000
@@ -43,6 +45,23 @@ def latest_events_per_user_and_type(
     return newest_per(events, ["user_id", "event_type"], limit)
 
 
+@job
+def event_history(spark: SparkSession, data_dir: str, only: EventFilter = ALL_EVENTS) -> DataFrame:
+    """List all matching events, newest first, without their payloads."""
+    events = only.apply(read_events(spark, data_dir)).select("id", *EVENT_VIEW)
+    return events.orderBy(*map(F.desc, BY_EVENT_TIME))
+
+
+@job
+def last_handled_events(
+    spark: SparkSession, data_dir: str, limit: int = 20, only: EventFilter = ALL_EVENTS
+) -> DataFrame:
+    """List the matching events that the consumer stored last, with their log positions."""
+    events = only.apply(read_events(spark, data_dir))
+    shown = events.select("id", "user_id", "event_type", "source", "event_time", "processed_time", *POSITION)
+    return top(shown, BY_HANDLING, limit, "row_pos")
+
+
 def newest_per(events: DataFrame, keys: list[str], limit: int) -> DataFrame:
     """The `limit` newest events of each group: the keys, `row_pos` from 1, the other columns."""
     others = [name for name in events.columns if name not in keys]

@@ -3,14 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.functions import strict_json
 from footfall.functions.routing import COMPACT_ROUTES, topic_of
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranking import BY_HANDLING
-from footfall.operators.wire import encode_event
+from footfall.operators.wire import with_wire_text
 from footfall.sources.event_table import read_events
 from footfall.sources.storage import output_folder
 
@@ -36,7 +34,4 @@ def keyed_messages(events: DataFrame, routes: Mapping[str, str] = COMPACT_ROUTES
     """One message per event; `key_seq` numbers those of one topic and user as they were handled."""
     routed = events.withColumns({"topic": topic_of("event_type", routes), "msg_key": "user_id"})
     numbered = SlicedWindow(routed, ["topic", "msg_key"], BY_HANDLING).numbered("key_seq")
-    payload = F.when(strict_json.is_object("payload"), F.col("event_data"))
-    return strict_json.with_json(numbered, "payload", "event_data").select(
-        "id", "topic", "msg_key", "key_seq", encode_event(payload).alias("msg_value")
-    )
+    return with_wire_text(numbered, "msg_value").select("id", "topic", "msg_key", "key_seq", "msg_value")

@@ -10,16 +10,23 @@ from footfall.functions.boards import SNAPSHOT_LIFETIME, TOP_TYPES, TOP_USERS
 from footfall.functions.clock import DAY, HOUR, day_start, hour_start, moment
 from footfall.functions.columns import named
 from footfall.functions.grading import DEFAULT_GRADING, Grading, growth_pct
-from footfall.operators.ranking import count_by, leaders
+from footfall.operators.ranking import count_by, leaders, total_by
 from footfall.operators.reports import sections
-from footfall.plans.statistics.event_types import hot_types, top_types
-from footfall.plans.statistics.users import active_users
 from footfall.sources.event_table import as_it_stood, read_events
-from footfall.sources.schemas import BIGINT, INT, TEXT, TIME, layout
+from footfall.sources.schemas import BIGINT, DOUBLE, INT, TEXT, TIME, layout
 from footfall.sources.storage import checkpointed, output_folder
 from footfall.sources.tables import write_report
 from footfall.sources.upsert_table import UpsertTable
 
+ANALYSIS = layout(
+    section=TEXT,
+    rank=INT,
+    member=TEXT,
+    event_count=BIGINT,
+    level=TEXT,
+    previous_count=BIGINT,
+    growth_pct=DOUBLE,
+)
 SNAPSHOT = layout(
     rank=INT, event_type=TEXT, event_count=BIGINT, snapshot_time=TIME, valid_until=TIME
 )
@@ -40,15 +47,9 @@ def hot_data_analysis(
     The snapshot is valid for an hour. Without any events the old one stays.
     """
     events, now = as_it_stood(read_events(spark, data_dir), as_of)
-    hot = checkpointed(hot_types(events, types, grading))
-    if not hot.isEmpty():
-        TopTypesSnapshot(spark, output_folder(spark, out_dir, "hot-data")).replace(hot, now)
-    parts = {
-        "hot_type": hot,
-        "active_user": active_users(events, users, grading),
-        "trend": current_trends(events, now, types, grading),
-    }
-    return sections("section", **{name: _as_members(rows) for name, rows in parts.items()})
+    findings = checkpointed(analyse_boards(_recounted_boards(events, now), now, types, users, grading))
+    TopTypesSnapshot(spark, output_folder(spark, out_dir, "hot-data")).replace(findings, now)
+    return findings
 
 
 @job
@@ -66,32 +67,50 @@ class TopTypesSnapshot:
     def __init__(self, spark: SparkSession, out_dir: str):
         self._table = UpsertTable(spark, f"{out_dir}/top_types_snapshot", SNAPSHOT, ["rank"])
 
-    def replace(self, ranked: DataFrame, now: datetime) -> None:
-        """Store the ranked types as the snapshot taken at `now`."""
-        validity = {"snapshot_time": moment(now), "valid_until": moment(now + SNAPSHOT_LIFETIME)}
-        self._table.replace(self._table.next_batch_id(), ranked.withColumns(validity))
+    def replace(self, findings: DataFrame, now: datetime) -> None:
+        """Store the hot types of an analysis run at `now`, unless it found none."""
+        hot = findings.where(F.col("section") == "hot_type").withColumnRenamed("member", "event_type")
+        if not hot.isEmpty():
+            validity = {"snapshot_time": moment(now), "valid_until": moment(now + SNAPSHOT_LIFETIME)}
+            self._table.replace(self._table.next_batch_id(), hot.withColumns(validity))
 
     def read(self, now: datetime) -> DataFrame:
         """The snapshot's entries, or none if it has run out by `now`."""
         return self._table.read().where(F.col("valid_until") > moment(now))
 
 
-def current_trends(
-    events: DataFrame, now: datetime, size: int = TOP_TYPES, grading: Grading = DEFAULT_GRADING
+def analyse_boards(
+    counters: DataFrame,
+    now: datetime,
+    types: int = TOP_TYPES,
+    users: int = TOP_USERS,
+    grading: Grading = DEFAULT_GRADING,
 ) -> DataFrame:
-    """This hour's top types that rose or fell markedly against the top list of the hour before.
+    """Sections `hot_type`, `active_user` and `trend`, from the counters of the boards.
 
-    A type that missed the earlier list counts as new, whatever its count was then.
+    A trend compares this hour's top list with that of the hour before. A type that missed the
+    earlier list counts as new, whatever its count was then.
     """
+
+    def leading(board: str, size: int, bucket_start: Column = moment(None)) -> DataFrame:
+        wanted = (F.col("board") == board) & F.col("bucket_start").eqNullSafe(bucket_start)
+        return leaders(counters.where(wanted).select("member", "event_count"), "member", size)
+
     hour = hour_start(moment(now))
-    current = top_types(events.where(_processed_in(hour, HOUR)), size)
-    previous = top_types(events.where(_processed_in(hour - HOUR, HOUR)), size)
-    return (
-        current.join(previous.select("event_type", *named(before="event_count")), "event_type", "left")
-        .select("rank", "event_type", "event_count", F.zeroifnull("before").alias("previous_count"))
+    previous = leading("hourly", types, hour - HOUR).select("member", *named(before="event_count"))
+    trends = (
+        leading("hourly", types, hour)
+        .join(previous, "member", "left")
+        .withColumn("previous_count", F.zeroifnull("before"))
         .where(grading.is_trend("event_count", "previous_count"))
         .withColumn("growth_pct", growth_pct("event_count", "previous_count"))
     )
+    return sections(
+        "section",
+        hot_type=leading("type", types).withColumn("level", grading.hot_level("event_count")),
+        active_user=leading("user", users).withColumn("level", grading.activity_level("event_count")),
+        trend=trends,
+    ).select(*ANALYSIS.names)
 
 
 def dashboard(events: DataFrame, now: datetime) -> DataFrame:
@@ -129,5 +148,10 @@ def _processed_in(start: Column, length: timedelta) -> Column:
     return (F.col("processed_time") >= start) & (F.col("processed_time") < start + length)
 
 
-def _as_members(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({"event_type": "member", "user_id": "member"})
+def _recounted_boards(events: DataFrame, now: datetime) -> DataFrame:
+    """The counters that an analysis at `now` reads, from one count by type and one by user."""
+    is_recent = _processed_in(hour_start(moment(now)) - HOUR, 2 * HOUR)
+    hour = F.when(is_recent, hour_start("processed_time"))
+    hours = checkpointed(count_by(events, *named(member="event_type", bucket_start=hour)))
+    users = count_by(events, *named(member="user_id"))
+    return sections("board", hourly=hours.dropna(), type=total_by(hours, "member"), user=users)

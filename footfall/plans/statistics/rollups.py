@@ -1,14 +1,16 @@
-"""The hourly and daily counts per type, by event time."""
+"""The hourly and daily counts per type."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.functions.clock import date_of, day_start, within_dates
+from footfall.functions.boards import TOP_TYPES
+from footfall.functions.clock import date_of, day_key, day_start, hour_key, within_dates
 from footfall.functions.grading import DEFAULT_GRADING, Grading
 from footfall.operators.ranges import hourly_counts
-from footfall.operators.ranking import total_by
+from footfall.operators.ranking import top_per_group, total_by
 from footfall.operators.reports import sections
 from footfall.sources.event_table import read_events
 from footfall.sources.storage import checkpointed, output_folder
@@ -42,3 +44,13 @@ def rebuild_time_rollups(
         return table.drop("event_date")
 
     return sections("grain", hour=stored(hours, "hourly_counts"), day=stored(days, "daily_counts"))
+
+
+@job
+def top_types_per_period(spark: SparkSession, data_dir: str, size: int = TOP_TYPES) -> DataFrame:
+    """Rank the top types of every hour and day of processing time, also of expired boards."""
+    keys = F.explode(F.array(hour_key("hour_start"), day_key("hour_start")))
+    hours = hourly_counts(read_events(spark, data_dir), "processed_time")
+    counts = total_by(hours.withColumn("period", keys), "period", "event_type")
+    ranked = top_per_group(counts, ["period"], ["event_count", "event_type"], size)
+    return ranked.select("period", "rank", "event_type", "event_count")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import UNIX_EPOCH, moment
+from footfall.functions.clock import in_utc
 from footfall.functions.columns import named
 from footfall.sources.append_table import AppendTable
 from footfall.sources.schemas import TEXT, TIME, layout
@@ -57,13 +57,12 @@ def write_kafka(messages: DataFrame, servers: str, prefix: str = "") -> None:
 
 def from_kafka_rows(rows: DataFrame, prefix: str = "") -> DataFrame:
     """Rows of the Kafka source in the layout of `topic_records`, with broker times in UTC."""
-    since_epoch = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros("timestamp")
     return rows.select(
         *named(
             topic=F.substr("topic", F.lit(len(prefix) + 1)),
             partition_no="partition",
             offset_no="offset",
-            logged_at=moment(UNIX_EPOCH) + since_epoch,
+            logged_at=in_utc("timestamp"),
             msg_key=F.col("key").cast("string"),
             msg_value=F.col("value").cast("string"),
         )

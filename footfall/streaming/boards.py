@@ -84,12 +84,17 @@ class LiveBoards:
         now = _latest_write(self.table.read(F.col("board") == "type"))
         return unexpired(self.table.read(), now).select("board", "bucket", "member", "event_count")
 
-    def update(self, changed: DataFrame, batch_id: int) -> None:
-        """Store the changed counters, and remove the buckets that no late row can revive."""
+    def update(self, changed: DataFrame, batch_id: int) -> datetime | None:
+        """Store the changed counters, and remove the buckets that no late row can revive.
+
+        Returns the time of the latest write to any board.
+        """
         with cached(changed):
             types = self.table.before(batch_id, F.col("board") == "type")
-            is_dead = is_past_revival(_latest_write(changed.unionByName(types)))
-            self.table.upsert(batch_id, changed.where(~is_dead), self.table.before(batch_id, is_dead))
+            now = _latest_write(changed.unionByName(types))
+            dead = self.table.before(batch_id, is_past_revival(now))
+            self.table.upsert(batch_id, changed.where(~is_past_revival(now)), removed=dead)
+        return now
 
 
 def _latest_write(counters: DataFrame) -> datetime | None:

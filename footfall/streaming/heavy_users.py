@@ -12,7 +12,7 @@ from footfall.functions.columns import named
 from footfall.sources.schemas import BIGINT, DATE, TEXT, layout
 from footfall.sources.storage import output_folder
 from footfall.sources.upsert_table import UpsertTable
-from footfall.streaming.runner import DRAIN, Pace, run, stream_table
+from footfall.streaming.runner import DRAIN, Pace, run, stream_table, upserting_into
 
 _DAYS = layout(processed_date=DATE, day_events=BIGINT, users=ArrayType(layout(item=TEXT, count=BIGINT)))
 
@@ -43,7 +43,7 @@ def approx_heavy_users(
         .groupBy(date_of("processed_time").alias("processed_date"))
         .agg(*named(day_events=F.count("*"), users=sketch))
     )
-    run(summaries, lambda rows, batch_id: days.upsert(batch_id, rows), folder, "heavy_users", pace)
+    run(summaries, upserting_into(days), folder, "heavy_users", pace)
     return (
         days.read()
         .select("processed_date", F.inline("users").alias("user_id", "approx_events"), "day_events")

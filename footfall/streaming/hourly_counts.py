@@ -11,7 +11,15 @@ from footfall.functions.columns import named
 from footfall.sources.schemas import BIGINT, TEXT, TIME, layout
 from footfall.sources.storage import output_folder
 from footfall.sources.upsert_table import UpsertTable
-from footfall.streaming.runner import DRAIN, Pace, await_all, paced_writer, start, stream_table
+from footfall.streaming.runner import (
+    DRAIN,
+    Pace,
+    await_all,
+    paced_writer,
+    start,
+    stream_table,
+    upserting_into,
+)
 
 _KEY = layout(hour_start=TIME, event_type=TEXT)
 _COUNTS = layout(_KEY, on_time_count=BIGINT, late_count=BIGINT, corrected_count=BIGINT)
@@ -41,7 +49,7 @@ def stream_hourly_counts_with_late_rows(
     )
     side_table = paced_writer(events.where(late), folder, "late_events", pace).format("parquet")
     await_all(
-        start(counts, lambda rows, batch_id: table.upsert(batch_id, rows), folder, "hourly_counts", pace),
+        start(counts, upserting_into(table), folder, "hourly_counts", pace),
         side_table.start(f"{folder}/late_events"),
     )
     return table.read()

@@ -12,8 +12,12 @@ from footfall.functions.strict_json import allow_repeated_names
 from footfall.sources.schemas import TABLES
 from footfall.sources.storage import Folder
 from footfall.sources.tables import table_entry
+from footfall.sources.upsert_table import UpsertTable
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, int], object]
+
+# Without this, even the smallest cached batch is written as one file per shuffle partition.
+_FIT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 @dataclass(frozen=True)
@@ -67,8 +71,15 @@ def start(
     A batch is acknowledged in the checkpoint only after `handle` has returned. After a failure
     the same batch comes again under the same number, so a handler must be safe to repeat.
     """
+
+    def handle_in_fitting_tasks(batch: DataFrame, batch_id: int) -> None:
+        # The batch's session is the stream's own, so the caller's settings stay as they are.
+        batch.sparkSession.conf.set(_FIT_CACHED_PARTITIONS, "true")
+        handle(batch, batch_id)
+
     allow_repeated_names(stream.sparkSession)
-    return paced_writer(stream, out_dir, name, pace).outputMode("update").foreachBatch(handle).start()
+    writer = paced_writer(stream, out_dir, name, pace).outputMode("update")
+    return writer.foreachBatch(handle_in_fitting_tasks).start()
 
 
 def run(stream: DataFrame, handle: BatchHandler, out_dir: str, name: str, pace: Pace) -> None:
@@ -76,6 +87,19 @@ def run(stream: DataFrame, handle: BatchHandler, out_dir: str, name: str, pace:
     await_all(start(stream, handle, out_dir, name, pace))
 
 
+def upserting_into(table: UpsertTable) -> BatchHandler:
+    """A handler that stores the rows which a streaming aggregate has updated."""
+
+    def handle(updated: DataFrame, batch_id: int) -> None:
+        if batch_id < table.next_batch_id():
+            # The table has this batch already, but Spark's state advances only if it is computed.
+            updated.write.format("noop").mode("overwrite").save()
+        else:
+            table.upsert(batch_id, updated)
+
+    return handle
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for the queries in turn. If one has failed, stop the later ones and raise its error."""
     try:
