@@ -18,8 +18,8 @@ from footfall.session import task_slots
 
 ROWS_PER_SLICE = 4_000_000
 
-# Bounds the cut points, and with them the summary that is broadcast: two rows per slice.
-MAX_SLICES = 20_000
+# Bounds the cuts, and with them the summary that is broadcast: at most two rows per slice.
+MAX_SLICES = 32_768
 
 _SAMPLES_PER_SLICE = 50
 
@@ -39,13 +39,12 @@ class SlicedWindow:
         wanted = max(task_slots(rows.sparkSession), math.ceil(self.row_count / ROWS_PER_SLICE))
         self._slices = min(wanted, MAX_SLICES)
         self._columns = rows.columns
-        self._rows = self._with_slices(rows, keys, order)
+        self._rows = self._with_slices(rows.withColumn("_position", F.struct(*keys, *order)), keys)
         self._group = F.struct(*keys) if keys else F.struct(F.lit(0))
-        direction = F.desc if descending else F.asc
-        self._in_slice = Window.partitionBy(*keys, "_slice").orderBy(*map(direction, order))
-        self._across_slices = Window.partitionBy("_group").orderBy(direction("_slice"))
-        backwards = F.asc if descending else F.desc
+        forwards, backwards = (F.desc, F.asc) if descending else (F.asc, F.desc)
+        self._in_slice = Window.partitionBy(*keys, "_slice").orderBy(*map(forwards, order))
         self._from_end = Window.partitionBy(*keys, "_slice").orderBy(*map(backwards, order))
+        self._across_slices = Window.partitionBy("_group").orderBy(forwards("_slice"))
 
     def numbered(self, name: str) -> DataFrame:
         """Add each row's place in its group, from 1, as a bigint."""
@@ -55,97 +54,96 @@ class SlicedWindow:
         self,
         sums: Mapping[str, ColumnOrName] | None = None,
         maxima: Mapping[str, ColumnOrName] | None = None,
+        minima: Mapping[str, ColumnOrName] | None = None,
     ) -> DataFrame:
-        """Add sums and maxima over the group's rows up to and including each row.
+        """Add sums, maxima and minima over the group's rows up to and including each row.
 
         Nulls are skipped, and the sum of nothing is 0. The maximum of a struct that starts with
         the ordering columns is the latest such struct, which makes this an as-of join as well.
         """
-        sums, maxima = sums or {}, maxima or {}
-        parts = {name: (F.sum, value) for name, value in sums.items()}
-        parts |= {name: (F.max, value) for name, value in maxima.items()}
-        earlier = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            self._crossing_a_cut()
-            .groupBy("_slice", self._group.alias("_group"))
-            .agg(*(fold(value).alias(f"_before_{name}") for name, (fold, value) in parts.items()))
-            .withColumns(
-                {
-                    f"_before_{name}": fold(f"_before_{name}").over(earlier)
-                    for name, (fold, _) in parts.items()
-                }
-            )
-        )
         so_far = self._in_slice.rowsBetween(Window.unboundedPreceding, 0)
-        local = {f"_local_{name}": fold(value).over(so_far) for name, (fold, value) in parts.items()}
-        totals = {
-            name: F.zeroifnull(f"_local_{name}") + F.zeroifnull(f"_before_{name}") for name in sums
-        }
-        peaks = {name: F.greatest(f"_local_{name}", f"_before_{name}") for name in maxima}
-        return self._combined(local, carried, totals | peaks)
+        earlier = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
+        kinds = ((sums, F.sum, _add), (maxima, F.max, F.greatest), (minima, F.min, F.least))
+        in_slice, of_slice, before_slice, results = {}, {}, {}, {}
+        for wanted, fold, combine in kinds:
+            for name, value in (wanted or {}).items():
+                local, carried = f"_local_{name}", f"_carried_{name}"
+                in_slice[local] = fold(value).over(so_far)
+                of_slice[carried] = fold(value)
+                before_slice[carried] = fold(carried).over(earlier)
+                results[name] = combine(local, carried)
+        summary = self._per_slice(self._crossing_a_cut(), of_slice).withColumns(before_slice)
+        return self._combined(in_slice, summary, results)
 
     def preceding(self, value: ColumnOrName, *names: str) -> DataFrame:
         """Add `value` of the row before under the first name, of the one before that, and so on."""
         reach = len(names)
-        nearest_first = F.sort_array(F.collect_list(F.struct("_back", "_value")))["_value"]
-        earlier_tails = F.collect_list("_tail").over(self._across_slices.rowsBetween(-reach, -1))
-        carried = (
+        last_rows = (
             self._crossing_a_cut()
             .withColumns({"_value": column(value), "_back": F.row_number().over(self._from_end)})
             .where(F.col("_back") <= reach)
-            .groupBy("_slice", self._group.alias("_group"))
-            .agg(nearest_first.alias("_tail"))
-            .withColumn("_tail", F.slice(F.flatten(F.reverse(earlier_tails)), 1, reach))
         )
-        local = {"_place": F.row_number().over(self._in_slice)}
-        results = {}
+        nearest_first = F.sort_array(F.collect_list(F.struct("_back", "_value")))["_value"]
+        earlier_tails = F.collect_list("_tail").over(self._across_slices.rowsBetween(-reach, -1))
+        summary = self._per_slice(last_rows, {"_tail": nearest_first}).withColumn(
+            "_tail", F.slice(F.flatten(F.reverse(earlier_tails)), 1, reach)
+        )
+        in_slice, results = {"_place": F.row_number().over(self._in_slice)}, {}
         for back, name in enumerate(names, start=1):
-            local[f"_local_{name}"] = F.lag(value, back).over(self._in_slice)
-            results[name] = F.when(F.col("_place") > back, F.col(f"_local_{name}")).otherwise(
-                F.get("_tail", back - F.col("_place"))
-            )
-        return self._combined(local, carried, results)
+            local, carried = f"_local_{name}", F.get("_tail", back - F.col("_place"))
+            in_slice[local] = F.lag(value, back).over(self._in_slice)
+            results[name] = F.when(F.col("_place") > back, F.col(local)).otherwise(carried)
+        return self._combined(in_slice, summary, results)
 
-    def _with_slices(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def _with_slices(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add `_slice`, the number of cuts at or before the row, and `_crosses`.
 
-        The cuts are literals, so a task that is run again puts each row in the same slice.
+        The binary search is unrolled into one projection per level, which keeps it in generated
+        code. The cuts are literals, so a task that is run again slices its rows in the same way.
         """
-        position = F.struct(*keys, *order)
-        cuts = self._cuts(rows.select(position.alias("cut")))
-        steps = [2**power for power in reversed(range((self._slices - 1).bit_length()))]
-
-        def bisect(below: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, below + step - 1) <= position, below + step).otherwise(below)
-
-        def shares_group(cut: Column) -> Column:
-            return F.struct(*(cut[key].alias(key) for key in keys)) == F.struct(*keys)
-
-        slice_no = F.aggregate(F.lit(steps).cast("array<int>"), F.lit(0), bisect)
-        lower, upper = F.get(cuts, F.col("_slice") - 1), F.get(cuts, F.col("_slice"))
-        crosses = shares_group(lower) | shares_group(upper) if keys else F.lit(True)
-        return compute_once(rows, _slice=slice_no).withColumn("_crosses", crosses)
-
-    def _cuts(self, positions: DataFrame) -> Column:
-        """Evenly spaced positions from a sample, one fewer than there are slices."""
+        cuts, cut = self._cuts(rows), F.col("_cut")
+        cut_list = ArrayType(rows.schema["_position"].dataType)
+        cuts_own_group = F.struct(*(cut[key].alias(key) for key in keys)) == F.struct(*keys)
+        descent = {
+            "_slice": 2 * F.col("_slice") + F.when(cut <= F.col("_position"), 1).otherwise(0),
+            "_crosses": F.col("_crosses") | cuts_own_group,
+        }
+        rows = rows.withColumns({"_slice": F.lit(0), "_crosses": F.lit(False)})
+        for level in reversed(range(len(cuts).bit_length())):
+            text = f"[{','.join(cuts[2**level - 1 :: 2 ** (level + 1)])}]"
+            candidates = F.from_json(F.lit(text), cut_list, EXACT_JSON)
+            rows = rows.withColumn("_cut", F.get(candidates, "_slice")).withColumns(descent)
+        return rows
+
+    def _cuts(self, rows: DataFrame) -> list[str]:
+        """Evenly spaced positions from a sample, as JSON; fewer than there are slices."""
         share = min(1.0, self._slices * _SAMPLES_PER_SLICE / max(self.row_count, 1))
-        sample = positions.sample(share, seed=0).agg(F.sort_array(F.collect_list("cut")).alias("all"))
-        stride = F.ceil(F.size("all") / self._slices)
-        picked = F.filter("all", lambda _, place: (place > 0) & (place % stride == 0))
-        text = sample.select(F.to_json(picked, EXACT_JSON)).first()[0]
-        kind = ArrayType(positions.schema["cut"].dataType)
-        return F.sort_array(F.from_json(F.lit(text), kind, EXACT_JSON))
+        sample = rows.select("_position").sample(share, seed=0)
+        in_order = sample.agg(F.sort_array(F.collect_list("_position")).alias("positions"))
+        stride = F.ceil(F.size("positions") / self._slices)
+        picked = F.filter("positions", lambda _, place: (place > 0) & (place % stride == 0))
+        return in_order.select(F.transform(picked, _as_json)).first()[0]
 
     def _crossing_a_cut(self) -> DataFrame:
-        return self._rows.where("_crosses")
+        return compute_once(self._rows, _is_wanted=F.col("_crosses")).where("_is_wanted")
+
+    def _per_slice(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+        return rows.groupBy("_slice", self._group.alias("_group")).agg(*named(**totals))
 
     def _combined(
-        self, local: Mapping[str, Column], carried: DataFrame, results: Mapping[str, Column]
+        self, in_slice: Mapping[str, Column], summary: DataFrame, results: Mapping[str, Column]
     ) -> DataFrame:
         return (
             self._rows.repartitionById(self._slices, "_slice")
-            .withColumns(local)
-            .withColumn("_group", self._group)
-            .join(F.broadcast(carried), ["_slice", "_group"], "left")
+            .withColumns({**in_slice, "_group": self._group})
+            .join(F.broadcast(summary), ["_slice", "_group"], "left")
             .select(*self._columns, *named(**results))
         )
+
+
+def _add(one: str, other: str) -> Column:
+    return F.zeroifnull(one) + F.zeroifnull(other)
+
+
+def _as_json(position: Column) -> Column:
+    return F.to_json(position, EXACT_JSON)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.functions.clock import UNIX_EPOCH, date_of, moment
-from footfall.functions.columns import named, record
+from footfall.functions.clock import date_of
+from footfall.functions.columns import named
 from footfall.functions.text import is_type
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.payload import having_payload_fields
@@ -66,11 +66,9 @@ def notification_signals(events: DataFrame) -> DataFrame:
 
 def first_clicks(signals: DataFrame) -> DataFrame:
     """Each receipt among distinct signals, with the next click if that came in time."""
-    # Seen from the latest signal backwards, the click met last is the one with the greatest age.
-    click = record(age=moment(UNIX_EPOCH) - F.col("event_time"), time="event_time")
     backwards = SlicedWindow(signals, _NOTICE, ["event_time", "is_click"], descending=True)
-    matched = backwards.running(maxima={"click": F.when(F.col("is_click"), click)})
-    in_time = F.col("click.time") <= F.col("event_time") + CLICK_WINDOW
+    matched = backwards.running(minima={"click": F.when(F.col("is_click"), F.col("event_time"))})
+    in_time = F.col("click") <= F.col("event_time") + CLICK_WINDOW
     return matched.where(~F.col("is_click")).select(
-        *_NOTICE, *named(received_at="event_time", clicked_at=F.when(in_time, F.col("click.time")))
+        *_NOTICE, *named(received_at="event_time", clicked_at=F.when(in_time, F.col("click")))
     )
