@@ -1,5 +1,9 @@
 """Small helpers for writing column expressions."""
 
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +43,17 @@ def fingerprint(*values: ColumnOrName) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*values), EXACT_JSON), 256))
 
 
-def compute_once(rows: DataFrame, **values: Column) -> DataFrame:
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(or_, conditions, F.lit(False))
+
+
+def given(value: Column, then: Callable[[Column], Column]) -> Column:
+    """`then(value)`, with `value` computed once however often `then` mentions it."""
+    return F.transform(F.array(value), then)[0]
+
+
+def compute_once(rows: DataFrame, **values: ColumnOrName) -> DataFrame:
     """Add costly columns that later filters will test.
 
     Catalyst moves a filter below a projection by pasting the projected expression into it,

@@ -1,37 +1,76 @@
-"""Strict reading of JSON text inside the JVM, through Spark's variant type."""
+"""Strict reading of JSON text inside the JVM.
+
+Reading an object straight into a struct of strings is fast, but hides whether a member was a
+string at all. Reading it as a variant tells everything and costs several times as much. Callers
+take the first way, and the second only for the texts that the first leaves in doubt.
+"""
 
 import re
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import ColumnOrName, column, compute_once
+from footfall.functions.columns import ColumnOrName, column, compute_once, given
 
 # A number as JSON writes it.
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
+# A member whose number Spark may write back differently: any but a short, plain integer.
+_RESPELLED_MEMBER = r":(?<!\d:)\s*+(?:-0|-?\d++[.eE]|-?\d{19})"
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+
+# A name that no sender can know. It never reaches a result.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 
 def allow_repeated_names(spark: SparkSession) -> None:
     """Let the last value count where a name repeats in an object. Only a setting can do that."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def with_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
-    """Add column `name`: the text as a variant, or null unless it is exactly one JSON value.
+def parse(text: ColumnOrName, kind: str = "variant") -> Column:
+    """The text as a value of the given type; null unless it is exactly one such JSON value.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
-    first element of an array, and counts only if its own hash comes back as the second.
+    first member of an object, and counts only if the seal comes back as the second and last.
     """
+
+    def unsealed(parsed: Column) -> Column:
+        is_whole = parsed["fault"].isNull() & (F.map_keys(parsed[_SEAL]) == F.lit(["", _SEAL]))
+        return F.when(is_whole, parsed[_SEAL][""])
+
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":{{"":'), column(text), F.lit(f',"{_SEAL}":null}}}}'))
+    schema = f"{_SEAL} map<string, {kind}>, fault string"
+    return given(F.from_json(sealed, schema, _STRICT), unsealed)
+
+
+def with_reading(rows: DataFrame, name: str, reading: Column) -> DataFrame:
+    """Add a column that is made with `parse`, so that each text is parsed only once."""
     allow_repeated_names(rows.sparkSession)
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), column(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    is_whole = F.try_variant_get(F.get("_sealed", 1), "$", "bigint") == seal
-    return (
-        compute_once(rows, _sealed=elements(F.try_parse_json(sealed)))
-        .withColumn(name, F.when(is_whole, F.get("_sealed", 0)))
-        .drop("_sealed")
-    )
+    return compute_once(rows.withColumn("_reading", reading), **{name: "_reading"}).drop("_reading")
+
+
+def with_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
+    """Add column `name`: the text as a variant, or null unless it is exactly one JSON value."""
+    return with_reading(rows, name, parse(text))
+
+
+def object_type(as_text: Sequence[str] = (), as_json: Sequence[str] = ()) -> str:
+    """The type that reads some members of an object as strings and others as variants."""
+    kinds = dict.fromkeys(as_text, "string") | dict.fromkeys(as_json, "variant")
+    return f"struct<{', '.join(f'`{name}`: {kind}' for name, kind in kinds.items())}>"
+
+
+def looks_nested(text: Column) -> Column:
+    """Whether a member that was read as a string may really be an object or an array."""
+    return text.isNotNull() & (text.startswith("{") | text.startswith("["))
 
 
 def elements(value: ColumnOrName) -> Column:
@@ -39,10 +78,9 @@ def elements(value: ColumnOrName) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
-def members(value: ColumnOrName, names: Sequence[str]) -> Column:
-    """The named members of a JSON object as a struct of variants; null for any other value."""
-    fields = ", ".join(f"`{name}`: variant" for name in names)
-    return F.try_variant_get(value, "$", f"struct<{fields}>")
+def member(value: ColumnOrName, name: str, kind: str = "variant") -> Column:
+    """One member of a JSON object; null if it is missing or the value is no object."""
+    return F.try_variant_get(value, f"$['{name}']", kind)
 
 
 def member_names(value: ColumnOrName) -> Column:
@@ -52,7 +90,7 @@ def member_names(value: ColumnOrName) -> Column:
 
 def is_object(value: ColumnOrName) -> Column:
     """Whether the value is a JSON object."""
-    return members(value, ()).isNotNull()
+    return F.try_variant_get(value, "$", object_type()).isNotNull()
 
 
 def is_container(value: ColumnOrName) -> Column:
@@ -76,9 +114,11 @@ def scalar_text(value: ColumnOrName) -> Column:
 
 
 def quote_numbers(text: ColumnOrName, names: Sequence[str]) -> Column:
-    """JSON text in which the numbers under the given names have become strings.
+    """JSON text in which the numbers under the given names are sure to read as they are written.
 
-    A variant keeps a number's value but not its spelling, and would make one id of 1.5 and 1.50.
+    Spark keeps a number's value but not its spelling, and would make one id of 1.5 and 1.50.
+    In the few texts that hold such a number, those under the names are turned into strings.
     """
-    alternatives = "|".join(map(re.escape, names))
-    return F.regexp_replace(text, rf'("(?:{alternatives})"\s*:\s*)({_NUMBER})', '$1"$2"')
+    text, alternatives = column(text), "|".join(map(re.escape, names))
+    quoted = F.regexp_replace(text, rf'("(?:{alternatives})"\s*:\s*)({_NUMBER})', '$1"$2"')
+    return F.when(text.rlike(_RESPELLED_MEMBER), quoted).otherwise(text)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import strict_json
-from footfall.functions.columns import compute_once
 
 
 def with_payload_fields(events: DataFrame, *names: str, as_json: Sequence[str] = ()) -> DataFrame:
@@ -15,11 +14,13 @@ def with_payload_fields(events: DataFrame, *names: str, as_json: Sequence[str] =
     A field is null unless the payload is a JSON object and the field is a string, number or
     boolean. The fields in `as_json` are added as variants, for callers that need their kind.
     """
-    parsed = strict_json.with_json(events, "_json", strict_json.quote_numbers("event_data", names))
-    split = compute_once(parsed, _fields=strict_json.members("_json", [*names, *as_json]))
-    texts = {name: strict_json.scalar_text(F.col("_fields")[name]) for name in names}
-    variants = {name: F.col("_fields")[name] for name in as_json}
-    return compute_once(split, **texts, **variants).drop("_json", "_fields")
+    text = strict_json.quote_numbers("event_data", names)
+    reading = strict_json.parse(text, strict_json.object_type(names, as_json))
+    fields = {name: F.col("_fields")[name] for name in (*names, *as_json)}
+    for name in names:
+        careful = strict_json.scalar_text(strict_json.member(F.try_parse_json("event_data"), name))
+        fields[name] = F.when(strict_json.looks_nested(fields[name]), careful).otherwise(fields[name])
+    return strict_json.with_reading(events, "_fields", reading).withColumns(fields).drop("_fields")
 
 
 def having_payload_fields(events: DataFrame, *names: str) -> DataFrame:

@@ -1,13 +1,18 @@
 """The wire event: one JSON object per event, as clients send it and topics carry it."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import strict_json
-from footfall.functions.columns import EXACT_JSON, ColumnOrName, column, compute_once, record
+from footfall.functions.columns import (
+    EXACT_JSON,
+    ColumnOrName,
+    any_of,
+    column,
+    compute_once,
+    given,
+    record,
+)
 from footfall.functions.text import is_blank
 
 # The wire name of each text column of an event.
@@ -19,7 +24,9 @@ TEXT_FIELDS = {
     "device_info": "deviceInfo",
     "ip_address": "ipAddress",
 }
-WIRE_FIELDS = (*TEXT_FIELDS.values(), "eventTime", "eventData")
+_SCALAR_FIELDS = (*TEXT_FIELDS.values(), "eventTime")
+WIRE_FIELDS = (*_SCALAR_FIELDS, "eventData")
+_EVENT_TYPE = strict_json.object_type(_SCALAR_FIELDS, ["eventData"])
 
 # The columns that must not be blank, each with the message that the client gets.
 REQUIRED_TEXT = {
@@ -37,7 +44,9 @@ WHOLE_BODY = -1
 
 def decode_messages(rows: DataFrame, text: str = "msg_value") -> DataFrame:
     """Add the event's columns and `well_formed` to rows that each hold one wire event."""
-    return _with_event_columns(_parsed(rows, text))
+    listed = _with_events(rows, _as_array(text))
+    event = F.when(F.size("_events") == 1, F.get("_events", 0))
+    return _with_event_columns(listed.select(*rows.columns, event.alias("_event")))
 
 
 def decode_bodies(rows: DataFrame, text: str, is_batch: Column) -> DataFrame:
@@ -46,28 +55,21 @@ def decode_bodies(rows: DataFrame, text: str, is_batch: Column) -> DataFrame:
     A body is a JSON array where `is_batch` holds, else one JSON object. `event_pos` is the
     event's place in it. A body of another shape gives one malformed row at `WHOLE_BODY`.
     """
-
-    def events_of(document: str) -> Column:
-        single = F.when(strict_json.is_object(document), F.array(document))
-        return F.when(is_batch, strict_json.elements(document)).otherwise(single).alias(document)
-
-    bodies = _parsed(rows, text).select(*rows.columns, events_of("_value"), events_of("_spelled"))
-    events = bodies.select(
-        *rows.columns,
-        F.col("_value").isNull().alias("_unreadable"),
-        F.posexplode_outer(F.arrays_zip("_value", F.coalesce("_spelled", "_value"))).alias(
-            "event_pos", "_event"
-        ),
+    listed = _with_events(rows, F.when(is_batch, F.col(text)).otherwise(_as_array(text)))
+    is_one_object = (F.size("_events") == 1) & F.col(text).rlike(r"\A\s*\{")
+    readable = F.isnotnull("_events") & (is_batch | is_one_object)
+    bodies = listed.select(*rows.columns, F.when(readable, F.col("_events")).alias("_events"))
+    events = bodies.withColumn("_unreadable", F.isnull("_events")).select(
+        *rows.columns, "_unreadable", F.posexplode_outer("_events").alias("event_pos", "_event")
     )
     place = F.when(F.col("_unreadable"), WHOLE_BODY).otherwise(F.col("event_pos"))
-    placed = events.select(*rows.columns, place.alias("event_pos"), "_event.*")
-    named_apart = placed.toDF(*rows.columns, "event_pos", "_value", "_spelled")
-    return _with_event_columns(named_apart.where(F.col("event_pos").isNotNull()))
+    placed = events.select(*rows.columns, place.alias("event_pos"), "_event")
+    return _with_event_columns(placed.where(F.isnotnull("event_pos")))
 
 
 def is_acceptable() -> Column:
     """Whether a decoded event is well-formed and names its user, type and source."""
-    return F.col("well_formed") & ~reduce(or_, map(is_blank, REQUIRED_TEXT))
+    return F.col("well_formed") & ~any_of(map(is_blank, REQUIRED_TEXT))
 
 
 def error(field: str, message: str) -> Column:
@@ -110,54 +112,75 @@ def encode_event(payload: ColumnOrName = "event_data") -> Column:
 
 def with_wire_text(events: DataFrame, name: str) -> DataFrame:
     """Add stored events' wire JSON. A stored payload that is no JSON object is left out."""
-    payload = F.when(strict_json.is_object("_payload"), F.col("event_data"))
-    parsed = strict_json.with_json(events, "_payload", "event_data")
-    return parsed.withColumn(name, encode_event(payload)).drop("_payload")
+    as_object = strict_json.parse("event_data", strict_json.object_type())
+    checked = strict_json.with_reading(events, "_is_object", as_object.isNotNull())
+    payload = F.when(F.col("_is_object"), F.col("event_data"))
+    return checked.withColumn(name, encode_event(payload)).drop("_is_object")
+
 
+def _as_array(text: str) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
 
-def _parsed(rows: DataFrame, text: str) -> DataFrame:
-    """Add `_value`, the parsed text, and for the rare text that needs it `_spelled`.
 
-    That is a second reading in which numeric ids keep their spelling. It cannot serve for
-    the payload too, where a field of the same name has to stay a number.
+def _with_events(rows: DataFrame, array_text: Column) -> DataFrame:
+    """Add `_events`: the fields of each element of a JSON array, or null for any other text.
+
+    An element is null if it is no object, or has an object or array in the place of a scalar.
     """
-    quoted = strict_json.quote_numbers(text, list(TEXT_FIELDS.values()))
-    rows = strict_json.with_json(compute_once(rows, _quoted=quoted), "_value", text)
-    return strict_json.with_json(rows, "_spelled", F.nullif("_quoted", text)).drop("_quoted")
-
-
-def _with_event_columns(parsed: DataFrame) -> DataFrame:
-    kept = [name for name in parsed.columns if name not in ("_value", "_spelled")]
-    scalar_names = [*TEXT_FIELDS.values(), "eventTime"]
-    split = compute_once(
-        parsed,
-        _fields=strict_json.members(F.coalesce("_spelled", "_value"), scalar_names),
-        _payload=F.try_variant_get("_value", "$.eventData", "variant"),
-    )
-    fields, payload = F.col("_fields"), F.col("_payload")
-    texts = {name: strict_json.scalar_text(fields[key]) for name, key in TEXT_FIELDS.items()}
+    texts = compute_once(rows, _text=array_text)
+    quoted = strict_json.quote_numbers("_text", list(TEXT_FIELDS.values()))
+    texts = compute_once(texts, _quoted=quoted)
+    quick = F.when(F.col("_quoted") == F.col("_text"), _read_quickly("_text"))
+    reading = F.coalesce(quick, _read_carefully("_text", "_quoted"))
+    return strict_json.with_reading(texts, "_events", reading).drop("_text", "_quoted")
+
+
+def _read_quickly(text: str) -> Column:
+    """The usual case; null unless all elements are objects whose scalars are beyond doubt."""
+
+    def is_doubtful(event: Column) -> Column:
+        return any_of(strict_json.looks_nested(event[name]) for name in _SCALAR_FIELDS)
+
+    events = strict_json.parse(text, f"array<{_EVENT_TYPE}>")
+    return given(events, lambda read: F.when(~F.exists(read, is_doubtful), read))
+
+
+def _read_carefully(text: str, quoted: str) -> Column:
+    """Scalars come from the text with quoted numbers, in which numeric ids keep their spelling.
+
+    The payload cannot: a field of the same name has to stay a number there.
+    """
+
+    def event(value: Column, spelled: Column) -> Column:
+        scalars = F.array(*(strict_json.member(value, name) for name in _SCALAR_FIELDS))
+        fields = F.try_variant_get(F.coalesce(spelled, value), "$", _EVENT_TYPE)
+        payload = strict_json.member(value, "eventData")
+        whole = given(fields, lambda read: read.withField("eventData", payload))
+        return F.when(~F.exists(scalars, strict_json.is_container), whole)
+
+    values = strict_json.parse(text, "array<variant>")
+    respelled = strict_json.parse(F.nullif(quoted, text), "array<variant>")
+    return F.zip_with(values, F.coalesce(respelled, F.array()), event)
+
+
+def _with_event_columns(rows: DataFrame) -> DataFrame:
+    """Replace column `_event` with the event's columns and `well_formed`."""
+    event = F.col("_event")
+    time, payload = event["eventTime"], event["eventData"]
     checked = compute_once(
-        split,
-        **{name: texts.pop(name) for name in REQUIRED_TEXT},
-        _time=F.try_variant_get(fields["eventTime"], "$", "string"),
-        _nested=reduce(or_, (strict_json.is_container(fields[key]) for key in scalar_names)),
+        rows,
+        event_time=F.when(time.rlike(_TIME_FORM), time.try_cast("timestamp_ntz")),
         _has_payload=strict_json.is_object(payload),
     )
-    time = F.col("_time")
-    timed = compute_once(
-        checked, event_time=F.when(time.rlike(_TIME_FORM), time.try_cast("timestamp_ntz"))
-    )
     well_formed = (
-        fields.isNotNull()
-        & ~F.col("_nested")
-        & (time.isNull() | F.col("event_time").isNotNull())
+        event.isNotNull()
+        & (time.isNull() | F.isnotnull("event_time"))
         & (F.col("_has_payload") | strict_json.is_absent(payload))
     )
-    return timed.select(
-        *kept,
-        *REQUIRED_TEXT,
+    return checked.select(
+        *(name for name in rows.columns if name != "_event"),
+        *(event[key].alias(name) for name, key in TEXT_FIELDS.items()),
         "event_time",
         F.when(F.col("_has_payload"), F.to_json(payload)).alias("event_data"),
-        *(text.alias(name) for name, text in texts.items()),
         well_formed.alias("well_formed"),
     )

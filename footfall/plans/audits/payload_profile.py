@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.columns import named
+from footfall.operators.ranking import count_by
 from footfall.session import ship_with_tasks
 from footfall.sources.event_table import read_events
 from footfall.sources.schemas import BIGINT, TEXT, layout
@@ -27,6 +28,11 @@ _KINDS = {
     type(None): "null",
 }
 
+# What a payload's shape keeps: names whole, the quotes of other strings, a number's first digit.
+# Only what is valid JSON is cut out, so a shape is invalid just if its payload is.
+_STRING_CONTENT = r'''(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'''
+_KEPT_IN_SHAPE = rf'(")(?:{_STRING_CONTENT}(")(?!\s*+:)|({_STRING_CONTENT}"))|([1-9])\d*+'
+
 
 @job
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +43,13 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_payloads(events: DataFrame) -> DataFrame:
     """Count the values, and the events that have one, per type, path and kind.
 
-    No column expression can recurse to an unknown depth, so payloads are walked in Python, in
-    one pass. Only the counts of each Arrow batch leave a task.
+    Payloads are first reduced to their shapes and counted, inside the JVM. No column expression
+    can recurse to an unknown depth, so the far fewer distinct shapes are then walked in Python.
     """
     ship_with_tasks(__name__)
+    shape = F.regexp_replace("event_data", _KEPT_IN_SHAPE, "$1$2$3$4").alias("shape")
     return (
-        events.select("event_type", "event_data")
+        count_by(events, "event_type", shape)
         .mapInArrow(_count_paths, PROFILE)
         .groupBy("event_type", "json_path", "json_kind")
         .agg(*named(value_count=F.sum("value_count"), event_count=F.sum("event_count")))
@@ -53,11 +60,11 @@ def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
     for batch in batches:
         values, events = Counter(), Counter()
-        for event_type, text in zip(*(column.to_pylist() for column in batch.columns)):
-            found = [(event_type, path, kind) for path, kind in _walk(text, decoder)]
-            values.update(found)
-            events.update(set(found))
-        rows = [(*place, count, events[place]) for place, count in values.items()]
+        for event_type, shape, count in zip(*(column.to_pylist() for column in batch.columns)):
+            for (path, kind), times in Counter(_walk(shape, decoder)).items():
+                values[event_type, path, kind] += times * count
+                events[event_type, path, kind] += count
+        rows = [(*place, total, events[place]) for place, total in values.items()]
         if rows:
             yield pa.record_batch(list(zip(*rows)), names=PROFILE.names)
 
