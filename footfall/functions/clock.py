@@ -70,6 +70,14 @@ def cell_start(time: ColumnOrName, length: timedelta) -> Column:
     return moment(_ORIGIN) + F.lit(length) * cell_number(time, length)
 
 
+def window_start(time: ColumnOrName, length: timedelta) -> Column:
+    """Like `cell_start` for a day or a part of one, but in integer arithmetic and so far faster.
+
+    It is Spark's tumbling window: a step may use only one, and drops rows whose time is null.
+    """
+    return F.window(time, f"{length // SECOND} seconds")["start"]
+
+
 def hour_start(time: ColumnOrName) -> Column:
     """The start of the clock hour that holds `time`."""
     return day_start(time) + F.lit(HOUR) * F.hour(time)

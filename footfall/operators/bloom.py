@@ -1,10 +1,11 @@
-"""A Bloom filter kept as a table, so that no task ever has to hold all of it.
+"""A Bloom filter kept as a table, so that no task ever has to build all of it.
 
 Each key sets a few bits of one 64-bit word. Building is a grouped `bit_or`, and a lookup is a
 join on the word's number.
 """
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,36 +15,58 @@ from pyspark.sql import functions as F
 DEFAULT_BITS_PER_KEY = 24
 _BITS_SET_PER_KEY = 7
 
+# The size of a filter that is broadcast: at most this many rows of 16 bytes, whatever the data.
+BROADCAST_WORDS = 2**21
+_BITS_SET_IN_BROADCAST = 2
+
 
 def build_filter(rows: DataFrame, key: str, bits_per_key: int = DEFAULT_BITS_PER_KEY) -> DataFrame:
     """A filter of the values of `key`: rows of `word_no`, `bits` and the filter's `word_count`."""
     keys = rows.agg(F.approx_count_distinct(key)).first()[0]
     word_count = max(1, math.ceil(keys * bits_per_key / 64))
-    return (
-        rows.groupBy(_word_no(key, word_count))
-        .agg(F.bit_or(_bits(key)).alias("bits"))
-        .withColumn("word_count", F.lit(word_count).cast("bigint"))
-    )
+    words = _words(rows, _word_no([key], word_count), _bits([key], _BITS_SET_PER_KEY))
+    return words.withColumn("word_count", F.lit(word_count).cast("bigint"))
 
 
 def probe_filter(rows: DataFrame, key: str, words: DataFrame, name: str) -> DataFrame:
     """Add column `name`: false if the row's key is surely not in the filter `words`."""
     any_word = words.select("word_count").first()
-    probes = rows.select("*", _word_no(key, any_word[0] if any_word else 1))
-    passes = F.col("bits").bitwiseAND(_bits(key)).eqNullSafe(_bits(key))
+    probes = rows.withColumn("word_no", _word_no([key], any_word[0] if any_word else 1))
+    passes = _are_set(_bits([key], _BITS_SET_PER_KEY))
     return probes.join(words, "word_no", "left").select(*rows.columns, passes.alias(name))
 
 
-def _word_no(key: str, word_count: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(word_count)).alias("word_no")
+def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, most of the rows whose keys are not among the rows of `wanted`.
+
+    This only saves work ahead of a step that decides anyway. No wanted row is ever dropped.
+    The filter has a fixed greatest size: it turns away 98% of the other rows with ten million
+    keys and 40% with a hundred million, and beyond that it fills up and lets all rows pass.
+    """
+    word_no = _word_no(wanted.columns, BROADCAST_WORDS)
+    bits = _bits(wanted.columns, _BITS_SET_IN_BROADCAST)
+    words = F.broadcast(_words(wanted, word_no, bits))
+    return rows.join(words, (word_no == F.col("word_no")) & _are_set(bits), "left_semi")
+
+
+def _words(rows: DataFrame, word_no: Column, bits: Column) -> DataFrame:
+    return rows.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("bits"))
+
+
+def _are_set(bits: Column) -> Column:
+    return F.col("bits").bitwiseAND(bits).eqNullSafe(bits)
+
+
+def _word_no(keys: Sequence[str], word_count: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(word_count))
 
 
-def _bits(key: str) -> Column:
+def _bits(keys: Sequence[str], count: int) -> Column:
     # Six bits of the hash choose one bit of the word, so one hash is enough for all of them.
-    choices = F.xxhash64(F.lit("bits"), key)
+    choices = F.xxhash64(F.lit("bits"), *keys)
     one = F.lit(1).cast("bigint")
     bits = (
         F.call_function("shiftleft", one, F.shiftright(choices, 6 * n).bitwiseAND(63).cast("int"))
-        for n in range(_BITS_SET_PER_KEY)
+        for n in range(count)
     )
     return reduce(Column.bitwiseOR, bits)

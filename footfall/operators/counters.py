@@ -6,29 +6,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.boards import DAILY_LIFETIME, HOURLY_LIFETIME
-from footfall.functions.clock import DAY, HOUR, day_key, day_start, hour_key, hour_start, moment
+from footfall.functions.clock import DAY, HOUR, day_key, day_start, hour_key, moment, window_start
 from footfall.functions.columns import named, record
 from footfall.operators.joins import stacked
 
 _OVERALL = "all"
 
 
-def board_counters(events: DataFrame) -> DataFrame:
-    """The `event_count` and `last_write` of every counter, for a table or a stream of events."""
-    forever = moment(None)
-    counters = F.array(
-        record(board=F.lit("type"), bucket_start=forever, member="event_type"),
-        record(board=F.lit("user"), bucket_start=forever, member="user_id"),
-        record(board=F.lit("hourly"), bucket_start=hour_start("processed_time"), member="event_type"),
-        record(board=F.lit("daily"), bucket_start=day_start("processed_time"), member="event_type"),
-    )
-    return (
-        events.select(F.inline(counters), "processed_time")
-        .groupBy("board", "bucket_start", "member")
-        .agg(*named(event_count=F.count("*"), last_write=F.max("processed_time")))
+def count_boards(events: DataFrame) -> DataFrame:
+    """The `event_count` and `last_write` of every counter, for a table of events.
+
+    The three boards of types all come from one count per hour and type.
+    """
+    tally = named(event_count=F.count("*"), last_write=F.max("processed_time"))
+    hours = _with_hour(events).groupBy("hour", "event_type").agg(*tally)
+    users = events.groupBy("user_id").agg(*tally)
+    return _booked(hours, _type_counters()).unionByName(
+        users.select(F.inline(F.array(_user_counter())), "event_count", "last_write")
     )
 
 
+def running_boards(stream: DataFrame) -> DataFrame:
+    """Like `count_boards`, but as the single aggregate that a stream can keep up to date."""
+    writes = _with_hour(stream).withColumns({"event_count": F.lit(1), "last_write": "processed_time"})
+    return _booked(writes, [*_type_counters(), _user_counter()])
+
+
+def latest_write(counters: DataFrame) -> datetime | None:
+    """When the last of the counters was written; None if there are none."""
+    return counters.agg(F.max("last_write")).first()[0]
+
+
 def unexpired(counters: DataFrame, now: datetime | None) -> DataFrame:
     """The counters that are alive at `now`, with their `bucket` and when it `expires_at`."""
     bucket = Window.partitionBy("board", "bucket_start")
@@ -49,6 +57,30 @@ def is_past_revival(now: datetime | None) -> Column:
     return _is_timed() & (F.col("bucket_start") + length + _lifetime() <= moment(now))
 
 
+def _with_hour(events: DataFrame) -> DataFrame:
+    return events.withColumn("hour", window_start("processed_time", HOUR))
+
+
+def _type_counters() -> list[Column]:
+    buckets = {"type": moment(None), "hourly": F.col("hour"), "daily": day_start("hour")}
+    return [
+        record(board=F.lit(board), bucket_start=start, member="event_type")
+        for board, start in buckets.items()
+    ]
+
+
+def _user_counter() -> Column:
+    return record(board=F.lit("user"), bucket_start=moment(None), member="user_id")
+
+
+def _booked(writes: DataFrame, counters: list[Column]) -> DataFrame:
+    return (
+        writes.select(F.inline(F.array(*counters)), "event_count", "last_write")
+        .groupBy("board", "bucket_start", "member")
+        .agg(*named(event_count=F.sum("event_count"), last_write=F.max("last_write")))
+    )
+
+
 def _is_timed() -> Column:
     return F.col("board").isin("hourly", "daily")
 

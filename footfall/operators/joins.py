@@ -87,18 +87,6 @@ def lookup_join(
     return salted_join(rows, lookup, keys, spread_by, how)
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the rows whose keys are not in `wanted`, if that can be done without a shuffle.
-
-    This only saves work ahead of a join that decides anyway. With too many keys to broadcast,
-    the rows come back as they are.
-    """
-    keys = wanted.distinct()
-    if not fits_broadcast(keys):
-        return rows
-    return rows.join(F.broadcast(keys), wanted.columns, "left_semi").select(*rows.columns)
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal few rows out to all tasks before a step that multiplies them.
 

@@ -1,19 +1,19 @@
 """Window functions for partitions that are too large for one task.
 
 `Window.partitionBy(user)` sends all rows of a user to one task, and a window without a partition
-sends the whole table there. `SlicedWindow` cuts the sort order into slices of about equal size,
-wherever the cuts may fall, and runs the window inside each slice. The few groups that cross a
-cut get the missing part from a summary of the slices before.
+sends the whole table there. `SlicedWindow` cuts the sort order into slices of about equal size
+and runs the window inside each slice. Cuts pass between small groups and through large ones.
+The few groups that are divided get the missing part from a summary of the slices before.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from footfall.functions.columns import EXACT_JSON, ColumnOrName, column, compute_once, named
+from footfall.functions.columns import EXACT_JSON, ColumnOrName, column, named, record
 from footfall.session import task_slots
 
 ROWS_PER_SLICE = 4_000_000
@@ -23,13 +23,16 @@ MAX_SLICES = 32_768
 
 _SAMPLES_PER_SLICE = 50
 
+# A cut moves back to the start of its group if that is less than this share of a slice away.
+_CUT_LEEWAY = 0.2
+
 
 class SlicedWindow:
     """The rows of each group of `keys` (of the whole table if there are none) in `order`.
 
     Rows that are equal in `keys` and `order` cannot be cut apart, so `order` should end with a
-    unique column. Creating the window counts and samples `rows`, and using it reads them twice:
-    checkpoint them first if they are costly to compute.
+    unique column. Creating the window counts and samples `rows`, and divided groups are read
+    once more for their summary: checkpoint the rows first if they are costly to compute.
     """
 
     def __init__(
@@ -39,8 +42,12 @@ class SlicedWindow:
         wanted = max(task_slots(rows.sparkSession), math.ceil(self.row_count / ROWS_PER_SLICE))
         self._slices = min(wanted, MAX_SLICES)
         self._columns = rows.columns
-        self._rows = self._with_slices(rows.withColumn("_position", F.struct(*keys, *order)), keys)
-        self._group = F.struct(*keys) if keys else F.struct(F.lit(0))
+        self._group = _group_of(F.col, keys)
+        placed = rows.withColumn("_position", F.struct(*keys, *order))
+        cuts = self._cuts(placed, keys)
+        self._rows = _with_slices(placed, [cut.position for cut in cuts])
+        divided_groups = sorted({cut.divided_group for cut in cuts} - {None})
+        self._divided = self._rows.where(F.xxhash64(self._group).isin(divided_groups))
         forwards, backwards = (F.desc, F.asc) if descending else (F.asc, F.desc)
         self._in_slice = Window.partitionBy(*keys, "_slice").orderBy(*map(forwards, order))
         self._from_end = Window.partitionBy(*keys, "_slice").orderBy(*map(backwards, order))
@@ -72,17 +79,14 @@ class SlicedWindow:
                 of_slice[carried] = fold(value)
                 before_slice[carried] = fold(carried).over(earlier)
                 results[name] = combine(local, carried)
-        summary = self._per_slice(self._crossing_a_cut(), of_slice).withColumns(before_slice)
+        summary = self._per_slice(self._divided, of_slice).withColumns(before_slice)
         return self._combined(in_slice, summary, results)
 
     def preceding(self, value: ColumnOrName, *names: str) -> DataFrame:
         """Add `value` of the row before under the first name, of the one before that, and so on."""
         reach = len(names)
-        last_rows = (
-            self._crossing_a_cut()
-            .withColumns({"_value": column(value), "_back": F.row_number().over(self._from_end)})
-            .where(F.col("_back") <= reach)
-        )
+        from_end = {"_value": column(value), "_back": F.row_number().over(self._from_end)}
+        last_rows = self._divided.withColumns(from_end).where(F.col("_back") <= reach)
         nearest_first = F.sort_array(F.collect_list(F.struct("_back", "_value")))["_value"]
         earlier_tails = F.collect_list("_tail").over(self._across_slices.rowsBetween(-reach, -1))
         summary = self._per_slice(last_rows, {"_tail": nearest_first}).withColumn(
@@ -95,37 +99,28 @@ class SlicedWindow:
             results[name] = F.when(F.col("_place") > back, F.col(local)).otherwise(carried)
         return self._combined(in_slice, summary, results)
 
-    def _with_slices(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add `_slice`, the number of cuts at or before the row, and `_crosses`.
+    def _cuts(self, rows: DataFrame, keys: Sequence[str]) -> list[Row]:
+        """Evenly spaced cuts from a sample, fewer than there are slices.
 
-        The binary search is unrolled into one projection per level, which keeps it in generated
-        code. The cuts are literals, so a task that is run again slices its rows in the same way.
+        Each has its `position` as JSON and, unless it lies between groups, the hash of the
+        `divided_group`. A position that has only keys sorts before all rows of their group.
         """
-        cuts, cut = self._cuts(rows), F.col("_cut")
-        cut_list = ArrayType(rows.schema["_position"].dataType)
-        cuts_own_group = F.struct(*(cut[key].alias(key) for key in keys)) == F.struct(*keys)
-        descent = {
-            "_slice": 2 * F.col("_slice") + F.when(cut <= F.col("_position"), 1).otherwise(0),
-            "_crosses": F.col("_crosses") | cuts_own_group,
-        }
-        rows = rows.withColumns({"_slice": F.lit(0), "_crosses": F.lit(False)})
-        for level in reversed(range(len(cuts).bit_length())):
-            text = f"[{','.join(cuts[2**level - 1 :: 2 ** (level + 1)])}]"
-            candidates = F.from_json(F.lit(text), cut_list, EXACT_JSON)
-            rows = rows.withColumn("_cut", F.get(candidates, "_slice")).withColumns(descent)
-        return rows
-
-    def _cuts(self, rows: DataFrame) -> list[str]:
-        """Evenly spaced positions from a sample, as JSON; fewer than there are slices."""
         share = min(1.0, self._slices * _SAMPLES_PER_SLICE / max(self.row_count, 1))
         sample = rows.select("_position").sample(share, seed=0)
         in_order = sample.agg(F.sort_array(F.collect_list("_position")).alias("positions"))
         stride = F.ceil(F.size("positions") / self._slices)
-        picked = F.filter("positions", lambda _, place: (place > 0) & (place % stride == 0))
-        return in_order.select(F.transform(picked, _as_json)).first()[0]
 
-    def _crossing_a_cut(self) -> DataFrame:
-        return compute_once(self._rows, _is_wanted=F.col("_crosses")).where("_is_wanted")
+        def cut_at(position: Column, place: Column) -> Column:
+            behind = F.get("positions", (place - F.ceil(stride * _CUT_LEEWAY)).cast("int"))
+            group = _group_of(position.getField, keys)
+            divides = group == _group_of(behind.getField, keys)
+            cut = record(
+                position=F.when(divides, _as_json(position)).otherwise(_as_json(group)),
+                divided_group=F.when(divides, F.xxhash64(group)),
+            )
+            return F.when((place > 0) & (place % stride == 0), cut)
+
+        return in_order.select(F.array_compact(F.transform("positions", cut_at))).first()[0]
 
     def _per_slice(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
         return rows.groupBy("_slice", self._group.alias("_group")).agg(*named(**totals))
@@ -141,6 +136,26 @@ class SlicedWindow:
         )
 
 
+def _with_slices(rows: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Add `_slice`, the number of cuts at or before the row's `_position`.
+
+    The binary search is unrolled into one projection per level, which keeps it in generated
+    code. The cuts are literals, so a task that is run again slices its rows in the same way.
+    """
+    cut_list = ArrayType(rows.schema["_position"].dataType)
+    descent = 2 * F.col("_slice") + F.when(F.col("_cut") <= F.col("_position"), 1).otherwise(0)
+    rows = rows.withColumn("_slice", F.lit(0))
+    for level in reversed(range(len(cuts).bit_length())):
+        text = f"[{','.join(cuts[2**level - 1 :: 2 ** (level + 1)])}]"
+        candidates = F.from_json(F.lit(text), cut_list, EXACT_JSON)
+        rows = rows.withColumn("_cut", F.get(candidates, "_slice")).withColumn("_slice", descent)
+    return rows
+
+
+def _group_of(field: Callable[[str], Column], keys: Sequence[str]) -> Column:
+    return record(**{key: field(key) for key in keys}) if keys else record(_whole_table=F.lit(True))
+
+
 def _add(one: str, other: str) -> Column:
     return F.zeroifnull(one) + F.zeroifnull(other)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
 from footfall.operators.joins import HotKeys, salted_join
+from footfall.session import reusing_generated_code
 from footfall.sources.storage import Folder, output_folder
 from footfall.sources.tables import write_table
 
@@ -89,6 +90,7 @@ class Workspace:
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write `rows` as the next version of a table and remove the version before."""
         version = self._versions[name] = self._versions.get(name, 0) + 1
-        saved = write_table(rows, self._folder.claim(f"{name}-{version}"))
+        with reusing_generated_code(rows.sparkSession):
+            saved = write_table(rows, self._folder.claim(f"{name}-{version}"))
         self._folder.release(f"{name}-{version - 1}")
         return saved

@@ -10,9 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, MICROSECOND, cell_number, hour_start
+from footfall.functions.clock import HOUR, MICROSECOND, cell_number, hour_start, window_start
 from footfall.functions.columns import named, quotient, record
-from footfall.operators.joins import narrowed_to, spread, stacked
+from footfall.operators.bloom import narrowed_to
+from footfall.operators.joins import lookup_join, spread, stacked
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranking import count_by, total_by
 from footfall.sources.storage import checkpointed
@@ -23,6 +24,7 @@ _START, _EVENT, _END = range(3)
 _BLOCKS_PER_STRETCH = 4096
 
 RANGE = ("start_time", "end_time")
+_HOUR_AND_TYPE = ("hour_start", "event_type")
 
 
 class Located(NamedTuple):
@@ -39,17 +41,11 @@ def locate(events: DataFrame, ranges: DataFrame, keys: Sequence[str], time: str)
     Lists are ordered by `time`, then `id`. `ranges` has distinct rows with `start_time` at or
     before `end_time`. A range without events gets a `last_no` just below its `first_no`.
     """
-    ends = F.array(
-        record(**{time: "start_time"}, _kind=F.lit(_START)),
-        record(**{time: "end_time"}, _kind=F.lit(_END)),
-    )
     probes = ranges.select(
-        *keys, F.inline(ends), F.xxhash64("*").alias("id"), F.struct("*").alias("_range")
+        *keys, F.inline(_ends(time)), F.xxhash64("*").alias("id"), F.struct("*").alias("_range")
     )
-    marks = stacked(events.withColumn("_kind", F.lit(_EVENT)), probes)
+    counted = _with_list_no(stacked(events.withColumn("_kind", F.lit(_EVENT)), probes), keys, time)
     is_event = F.col("_kind") == _EVENT
-    window = SlicedWindow(marks, keys, [time, "_kind", "id"])
-    counted = window.running(sums={"list_no": is_event.cast("int")})
     places = (
         counted.where(~is_event)
         .groupBy("_range")
@@ -93,7 +89,7 @@ def fetch(spans: DataFrame, entries: DataFrame, keys: Sequence[str], block: int
 
 def hourly_counts(events: DataFrame, time: str = "event_time") -> DataFrame:
     """The hourly rollup: `event_count` per `hour_start` and `event_type`."""
-    return count_by(events, hour_start(time).alias("hour_start"), "event_type")
+    return count_by(events, window_start(time, HOUR).alias("hour_start"), "event_type")
 
 
 def type_counts_in_ranges(
@@ -142,28 +138,48 @@ def _covered_counts(rollup: DataFrame, questions: DataFrame) -> DataFrame:
     )
     cell = quotient(cell_number("hour_start", HOUR), width).alias("_cell")
     cells = total_by(rollup.withColumn("_width", widths), "_width", cell, "event_type")
-    counts = total_by(wanted.join(cells, ["_width", "_cell"]), *RANGE, "event_type")
+    # Many ranges share each wide cell, and the join multiplies them by the cell's types.
+    matched = lookup_join(wanted.dropna(), checkpointed(cells), ["_width", "_cell"], RANGE)
+    counts = total_by(matched, *RANGE, "event_type")
     return counts.withColumnRenamed("event_count", "rollup_count")
 
 
 def _edge_counts(
     events: DataFrame, rollup: DataFrame, questions: DataFrame, time: str
 ) -> DataFrame:
-    """Count the raw events before the first covered hour and after the last."""
+    """Parts whose sum counts the raw events before the first covered hour and after the last.
+
+    Each end asks, once per type of its hour, how many of the hour's events lie before it. The
+    end adds those; the start takes them away from its hour, or from the end in the same hour.
+    """
     start, end = F.col("start_time"), F.col("end_time")
-    head = record(start_time=start, end_time=_first_covered_hour() - MICROSECOND)
-    tail = record(start_time=F.greatest(hour_start(end), start), end_time=end)
-    has_head = (start < _first_covered_hour()) & (start < hour_start(end))
-    edges = (
-        questions.select(
-            F.struct(*RANGE).alias("_asked"), F.inline(F.array(F.when(has_head, head), tail))
-        )
-        .withColumn("hour_start", hour_start(start))
-        .join(rollup.select("hour_start", "event_type"), "hour_start")
-    )
-    edges = checkpointed(edges)
+    ends = questions.select(*RANGE, F.inline(_ends(time))).withColumn("hour_start", hour_start(time))
+    is_start = F.col("_kind") == _START
+    partial = ends.where(~is_start | (start < _first_covered_hour()))
+    probes = lookup_join(partial, rollup.select(*_HOUR_AND_TYPE, "event_count"), ["hour_start"], RANGE)
     nearby = narrowed_to(
-        events.withColumn("hour_start", hour_start(time)), edges.select("hour_start")
+        events.select("event_type", time, "id", window_start(time, HOUR).alias("hour_start")),
+        partial.select("hour_start"),
+    )
+    marks = stacked(
+        nearby.withColumn("_kind", F.lit(_EVENT)),
+        checkpointed(probes.withColumn("id", F.xxhash64(*RANGE))),
     )
-    counts = count_in_ranges(nearby, edges.drop("hour_start"), ["event_type"], time)
-    return counts.select("_asked.*", "event_type", F.col("event_count").alias("edge_count"))
+    counted = _with_list_no(marks, _HOUR_AND_TYPE, time).where(F.col("_kind") != _EVENT)
+    whole_hour = F.when(start < hour_start(end), F.col("event_count")).otherwise(0)
+    part = F.when(is_start, whole_hour - F.col("list_no")).otherwise(F.col("list_no"))
+    return counted.select(*RANGE, "event_type", part.alias("edge_count"))
+
+
+def _ends(time: str) -> Column:
+    """Both ends of the row's range, as marks that can be sorted in among the events."""
+    return F.array(
+        record(**{time: "start_time"}, _kind=F.lit(_START)),
+        record(**{time: "end_time"}, _kind=F.lit(_END)),
+    )
+
+
+def _with_list_no(marks: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add `list_no`: the number of events with the same keys up to and including each mark."""
+    is_event = (F.col("_kind") == _EVENT).cast("int")
+    return SlicedWindow(marks, keys, [time, "_kind", "id"]).running(sums={"list_no": is_event})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.functions.clock import hour_start
+from footfall.functions.clock import HOUR, window_start
 from footfall.functions.columns import named, record
 from footfall.functions.routing import COMPACT_ROUTES, STANDARD_ROUTES, topic_of
 from footfall.functions.text import canonical_type
@@ -46,7 +46,8 @@ def compare_clocks(events: DataFrame) -> DataFrame:
     Events are counted per pair of hours first; each pair is then booked on both of its hours.
     """
     handled, happened, count = F.col("handled"), F.col("happened"), F.col("event_count")
-    hours = named(handled=hour_start("processed_time"), happened=hour_start("event_time"))
+    timed = events.withColumn("handled", window_start("processed_time", HOUR))
+    timed = timed.withColumn("happened", window_start("event_time", HOUR))
     bookings = F.array(
         record(hour_start=handled, on_board=F.lit(True)),
         record(hour_start=happened, on_board=F.lit(False)),
@@ -60,5 +61,5 @@ def compare_clocks(events: DataFrame) -> DataFrame:
         "moved_out": ~on_board & (happened != handled),
     }
     sums = {name: F.sum(F.when(holds, count).otherwise(0)) for name, holds in conditions.items()}
-    booked = count_by(events, "event_type", *hours).select("*", F.inline(bookings))
+    booked = count_by(timed, "event_type", handled, happened).select("*", F.inline(bookings))
     return booked.groupBy("hour_start", "event_type").agg(*named(**sums))

@@ -10,6 +10,7 @@ from footfall.functions import strict_json
 from footfall.functions.clock import date_of, moment
 from footfall.functions.columns import named, record
 from footfall.functions.text import canonical_type, is_type
+from footfall.operators.bloom import narrowed_to
 from footfall.operators.cooccurrence import top_partners
 from footfall.operators.joins import salted_join
 from footfall.operators.ordering import SlicedWindow
@@ -91,9 +92,10 @@ def last_touches(events: DataFrame, reach: timedelta) -> DataFrame:
     rows = events.where(is_type("PURCHASE", *TOUCH_TYPES)).select(
         "user_id", "event_time", "id", *named(kind=canonical_type(), is_touch=is_type(*TOUCH_TYPES))
     )
+    of_buyers = checkpointed(narrowed_to(rows, events.where(is_type("PURCHASE")).select("user_id")))
     touch = F.when(F.col("is_touch"), record(time="event_time", id="id", kind="kind"))
     # At equal times purchases sort first, and so do not see the touch.
-    in_order = SlicedWindow(rows, ["user_id"], ["event_time", "is_touch", "id"])
+    in_order = SlicedWindow(of_buyers, ["user_id"], ["event_time", "is_touch", "id"])
     purchases = in_order.running(maxima={"touch": touch}).where(~F.col("is_touch"))
     credited = F.when(F.col("touch.time") >= F.col("event_time") - reach, F.col("touch"))
     return purchases.select(

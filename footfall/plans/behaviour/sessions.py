@@ -13,6 +13,7 @@ from footfall.operators.joins import HotKeys, stacked
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranking import BY_EVENT_TIME, top
 from footfall.sources.event_table import read_events
+from footfall.sources.storage import checkpointed
 
 PURCHASE_STEPS = ("PRODUCT_VIEW", "ADD_TO_CART", "CHECKOUT", "PURCHASE")
 
@@ -75,8 +76,9 @@ def funnel(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     Each step therefore joins only its own events to one row per session.
     """
     session = ["source", "session_id"]
-    rows = in_sessions(events).select(*session, "event_type", F.struct(*BY_EVENT_TIME).alias("at"))
-    hot_sessions = HotKeys(rows.where(is_type(*steps)), session)
+    taken = in_sessions(events).where(is_type(*steps))
+    rows = checkpointed(taken.select(*session, "event_type", F.struct(*BY_EVENT_TIME).alias("at")))
+    hot_sessions = HotKeys(rows, session)
     reached, arrivals = None, []
     for number, step in enumerate(steps, start=1):
         candidates = rows.where(is_type(step))
@@ -95,7 +97,7 @@ def funnel(events: DataFrame, steps: Sequence[str]) -> DataFrame:
         )
         for number, (step, count, before) in enumerate(zip(steps, counts, [F.lit(0), *counts]), 1)
     )
-    per_source = stacked(rows.select("source"), *arrivals).groupBy("source")
+    per_source = stacked(in_sessions(events).select("source"), *arrivals).groupBy("source")
     return per_source.agg(F.array(*lines).alias("lines")).select("source", F.inline("lines"))
 
 

@@ -1,18 +1,20 @@
 """One run of the hot-data analysis, and the dashboard report on the same boards."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.boards import SNAPSHOT_LIFETIME, TOP_TYPES, TOP_USERS
-from footfall.functions.clock import DAY, HOUR, day_start, hour_start, moment
-from footfall.functions.columns import named
+from footfall.functions.clock import HOUR, UNIX_EPOCH, day_start, hour_start, moment
+from footfall.functions.columns import named, record
 from footfall.functions.grading import DEFAULT_GRADING, Grading, growth_pct
-from footfall.operators.ranking import count_by, leaders, total_by
+from footfall.operators.counters import count_boards, latest_write
+from footfall.operators.ranking import leaders
 from footfall.operators.reports import sections
-from footfall.sources.event_table import as_it_stood, read_events
+from footfall.sources.event_table import processed_by, read_events
 from footfall.sources.schemas import BIGINT, DOUBLE, INT, TEXT, TIME, layout
 from footfall.sources.storage import checkpointed, output_folder
 from footfall.sources.tables import write_report
@@ -46,8 +48,8 @@ def hot_data_analysis(
 
     The snapshot is valid for an hour. Without any events the old one stays.
     """
-    events, now = as_it_stood(read_events(spark, data_dir), as_of)
-    findings = checkpointed(analyse_boards(_recounted_boards(events, now), now, types, users, grading))
+    counters, now = recount_boards(read_events(spark, data_dir), as_of)
+    findings = checkpointed(analyse_boards(counters, now, types, users, grading))
     TopTypesSnapshot(spark, output_folder(spark, out_dir, "hot-data")).replace(findings, now)
     return findings
 
@@ -57,7 +59,7 @@ def hot_data_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Build the dashboard's top lists and board sizes, and replace the JSON report with them."""
-    report = dashboard(*as_it_stood(read_events(spark, data_dir), as_of))
+    report = dashboard(*recount_boards(read_events(spark, data_dir), as_of))
     return write_report(report, f"{output_folder(spark, out_dir, 'hot-data')}/hot_data_report")
 
 
@@ -79,6 +81,12 @@ class TopTypesSnapshot:
         return self._table.read().where(F.col("valid_until") > moment(now))
 
 
+def recount_boards(events: DataFrame, as_of: datetime | None) -> tuple[DataFrame, datetime]:
+    """The counters of all boards as they stood at `as_of` or at the last write, and that time."""
+    counters = checkpointed(count_boards(processed_by(events, as_of)))
+    return counters, as_of or latest_write(counters) or UNIX_EPOCH
+
+
 def analyse_boards(
     counters: DataFrame,
     now: datetime,
@@ -91,11 +99,7 @@ def analyse_boards(
     A trend compares this hour's top list with that of the hour before. A type that missed the
     earlier list counts as new, whatever its count was then.
     """
-
-    def leading(board: str, size: int, bucket_start: Column = moment(None)) -> DataFrame:
-        wanted = (F.col("board") == board) & F.col("bucket_start").eqNullSafe(bucket_start)
-        return leaders(counters.where(wanted).select("member", "event_count"), "member", size)
-
+    leading = partial(_leading, counters)
     hour = hour_start(moment(now))
     previous = leading("hourly", types, hour - HOUR).select("member", *named(before="event_count"))
     trends = (
@@ -113,45 +117,27 @@ def analyse_boards(
     ).select(*ANALYSIS.names)
 
 
-def dashboard(events: DataFrame, now: datetime) -> DataFrame:
-    """The four top lists and the sizes of the boards, from one count by type and one by user."""
-    this_hour = _processed_in(hour_start(moment(now)), HOUR)
-    today = _processed_in(day_start(moment(now)), DAY)
-    types = checkpointed(
-        events.groupBy(F.col("event_type").alias("member")).agg(
-            *named(overall=F.count("*"), this_hour=F.count_if(this_hour), today=F.count_if(today))
-        )
-    )
-    users = checkpointed(count_by(events, F.col("user_id").alias("member")))
-
-    def leading_types(count: str) -> DataFrame:
-        counts = types.where(F.col(count) > 0).select("member", *named(event_count=count))
-        return leaders(counts, "member", TOP_TYPES)
-
-    overall = leading_types("overall")
+def dashboard(counters: DataFrame, now: datetime) -> DataFrame:
+    """The four top lists and the sizes of the boards, from the counters of the boards."""
+    types, users = (F.count_if(F.col("board") == board) for board in ("type", "user"))
+    sizes = {"types": types, "users": users, "snapshot": F.least(types, F.lit(TOP_TYPES))}
+    lines = F.array(*(record(member=F.lit(name), event_count=size) for name, size in sizes.items()))
     report = sections(
         "section",
-        top_types=overall,
-        top_users=leaders(users, "member", TOP_USERS),
-        current_hour=leading_types("this_hour"),
-        today=leading_types("today"),
-        board_sizes=sections(
-            "member", types=count_by(types), users=count_by(users), snapshot=count_by(overall)
-        ),
+        top_types=_leading(counters, "type", TOP_TYPES),
+        top_users=_leading(counters, "user", TOP_USERS),
+        current_hour=_leading(counters, "hourly", TOP_TYPES, hour_start(moment(now))),
+        today=_leading(counters, "daily", TOP_TYPES, day_start(moment(now))),
+        board_sizes=counters.agg(lines.alias("lines")).select(F.inline("lines")),
     )
     return report.select(
         "section", "member", "rank", *named(amount="event_count", report_time=moment(now))
     )
 
 
-def _processed_in(start: Column, length: timedelta) -> Column:
-    return (F.col("processed_time") >= start) & (F.col("processed_time") < start + length)
-
-
-def _recounted_boards(events: DataFrame, now: datetime) -> DataFrame:
-    """The counters that an analysis at `now` reads, from one count by type and one by user."""
-    is_recent = _processed_in(hour_start(moment(now)) - HOUR, 2 * HOUR)
-    hour = F.when(is_recent, hour_start("processed_time"))
-    hours = checkpointed(count_by(events, *named(member="event_type", bucket_start=hour)))
-    users = count_by(events, *named(member="user_id"))
-    return sections("board", hourly=hours.dropna(), type=total_by(hours, "member"), user=users)
+def _leading(counters: DataFrame, board: str, size: int, start: Column | None = None) -> DataFrame:
+    """The top members of an overall board, or of the bucket of a timed board from `start`."""
+    wanted = counters.where(F.col("board") == board)
+    if start is not None:
+        wanted = wanted.where(F.col("bucket_start") == start)
+    return leaders(wanted.select("member", "event_count"), "member", size)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.boards import SNAPSHOT_LIFETIME, TOP_TYPES, TOP_USERS
-from footfall.functions.clock import cell_start, date_of, elapsed, moment
+from footfall.functions.clock import cell_start, date_of, elapsed, moment, window_start
 from footfall.functions.columns import named
 from footfall.functions.grading import DEFAULT_GRADING, Grading
 from footfall.operators.joins import lookup_join
@@ -97,6 +97,6 @@ def answer_snapshot_reads(requests: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _standings(events: DataFrame, member: str, size: int) -> DataFrame:
-    first_run = cell_start("processed_time", RUN_INTERVAL) + RUN_INTERVAL
-    gains = count_by(events, *named(run_time=first_run, member=member))
-    return standings_over_time(gains, "run_time", size)
+    gains = count_by(events, *named(since=window_start("processed_time", RUN_INTERVAL), member=member))
+    seen_at = F.col("since") + RUN_INTERVAL
+    return standings_over_time(gains.withColumn("run_time", seen_at), "run_time", size)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.functions.clock import HOUR, hour_start, moment
-from footfall.functions.columns import named
+from footfall.functions.clock import HOUR
 from footfall.functions.grading import DEFAULT_GRADING, Grading, growth_pct
 from footfall.operators.ranges import hourly_counts
 from footfall.sources.event_table import read_events
+from footfall.sources.storage import checkpointed
 
 
 @job
@@ -24,13 +24,14 @@ def hourly_trends(events: DataFrame, grading: Grading = DEFAULT_GRADING) -> Data
 
     The window runs over hourly counts, so even the busiest type has one row per hour in it.
     """
-    first_hour = hour_start(moment(events.agg(F.min("event_time")).first()[0]))
+    hours = checkpointed(hourly_counts(events))
+    first_hour = hours.agg(F.min("hour_start")).scalar()
     by_hour = Window.partitionBy("event_type").orderBy("hour_start")
     is_adjacent = F.lag("hour_start").over(by_hour) == F.col("hour_start") - HOUR
     previous = F.when(is_adjacent, F.lag("event_count").over(by_hour)).otherwise(0)
     return (
-        hourly_counts(events)
-        .select("hour_start", "event_type", *named(current_count="event_count", previous_count=previous))
+        hours.withColumn("previous_count", previous)
+        .withColumnRenamed("event_count", "current_count")
         .where(F.col("hour_start") > first_hour)
         .where(grading.is_trend("current_count", "previous_count"))
         .withColumn("growth_pct", growth_pct("current_count", "previous_count"))

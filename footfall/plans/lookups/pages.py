@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.functions.clock import hour_start
+from footfall.functions.clock import HOUR, window_start
 from footfall.functions.columns import named, quotient
+from footfall.operators.bloom import narrowed_to
 from footfall.operators.joins import lookup_join, stacked
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranges import fetch, hourly_counts
@@ -32,10 +33,10 @@ def answer_pages(requests: DataFrame, events: DataFrame) -> DataFrame:
     """
     hours = checkpointed(total_by(in_both_lists(hourly_counts(events)), *_LIST_HOUR))
     spans = checkpointed(_spans(requests, hours))
-    listed = in_both_lists(events.select("id", *EVENT_VIEW)).withColumn(
-        "hour_start", hour_start("event_time")
-    )
-    needed = lookup_join(listed, checkpointed(_needed_hours(hours, spans)), _LIST_HOUR, ["id"])
+    wanted = checkpointed(_needed_hours(hours, spans))
+    timed = events.select("id", *EVENT_VIEW, window_start("event_time", HOUR).alias("hour_start"))
+    listed = in_both_lists(narrowed_to(timed, wanted.select("hour_start")))
+    needed = checkpointed(lookup_join(listed, wanted, _LIST_HOUR, ["id"]))
     entries = (
         SlicedWindow(needed, _LIST_HOUR, BY_EVENT_TIME, descending=True)
         .numbered("place_in_hour")

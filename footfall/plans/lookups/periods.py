@@ -10,13 +10,14 @@ from footfall.functions.clock import (
     MICROSECOND,
     day_key,
     hour_key,
-    hour_start,
     period_of_key,
     trailing_start,
+    window_start,
 )
 from footfall.functions.columns import named
 from footfall.functions.text import is_given
-from footfall.operators.joins import lookup_join, narrowed_to, salted_join
+from footfall.operators.bloom import narrowed_to
+from footfall.operators.joins import lookup_join, salted_join
 from footfall.operators.ranges import RANGE, count_in_ranges, hourly_counts, type_counts_in_ranges
 from footfall.plans.lookups.requests import read_requests, row_limit
 from footfall.sources.event_table import read_events
@@ -95,7 +96,7 @@ def answer_period_boards(requests: DataFrame, events: DataFrame) -> DataFrame:
     A board outlives its period, so only the period's very last write can decide its expiry.
     """
     rollup = checkpointed(
-        events.groupBy(hour_start("processed_time").alias("hour_start"), "event_type").agg(
+        events.groupBy(window_start("processed_time", HOUR).alias("hour_start"), "event_type").agg(
             *named(event_count=F.count("*"), last_write=F.max("processed_time"))
         )
     )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from footfall.catalog import job
 from footfall.functions.columns import named
 from footfall.operators import recent_lists
-from footfall.operators.joins import narrowed_to, salted_join, stacked
+from footfall.operators.bloom import narrowed_to
+from footfall.operators.joins import salted_join, stacked
 from footfall.operators.ranges import RANGE, count_in_ranges, fetch, locate
 from footfall.operators.ranking import BY_EVENT_TIME, BY_HANDLING, count_by, top_per_group, total_by
 from footfall.plans.browsing.filters import EVENT_VIEW

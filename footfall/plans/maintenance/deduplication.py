@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.columns import fingerprint, named
+from footfall.operators.bloom import narrowed_to
 from footfall.operators.joins import salted_join
-from footfall.operators.ranking import BY_HANDLING
+from footfall.operators.ranking import BY_HANDLING, count_by
 from footfall.sources.event_table import read_events, write_events
 from footfall.sources.schemas import EVENT_COLUMNS, POSITION
 from footfall.sources.storage import checkpointed, output_folder, require_apart
@@ -37,11 +38,14 @@ def deduplicate_event_table(
 def redelivered_copies(events: DataFrame) -> DataFrame:
     """The `id` of each later copy, and the `kept_id` of the one that was handled first.
 
-    Copies hold the same event at the same log position. Only a fingerprint of the two is
-    shuffled, never the payload.
+    Copies hold the same event at the same log position. Positions are compared first, which
+    rules out most rows. Of the others only a fingerprint is shuffled, never the payload.
     """
+    placed = events.dropna(subset=list(POSITION))
+    shared_positions = count_by(placed, *POSITION).where(F.col("event_count") > 1)
+    suspects = narrowed_to(placed, shared_positions.select(*POSITION))
     content = fingerprint(*POSITION, *EVENT_COLUMNS).alias("content")
-    rows = checkpointed(events.dropna(subset=list(POSITION)).select(content, *BY_HANDLING))
+    rows = checkpointed(suspects.select(content, *BY_HANDLING))
     repeated = (
         rows.groupBy("content")
         .agg(*named(kept_id=F.min(F.struct(*BY_HANDLING))["id"], copies=F.count("*")))

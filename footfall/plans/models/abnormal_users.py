@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.boards import TOP_USERS
-from footfall.functions.clock import MICROSECOND, SECOND, elapsed, hour_start
+from footfall.functions.clock import HOUR, MICROSECOND, SECOND, elapsed, window_start
 from footfall.functions.columns import named
 from footfall.functions.text import canonical_type, is_type
 from footfall.operators.ordering import SlicedWindow
@@ -77,7 +77,7 @@ def user_habits(events: DataFrame) -> DataFrame:
         .agg(*named(event_count=F.sum(count), type_entropy=F.round(entropy, 6)))
     )
     peaks = (
-        events.groupBy("user_id", hour_start("event_time"))
+        events.groupBy("user_id", window_start("event_time", HOUR))
         .agg(*named(events=F.count("*"), failures=F.count_if(is_type("LOGIN_FAILURE"))))
         .groupBy("user_id")
         .agg(*named(peak_hour_events=F.max("events"), peak_hour_failures=F.max("failures")))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.text import canonical_type
-from footfall.operators.joins import lookup_join, narrowed_to, stacked
+from footfall.operators.bloom import narrowed_to
+from footfall.operators.joins import lookup_join, stacked
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranking import BY_EVENT_TIME, count_by
 from footfall.plans.behaviour.sessions import in_sessions

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.functions.clock import HOUR, cell_number, moment
+from footfall.functions.clock import HOUR, cell_number, moment, window_start
 from footfall.functions.columns import named
 from footfall.operators.joins import stacked
 from footfall.operators.ranking import count_by, total_by
@@ -29,20 +29,22 @@ def hourly_traffic_forecast(
     spark: SparkSession, data_dir: str, cut: datetime | None = None
 ) -> DataFrame:
     """Forecast each source's events for the 168 hours from the cut, beside what came."""
-    events = read_events(spark, data_dir)
-    return forecast_week(events, cut or default_cut(events))
+    return forecast_week(read_events(spark, data_dir), cut)
 
 
-def forecast_week(events: DataFrame, cut: datetime) -> DataFrame:
+def forecast_week(events: DataFrame, cut: datetime | None = None) -> DataFrame:
     """One row per hour and source that had sent anything by the cut.
 
     The forecast is the source's level times the trend and weekly shape of all traffic, which
     is steady even for a small source. It is then kept within what the source itself did in
     that hour of past weeks, which lets a large source keep its own pattern.
     """
+    hour = window_start("processed_time", HOUR).alias("processed_time")
+    hourly = checkpointed(count_by(events, "source", hour))
+    cut = cut or default_cut(hourly)
     hours = cell_number("processed_time", HOUR) - cell_number(moment(cut), HOUR)
     place = named(week=F.floor(hours / WEEK_HOURS), slot=F.pmod(hours, WEEK_HOURS).cast("int"))
-    counts = checkpointed(count_by(events.where(hours < WEEK_HOURS), "source", *place))
+    counts = hourly.where(hours < WEEK_HOURS).select("source", *place, "event_count")
     past = counts.where(F.col("week") < 0)
     growth, shape = _season(past)
     weeks = len(growth)

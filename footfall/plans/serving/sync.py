@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from footfall.catalog import job
 from footfall.functions.clock import UNIX_EPOCH, elapsed, moment
 from footfall.functions.columns import ColumnOrName, column, named
-from footfall.operators.counters import board_counters, unexpired
-from footfall.operators.joins import narrowed_to, stacked
+from footfall.operators.counters import count_boards, latest_write, unexpired
+from footfall.operators.bloom import narrowed_to
+from footfall.operators.joins import stacked
 from footfall.operators.ranking import BY_HANDLING, top_per_group
 from footfall.operators.recent_lists import CAPACITY, LIFETIME, live_lists
 from footfall.operators.reports import sections
 from footfall.operators.wire import with_wire_text
-from footfall.sources.event_table import read_events, table_clock
+from footfall.sources.event_table import read_events
 from footfall.sources.schemas import STORED_EVENTS, TEXT_LIMITS
 from footfall.sources.serving import DEFAULT_DELIVERY, RECEIPT, Cache, Database, Delivery, Store
 from footfall.sources.storage import checkpointed, output_folder
@@ -63,13 +64,14 @@ def sync_stores(
     The outbox lets the whole cluster compute what only a few connections may send. An event
     that is too long for the database is set aside, so that it cannot fail its whole batch.
     """
-    now = table_clock(events)
+    counters = checkpointed(count_boards(events))
+    now = latest_write(counters) or UNIX_EPOCH
     changed = events.where(F.col("processed_time") >= moment(since)).select(*STORED_EVENTS.names)
     too_long = reduce(or_, (F.zeroifnull(F.length(name)) > most for name, most in TEXT_LIMITS.items()))
     plan = {
         "events": (changed.where(~too_long), database),
         "overlong_events": (changed.where(too_long), None),
-        "counters": (counter_writes(events, now, since), cache),
+        "counters": (counter_writes(unexpired(counters, now), since), cache),
         "recent_lists": (list_writes(events, now, since), cache),
     }
     tallies = {}
@@ -82,9 +84,8 @@ def sync_stores(
     return write_report(report, f"{out_dir}/sync_report")
 
 
-def counter_writes(events: DataFrame, now: datetime, since: datetime) -> DataFrame:
+def counter_writes(counters: DataFrame, since: datetime) -> DataFrame:
     """Commands that set each changed counter in its board's sorted set, and the board's expiry."""
-    counters = unexpired(checkpointed(board_counters(events)), now)
     key = F.concat_ws(":", F.lit("board"), "board", "bucket")
     expiry = F.when(F.isnotnull("expires_at"), _expiry(key))
     commands = F.array_compact(F.array(_command("ZADD", key, "event_count", "member"), expiry))

@@ -1,19 +1,25 @@
 """A Spark session with the settings under which the jobs run best."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Spark numbers the class that it generates for each stage, so equal stages are compiled anew.
+_NUMBERED_CLASSES = "spark.sql.codegen.useIdInClassName"
+
 # These settings tune speed and memory; no result depends on them.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    _NUMBERED_CLASSES: "false",
     "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -39,6 +45,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def reusing_generated_code(spark: SparkSession) -> Iterator[None]:
+    """Within this block, the equal steps of an iteration share one compiled class."""
+    before = spark.conf.get(_NUMBERED_CLASSES)
+    spark.conf.set(_NUMBERED_CLASSES, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_NUMBERED_CLASSES, before)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have the library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

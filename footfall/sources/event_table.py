@@ -60,8 +60,11 @@ def table_clock(events: DataFrame) -> datetime:
     return events.agg(F.max("processed_time")).first()[0] or UNIX_EPOCH
 
 
+def processed_by(events: DataFrame, as_of: datetime | None) -> DataFrame:
+    """The events that were in the table at `as_of`; without one, all."""
+    return events if as_of is None else events.where(F.col("processed_time") <= moment(as_of))
+
+
 def as_it_stood(events: DataFrame, as_of: datetime | None) -> tuple[DataFrame, datetime]:
     """The events processed by `as_of`, and that time. Without one: all, and the table's clock."""
-    if as_of is None:
-        return events, table_clock(events)
-    return events.where(F.col("processed_time") <= moment(as_of)), as_of
+    return processed_by(events, as_of), as_of or table_clock(events)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.operators.bloom import narrowed_to
 from footfall.sources.schemas import BOOLEAN, TEXT, layout
 from footfall.sources.storage import Folder
 from footfall.sources.tables import empty_table
@@ -33,8 +34,8 @@ class UpsertTable:
     def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows.
 
-        `where` is a condition on key columns and `among` holds wanted values of key columns.
-        Both apply before the versions of a key are compared, so only wanted rows are shuffled.
+        `where` is a condition on key columns. `among` holds wanted values of key columns, each
+        of which should have few rows. Both apply before anything is shuffled.
         """
         return self._rows(self._commits(), where, among)
 
@@ -115,7 +116,7 @@ class UpsertTable:
         if where is not None:
             rows = rows.where(where)
         if among is not None:
-            rows = rows.join(among.distinct(), among.columns, "left_semi")
+            rows = narrowed_to(rows, among).join(among.distinct(), among.columns, "left_semi")
         if len(live) > 1:
             rows = self._newest(rows)
         return rows.where(~F.col("_removed")).select(*self.schema.names)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.catalog import job
 from footfall.functions.boards import board_entries
 from footfall.operators import wire
-from footfall.operators.counters import board_counters, is_past_revival, unexpired
+from footfall.operators.counters import is_past_revival, latest_write, running_boards, unexpired
 from footfall.operators.ranking import count_by, top_per_group
 from footfall.sources.schemas import BIGINT, INT, LOG_POSITION, TEXT, TIME, layout
 from footfall.sources.storage import output_folder
@@ -28,7 +28,7 @@ def maintain_live_boards(
     """
     folder = output_folder(spark, out_dir, "live-boards")
     boards = LiveBoards(spark, folder)
-    counters = board_counters(stream_table(spark, data_dir, "stored_events", pace))
+    counters = running_boards(stream_table(spark, data_dir, "stored_events", pace))
     run(counters, boards.update, folder, "live_boards", pace)
     return boards.read()
 
@@ -81,7 +81,7 @@ class LiveBoards:
 
     def read(self) -> DataFrame:
         """The counters of the buckets that have not expired."""
-        now = _latest_write(self.table.read(F.col("board") == "type"))
+        now = latest_write(self.table.read(F.col("board") == "type"))
         return unexpired(self.table.read(), now).select("board", "bucket", "member", "event_count")
 
     def update(self, changed: DataFrame, batch_id: int) -> datetime | None:
@@ -91,11 +91,7 @@ class LiveBoards:
         """
         with cached(changed):
             types = self.table.before(batch_id, F.col("board") == "type")
-            now = _latest_write(changed.unionByName(types))
+            now = latest_write(changed.unionByName(types))
             dead = self.table.before(batch_id, is_past_revival(now))
             self.table.upsert(batch_id, changed.where(~is_past_revival(now)), removed=dead)
         return now
-
-
-def _latest_write(counters: DataFrame) -> datetime | None:
-    return counters.agg(F.max("last_write")).first()[0]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.catalog import job
 from footfall.functions.grading import DEFAULT_GRADING, Grading
-from footfall.operators.counters import board_counters
+from footfall.operators.counters import running_boards
 from footfall.plans.hot_data.analysis import ANALYSIS, TopTypesSnapshot, analyse_boards
 from footfall.plans.hot_data.history import RUN_INTERVAL
 from footfall.sources.storage import output_folder
@@ -36,6 +36,6 @@ def stream_hot_data_analysis(
         findings.replace(batch_id, analyse_boards(boards.table.read(), now, grading=grading))
         snapshot.replace(findings.read(), now)
 
-    counters = board_counters(stream_table(spark, data_dir, "stored_events", pace))
+    counters = running_boards(stream_table(spark, data_dir, "stored_events", pace))
     run(counters, update, folder, "live_boards", pace)
     return findings.read()

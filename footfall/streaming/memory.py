@@ -5,18 +5,23 @@ keep their past in tables sorted by time, and each batch reads only the times th
 """
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.clock import HOUR, cell_number, date_of, is_on
-from footfall.functions.columns import named
+from footfall.functions.clock import HOUR, MICROSECOND, cell_number, date_of, is_on
+from footfall.functions.columns import any_of, named, quotient
+from footfall.operators.bloom import narrowed_to
 from footfall.operators.runs import RunRule
 from footfall.sources.schemas import BIGINT, DATE, layout
 from footfall.sources.tables import distinct_dates
 from footfall.sources.upsert_table import UpsertTable
 
+# The most stretches of time that one batch looks up in a ledger.
+_MOST_SPANS = 32
+
 
 class SeenLedger:
     """Recognises rows that arrive again, however long after their first arrival.
@@ -25,8 +30,9 @@ class SeenLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str, identity: StructType, time: str):
-        self._key = {"_hour": cell_number(time, HOUR), "_identity": F.struct(*identity.names)}
-        schema = layout(_hour=BIGINT, _identity=identity)
+        # The time is kept as a number, because Parquet's statistics prune no zone-less times.
+        self._key = {"_time": cell_number(time, MICROSECOND), "_identity": F.struct(*identity.names)}
+        schema = layout(_time=BIGINT, _identity=identity)
         self._table = UpsertTable(spark, path, schema, schema.names)
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -35,9 +41,10 @@ class SeenLedger:
         if batch_id == 0:
             return rows
         keys = batch.select(*named(**self._key))
-        hours = [row[0] for row in keys.select("_hour").distinct().collect()]
-        seen = self._table.before(batch_id, F.col("_hour").isin(hours), among=keys)
-        return rows.withColumns(self._key).join(seen, keys.columns, "left_anti").select(*batch.columns)
+        near = any_of(F.col("_time").between(*span) for span in _time_spans(keys))
+        seen = narrowed_to(self._table.before(batch_id, near), keys)
+        new = rows.withColumns(self._key).join(seen, keys.columns, "left_anti")
+        return new.select(*batch.columns)
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
         """Note the rows as seen. Call this last, once everything made of them is stored."""
@@ -80,3 +87,19 @@ def accumulated(table: UpsertTable, batch_id: int, gains: DataFrame) -> DataFram
     stored = table.before(batch_id, among=gains.select(*table.keys))
     totals = (F.sum(name).alias(name) for name in table.schema.names if name not in table.keys)
     return gains.unionByName(stored).groupBy(*table.keys).agg(*totals)
+
+
+def _time_spans(keys: DataFrame) -> list[tuple[int, int]]:
+    """A few stretches that hold every `_time`, with the longest idle gaps left between them.
+
+    A batch is mostly the last seconds and a few old copies. It is summed up in one row per hour.
+    """
+    hour = quotient("_time", HOUR // MICROSECOND)
+    hours = sorted(row[1:] for row in keys.groupBy(hour).agg(F.min("_time"), F.max("_time")).collect())
+    if not hours:
+        return []
+    gaps = [(earlier[1], later[0]) for earlier, later in pairwise(hours)]
+    longest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_SPANS - 1])
+    firsts = [hours[0][0], *(after for _, after in longest)]
+    lasts = [*(before for before, _ in longest), hours[-1][1]]
+    return list(zip(firsts, lasts))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from footfall.operators import joins, ordering
+from footfall.operators import bloom, joins, ordering
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranking import top, top_per_group
 from tests.support.rows import at, physical_plan, table, values
@@ -55,6 +55,13 @@ def test_a_sliced_window_spreads_a_hot_key_and_a_hot_instant(rows):
     assert largest_task(SlicedWindow(rows, ["key"], ["time", "id"]).numbered("n")) < ROWS / 5
 
 
+def test_small_groups_are_not_divided_and_need_no_summary(spark):
+    rows = spark.range(20_000).withColumn("key", F.col("id") % 5000)
+    numbered = SlicedWindow(rows, ["key"], ["id"]).numbered("n")
+    assert "Join" not in physical_plan(numbered)
+    assert values(numbered, "id", "n") == [(id_, id_ // 5000 + 1) for id_ in range(20_000)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, rows, how):
     lookup = table(spark, "key string, tag int", [("hot", 1), ("hot", 2), ("a", 3), (None, 4)])
@@ -67,10 +74,17 @@ def test_a_salted_join_equals_a_plain_one(spark, rows, how):
 def test_a_side_above_a_limit_is_not_broadcast(monkeypatch, spark, rows, limit):
     lookup = table(spark, "key string", [("hot",), ("a",)])
     assert "_salt" not in physical_plan(joins.lookup_join(rows, lookup, ["key"], ["id"]))
-    assert joins.narrowed_to(rows, lookup).count() < ROWS
     monkeypatch.setattr(joins, limit, 1)
     assert "_salt" in physical_plan(joins.lookup_join(rows, lookup, ["key"], ["id"]))
-    assert joins.narrowed_to(rows, lookup) is rows
+
+
+@pytest.mark.parametrize(("words", "most_kept"), [(bloom.BROADCAST_WORDS, 1000), (200, 2000), (1, 20_000)])
+def test_narrowing_keeps_every_wanted_row_however_full_its_filter_is(monkeypatch, spark, words, most_kept):
+    monkeypatch.setattr(bloom, "BROADCAST_WORDS", words)
+    rows = spark.range(20_000).withColumn("key", F.nullif("id", F.lit(0)))
+    kept = {id_ for (id_,) in values(bloom.narrowed_to(rows, rows.where("id < 1000").select("key")), "id")}
+    assert kept >= set(range(1000))
+    assert len(kept) <= most_kept
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark):
