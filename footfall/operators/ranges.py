@@ -10,10 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, MICROSECOND, cell_number, hour_start, window_start
+from footfall.functions.clock import HOUR, cell_number, hour_start, window_start
 from footfall.functions.columns import named, quotient, record
 from footfall.operators.bloom import narrowed_to
-from footfall.operators.joins import lookup_join, spread, stacked
+from footfall.operators.joins import lookup_join, salted_join, spread, stacked
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranking import count_by, total_by
 from footfall.sources.storage import checkpointed
@@ -69,19 +69,19 @@ def count_in_ranges(
 def fetch(spans: DataFrame, entries: DataFrame, keys: Sequence[str], block: int = 1) -> DataFrame:
     """Pair each span with the entries of its list whose `list_no` is in `first_no`..`last_no`.
 
-    The join key includes the block of places, so the requests for one hot list are spread over
-    many tasks. Long spans shuffle less with a larger `block`.
+    The join key includes the block of places, which spreads a long list over many tasks, and
+    the blocks that many spans want are salted. Long spans shuffle less with a larger `block`.
     """
     first, last = quotient("first_no", block), quotient("last_no", block)
     stretch_end = F.least(F.col("_stretch") + _BLOCKS_PER_STRETCH - 1, last)
     wanted = (
-        spans.where(F.col("first_no") <= F.col("last_no"))
+        checkpointed(spans.where(F.col("first_no") <= F.col("last_no")))
         .withColumn("_stretch", F.explode(F.sequence(first, last, F.lit(_BLOCKS_PER_STRETCH))))
         .withColumn("_block", F.explode(F.sequence(F.col("_stretch"), stretch_end)))
     )
     offered = entries.withColumn("_block", quotient("list_no", block))
     return (
-        wanted.join(offered, [*keys, "_block"])
+        salted_join(wanted, offered, [*keys, "_block"], spans.columns)
         .where(F.col("list_no").between(F.col("first_no"), F.col("last_no")))
         .drop("_stretch", "_block")
     )

@@ -12,7 +12,7 @@ from footfall.functions.columns import named, quotient
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranking import BY_EVENT_TIME, require_positive, top
 from footfall.plans.browsing.filters import ALL_EVENTS, EVENT_VIEW, EventFilter
-from footfall.sources.event_table import happened_between, read_events
+from footfall.sources.event_table import happened_between, read_events, table_clock
 from footfall.sources.storage import checkpointed, output_folder
 from footfall.sources.tables import write_table
 
@@ -35,6 +35,23 @@ def event_page(
     return page(only.apply(read_events(spark, data_dir)).select("id", *EVENT_VIEW), page_no, size)
 
 
+@job
+def events_after_cursor(
+    spark: SparkSession,
+    data_dir: str,
+    last_time: datetime | None = None,
+    last_id: int | None = None,
+    size: int = DEFAULT_PAGE_SIZE,
+    only: EventFilter = ALL_EVENTS,
+) -> DataFrame:
+    """Show the page that follows a given event, at the same cost however deep it lies.
+
+    Without a cursor it starts at the table's clock, and so skips the events dated in the future.
+    """
+    events = read_events(spark, data_dir)
+    return page_after(only.apply(events), last_time or table_clock(events), last_id, size)
+
+
 @job
 def paged_event_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = DEFAULT_PAGE_SIZE
@@ -70,11 +87,12 @@ def page(events: DataFrame, page_no: int, size: int = DEFAULT_PAGE_SIZE) -> Data
 
 
 def page_after(
-    events: DataFrame, last_time: datetime, last_id: int, size: int = DEFAULT_PAGE_SIZE
+    events: DataFrame, last_time: datetime, last_id: int | None, size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
-    """The page that follows the given event. It costs the same at any depth."""
-    older = (F.col("event_time") < moment(last_time)) | (F.col("id") < last_id)
-    rest = happened_between(events, None, last_time).where(older)
+    """The page that follows the given event or, without an id, that starts at `last_time`."""
+    rest = happened_between(events, None, last_time).select("id", *EVENT_VIEW)
+    if last_id is not None:
+        rest = rest.where((F.col("event_time") < moment(last_time)) | (F.col("id") < last_id))
     return top(rest, BY_EVENT_TIME, min(size, MAX_PAGE_SIZE), "row_pos")
 
 

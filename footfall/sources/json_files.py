@@ -1,20 +1,21 @@
 """Events that arrive as JSON files instead of as calls to the collector."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from footfall.functions.clock import in_utc
 from footfall.functions.columns import named
 
 
-def read_json_requests(spark: SparkSession, path: str) -> DataFrame:
+def read_json_requests(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Each file, which holds one wire event or an array of them, as a row of `collect_requests`.
 
     A file counts as received when it was last changed. Its id comes from its path, so reading
     it again gives a copy of the same request.
     """
     is_array = F.col("value").rlike(r"\A\s*\[")
-    return spark.read.text(path, wholetext=True).select(
+    return reader.text(path, wholetext=True).select(
         *named(
             request_id=F.xxhash64("_metadata.file_path"),
             received_at=in_utc("_metadata.file_modification_time"),

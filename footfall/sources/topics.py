@@ -1,6 +1,6 @@
 """Topics of keyed messages: in Kafka, or in folders of JSON lines where there is no broker."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,31 +28,37 @@ def open_topic_folders(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, MESSAGE, "topic", "json")
 
 
-def read_kafka(
-    spark: SparkSession,
-    servers: str,
-    prefix: str = "",
-    topics: Sequence[str] = TOPICS,
-    records_per_batch: int | None = None,
-) -> DataFrame:
-    """All topics from their start, as one stream in the layout of `topic_records`.
-
-    The broker's topic names are ours after `prefix`. Needs Spark's Kafka connector.
-    """
-    options = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": ",".join(prefix + topic for topic in topics),
-        "startingOffsets": "earliest",
-    }
-    if records_per_batch:
-        options["maxOffsetsPerTrigger"] = str(records_per_batch)
-    return from_kafka_rows(spark.readStream.format("kafka").options(**options).load(), prefix)
-
-
-def write_kafka(messages: DataFrame, servers: str, prefix: str = "") -> None:
-    """Send messages to their topics; returns once the broker has confirmed them all."""
-    options = {"kafka.bootstrap.servers": servers, **PRODUCER_OPTIONS}
-    to_kafka_rows(messages, prefix).write.format("kafka").options(**options).save()
+@dataclass(frozen=True)
+class Kafka:
+    """A Kafka cluster, whose topic names are ours after `topic_prefix`. Needs Spark's connector."""
+
+    servers: str | None = None
+    topic_prefix: str = ""
+    records_per_batch: int | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All topics from their start, as one stream in the layout of `topic_records`."""
+        rows = spark.readStream.format("kafka").options(**self.source_options()).load()
+        return from_kafka_rows(rows, self.topic_prefix)
+
+    def write(self, messages: DataFrame) -> None:
+        """Send messages to their topics; returns once the broker has confirmed them all."""
+        options = {"kafka.bootstrap.servers": self.servers, **PRODUCER_OPTIONS}
+        to_kafka_rows(messages, self.topic_prefix).write.format("kafka").options(**options).save()
+
+    def source_options(self) -> dict[str, str]:
+        """The options of the stream that `read` opens."""
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": ",".join(self.topic_prefix + topic for topic in TOPICS),
+            "startingOffsets": "earliest",
+        }
+        if self.records_per_batch:
+            options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
+        return options
+
+
+NO_KAFKA = Kafka()
 
 
 def from_kafka_rows(rows: DataFrame, prefix: str = "") -> DataFrame:

@@ -1,18 +1,20 @@
 """A keyed Parquet table that a stream keeps up to date by writing only what changed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.operators.bloom import narrowed_to
 from footfall.sources.schemas import BOOLEAN, TEXT, layout
 from footfall.sources.storage import Folder
 from footfall.sources.tables import empty_table
 
 FOLD_EVERY = 8
 
+# Picks rows by their key columns alone, and so keeps or drops all versions of a key together.
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 class UpsertTable:
     """One folder of changed rows per batch; the newest row of each key counts.
@@ -31,20 +33,20 @@ class UpsertTable:
         self._values = [name for name in schema.names if name not in keys]
         self._folder = Folder(spark, path)
 
-    def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(self, where: Column | None = None, only: KeyFilter | None = None) -> DataFrame:
         """The current rows.
 
-        `where` is a condition on key columns. `among` holds wanted values of key columns, each
-        of which should have few rows. Both apply before anything is shuffled.
+        `where` is a condition on key columns. Like `only`, it applies before the versions of a
+        key are compared, so only wanted rows are shuffled.
         """
-        return self._rows(self._commits(), where, among)
+        return self._rows(self._commits(), where, only)
 
     def before(
-        self, batch_id: int, where: Column | None = None, among: DataFrame | None = None
+        self, batch_id: int, where: Column | None = None, only: KeyFilter | None = None
     ) -> DataFrame:
         """Like `read`, but as the table stood before the batch, also if the batch is a replay."""
         earlier = [commit for commit in self._commits() if commit.stop <= batch_id]
-        return self._rows(earlier, where, among)
+        return self._rows(earlier, where, only)
 
     def upsert(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Store `rows`, which have distinct keys, and delete the other keys in `removed`."""
@@ -108,15 +110,17 @@ class UpsertTable:
         bounds = (name.split("-") for name in self._folder.names_in("_commits"))
         return [range(int(first), int(last) + 1) for first, last in bounds]
 
-    def _rows(self, commits: list[range], where: Column | None, among: DataFrame | None):
+    def _rows(
+        self, commits: list[range], where: Column | None, only: KeyFilter | None
+    ) -> DataFrame:
         live = _live(commits)
         if not live:
             return empty_table(self._spark, self.schema)
         rows = self._scan(live)
         if where is not None:
             rows = rows.where(where)
-        if among is not None:
-            rows = narrowed_to(rows, among).join(among.distinct(), among.columns, "left_semi")
+        if only is not None:
+            rows = only(rows)
         if len(live) > 1:
             rows = self._newest(rows)
         return rows.where(~F.col("_removed")).select(*self.schema.names)

@@ -12,11 +12,20 @@ from footfall.functions.clock import moment, wall_clock
 from footfall.operators import intake
 from footfall.operators.reports import sections
 from footfall.sources.append_table import AppendTable
+from footfall.sources.json_files import read_json_requests
 from footfall.sources.schemas import BIGINT, EVENT, INT, TABLES, TEXT, TIME, layout
 from footfall.sources.storage import output_folder
-from footfall.sources.topics import open_topic_folders, write_kafka
+from footfall.sources.topics import NO_KAFKA, Kafka, open_topic_folders
 from footfall.streaming.memory import SeenLedger
-from footfall.streaming.runner import DRAIN, Pace, await_all, cached, start, stream_table
+from footfall.streaming.runner import (
+    DRAIN,
+    Pace,
+    await_all,
+    cached,
+    paced_reader,
+    start,
+    stream_table,
+)
 
 REQUESTS = "collect_requests"
 
@@ -31,16 +40,22 @@ def collect_and_publish(
     data_dir: str,
     out_dir: str | None = None,
     pace: Pace = DRAIN,
-    kafka_servers: str | None = None,
+    json_dir: str | None = None,
+    kafka: Kafka = NO_KAFKA,
 ) -> DataFrame:
     """Validate the collected requests and publish each accepted event to its topic.
 
+    Requests come from the data folder or, with `json_dir`, from the JSON files under it.
     Messages go to one JSON folder per topic under `topics`, and to Kafka too if servers are
     named. Faulty requests go to `rejected_requests`. A rerun publishes only what is new. The
     result is every published event, as read back from the topics.
     """
-    collector = Collector(spark, output_folder(spark, out_dir, "collector"), kafka_servers)
-    await_all(collector.start(data_dir, pace))
+    collector = Collector(spark, output_folder(spark, out_dir, "collector"), kafka)
+    if json_dir:
+        requests = read_json_requests(paced_reader(spark, pace), json_dir)
+    else:
+        requests = stream_table(spark, data_dir, REQUESTS, pace)
+    await_all(collector.start(requests, pace))
     return intake.from_messages(collector.topics.read())
 
 
@@ -62,15 +77,14 @@ def stream_critical_event_lane(
 class Collector:
     """Publishes the events of each request once, and keeps the rejects with their reasons."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, kafka_servers: str | None = None):
+    def __init__(self, spark: SparkSession, out_dir: str, kafka: Kafka = NO_KAFKA):
         self.topics = open_topic_folders(spark, f"{out_dir}/topics")
         self.rejected = AppendTable(spark, f"{out_dir}/rejected_requests", _REJECTED)
         self._seen = _request_ledger(spark, f"{out_dir}/seen_requests")
-        self._spark, self._out_dir, self._kafka_servers = spark, out_dir, kafka_servers
+        self._out_dir, self._kafka = out_dir, kafka
 
-    def start(self, data_dir: str, pace: Pace) -> StreamingQuery:
-        """Start on the requests of a data folder."""
-        requests = stream_table(self._spark, data_dir, REQUESTS, pace)
+    def start(self, requests: DataFrame, pace: Pace) -> StreamingQuery:
+        """Start on a stream in the layout of `collect_requests`."""
         return start(requests, self.publish, self._out_dir, "collector", pace)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
@@ -81,9 +95,9 @@ class Collector:
         ):
             messages = intake.to_messages(intake.accepted_events(decoded))
             self.topics.append(batch_id, messages)
-            if self._kafka_servers:
+            if self._kafka.servers:
                 # Kafka may get a replayed batch twice; its copies have equal keys.
-                write_kafka(messages, self._kafka_servers)
+                self._kafka.write(messages)
             self.rejected.append(batch_id, intake.rejections(requests, decoded))
             self._seen.record(requests, batch_id)
 

@@ -20,7 +20,7 @@ from footfall.sources.event_table import FILE_ORDER, open_event_table, read_even
 from footfall.sources.schemas import LOG_PARTITION, LOG_POSITION, POSITION, TABLES, TEXT, layout
 from footfall.sources.storage import checkpointed, output_folder, require_apart
 from footfall.sources.tables import arranged, read_table, table_path
-from footfall.sources.topics import read_kafka
+from footfall.sources.topics import NO_KAFKA, Kafka
 from footfall.streaming.memory import SeenLedger
 from footfall.streaming.runner import DRAIN, Pace, await_all, cached, start, stream_table
 
@@ -38,7 +38,7 @@ def consume_to_event_table(
     data_dir: str,
     out_dir: str | None = None,
     pace: Pace = DRAIN,
-    kafka_servers: str | None = None,
+    kafka: Kafka = NO_KAFKA,
 ) -> DataFrame:
     """Consume all topics into the event table of `out_dir`, and return that table.
 
@@ -46,10 +46,7 @@ def consume_to_event_table(
     `quarantined_records`. The output folder can serve as the data folder of any other job.
     """
     consumer = Consumer(spark, output_folder(spark, out_dir, "consumer"))
-    if kafka_servers:
-        records = read_kafka(spark, kafka_servers)
-    else:
-        records = stream_table(spark, data_dir, RECORDS, pace)
+    records = kafka.read(spark) if kafka.servers else stream_table(spark, data_dir, RECORDS, pace)
     await_all(consumer.start(records, pace))
     return consumer.events.read().select(
         *POSITION,

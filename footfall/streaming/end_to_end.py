@@ -11,9 +11,9 @@ from footfall.functions.columns import named
 from footfall.sources.schemas import TEXT, layout
 from footfall.sources.storage import output_folder
 from footfall.sources.topics import MESSAGE
-from footfall.streaming.collector import Collector
+from footfall.streaming.collector import REQUESTS, Collector
 from footfall.streaming.consumer import Consumer
-from footfall.streaming.runner import DRAIN, Pace, await_all, stream_files
+from footfall.streaming.runner import DRAIN, Pace, await_all, paced_reader, stream_table
 
 
 @job
@@ -33,11 +33,12 @@ def collect_store_query_end_to_end(
     consumer = Consumer(spark, folder, identity=layout(msg_key=TEXT))
     running: list[StreamingQuery] = []
     if stage in ("all", "collect"):
-        running.append(collector.start(data_dir, pace))
+        running.append(collector.start(stream_table(spark, data_dir, REQUESTS, pace), pace))
         if not pace.follow:
             await_all(*running)
     if stage in ("all", "consume"):
-        running.append(consumer.start(stream_topic_folders(spark, collector.topics.path, pace), pace))
+        records = stream_topic_folders(spark, collector.topics.path, pace)
+        running.append(consumer.start(records, pace))
     await_all(*running)
     return user_type_counts(consumer.events.read())
 
@@ -46,7 +47,8 @@ def stream_topic_folders(spark: SparkSession, path: str, pace: Pace) -> DataFram
     """Topic folders as a stream of records. Without a broker they have a key but no offset."""
     topic = F.regexp_extract("_metadata.file_path", "/topic=([^/]+)/load=[^/]+/[^/]+$", 1)
     unplaced = {"partition_no": F.lit(None).cast("int"), "offset_no": F.lit(None).cast("bigint")}
-    return stream_files(spark, path, MESSAGE, pace, "json").withColumns({"topic": topic, **unplaced})
+    messages = paced_reader(spark, pace).schema(MESSAGE).json(path)
+    return messages.withColumns({"topic": topic, **unplaced})
 
 
 def user_type_counts(events: DataFrame) -> DataFrame:

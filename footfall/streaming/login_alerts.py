@@ -9,11 +9,10 @@ from footfall.catalog import job
 from footfall.functions.clock import cell_start, date_of
 from footfall.functions.columns import named
 from footfall.functions.text import is_given, is_type
-from footfall.operators.bloom import narrowed_to
 from footfall.sources.schemas import BIGINT, DATE, TEXT, TIME, layout
 from footfall.sources.storage import output_folder
 from footfall.sources.upsert_table import UpsertTable
-from footfall.streaming.memory import near_days
+from footfall.streaming.memory import near_days, roughly
 from footfall.streaming.runner import DRAIN, Pace, cached, run, stream_table
 
 # A window starts at every step and lasts for two.
@@ -43,8 +42,8 @@ def stream_login_failure_alerts(
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as new:
             near = near_days(new, "event_time", batch_id, -1, 1)
-            earlier = narrowed_to(known.before(batch_id, near), new.select("ip_address"))
-            windows = failures_per_window(new.union(earlier).distinct())
+            earlier = known.before(batch_id, near, roughly(new.select("ip_address")))
+            windows = failures_per_window(new.unionByName(earlier).distinct())
             added_to = _in_windows(new).select(*_WINDOW.names).distinct()
             touched = windows.join(added_to, _WINDOW.names, "left_semi")
             alerts.upsert(batch_id, touched.where(F.col("failures") >= min_failures))

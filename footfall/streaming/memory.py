@@ -17,7 +17,7 @@ from footfall.operators.bloom import narrowed_to
 from footfall.operators.runs import RunRule
 from footfall.sources.schemas import BIGINT, DATE, layout
 from footfall.sources.tables import distinct_dates
-from footfall.sources.upsert_table import UpsertTable
+from footfall.sources.upsert_table import KeyFilter, UpsertTable
 
 # The most stretches of time that one batch looks up in a ledger.
 _MOST_SPANS = 32
@@ -42,7 +42,7 @@ class SeenLedger:
             return rows
         keys = batch.select(*named(**self._key))
         near = any_of(F.col("_time").between(*span) for span in _time_spans(keys))
-        seen = narrowed_to(self._table.before(batch_id, near), keys)
+        seen = self._table.before(batch_id, near, roughly(keys))
         new = rows.withColumns(self._key).join(seen, keys.columns, "left_anti")
         return new.select(*batch.columns)
 
@@ -69,11 +69,22 @@ class RunTable:
         first_day = date_of("started_at")
         day = F.when(F.date_diff(date_of("ended_at"), first_day) <= 1, first_day)
         near = near_days(rows, self._rule.time, batch_id, -2, 1)
-        old = self._table.before(batch_id, near | F.isnull("day"), rows.select(*self._rule.keys))
+        own_keys = roughly(rows.select(*self._rule.keys))
+        old = self._table.before(batch_id, near | F.isnull("day"), own_keys)
         merged = self._rule.merge(self._rule.pieces(rows).unionByName(old.drop("day")))
         self._table.swap(batch_id, old, merged.withColumn("day", day))
 
 
+def roughly(keys: DataFrame) -> KeyFilter:
+    """The stored rows of these keys and of a few others. Nothing is shuffled, so keys may be hot."""
+    return lambda stored: narrowed_to(stored, keys)
+
+
+def exactly(keys: DataFrame) -> KeyFilter:
+    """The stored rows of just these keys, each of which has a bounded number of them."""
+    return lambda stored: narrowed_to(stored, keys).join(keys.distinct(), keys.columns, "left_semi")
+
+
 def near_days(rows: DataFrame, time: str, batch_id: int, first: int, last: int) -> Column:
     """Whether a stored row's `day` lies from `first` to `last` days after a date of the batch."""
     own = distinct_dates(rows, date_of(time)) if batch_id else []
@@ -84,7 +95,7 @@ def near_days(rows: DataFrame, time: str, batch_id: int, first: int, last: int)
 
 def accumulated(table: UpsertTable, batch_id: int, gains: DataFrame) -> DataFrame:
     """The new counters of the keys in `gains`: what was stored before the batch, plus the gains."""
-    stored = table.before(batch_id, among=gains.select(*table.keys))
+    stored = table.before(batch_id, only=exactly(gains.select(*table.keys)))
     totals = (F.sum(name).alias(name) for name in table.schema.names if name not in table.keys)
     return gains.unionByName(stored).groupBy(*table.keys).agg(*totals)
 

@@ -10,13 +10,12 @@ from footfall.catalog import job
 from footfall.functions.clock import date_of
 from footfall.functions.columns import named
 from footfall.functions.text import is_type
-from footfall.operators.bloom import narrowed_to
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.payload import having_payload_fields
 from footfall.sources.schemas import BOOLEAN, DATE, TEXT, TIME, layout
 from footfall.sources.storage import output_folder
 from footfall.sources.upsert_table import UpsertTable
-from footfall.streaming.memory import near_days
+from footfall.streaming.memory import near_days, roughly
 from footfall.streaming.runner import DRAIN, Pace, cached, run, stream_table
 
 CLICK_WINDOW = timedelta(hours=1)
@@ -44,8 +43,8 @@ def stream_notification_clicks(
             within = partial(near_days, new, "event_time", batch_id)
             # The notifications that a new click may answer, and every click that may answer them.
             near = within(-1, 0) | (F.col("is_click") & within(1, 1))
-            earlier = narrowed_to(known.before(batch_id, near), new.select(*_NOTICE))
-            with cached(new.union(earlier).distinct()) as signals:
+            earlier = known.before(batch_id, near, roughly(new.select(*_NOTICE)))
+            with cached(new.unionByName(earlier).distinct()) as signals:
                 notifications.upsert(batch_id, first_clicks(signals))
             known.upsert(batch_id, new)
 

@@ -11,6 +11,7 @@ from footfall.sources.event_table import table_clock
 from footfall.sources.schemas import BIGINT, INT, TEXT, TIME, layout
 from footfall.sources.storage import output_folder
 from footfall.sources.upsert_table import UpsertTable
+from footfall.streaming.memory import exactly
 from footfall.streaming.runner import DRAIN, Pace, cached, run, stream_table
 
 _ENTRY = layout(
@@ -55,8 +56,9 @@ class RecentLists:
         now = table_clock(batch.unionByName(heads))
         expired = heads.where(F.col("processed_time") < moment(now) - LIFETIME)
         writers = batch.select("user_id").distinct()
-        old_writes = self._writes.before(batch_id, among=writers)
-        old_lists = self.live.before(batch_id, among=writers.union(expired.select("user_id")))
+        old_writes = self._writes.before(batch_id, only=exactly(writers))
+        changing = writers.union(expired.select("user_id"))
+        old_lists = self.live.before(batch_id, only=exactly(changing))
         last = top_per_group(batch.unionByName(old_writes), ["user_id"], BY_HANDLING, CAPACITY)
         with cached(last) as writes:
             self._writes.swap(batch_id, old_writes, writes)

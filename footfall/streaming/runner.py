@@ -5,8 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from footfall.functions.strict_json import allow_repeated_names
 from footfall.sources.schemas import TABLES
@@ -26,25 +25,26 @@ class Pace:
 
     By default it drains what is there and ends. With `follow` it keeps running and flushes
     every `flush_seconds`. A batch is bounded by `files_per_batch` if given, else by its size.
+    Files are remembered, and new ones accepted, up to `file_age_days` before the newest.
     """
 
     follow: bool = False
     flush_seconds: int = 10
     files_per_batch: int | None = None
     bytes_per_batch: int = 256 * 2**30
+    file_age_days: int = 36_500
 
 
 DRAIN = Pace()
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: StructType, pace: Pace, file_format: str = "parquet"
-) -> DataFrame:
-    """The files under `path`, present and future, as a stream."""
-    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
+def paced_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    """A reader of all files under a folder, present and future, in batches as `pace` sets them."""
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=f"{pace.file_age_days}d")
     if pace.files_per_batch:
-        return reader.option("maxFilesPerTrigger", pace.files_per_batch).load(path)
-    return reader.option("maxBytesPerTrigger", pace.bytes_per_batch).load(path)
+        return reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
@@ -52,7 +52,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> D
     folder, entry = Folder(spark, data_dir), table_entry(name)
     # A file stream takes a folder or a pattern, but not the plain path of one file.
     path = folder / (f"{{{entry}}}" if folder.has_file(entry) else entry)
-    return stream_files(spark, path, TABLES[name], pace)
+    return paced_reader(spark, pace).schema(TABLES[name]).parquet(path)
 
 
 def paced_writer(stream: DataFrame, out_dir: str, name: str, pace: Pace) -> DataStreamWriter:

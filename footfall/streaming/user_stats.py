@@ -9,6 +9,7 @@ from footfall.functions.columns import named
 from footfall.sources.schemas import BIGINT, DATE, TEXT, TIME, layout
 from footfall.sources.storage import output_folder
 from footfall.sources.upsert_table import UpsertTable
+from footfall.streaming.memory import exactly
 from footfall.streaming.runner import DRAIN, Pace, run, stream_table
 
 _LATEST = layout(event_time=TIME, id=BIGINT, event_type=TEXT, source=TEXT, session_id=TEXT)
@@ -32,7 +33,7 @@ def stream_user_realtime_stats(
     table = UpsertTable(spark, f"{folder}/user_stats", _STATS, ["user_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        stored = table.before(batch_id, among=batch.select("user_id"))
+        stored = table.before(batch_id, only=exactly(batch.select("user_id")))
         table.upsert(batch_id, _combined(_per_user_and_day(batch).unionByName(stored)))
 
     events = stream_table(spark, data_dir, "stored_events", pace)

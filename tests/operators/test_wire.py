@@ -1,16 +1,19 @@
 """Decoding and encoding wire events. The corrupted texts are made up for the tests."""
 
 import json
+import random
 from datetime import datetime
 from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from footfall.operators import intake
 from footfall.operators.payload import with_payload_fields
-from footfall.operators.wire import decode_messages, with_wire_text
+from footfall.operators.wire import TEXT_FIELDS, WHOLE_BODY, decode_messages, with_wire_text
 from footfall.sources.schemas import EVENT_COLUMNS
+from tests.support.corruption import corrupted, strict_loads
 from tests.support.rows import at, event, events_frame, frame, log_record, request, values, wire
 
 
@@ -135,6 +138,49 @@ def test_payload_fields_are_top_level_scalars(spark):
     assert dict(values(with_payload_fields(events, "page"), "event_data", "page")) == cases
 
 
+def read_by_python(body):
+    """The place, and the text fields if it is well-formed, of each event in a batch."""
+    try:
+        events = strict_loads(body, parse_int=str, parse_float=str)
+    except ValueError:
+        events = None
+    if not isinstance(events, list):
+        return [(WHOLE_BODY, None)]
+
+    def texts(sent):
+        if not isinstance(sent, dict) or not isinstance(sent.get("eventData"), dict | None):
+            return None
+        fields = [sent.get(name) for name in TEXT_FIELDS.values()]
+        if any(isinstance(field, dict | list) for field in fields):
+            return None
+        return [json.dumps(field) if isinstance(field, bool) else field for field in fields]
+
+    return list(enumerate(map(texts, events)))
+
+
+def test_damaged_batches_are_read_as_python_reads_them(spark):
+    chance = random.Random(7)
+    elements = [
+        '{"userId":"a","source":15,"eventData":{"n":[2]}}',
+        '{"sessionId":true,"deviceInfo":"[x]","other":{}}',
+        '{"ipAddress":"\\u00e9","eventType":null}',
+        "3",
+    ]
+    bodies = [corrupted(f"[{','.join(chance.choices(elements, k=2))}]", chance) for _ in range(4000)]
+    rows = [request(number, body, "/collect/batch") for number, body in enumerate(bodies)]
+    events = intake.decode_requests(frame(spark, "collect_requests", rows))
+    texts = F.when(F.col("well_formed"), F.array(*TEXT_FIELDS))
+    assert values(events, "request_id", "event_pos", texts) == [
+        (number, *read) for number, body in enumerate(bodies) for read in read_by_python(body)
+    ]
+
+
+def test_a_text_cannot_break_out_of_the_brackets_it_is_read_in(spark):
+    good = json.dumps(wire())
+    tricks = [f'{good}],"":[{good}', f'{good}],"x":[', f"{good}]}}}}", f'{good}]}},"x":{{"":[']
+    assert [row.outcome for row in decoded(spark, *tricks)] == ["rejected"] * len(tricks)
+
+
 TEXTS = st.text(st.characters(codec="utf-8"), max_size=8)
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers(-(10**30), 10**30) | TEXTS,

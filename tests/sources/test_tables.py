@@ -14,7 +14,7 @@ from footfall.sources.append_table import AppendTable
 from footfall.sources.event_table import happened_between, read_events, write_events
 from footfall.sources.json_files import read_json_requests
 from footfall.sources.schemas import BIGINT, TABLES, TEXT, layout
-from footfall.sources.topics import from_kafka_rows, to_kafka_rows
+from footfall.sources.topics import Kafka, from_kafka_rows, to_kafka_rows
 from footfall.sources.upsert_table import UpsertTable
 from tests.support.faults import Crash, crash_in
 from tests.support.rows import at, data_files, event, events_frame, physical_plan, table, values
@@ -125,9 +125,15 @@ def test_messages_keep_their_content_through_the_kafka_layout(spark):
     assert values(records) == [("click", 2, 7, datetime(1970, 1, 1, 0, 0, 0, 1), None, "é")]
 
 
+def test_the_kafka_stream_takes_all_topics_from_their_start():
+    options = Kafka("broker:9092", "shop-", records_per_batch=500).source_options()
+    assert options["subscribe"].split(",")[:2] == ["shop-base", "shop-pageview"]
+    assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("earliest", "500")
+
+
 def test_json_files_hold_one_event_or_an_array(spark, tmp_path):
     sent = '{\n "userId": "%s", "eventType": "LOGIN", "source": "web",\n "pageUrl": "/"\n}'
     (tmp_path / "one.json").write_text(sent % "ann")
     (tmp_path / "many.json").write_text(f" [{sent % 'bob'}, {sent % ''}, {sent % 'cyd'}]")
-    accepted = accepted_events(decode_requests(read_json_requests(spark, str(tmp_path))))
+    accepted = accepted_events(decode_requests(read_json_requests(spark.read, str(tmp_path))))
     assert values(accepted, "user_id", "event_pos") == [("ann", 0), ("bob", 0), ("cyd", 2)]

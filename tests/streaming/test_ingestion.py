@@ -1,6 +1,7 @@
 """What the collector and the consumer write, also when they are stopped midway."""
 
 import json
+import os
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -52,6 +53,17 @@ def test_the_collector_publishes_once_and_keeps_its_rejects(spark, tmp_path, dat
     ]
 
 
+def test_json_files_are_collected_once_however_old_they_are(spark, tmp_path, data, out):
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    (drop / "new.json").write_text(json.dumps([wire(), wire(userId="bob")], indent=1))
+    collect_and_publish(spark, data, out, json_dir=str(drop))
+    (drop / "old.json").write_text(json.dumps(wire(userId="cyd"), indent=1))
+    os.utime(drop / "old.json", (0, time.time() - 400 * 86_400))
+    published = collect_and_publish(spark, data, out, json_dir=str(drop))
+    assert values(published, "user_id") == [("ann",), ("bob",), ("cyd",)]
+
+
 @pytest.mark.parametrize("step", [(AppendTable, "append", 1), (SeenLedger, "record", 0)])
 def test_the_consumer_survives_a_crash_within_a_batch(spark, data, out, step):
     records = [log_record(0, wire()), log_record(1, wire()), log_record(2, "{"), log_record(3, None)]
