@@ -74,6 +74,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
 
 
+def sized(side: DataFrame) -> DataFrame:
+    """One side of a join on keys that cannot be hot: broadcast if it fits, else shuffled."""
+    return F.broadcast(side) if fits_broadcast(side) else never_broadcast(side)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -84,7 +89,15 @@ def lookup_join(
     """Join to a `lookup` that is probably small: broadcast if it fits, else a salted join."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, spread_by, how)
+    return salted_join(rows, never_broadcast(lookup), keys, spread_by, how)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join a shuffle join, where a side may be far larger than Spark would guess.
+
+    Spark judges a side by the size of its compressed files, and overlooks what `explode` adds.
+    """
+    return rows.hint("merge")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import HOUR, cell_number, hour_start, window_start
 from footfall.functions.columns import named, quotient, record
 from footfall.operators.bloom import narrowed_to
-from footfall.operators.joins import lookup_join, salted_join, spread, stacked
+from footfall.operators.joins import lookup_join, never_broadcast, salted_join, spread, stacked
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranking import count_by, total_by
 from footfall.sources.storage import checkpointed
@@ -41,27 +41,16 @@ def locate(events: DataFrame, ranges: DataFrame, keys: Sequence[str], time: str)
     Lists are ordered by `time`, then `id`. `ranges` has distinct rows with `start_time` at or
     before `end_time`. A range without events gets a `last_no` just below its `first_no`.
     """
-    probes = ranges.select(
-        *keys, F.inline(_ends(time)), F.xxhash64("*").alias("id"), F.struct("*").alias("_range")
-    )
-    counted = _with_list_no(stacked(events.withColumn("_kind", F.lit(_EVENT)), probes), keys, time)
-    is_event = F.col("_kind") == _EVENT
-    places = (
-        counted.where(~is_event)
-        .groupBy("_range")
-        .agg(*named(first_no=F.min("list_no") + 1, last_no=F.max("list_no")))
-    )
-    return Located(
-        counted.where(is_event).select(*events.columns, "list_no"),
-        places.select("_range.*", "first_no", "last_no"),
-    )
+    marks = checkpointed(_sorted_together(events, ranges, keys, time))
+    numbered = marks.where(F.col("_kind") == _EVENT).select(*events.columns, "list_no")
+    return Located(numbered, _places(marks))
 
 
 def count_in_ranges(
     events: DataFrame, ranges: DataFrame, keys: Sequence[str], time: str = "event_time"
 ) -> DataFrame:
     """Add `event_count` to each range: the events in it that have the same `keys`."""
-    located = locate(events.select(*keys, time, "id"), ranges, keys, time).ranges
+    located = _places(_sorted_together(events.select(*keys, time, "id"), ranges, keys, time))
     count = F.col("last_no") - F.col("first_no") + 1
     return located.select(*ranges.columns, count.alias("event_count"))
 
@@ -79,7 +68,7 @@ def fetch(spans: DataFrame, entries: DataFrame, keys: Sequence[str], block: int
         .withColumn("_stretch", F.explode(F.sequence(first, last, F.lit(_BLOCKS_PER_STRETCH))))
         .withColumn("_block", F.explode(F.sequence(F.col("_stretch"), stretch_end)))
     )
-    offered = entries.withColumn("_block", quotient("list_no", block))
+    offered = never_broadcast(entries.withColumn("_block", quotient("list_no", block)))
     return (
         salted_join(wanted, offered, [*keys, "_block"], spans.columns)
         .where(F.col("list_no").between(F.col("first_no"), F.col("last_no")))
@@ -179,6 +168,26 @@ def _ends(time: str) -> Column:
     )
 
 
+def _sorted_together(
+    events: DataFrame, ranges: DataFrame, keys: Sequence[str], time: str
+) -> DataFrame:
+    """The events and the ends of the ranges, each with its `_kind` and `list_no`."""
+    probes = ranges.select(
+        *keys, F.inline(_ends(time)), F.xxhash64("*").alias("id"), F.struct("*").alias("_range")
+    )
+    return _with_list_no(stacked(events.withColumn("_kind", F.lit(_EVENT)), probes), keys, time)
+
+
+def _places(marks: DataFrame) -> DataFrame:
+    """Each range with the `first_no` and `last_no` that its two ends have found."""
+    return (
+        marks.where(F.col("_kind") != _EVENT)
+        .groupBy("_range")
+        .agg(*named(first_no=F.min("list_no") + 1, last_no=F.max("list_no")))
+        .select("_range.*", "first_no", "last_no")
+    )
+
+
 def _with_list_no(marks: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add `list_no`: the number of events with the same keys up to and including each mark."""
     is_event = (F.col("_kind") == _EVENT).cast("int")

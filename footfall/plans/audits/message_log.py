@@ -8,7 +8,7 @@ from footfall.functions.clock import HOUR, elapsed, hour_start, moment
 from footfall.functions.columns import named, record
 from footfall.operators import wire
 from footfall.operators.intake import STORED, committed_offsets, decode_records, latest_commit
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import lookup_join, never_broadcast
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranking import BY_HANDLING
 from footfall.sources.event_table import read_events
@@ -82,11 +82,12 @@ def reconcile(records: DataFrame, events: DataFrame, commits: DataFrame) -> Data
 
     A record is lost if it is storable and was acknowledged, but is not in the table.
     """
-    stored = events.dropna(subset=list(POSITION)).groupBy(*POSITION).count()
-    acknowledged = lookup_join(
-        records, committed_offsets(commits), LOG_PARTITION, ["offset_no"], "left"
-    )
-    counted = acknowledged.dropDuplicates(list(POSITION)).join(stored, list(POSITION), "left")
+    # The table reaches much further back than the log, and that part of it is never shuffled.
+    log_starts = checkpointed(records.groupBy(*LOG_PARTITION).agg(F.min("offset_no").alias("start")))
+    placed = lookup_join(events.select(*POSITION), log_starts, LOG_PARTITION, ["offset_no"])
+    stored = placed.where(F.col("offset_no") >= F.col("start")).groupBy(*POSITION).count()
+    matched = records.dropDuplicates(list(POSITION)).join(never_broadcast(stored), list(POSITION), "left")
+    counted = lookup_join(matched, committed_offsets(commits), LOG_PARTITION, ["offset_no"], "left")
     # Only the records that are not in the table have to be parsed.
     unstored = F.when(F.isnull("count"), F.col("msg_value"))
     status = (

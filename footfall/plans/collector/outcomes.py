@@ -9,6 +9,7 @@ from footfall.catalog import job
 from footfall.functions import strict_json
 from footfall.functions.columns import named
 from footfall.functions.routing import is_critical
+from footfall.operators.joins import never_broadcast
 from footfall.sources.tables import read_table
 
 CONFIRMATION_TIMEOUT = timedelta(seconds=5)
@@ -45,7 +46,7 @@ def batch_outcomes(
     sends = receipts.groupBy("request_id", "event_pos").agg(F.bool_or(in_time).alias("confirmed"))
     succeeded = F.when(F.col("critical"), F.col("confirmed")).otherwise(F.isnotnull("confirmed"))
     counts = (
-        elements.join(sends, ["request_id", "event_pos"], "left")
+        elements.join(never_broadcast(sends), ["request_id", "event_pos"], "left")
         .groupBy("request_id", "readable")
         .agg(
             *named(

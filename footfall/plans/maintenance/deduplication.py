@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.catalog import job
 from footfall.functions.columns import fingerprint, named
 from footfall.operators.bloom import narrowed_to
-from footfall.operators.joins import salted_join
+from footfall.operators.joins import salted_join, sized
 from footfall.operators.ranking import BY_HANDLING, count_by
 from footfall.sources.event_table import read_events, write_events
 from footfall.sources.schemas import EVENT_COLUMNS, POSITION
@@ -27,10 +27,10 @@ def deduplicate_event_table(
     require_apart(spark, data_dir, folder)
     events = read_events(spark, data_dir)
     removed = write_table(redelivered_copies(events), f"{folder}/removed_copies")
-    cleaned = write_events(events.join(removed, "id", "left_anti"), folder)
+    cleaned = write_events(events.join(sized(removed.select("id")), "id", "left_anti"), folder)
     copies = removed.groupBy(F.col("kept_id").alias("id")).agg(F.count("*").alias("copies"))
     shown = ["id", "user_id", "event_type", "event_time", "processed_time", *POSITION]
-    return cleaned.join(copies, "id", "left").select(
+    return cleaned.join(sized(copies), "id", "left").select(
         *shown, F.zeroifnull("copies").alias("copies_removed")
     )
 

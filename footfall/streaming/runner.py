@@ -15,8 +15,12 @@ from footfall.sources.upsert_table import UpsertTable
 
 BatchHandler = Callable[[DataFrame, int], object]
 
-# Without this, even the smallest cached batch is written as one file per shuffle partition.
-_FIT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+# A batch is cached for a few writes only. Without the first setting even the smallest is written
+# as one file per shuffle partition, and compressing it would take longer than all its uses.
+_BATCH_SETTINGS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -72,14 +76,15 @@ def start(
     the same batch comes again under the same number, so a handler must be safe to repeat.
     """
 
-    def handle_in_fitting_tasks(batch: DataFrame, batch_id: int) -> None:
+    def tune_and_handle(batch: DataFrame, batch_id: int) -> None:
         # The batch's session is the stream's own, so the caller's settings stay as they are.
-        batch.sparkSession.conf.set(_FIT_CACHED_PARTITIONS, "true")
+        for setting, value in _BATCH_SETTINGS.items():
+            batch.sparkSession.conf.set(setting, value)
         handle(batch, batch_id)
 
     allow_repeated_names(stream.sparkSession)
     writer = paced_writer(stream, out_dir, name, pace).outputMode("update")
-    return writer.foreachBatch(handle_in_fitting_tasks).start()
+    return writer.foreachBatch(tune_and_handle).start()
 
 
 def run(stream: DataFrame, handle: BatchHandler, out_dir: str, name: str, pace: Pace) -> None:
