@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.catalog import job
 from footfall.functions.columns import record
 from footfall.operators.reports import sections
-from footfall.sources.event_table import TABLE
+from footfall.sources.event_table import TABLE, create_event_table, has_event_table
 from footfall.sources.schemas import REQUIRED_COLUMNS, STORED_EVENTS
 from footfall.sources.storage import Folder
 from footfall.sources.tables import table_entry, table_path
@@ -61,12 +61,11 @@ def require_event_table(spark: SparkSession, data_dir: str, create: bool = False
 
     With `create`, a missing table is created empty. Only a file footer is read.
     """
-    folder = Folder(spark, data_dir)
-    if create and not folder.exists(table_entry(TABLE)):
-        folder.create(table_entry(TABLE))
-    if not folder.exists(table_entry(TABLE)):
-        raise LayoutError(f"There is no event table in {data_dir}.")
-    if not folder.names_in(table_entry(TABLE)):
+    if not has_event_table(spark, data_dir):
+        if not create:
+            raise LayoutError(f"There is no event table in {data_dir}.")
+        create_event_table(spark, data_dir)
+    if not Folder(spark, data_dir).names_in(table_entry(TABLE)):
         return
     actual_types = dict(spark.read.parquet(table_path(data_dir, TABLE)).dtypes)
     faults = [

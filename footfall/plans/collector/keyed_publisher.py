@@ -19,12 +19,12 @@ def publish_keyed_by_user(
 ) -> DataFrame:
     """Write every stored event as a wire message keyed by user, in one JSON folder per topic.
 
-    Each file holds a stretch of the order by key and `key_seq`, so reading a topic's files in
-    the order of their names gives every user's messages in order, also those of a user who
-    fills many files.
+    Each file under `keyed_topics` holds a stretch of the order by key and `key_seq`, so reading
+    a topic's files in the order of their names gives every user's messages in order, also those
+    of a user who fills many files.
     """
     messages = keyed_messages(read_events(spark, data_dir))
-    path = f"{output_folder(spark, out_dir, 'keyed')}/topics"
+    path = f"{output_folder(spark, out_dir, 'keyed')}/keyed_topics"
     in_order = messages.sortWithinPartitions("topic", "msg_key", "key_seq")
     in_order.write.mode("overwrite").partitionBy("topic").json(path)
     return spark.read.schema(messages.schema).json(path).select(*messages.columns)

@@ -18,11 +18,11 @@ def strict_validation_errors(
 ) -> DataFrame:
     """List every error of every collected event, judged before any default is filled.
 
-    The reject table `rejected_requests` keeps each faulty request's raw body with its errors.
+    The reject table `strict_rejects` keeps each faulty request's raw body with its errors.
     """
     requests = read_table(spark, data_dir, "collect_requests").distinct()
     rejected = rejections(requests, decode_requests(requests), require_time=True)
-    path = f"{output_folder(spark, out_dir, 'validation')}/rejected_requests"
+    path = f"{output_folder(spark, out_dir, 'validation')}/strict_rejects"
     return write_table(rejected, path).select("request_id", F.inline("errors"))
 
 

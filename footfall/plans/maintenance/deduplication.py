@@ -8,7 +8,7 @@ from footfall.functions.columns import fingerprint, named
 from footfall.operators.bloom import narrowed_to
 from footfall.operators.joins import salted_join, sized
 from footfall.operators.ranking import BY_HANDLING, count_by
-from footfall.sources.event_table import read_events, write_events
+from footfall.sources.event_table import read_events, require_no_event_table, write_events
 from footfall.sources.schemas import EVENT_COLUMNS, POSITION
 from footfall.sources.storage import checkpointed, output_folder, require_apart
 from footfall.sources.tables import write_table
@@ -25,14 +25,14 @@ def deduplicate_event_table(
     """
     folder = output_folder(spark, out_dir, "deduplicated")
     require_apart(spark, data_dir, folder)
+    require_no_event_table(spark, folder)
     events = read_events(spark, data_dir)
     removed = write_table(redelivered_copies(events), f"{folder}/removed_copies")
-    cleaned = write_events(events.join(sized(removed.select("id")), "id", "left_anti"), folder)
+    write_events(events.join(sized(removed.select("id")), "id", "left_anti"), folder)
     copies = removed.groupBy(F.col("kept_id").alias("id")).agg(F.count("*").alias("copies"))
     shown = ["id", "user_id", "event_type", "event_time", "processed_time", *POSITION]
-    return cleaned.join(sized(copies), "id", "left").select(
-        *shown, F.zeroifnull("copies").alias("copies_removed")
-    )
+    cleaned = read_events(spark, folder).join(sized(copies), "id", "left")
+    return cleaned.select(*shown, F.zeroifnull("copies").alias("copies_removed"))
 
 
 def redelivered_copies(events: DataFrame) -> DataFrame:

@@ -9,14 +9,25 @@ from footfall.functions.columns import named
 from footfall.operators.joins import salted_join
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.reports import sections
-from footfall.sources.event_table import read_events, write_events
-from footfall.sources.schemas import EVENT_COLUMNS, POSITION
-from footfall.sources.storage import checkpointed, output_folder, require_apart
-from footfall.sources.tables import distinct_dates, read_table, write_report
+from footfall.sources.event_table import (
+    TABLE,
+    has_event_table,
+    read_events,
+    require_no_event_table,
+    write_events,
+)
+from footfall.sources.schemas import BIGINT, EVENT_COLUMNS, POSITION, STORED_EVENTS, TEXT, layout
+from footfall.sources.storage import Folder, checkpointed, output_folder, require_apart
+from footfall.sources.tables import distinct_dates, read_table, table_path, write_report
 
 # What two rows share if they hold one event. The tables format the payload differently.
 TWIN_COLUMNS = ("user_id", "event_type", "source", "event_time", "session_id")
 
+_MERGED = layout(STORED_EVENTS, origin=TEXT, origin_id=BIGINT)
+
+# The marker that tells a rerun that the event table in the output folder is the migration's own.
+_BEGUN = "_migration_begun"
+
 
 @job
 def migrate_legacy_events(
@@ -25,12 +36,18 @@ def migrate_legacy_events(
     """Write one event table with all current rows and the legacy rows that it lacks.
 
     Each row notes its `origin` and `origin_id`. `migration_report` has the rows read, skipped
-    and written per origin. A rerun writes the same table again.
+    and written per origin. A rerun finds the table written and adds nothing.
     """
     folder = output_folder(spark, out_dir, "migrated")
     require_apart(spark, data_dir, folder)
     current, legacy = read_events(spark, data_dir), read_table(spark, data_dir, "legacy_events")
-    written = write_events(merge_layouts(current, legacy), folder)
+    target = Folder(spark, folder)
+    if not target.exists(_BEGUN):
+        require_no_event_table(spark, folder)
+        target.write_marker(_BEGUN)
+    if not has_event_table(spark, folder):
+        write_events(merge_layouts(current, legacy), folder)
+    written = spark.read.schema(_MERGED).parquet(table_path(folder, TABLE))
     write_report(_tally(current, legacy, written), f"{folder}/migration_report")
     return written.select("origin", "origin_id", *EVENT_COLUMNS, "processed_time", *POSITION)
 

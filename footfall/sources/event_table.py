@@ -1,5 +1,6 @@
 """The event table: one row per stored event, laid out by event date."""
 
+import uuid
 from datetime import datetime
 from operator import ge, le
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import UNIX_EPOCH, date_of, moment
 from footfall.sources.append_table import AppendTable
 from footfall.sources.schemas import DATE, STORED_EVENTS, layout
-from footfall.sources.tables import table_path, write_table
+from footfall.sources.storage import Folder
+from footfall.sources.tables import arranged, empty_table, table_entry, table_path
 
 TABLE = "stored_events"
 DATED_EVENTS = layout(STORED_EVENTS, event_date=DATE)
@@ -36,10 +38,30 @@ def open_event_table(spark: SparkSession, data_dir: str) -> AppendTable:
     return AppendTable(spark, table_path(data_dir, TABLE), DATED_EVENTS, "event_date")
 
 
-def write_events(events: DataFrame, data_dir: str) -> DataFrame:
-    """Write a whole event table in few files per date, and return it as read back."""
-    path = table_path(data_dir, TABLE)
-    return write_table(with_event_date(events), path, "event_date", FILE_ORDER)
+def has_event_table(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a data folder holds an event table, with or without rows."""
+    return Folder(spark, data_dir).exists(table_entry(TABLE))
+
+
+def create_event_table(spark: SparkSession, data_dir: str) -> None:
+    """Create an empty event table whose layout any Parquet reader can see."""
+    path = f"{table_path(data_dir, TABLE)}/event_date={UNIX_EPOCH.date()}/load=empty"
+    empty_table(spark, STORED_EVENTS).write.parquet(path)
+
+
+def require_no_event_table(spark: SparkSession, data_dir: str) -> None:
+    """Refuse to write where an event table is. Events cannot be recomputed, so none is replaced."""
+    if has_event_table(spark, data_dir):
+        raise FileExistsError(f"{data_dir} holds an event table already.")
+
+
+def write_events(events: DataFrame, data_dir: str) -> None:
+    """Write a new event table in few files per date. It appears whole or not at all."""
+    require_no_event_table(events.sparkSession, data_dir)
+    folder, draft = Folder(events.sparkSession, data_dir), f"_draft-{uuid.uuid4().hex}"
+    dated = arranged(with_event_date(events), "event_date", FILE_ORDER)
+    dated.write.partitionBy("event_date").parquet(folder / draft)
+    folder.move(draft, table_entry(TABLE))
 
 
 def happened_between(events: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:

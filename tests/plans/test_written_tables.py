@@ -14,6 +14,7 @@ from footfall.plans.audits.message_log import log_table_reconciliation
 from footfall.plans.audits.table_reports import data_flow_debug_report, storage_validation_report
 from footfall.plans.browsing.pages import paged_event_export
 from footfall.plans.collector.keyed_publisher import publish_keyed_by_user
+from footfall.plans.collector.validation import strict_validation_errors
 from footfall.plans.hot_data.analysis import TopTypesSnapshot, hot_data_analysis, hot_data_report
 from footfall.plans.hot_data.history import scheduled_hot_data_runs
 from footfall.plans.maintenance.deduplication import deduplicate_event_table
@@ -22,6 +23,8 @@ from footfall.plans.statistics.daily_stats import daily_stats_upsert
 from footfall.plans.statistics.rollups import rebuild_time_rollups
 from footfall.sources.event_table import read_events
 from footfall.sources.storage import Folder
+from footfall.streaming.collector import collect_and_publish
+from footfall.streaming.consumer import consume_to_event_table
 from tests.support.awkward import awkward_tables
 from tests.support.faults import Crash, crash_in
 from tests.support.rows import at, data_files, event, log_record, values, wire, write_tables
@@ -138,6 +141,22 @@ def test_a_table_is_never_rewritten_in_place(spark, awkward_dir):
         deduplicate_event_table(spark, awkward_dir, f"file:{awkward_dir}/")
 
 
+@pytest.mark.parametrize("rewrite", [deduplicate_event_table, migrate_legacy_events])
+def test_another_event_table_is_never_replaced(spark, awkward_dir, out, rewrite):
+    kept = data_files(write_tables(out, stored_events=[event()]))
+    with pytest.raises(FileExistsError):
+        rewrite(spark, awkward_dir, out)
+    assert data_files(out) == kept
+
+
+def test_reports_leave_the_collectors_tables_in_the_same_folder_alone(spark, awkward_dir, out):
+    collect_and_publish(spark, awkward_dir, out)
+    collected = data_files(out)
+    publish_keyed_by_user(spark, awkward_dir, out)
+    strict_validation_errors(spark, awkward_dir, out)
+    assert collected.items() <= data_files(out).items()
+
+
 def test_a_migration_reports_its_rows_and_can_be_repeated(spark, data, out):
     legacy = [event(id=1, payload={"b": 1}), event("bob", id=7), event("bob", id=8)]
     write_tables(data, stored_events=[event(id=7), event(id=2)], legacy_events=legacy)
@@ -179,3 +198,10 @@ def test_only_the_validation_creates_a_missing_table(spark, data):
         data_flow_debug_report(spark, data)
     assert values(storage_validation_report(spark, data), "section", "event_count") == [("total", 0)]
     assert data_flow_debug_report(spark, data).count() == 1
+
+
+def test_a_created_table_shows_its_layout_and_takes_the_consumers_rows(spark, data, out):
+    storage_validation_report(spark, out)
+    assert "processed_time" in spark.read.parquet(f"{out}/stored_events.parquet").columns
+    consume_to_event_table(spark, write_tables(data, topic_records=[log_record(0, wire())]), out)
+    assert values(read_events(spark, out), "user_id") == [("ann",)]
