@@ -20,9 +20,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     jobs = all_jobs()
     options = build_parser(jobs).parse_args(arguments)
     function = jobs[options.job]
+    settings = {parameter.name: _value(parameter, options) for parameter in _settings(function)}
     try:
-        result = function(build_session(options.master), options.data_dir, **_values(function, options))
-    except LayoutError as error:
+        result = function(build_session(options.master), options.data_dir, **settings)
+    except (LayoutError, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 1
     if options.save:
@@ -34,22 +35,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, described by the job's docstring."""
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("data_dir", help="the folder that holds the tables as NAME.parquet")
+    common.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    common.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
+    common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     parser = argparse.ArgumentParser(prog="footfall", description="Behaviour-event jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in jobs.items():
-        description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="the folder that holds the tables as NAME.parquet")
-        command.add_argument("--master", help="the Spark master, unless spark-submit names it")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+        text = inspect.getdoc(function)
+        summary = text.splitlines()[0]
+        command = commands.add_parser(name, parents=[common], help=summary, description=text)
         for parameter in _settings(function):
-            if dataclasses.is_dataclass(parameter.annotation):
-                group = command.add_argument_group(parameter.name, inspect.getdoc(parameter.annotation))
-                for field in dataclasses.fields(parameter.annotation):
-                    _add_option(group, field.name, field.type, getattr(parameter.default, field.name))
-            else:
-                _add_option(command, parameter.name, parameter.annotation, parameter.default)
+            _add_parameter(command, parameter)
     return parser
 
 
@@ -58,6 +56,16 @@ def _settings(function: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(function).parameters.values())[2:]
 
 
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """One option for a plain parameter, and a group of them for the fields of a dataclass."""
+    if not dataclasses.is_dataclass(parameter.annotation):
+        _add_option(command, parameter.name, parameter.annotation, parameter.default)
+        return
+    group = command.add_argument_group(parameter.name, inspect.getdoc(parameter.annotation))
+    for field in dataclasses.fields(parameter.annotation):
+        _add_option(group, field.name, field.type, getattr(parameter.default, field.name))
+
+
 def _add_option(command, name: str, annotation: object, default: object) -> None:
     flag, hint = f"--{name.replace('_', '-')}", None if default is None else f"default: {default}"
     if annotation is bool:
@@ -69,11 +77,8 @@ def _add_option(command, name: str, annotation: object, default: object) -> None
         command.add_argument(flag, type=_PARSERS.get(kind, kind), default=default, help=hint)
 
 
-def _values(function: Job, options: argparse.Namespace) -> dict[str, object]:
-    def value(parameter: inspect.Parameter) -> object:
-        if not dataclasses.is_dataclass(parameter.annotation):
-            return getattr(options, parameter.name)
-        fields = dataclasses.fields(parameter.annotation)
-        return parameter.annotation(**{field.name: getattr(options, field.name) for field in fields})
-
-    return {parameter.name: value(parameter) for parameter in _settings(function)}
+def _value(parameter: inspect.Parameter, options: argparse.Namespace) -> object:
+    if not dataclasses.is_dataclass(parameter.annotation):
+        return getattr(options, parameter.name)
+    fields = dataclasses.fields(parameter.annotation)
+    return parameter.annotation(**{field.name: getattr(options, field.name) for field in fields})

@@ -28,7 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lot = record(hash=F.xxhash64(F.lit(level), "source"), node="source")
         nearest = edges.groupBy(F.col("target").alias("node")).agg(F.min(lot).alias("lot"))
         lowest = links.propagate(nearest, _REACH - 1, lot=F.min("lot"))
-        chosen = workspace.save(f"level-{level}", lowest.select("node", *named(component="lot.node")))
+        chosen = workspace.save(
+            f"level-{level}", lowest.select("node", *named(component="lot.node"))
+        )
         choices.append(chosen)
         edges = links.contract(chosen.withColumnRenamed("component", "merged"))
     labels = choices.pop()

@@ -80,7 +80,9 @@ def _overlaps(wide: DataFrame, kinds: DataFrame) -> DataFrame:
     """The wide baskets that a `kind` shares with a `partner_kind`, not counting its own widest."""
     examples = kinds.groupBy("kind", "widest").agg(F.max("item").alias("item"))
     members = wide.join(examples, "item")
-    seekers = checkpointed(members.where(F.col("basket") != F.col("widest")).select("basket", "kind"))
+    seekers = checkpointed(
+        members.where(F.col("basket") != F.col("widest")).select("basket", "kind")
+    )
     others = members.select("basket", F.col("kind").alias("partner_kind"))
     met = salted_join(seekers, others, ["basket"], ["kind"])
     return met.groupBy("kind", "partner_kind").agg(F.count("*").alias("overlap"))
@@ -104,7 +106,8 @@ def _best_by_wide_baskets(
         .groupBy("kind", "partner")
         .agg(F.max("wide_count").alias("wide_count"))
     )
-    return top_per_group(scored, ["kind"], ["wide_count", "partner"], size).select("kind", "partner")
+    best = top_per_group(scored, ["kind"], ["wide_count", "partner"], size)
+    return best.select("kind", "partner")
 
 
 def _with_wide_count(pairs: DataFrame, wide: DataFrame) -> DataFrame:

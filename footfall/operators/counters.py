@@ -28,7 +28,9 @@ def count_boards(events: DataFrame) -> DataFrame:
 
 def running_boards(stream: DataFrame) -> DataFrame:
     """Like `count_boards`, but as the single aggregate that a stream can keep up to date."""
-    writes = _with_hour(stream).withColumns({"event_count": F.lit(1), "last_write": "processed_time"})
+    writes = _with_hour(stream).withColumns(
+        {"event_count": F.lit(1), "last_write": "processed_time"}
+    )
     return _booked(writes, [*_type_counters(), _user_counter()])
 
 

@@ -43,7 +43,9 @@ def rejections(requests: DataFrame, decoded: DataFrame, require_time: bool = Fal
     errors = (
         decoded.select("request_id", "event_pos", F.inline(problems))
         .groupBy("request_id")
-        .agg(F.sort_array(F.collect_list(F.struct("event_pos", "field", "message"))).alias("errors"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("event_pos", "field", "message"))).alias("errors")
+        )
     )
     return requests.join(errors, "request_id")
 

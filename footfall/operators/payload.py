@@ -18,8 +18,9 @@ def with_payload_fields(events: DataFrame, *names: str, as_json: Sequence[str] =
     reading = strict_json.parse(text, strict_json.object_type(names, as_json))
     fields = {name: F.col("_fields")[name] for name in (*names, *as_json)}
     for name in names:
+        quick = fields[name]
         careful = strict_json.scalar_text(strict_json.member(F.try_parse_json("event_data"), name))
-        fields[name] = F.when(strict_json.looks_nested(fields[name]), careful).otherwise(fields[name])
+        fields[name] = F.when(strict_json.looks_nested(quick), careful).otherwise(quick)
     return strict_json.with_reading(events, "_fields", reading).withColumns(fields).drop("_fields")
 
 

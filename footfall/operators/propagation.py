@@ -28,7 +28,9 @@ class Links:
         self.rows = rows
         self._hubs = HotKeys(rows, ["source"])
 
-    def propagate(self, values: DataFrame, steps: int = STEPS_PER_PASS, **folds: Column) -> DataFrame:
+    def propagate(
+        self, values: DataFrame, steps: int = STEPS_PER_PASS, **folds: Column
+    ) -> DataFrame:
         """Recompute the values of each `node` several times over, in one plan.
 
         Each fold is an aggregate over a target's links, joined with their sources' values.
@@ -69,7 +71,9 @@ class Links:
         onward = self.rows.select(*named(source="target", origin="source", onward="weight"))
         composed = (
             self._hubs.join(marked.where("sparse"), onward, ["target"])
-            .select("target", *named(source="origin", weight=along(F.col("weight"), F.col("onward"))))
+            .select(
+                "target", *named(source="origin", weight=along(F.col("weight"), F.col("onward")))
+            )
             .groupBy("target", "source")
             .agg(among("weight").alias("weight"))
         )

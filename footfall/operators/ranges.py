@@ -123,12 +123,15 @@ def _covered_counts(rollup: DataFrame, questions: DataFrame) -> DataFrame:
     low, high = quotient(F.col("_from") + width - 1, width), quotient("_until", width)
     unpaired = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1))
     wanted = (
-        hours.withColumn("_width", widths).where(low < high).withColumn("_cell", F.explode(unpaired))
+        hours.withColumn("_width", widths)
+        .where(low < high)
+        .withColumn("_cell", F.explode(unpaired))
+        .dropna(subset="_cell")
     )
     cell = quotient(cell_number("hour_start", HOUR), width).alias("_cell")
     cells = total_by(rollup.withColumn("_width", widths), "_width", cell, "event_type")
     # Many ranges share each wide cell, and the join multiplies them by the cell's types.
-    matched = lookup_join(wanted.dropna(), checkpointed(cells), ["_width", "_cell"], RANGE)
+    matched = lookup_join(wanted, checkpointed(cells), ["_width", "_cell"], RANGE)
     counts = total_by(matched, *RANGE, "event_type")
     return counts.withColumnRenamed("event_count", "rollup_count")
 
@@ -142,13 +145,17 @@ def _edge_counts(
     end adds those; the start takes them away from its hour, or from the end in the same hour.
     """
     start, end = F.col("start_time"), F.col("end_time")
-    ends = questions.select(*RANGE, F.inline(_ends(time))).withColumn("hour_start", hour_start(time))
     is_start = F.col("_kind") == _START
-    partial = ends.where(~is_start | (start < _first_covered_hour()))
-    probes = lookup_join(partial, rollup.select(*_HOUR_AND_TYPE, "event_count"), ["hour_start"], RANGE)
+    ends = (
+        questions.select(*RANGE, F.inline(_ends(time)))
+        .where(~is_start | (start < _first_covered_hour()))
+        .withColumn("hour_start", hour_start(time))
+    )
+    hour_totals = rollup.select(*_HOUR_AND_TYPE, "event_count")
+    probes = lookup_join(ends, hour_totals, ["hour_start"], RANGE)
     nearby = narrowed_to(
         events.select("event_type", time, "id", window_start(time, HOUR).alias("hour_start")),
-        partial.select("hour_start"),
+        ends.select("hour_start"),
     )
     marks = stacked(
         nearby.withColumn("_kind", F.lit(_EVENT)),

@@ -30,7 +30,8 @@ def top(rows: DataFrame, order: Sequence[str], size: int, rank: str = "rank") ->
     ranked = F.sort_array(F.collect_list(F.struct(*order, *others)), asc=False)
     placed = best.agg(ranked.alias("_rows")).select(F.posexplode("_rows").alias("_place", "_row"))
     return placed.select(
-        (F.col("_place") + 1).alias(rank), *(F.col("_row")[name].alias(name) for name in rows.columns)
+        (F.col("_place") + 1).alias(rank),
+        *(F.col("_row")[name].alias(name) for name in rows.columns),
     )
 
 

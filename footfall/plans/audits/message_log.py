@@ -38,7 +38,8 @@ def log_table_reconciliation(
             read_table(spark, data_dir, "offset_commits"),
         )
     )
-    replay = table_path(f"{output_folder(spark, out_dir, 'reconciliation')}/replay", "topic_records")
+    folder = output_folder(spark, out_dir, "reconciliation")
+    replay = table_path(f"{folder}/replay", "topic_records")
     write_table(verdicts.where(F.col("status") == "lost").select("lost_record.*"), replay)
     return verdicts.drop("lost_record")
 
@@ -64,7 +65,9 @@ def overlong_values(records: DataFrame) -> DataFrame:
     """
     lengths = (
         record(
-            field=F.lit(wire.TEXT_FIELDS[name]), actual_length=F.length(name), max_length=F.lit(limit)
+            field=F.lit(wire.TEXT_FIELDS[name]),
+            actual_length=F.length(name),
+            max_length=F.lit(limit),
         )
         for name, limit in TEXT_LIMITS.items()
     )
@@ -83,10 +86,13 @@ def reconcile(records: DataFrame, events: DataFrame, commits: DataFrame) -> Data
     A record is lost if it is storable and was acknowledged, but is not in the table.
     """
     # The table reaches much further back than the log, and that part of it is never shuffled.
-    log_starts = checkpointed(records.groupBy(*LOG_PARTITION).agg(F.min("offset_no").alias("start")))
+    log_starts = checkpointed(
+        records.groupBy(*LOG_PARTITION).agg(F.min("offset_no").alias("start"))
+    )
     placed = lookup_join(events.select(*POSITION), log_starts, LOG_PARTITION, ["offset_no"])
     stored = placed.where(F.col("offset_no") >= F.col("start")).groupBy(*POSITION).count()
-    matched = records.dropDuplicates(list(POSITION)).join(never_broadcast(stored), list(POSITION), "left")
+    position = list(POSITION)
+    matched = records.dropDuplicates(position).join(never_broadcast(stored), position, "left")
     counted = lookup_join(matched, committed_offsets(commits), LOG_PARTITION, ["offset_no"], "left")
     # Only the records that are not in the table have to be parsed.
     unstored = F.when(F.isnull("count"), F.col("msg_value"))

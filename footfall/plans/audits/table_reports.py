@@ -65,7 +65,9 @@ def flow_report(events: DataFrame) -> DataFrame:
     probes = events.where(F.isnotnull("event_data")).select(
         "user_id",
         "event_type",
-        *named(age=F.bitwise_not("id"), hex_sample=hex_sample("event_data", ENCODING_SAMPLE_LENGTH)),
+        *named(
+            age=F.bitwise_not("id"), hex_sample=hex_sample("event_data", ENCODING_SAMPLE_LENGTH)
+        ),
     )
     return sections(
         "section",
@@ -78,7 +80,9 @@ def flow_report(events: DataFrame) -> DataFrame:
 
 def _total(types: DataFrame) -> DataFrame:
     total = F.zeroifnull(F.sum("event_count"))
-    return types.agg(*named(rank=F.lit(1), event_type=F.lit(None).cast("string"), event_count=total))
+    return types.agg(
+        *named(rank=F.lit(1), event_type=F.lit(None).cast("string"), event_count=total)
+    )
 
 
 def _ranked(types: DataFrame) -> DataFrame:

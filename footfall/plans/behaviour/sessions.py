@@ -104,7 +104,9 @@ def funnel(events: DataFrame, steps: Sequence[str]) -> DataFrame:
 def common_paths(events: DataFrame, size: int) -> DataFrame:
     """The top paths by `occurrences`, each with the number of sessions that hold it."""
     path = ["first_type", "second_type", "third_type"]
-    rows = in_sessions(events).select("session_id", *BY_EVENT_TIME, *named(third_type=canonical_type()))
+    rows = in_sessions(events).select(
+        "session_id", *BY_EVENT_TIME, *named(third_type=canonical_type())
+    )
     counts = (
         SlicedWindow(rows, ["session_id"], BY_EVENT_TIME)
         .preceding("third_type", "second_type", "first_type")

@@ -58,7 +58,9 @@ def last_handled_events(
 ) -> DataFrame:
     """List the matching events that the consumer stored last, with their log positions."""
     events = only.apply(read_events(spark, data_dir))
-    shown = events.select("id", "user_id", "event_type", "source", "event_time", "processed_time", *POSITION)
+    shown = events.select(
+        "id", "user_id", "event_type", "source", "event_time", "processed_time", *POSITION
+    )
     return top(shown, BY_HANDLING, limit, "row_pos")
 
 

@@ -34,4 +34,6 @@ def keyed_messages(events: DataFrame, routes: Mapping[str, str] = COMPACT_ROUTES
     """One message per event; `key_seq` numbers those of one topic and user as they were handled."""
     routed = events.withColumns({"topic": topic_of("event_type", routes), "msg_key": "user_id"})
     numbered = SlicedWindow(routed, ["topic", "msg_key"], BY_HANDLING).numbered("key_seq")
-    return with_wire_text(numbered, "msg_value").select("id", "topic", "msg_key", "key_seq", "msg_value")
+    return with_wire_text(numbered, "msg_value").select(
+        "id", "topic", "msg_key", "key_seq", "msg_value"
+    )

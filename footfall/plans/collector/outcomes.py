@@ -19,7 +19,8 @@ CONFIRMATION_TIMEOUT = timedelta(seconds=5)
 def batch_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each call to /collect/batch whether it was ACCEPTED, PARTIAL or UNREADABLE."""
     return batch_outcomes(
-        read_table(spark, data_dir, "collect_requests"), read_table(spark, data_dir, "send_receipts")
+        read_table(spark, data_dir, "collect_requests"),
+        read_table(spark, data_dir, "send_receipts"),
     )
 
 

@@ -88,7 +88,9 @@ def click_depths(events: DataFrame) -> DataFrame:
     distance = F.col("depth") + F.col("weight")
     own_depth = F.min(F.when(F.col("source") == F.col("target"), F.col("depth")))
     for number in count(1):
-        passed = workspace.save("depths", links.propagate(depths, depth=F.min(distance), before=own_depth))
+        passed = workspace.save(
+            "depths", links.propagate(depths, depth=F.min(distance), before=own_depth)
+        )
         depths = passed.select("node", "depth")
         if passed.where(~F.col("depth").eqNullSafe(F.col("before"))).isEmpty():
             break
@@ -97,7 +99,9 @@ def click_depths(events: DataFrame) -> DataFrame:
     arrival = F.min(F.when(F.col("weight") == 1, F.struct("depth", "source")))
     via_page = F.when(F.min(distance) > 0, arrival["source"])
     reached = direct.propagate(depths, 1, depth=F.min(distance), via_page=via_page)
-    return pages.join(reached, "node", "left").select(F.col("node").alias("page"), "depth", "via_page")
+    return pages.join(reached, "node", "left").select(
+        F.col("node").alias("page"), "depth", "via_page"
+    )
 
 
 def _between_pages(moves: DataFrame) -> DataFrame:

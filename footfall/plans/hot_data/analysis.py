@@ -71,9 +71,14 @@ class TopTypesSnapshot:
 
     def replace(self, findings: DataFrame, now: datetime) -> None:
         """Store the hot types of an analysis run at `now`, unless it found none."""
-        hot = findings.where(F.col("section") == "hot_type").withColumnRenamed("member", "event_type")
+        hot = findings.where(F.col("section") == "hot_type").withColumnRenamed(
+            "member", "event_type"
+        )
         if not hot.isEmpty():
-            validity = {"snapshot_time": moment(now), "valid_until": moment(now + SNAPSHOT_LIFETIME)}
+            validity = {
+                "snapshot_time": moment(now),
+                "valid_until": moment(now + SNAPSHOT_LIFETIME),
+            }
             self._table.replace(self._table.next_batch_id(), hot.withColumns(validity))
 
     def read(self, now: datetime) -> DataFrame:
@@ -112,7 +117,9 @@ def analyse_boards(
     return sections(
         "section",
         hot_type=leading("type", types).withColumn("level", grading.hot_level("event_count")),
-        active_user=leading("user", users).withColumn("level", grading.activity_level("event_count")),
+        active_user=leading("user", users).withColumn(
+            "level", grading.activity_level("event_count")
+        ),
         trend=trends,
     ).select(*ANALYSIS.names)
 

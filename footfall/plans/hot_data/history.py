@@ -97,6 +97,8 @@ def answer_snapshot_reads(requests: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _standings(events: DataFrame, member: str, size: int) -> DataFrame:
-    gains = count_by(events, *named(since=window_start("processed_time", RUN_INTERVAL), member=member))
+    gains = count_by(
+        events, *named(since=window_start("processed_time", RUN_INTERVAL), member=member)
+    )
     seen_at = F.col("since") + RUN_INTERVAL
     return standings_over_time(gains.withColumn("run_time", seen_at), "run_time", size)

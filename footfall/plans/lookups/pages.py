@@ -47,7 +47,12 @@ def answer_pages(requests: DataFrame, events: DataFrame) -> DataFrame:
     )
     empty = spans.where(F.col("first_no") > F.col("last_no")).withColumn("row_pos", F.lit(0))
     return stacked(filled, empty).select(
-        "request_id", F.col("row_pos").cast("int"), "total_elements", "total_pages", "id", *EVENT_VIEW
+        "request_id",
+        F.col("row_pos").cast("int"),
+        "total_elements",
+        "total_pages",
+        "id",
+        *EVENT_VIEW,
     )
 
 

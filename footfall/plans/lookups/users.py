@@ -130,7 +130,9 @@ def answer_recent_lists(requests: DataFrame, events: DataFrame) -> DataFrame:
     writes = narrowed_to(events.select(*shown), lifetimes.select("user_id"))
     located = locate(writes, lifetimes, ["user_id"], "processed_time")
     alive = located.ranges.where(F.col("first_no") <= F.col("last_no"))
-    spans = alive.withColumn("first_no", F.greatest(F.col("last_no") - F.col("limit") + 1, F.lit(1)))
+    spans = alive.withColumn(
+        "first_no", F.greatest(F.col("last_no") - F.col("limit") + 1, F.lit(1))
+    )
     entries = fetch(spans, located.events, ["user_id"])
     return recent_lists.since_last_expiry(entries, "request_id").select(
         "request_id", "list_pos", *shown

@@ -65,7 +65,9 @@ def merge_layouts(current: DataFrame, legacy: DataFrame) -> DataFrame:
             F.coalesce("created_at", "event_time").alias("processed_time"),
         )
     )
-    return sections("origin", current=current.withColumn("origin_id", F.col("id")), legacy=converted)
+    return sections(
+        "origin", current=current.withColumn("origin_id", F.col("id")), legacy=converted
+    )
 
 
 def _without_twins(legacy: DataFrame, current: DataFrame) -> DataFrame:

@@ -95,7 +95,9 @@ class PropensityModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as one line of JSON."""
         weights = record(**{name: F.lit(weight) for name, weight in self.weights.items()})
-        write_report(spark.range(1).select(*named(intercept=F.lit(self.intercept), weights=weights)), path)
+        write_report(
+            spark.range(1).select(*named(intercept=F.lit(self.intercept), weights=weights)), path
+        )
 
     def score(self) -> Column:
         """The chance of a purchase for a row of features."""
@@ -128,7 +130,10 @@ def user_features(events: DataFrame, cut: datetime, weeks_back: Sequence[int]) -
         days_since_last=F.log(F.min(known_age)),
         days_since_first=F.log(F.least(F.max(known_age), F.lit(_FADING_DAYS))),
         **{f"recent_{kind}": recent(F.col(kind)) for kind in counts},
-        **{f"{kind}_share": total(kind) / (total("events") + _SHARE_PRIOR_EVENTS) for kind in counts},
+        **{
+            f"{kind}_share": total(kind) / (total("events") + _SHARE_PRIOR_EVENTS)
+            for kind in counts
+        },
     )
     purchased = F.bool_or(age.between(1 - WEEK.days, 0) & (F.col("purchase") > 0))
     return (

@@ -86,7 +86,8 @@ def _season(past: DataFrame) -> tuple[list[float], list[float]]:
     first_hour = past.agg(F.min(F.col("week") * WEEK_HOURS + F.col("slot"))).first()[0] or 0
     weeks = min(max(-first_hour // WEEK_HOURS, 1), SEASON_WEEKS)
     totals = np.zeros((weeks, 7, 24))
-    for week, slot, count in total_by(past.where(F.col("week") >= -weeks), "week", "slot").collect():
+    hourly_totals = total_by(past.where(F.col("week") >= -weeks), "week", "slot")
+    for week, slot, count in hourly_totals.collect():
         totals[week, slot // 24, slot % 24] = count
     shares = totals / max(totals.sum(), 1)
     shape = np.outer(shares.sum(axis=(0, 2)), shares.sum(axis=(0, 1)))

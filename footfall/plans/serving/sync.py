@@ -1,15 +1,13 @@
 """Bringing the serving database and the cache up to date with the event table."""
 
 from datetime import datetime, timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.clock import UNIX_EPOCH, elapsed, moment
-from footfall.functions.columns import ColumnOrName, column, named
+from footfall.functions.columns import ColumnOrName, any_of, column, named
 from footfall.operators.bloom import narrowed_to
 from footfall.operators.counters import count_boards, latest_write, unexpired
 from footfall.operators.joins import stacked
@@ -67,17 +65,17 @@ def sync_stores(
     counters = checkpointed(count_boards(events))
     now = latest_write(counters) or UNIX_EPOCH
     changed = events.where(F.col("processed_time") >= moment(since)).select(*STORED_EVENTS.names)
-    too_long = reduce(or_, (F.zeroifnull(F.length(name)) > most for name, most in TEXT_LIMITS.items()))
+    too_long = any_of(F.zeroifnull(F.length(name)) > most for name, most in TEXT_LIMITS.items())
     plan = {
         "events": (changed.where(~too_long), database),
         "overlong_events": (changed.where(too_long), None),
         "counters": (counter_writes(unexpired(counters, now), since), cache),
         "recent_lists": (list_writes(events, now, since), cache),
     }
-    tallies = {}
+    tallies, no_receipts = {}, empty_table(events.sparkSession, RECEIPT)
     for target, (writes, store) in plan.items():
         outbox = write_table(writes, f"{out_dir}/outbox/{target}")
-        receipts = delivery.deliver(outbox, store) if store else empty_table(events.sparkSession, RECEIPT)
+        receipts = delivery.deliver(outbox, store) if store else no_receipts
         tallies[target] = stacked(outbox.agg(F.count("*").alias("writes")), receipts)
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("writes", *RECEIPT.names))
     report = sections("target", **tallies).groupBy("target").agg(*totals)
@@ -89,7 +87,9 @@ def counter_writes(counters: DataFrame, since: datetime) -> DataFrame:
     key = F.concat_ws(":", F.lit("board"), "board", "bucket")
     expiry = F.when(F.isnotnull("expires_at"), _expiry(key))
     commands = F.array_compact(F.array(_command("ZADD", key, "event_count", "member"), expiry))
-    return counters.where(F.col("last_write") >= moment(since)).select(*named(key=key, commands=commands))
+    return counters.where(F.col("last_write") >= moment(since)).select(
+        *named(key=key, commands=commands)
+    )
 
 
 def list_writes(events: DataFrame, now: datetime, since: datetime) -> DataFrame:

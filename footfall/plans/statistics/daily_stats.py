@@ -95,7 +95,10 @@ class DailyStats:
         )
         before = F.when(touched, F.col("previous_count")).otherwise(F.col("event_count"))
         return self.read().select(
-            *KEY, "event_count", "last_event_time", *named(previous_count=before, last_action=action)
+            *KEY,
+            "event_count",
+            "last_event_time",
+            *named(previous_count=before, last_action=action),
         )
 
     def _publish_staged(self) -> None:

@@ -66,7 +66,9 @@ def type_spans(events: DataFrame) -> DataFrame:
     """Each type's `event_count`, `first_event` and `last_event`."""
     return events.groupBy("event_type").agg(
         *named(
-            event_count=F.count("*"), first_event=F.min("event_time"), last_event=F.max("event_time")
+            event_count=F.count("*"),
+            first_event=F.min("event_time"),
+            last_event=F.max("event_time"),
         )
     )
 

@@ -53,7 +53,8 @@ def user_summaries(
     events, now = as_it_stood(read_events(spark, data_dir), as_of)
     summaries = summarise_users(events, read_requests(spark, data_dir, "user_summary"), now)
     path = f"{output_folder(spark, out_dir, 'summaries')}/user_summaries"
-    return write_table(summaries.withColumn("calculated_at", moment(now)), path).drop("calculated_at")
+    written = write_table(summaries.withColumn("calculated_at", moment(now)), path)
+    return written.drop("calculated_at")
 
 
 def active_users(

@@ -60,7 +60,9 @@ class Database:
             [str(value) if isinstance(value, datetime) else value for value in row.values()]
             for row in rows
         ]
-        connection.cursor().executemany(f"REPLACE INTO {self.table} ({names}) VALUES ({slots})", values)
+        connection.cursor().executemany(
+            f"REPLACE INTO {self.table} ({names}) VALUES ({slots})", values
+        )
         connection.commit()
 
 

@@ -30,7 +30,9 @@ from footfall.streaming.runner import (
 REQUESTS = "collect_requests"
 
 _EVENT_KEY = layout(request_id=BIGINT, event_pos=INT)
-_REJECTED = layout(TABLES[REQUESTS], errors=ArrayType(layout(event_pos=INT, field=TEXT, message=TEXT)))
+_REJECTED = layout(
+    TABLES[REQUESTS], errors=ArrayType(layout(event_pos=INT, field=TEXT, message=TEXT))
+)
 _CONFIRMED_FLUSH_SECONDS = 1
 
 
@@ -150,7 +152,9 @@ class ConfirmedLane(Lane):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         super().write(batch.where(_from_confirming_endpoint()), batch_id)
         written = self.events.read(batch_id)
-        self.confirmations.append(batch_id, written.withColumn("confirmed_at", moment(wall_clock())))
+        self.confirmations.append(
+            batch_id, written.withColumn("confirmed_at", moment(wall_clock()))
+        )
 
 
 def _from_confirming_endpoint() -> Column:

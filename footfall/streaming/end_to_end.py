@@ -55,6 +55,8 @@ def user_type_counts(events: DataFrame) -> DataFrame:
     """The count and time span of each user's events of each type, with their topic."""
     return events.groupBy("user_id", "event_type", "topic").agg(
         *named(
-            event_count=F.count("*"), first_event=F.min("event_time"), last_event=F.max("event_time")
+            event_count=F.count("*"),
+            first_event=F.min("event_time"),
+            last_event=F.max("event_time"),
         )
     )

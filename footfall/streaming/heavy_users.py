@@ -14,7 +14,9 @@ from footfall.sources.storage import output_folder
 from footfall.sources.upsert_table import UpsertTable
 from footfall.streaming.runner import DRAIN, Pace, run, stream_table, upserting_into
 
-_DAYS = layout(processed_date=DATE, day_events=BIGINT, users=ArrayType(layout(item=TEXT, count=BIGINT)))
+_DAYS = layout(
+    processed_date=DATE, day_events=BIGINT, users=ArrayType(layout(item=TEXT, count=BIGINT))
+)
 
 # A frequent-items sketch of n counters is off by at most 3.5 / n of the rows. With this many
 # counters per unit of 1 / share, the error stays below an eighth of the share looked for.

@@ -44,7 +44,9 @@ def stream_hourly_counts_with_late_rows(
     late = is_late(timedelta(minutes=grace_minutes))
     counts = events.groupBy(hour_start("event_time").alias("hour_start"), "event_type").agg(
         *named(
-            on_time_count=F.count_if(~late), late_count=F.count_if(late), corrected_count=F.count("*")
+            on_time_count=F.count_if(~late),
+            late_count=F.count_if(late),
+            corrected_count=F.count("*"),
         )
     )
     side_table = paced_writer(events.where(late), folder, "late_events", pace).format("parquet")

@@ -31,7 +31,10 @@ class SeenLedger:
 
     def __init__(self, spark: SparkSession, path: str, identity: StructType, time: str):
         # The time is kept as a number, because Parquet's statistics prune no zone-less times.
-        self._key = {"_time": cell_number(time, MICROSECOND), "_identity": F.struct(*identity.names)}
+        self._key = {
+            "_time": cell_number(time, MICROSECOND),
+            "_identity": F.struct(*identity.names),
+        }
         schema = layout(_time=BIGINT, _identity=identity)
         self._table = UpsertTable(spark, path, schema, schema.names)
 
@@ -76,7 +79,7 @@ class RunTable:
 
 
 def roughly(keys: DataFrame) -> KeyFilter:
-    """The stored rows of these keys and of a few others. Nothing is shuffled, so keys may be hot."""
+    """The stored rows of these keys and a few others. Nothing is shuffled, so keys may be hot."""
     return lambda stored: narrowed_to(stored, keys)
 
 
@@ -106,7 +109,8 @@ def _time_spans(keys: DataFrame) -> list[tuple[int, int]]:
     A batch is mostly the last seconds and a few old copies. It is summed up in one row per hour.
     """
     hour = quotient("_time", HOUR // MICROSECOND)
-    hours = sorted(row[1:] for row in keys.groupBy(hour).agg(F.min("_time"), F.max("_time")).collect())
+    bounds = keys.groupBy(hour).agg(F.min("_time"), F.max("_time"))
+    hours = sorted((first, last) for _, first, last in bounds.collect())
     if not hours:
         return []
     gaps = [(earlier[1], later[0]) for earlier, later in pairwise(hours)]

@@ -22,7 +22,11 @@ from footfall.streaming.runner import DRAIN, Pace, await_all, cached, run, strea
 _MINUTE_AND_TYPE = layout(minute_start=TIME, event_type=TEXT)
 _SENDS = layout(_MINUTE_AND_TYPE, sent=BIGINT, failed=BIGINT)
 _METRICS = layout(
-    _MINUTE_AND_TYPE, type_sent=BIGINT, total_sent=BIGINT, total_failed=BIGINT, events_per_second=DOUBLE
+    _MINUTE_AND_TYPE,
+    type_sent=BIGINT,
+    total_sent=BIGINT,
+    total_failed=BIGINT,
+    events_per_second=DOUBLE,
 )
 _OUTCOMES = layout(
     delivered=BIGINT, redelivered=BIGINT, dropped=BIGINT, rejected=BIGINT, stored=BIGINT
@@ -86,7 +90,9 @@ def consumer_processing_stats(
 
     run(stream_table(spark, data_dir, RECORDS, pace), update, folder, "processing_stats", pace)
     stored_pct = F.zeroifnull(percent(STORED, F.col(STORED) + F.col(REJECTED)))
-    return stats.read().select("topic", "hour_start", *_OUTCOMES.names, stored_pct.alias("stored_pct"))
+    return stats.read().select(
+        "topic", "hour_start", *_OUTCOMES.names, stored_pct.alias("stored_pct")
+    )
 
 
 @job

@@ -46,7 +46,9 @@ class RecentLists:
 
     def __init__(self, spark: SparkSession, out_dir: str):
         place = layout(user_id=TEXT, list_pos=INT)
-        self.live = UpsertTable(spark, f"{out_dir}/recent_lists", layout(place, _ENTRY), place.names)
+        self.live = UpsertTable(
+            spark, f"{out_dir}/recent_lists", layout(place, _ENTRY), place.names
+        )
         write = layout(layout(user_id=TEXT), _ENTRY)
         self._writes = UpsertTable(spark, f"{out_dir}/last_writes", write, ["user_id", "id"])
 

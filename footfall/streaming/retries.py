@@ -46,7 +46,9 @@ def stream_drop_client_retries(
     seen = SeenLedger(spark, f"{folder}/chained_records", LOG_POSITION, "logged_at")
     chains = RunTable(spark, f"{folder}/kept_records", RETRY_RULE, _CHAIN)
     as_chain = named(
-        value_hash=F.xxhash64("msg_value"), original=F.struct("logged_at", *POSITION), sends=F.lit(1)
+        value_hash=F.xxhash64("msg_value"),
+        original=F.struct("logged_at", *POSITION),
+        sends=F.lit(1),
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:

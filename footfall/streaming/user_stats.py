@@ -37,7 +37,8 @@ def stream_user_realtime_stats(
         table.upsert(batch_id, _combined(_per_user_and_day(batch).unionByName(stored)))
 
     events = stream_table(spark, data_dir, "stored_events", pace)
-    run(events.select("user_id", "processed_time", *_LATEST.names), update, folder, "user_stats", pace)
+    needed = events.select("user_id", "processed_time", *_LATEST.names)
+    run(needed, update, folder, "user_stats", pace)
     stats = table.read()
     is_today = F.col("day") == stats.agg(F.max("day")).first()[0]
     return stats.select(

@@ -64,7 +64,13 @@ def test_the_two_routings_differ_only_on_clicks(spark):
 
 
 def test_critical_types_ignore_case_but_not_spaces(spark):
-    cases = {"purchase": True, "CHECKOUT": True, "Login_Failure": True, " PURCHASE": False, None: False}
+    cases = {
+        "purchase": True,
+        "CHECKOUT": True,
+        "Login_Failure": True,
+        " PURCHASE": False,
+        None: False,
+    }
     assert_maps(spark, "t string", routing.is_critical("t"), cases)
 
 
@@ -98,7 +104,9 @@ def test_a_month_back_stops_at_the_end_of_the_month(spark):
 def test_only_exactly_written_keys_name_a_period(spark):
     impossible = ["2024-01-15-24", "2024-02-30", "2024-1-15", "2024-01-15\n", "2024-01-15 14", None]
     cases = {"2024-01-15-14": datetime(2024, 1, 15, 14), "2024-01-15": datetime(2024, 1, 15)}
-    assert_maps(spark, "key string", clock.period_of_key("key")[0], cases | dict.fromkeys(impossible))
+    assert_maps(
+        spark, "key string", clock.period_of_key("key")[0], cases | dict.fromkeys(impossible)
+    )
 
 
 def test_fingerprints_tell_nulls_and_field_borders_apart(spark):

@@ -32,7 +32,8 @@ def test_the_split_into_narrow_and_wide_baskets_changes_nothing(spark, narrow):
     widths = [73, 60, 45, 12, 12, 9, 6, 5] + [1, 2, 3, 4] * 15
     baskets = [chance.sample(items, width) for width in widths] + [["alone"], ["x", "y"]]
     result = top_partners(contents_of(spark, baskets), 3, narrow)
-    assert values(result, "item", "rank", "partner", "shared", "baskets") == from_all_pairs(baskets, 3)
+    found = values(result, "item", "rank", "partner", "shared", "baskets")
+    assert found == from_all_pairs(baskets, 3)
 
 
 def test_two_huge_baskets_are_not_expanded_into_their_billions_of_pairs(spark):

@@ -28,7 +28,9 @@ def rows(spark):
 
 
 def largest_task(result):
-    return max(Counter(row[0] for row in result.select(F.spark_partition_id(), "*").collect()).values())
+    return max(
+        Counter(row[0] for row in result.select(F.spark_partition_id(), "*").collect()).values()
+    )
 
 
 @pytest.mark.parametrize("rows_per_slice", [ordering.ROWS_PER_SLICE, 20])
@@ -38,7 +40,11 @@ def test_a_sliced_window_equals_a_plain_one(monkeypatch, rows, keys, descending,
     sliced = SlicedWindow(rows, keys, ["time", "id"], descending)
     plain = Window.partitionBy(*keys).orderBy(*map(F.desc if descending else F.asc, ["time", "id"]))
     running = sliced.running(sums={"n": F.lit(1), "total": "amount"}, maxima={"peak": "id"})
-    expected = [F.row_number().over(plain), F.zeroifnull(F.sum("amount").over(plain)), F.max("id").over(plain)]
+    expected = [
+        F.row_number().over(plain),
+        F.zeroifnull(F.sum("amount").over(plain)),
+        F.max("id").over(plain),
+    ]
     assert values(running) == values(rows.select("*", *expected).toDF(*running.columns))
     lagged = sliced.preceding("amount", "one", "two", "three")
     expected = [F.lag("amount", back).over(plain) for back in (1, 2, 3)]
@@ -78,11 +84,18 @@ def test_a_side_above_a_limit_is_not_broadcast(monkeypatch, spark, rows, limit):
     assert "_salt" in physical_plan(joins.lookup_join(rows, lookup, ["key"], ["id"]))
 
 
-@pytest.mark.parametrize(("words", "most_kept"), [(bloom.BROADCAST_WORDS, 1000), (200, 2000), (1, 20_000)])
-def test_narrowing_keeps_every_wanted_row_however_full_its_filter_is(monkeypatch, spark, words, most_kept):
+@pytest.mark.parametrize(
+    ("words", "most_kept"), [(bloom.BROADCAST_WORDS, 1000), (200, 2000), (1, 20_000)]
+)
+def test_narrowing_keeps_every_wanted_row_however_full_its_filter_is(
+    monkeypatch, spark, words, most_kept
+):
     monkeypatch.setattr(bloom, "BROADCAST_WORDS", words)
     rows = spark.range(20_000).withColumn("key", F.nullif("id", F.lit(0)))
-    kept = {id_ for (id_,) in values(bloom.narrowed_to(rows, rows.where("id < 1000").select("key")), "id")}
+    kept = {
+        id_
+        for (id_,) in values(bloom.narrowed_to(rows, rows.where("id < 1000").select("key")), "id")
+    }
     assert kept >= set(range(1000))
     assert len(kept) <= most_kept
 

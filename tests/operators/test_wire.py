@@ -66,7 +66,9 @@ def test_numbers_and_booleans_read_as_they_are_written(spark):
 def test_a_payload_keeps_its_numbers_even_under_the_names_of_wire_fields(spark):
     payload = '{"source": 1.50, "exact": 1234567890.12345678901234567891, "list": [1, {"a": null}]}'
     (row,) = decoded(spark, with_field("eventData", payload))
-    assert json.loads(row.event_data, parse_float=Decimal) == json.loads(payload, parse_float=Decimal)
+    assert json.loads(row.event_data, parse_float=Decimal) == json.loads(
+        payload, parse_float=Decimal
+    )
 
 
 def test_times_need_the_exact_form(spark):
@@ -116,7 +118,11 @@ def test_each_fault_of_a_request_is_reported_at_its_place(spark):
             (0, "source", "Source cannot be empty"),
             (0, "userId", "User ID cannot be empty"),
         ],
-        2: [(1, "event", "Malformed"), (2, "userId", "User ID cannot be empty"), (3, "event", "Malformed")],
+        2: [
+            (1, "event", "Malformed"),
+            (2, "userId", "User ID cannot be empty"),
+            (3, "event", "Malformed"),
+        ],
         4: [(-1, "body", "Unreadable")],
         5: [(-1, "body", "Unreadable")],
     }
@@ -166,7 +172,9 @@ def test_damaged_batches_are_read_as_python_reads_them(spark):
         '{"ipAddress":"\\u00e9","eventType":null}',
         "3",
     ]
-    bodies = [corrupted(f"[{','.join(chance.choices(elements, k=2))}]", chance) for _ in range(4000)]
+    bodies = [
+        corrupted(f"[{','.join(chance.choices(elements, k=2))}]", chance) for _ in range(4000)
+    ]
     rows = [request(number, body, "/collect/batch") for number, body in enumerate(bodies)]
     events = intake.decode_requests(frame(spark, "collect_requests", rows))
     texts = F.when(F.col("well_formed"), F.array(*TEXT_FIELDS))
@@ -204,7 +212,9 @@ def test_encoding_and_decoding_give_the_event_back(spark, rows):
     returned = decode_messages(with_wire_text(events, "msg_value").select("id", "msg_value"))
 
     def by_value(result):
-        found = (row.asDict() for row in result.select("id", *EVENT_COLUMNS).orderBy("id").collect())
+        found = (
+            row.asDict() for row in result.select("id", *EVENT_COLUMNS).orderBy("id").collect()
+        )
         return [row | {"event_data": json.loads(row["event_data"] or "null")} for row in found]
 
     assert by_value(returned) == by_value(events)

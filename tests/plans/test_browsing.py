@@ -3,7 +3,11 @@
 import pytest
 
 from footfall.plans.browsing.filters import EventFilter
-from footfall.plans.browsing.latest import event_history, last_handled_events, latest_events_per_user
+from footfall.plans.browsing.latest import (
+    event_history,
+    last_handled_events,
+    latest_events_per_user,
+)
 from footfall.plans.browsing.pages import event_page, page, page_after
 from footfall.plans.statistics.event_types import top_event_types, total_events
 from footfall.sources.event_table import read_events
@@ -24,10 +28,16 @@ def ids_of(result):
     ("only", "holds"),
     [
         (EventFilter(user_id="guest"), lambda row: row["user_id"] == "guest"),
-        (EventFilter(user_id="", event_type="*"), lambda row: (row["user_id"], row["event_type"]) == ("", "*")),
+        (
+            EventFilter(user_id="", event_type="*"),
+            lambda row: (row["user_id"], row["event_type"]) == ("", "*"),
+        ),
         (EventFilter(user_prefix="%"), lambda row: row["user_id"].startswith("%")),
         (EventFilter(has_payload=True), lambda row: row["event_data"] is not None),
-        (EventFilter(start=SKIPPED_HOUR, end=SKIPPED_HOUR), lambda row: row["event_time"] == SKIPPED_HOUR),
+        (
+            EventFilter(start=SKIPPED_HOUR, end=SKIPPED_HOUR),
+            lambda row: row["event_time"] == SKIPPED_HOUR,
+        ),
         (EventFilter(end=SKIPPED_HOUR), lambda row: row["event_time"] <= SKIPPED_HOUR),
     ],
 )
@@ -49,7 +59,9 @@ def test_shallow_and_deep_pages_are_stretches_of_one_order(spark, awkward_dir, p
 
 
 def test_the_page_after_an_event_continues_among_tied_times(spark, awkward_dir):
-    place = next(place for place, row in enumerate(NEWEST_FIRST) if row["event_time"] == SKIPPED_HOUR)
+    place = next(
+        place for place, row in enumerate(NEWEST_FIRST) if row["event_time"] == SKIPPED_HOUR
+    )
     following = page_after(read_events(spark, awkward_dir), SKIPPED_HOUR, IDS[place + 1], 100)
     assert ids_of(following) == IDS[place + 2 :][:100]
 
@@ -68,4 +80,6 @@ def test_a_user_gets_at_most_a_thousand_events(spark, tmp_path):
 def test_test_traffic_is_found_by_its_prefix(spark, tmp_path):
     rows = [event(f"probe-{n}", id=n, processed_time=at(seconds=-n)) for n in range(1, 6)]
     data = write_tables(tmp_path, stored_events=[*rows, event("Probe-0")])
-    assert ids_of(last_handled_events(spark, data, 3, EventFilter(user_prefix="probe-"))) == [1, 2, 3]
+    assert ids_of(
+        last_handled_events(spark, data, 3, EventFilter(user_prefix="probe-"))
+    ) == [1, 2, 3]

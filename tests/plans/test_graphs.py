@@ -41,25 +41,37 @@ def rows(request, usual_dir):
 
 
 def test_page_ranks_are_within_a_thousandth_of_the_solution(spark, rows):
-    moves = [(payload_field(row, "referrer"), viewed_page(row)) for row in rows if viewed_page(row) is not None]
-    places = {node: place for place, node in enumerate({end for move in moves for end in move} - {None})}
+    moves = [
+        (payload_field(row, "referrer"), viewed_page(row))
+        for row in rows
+        if viewed_page(row) is not None
+    ]
+    places = {
+        node: place for place, node in enumerate({end for move in moves for end in move} - {None})
+    }
     weights = np.zeros((len(places), len(places)))
     for referrer, page in moves:
         if referrer not in (None, page):
             weights[places[referrer], places[page]] += 1
     weights[weights.sum(axis=1) == 0] = 1
     following = 0.85 * weights / weights.sum(axis=1, keepdims=True)
-    ranks = np.linalg.solve(np.eye(len(places)) - following.T, np.full(len(places), 0.15 / len(places)))
+    ranks = np.linalg.solve(
+        np.eye(len(places)) - following.T, np.full(len(places), 0.15 / len(places))
+    )
     views = Counter(page for _, page in moves)
     result = values(page_ranks(events_frame(spark, rows)))
-    assert result == [(node, views[node], pytest.approx(ranks[places[node]], rel=1e-3)) for node in sorted(places)]
+    assert result == [
+        (node, views[node], pytest.approx(ranks[places[node]], rel=1e-3)) for node in sorted(places)
+    ]
     assert sum(row[2] for row in result) == pytest.approx(1)
 
 
 def test_conversion_chances_are_within_a_thousandth_of_the_solution(spark, rows):
     sessions = defaultdict(list)
     for row in sorted(rows, key=lambda row: (row["event_time"], row["id"])):
-        if row["session_id"] and (viewed_page(row) is not None or row["event_type"].upper() == "PURCHASE"):
+        if row["session_id"] and (
+            viewed_page(row) is not None or row["event_type"].upper() == "PURCHASE"
+        ):
             sessions[row["session_id"]].append(viewed_page(row))
     views = Counter(page for pages in sessions.values() for page in pages if page is not None)
     places = {page: place for place, page in enumerate(views)}
@@ -72,7 +84,8 @@ def test_conversion_chances_are_within_a_thousandth_of_the_solution(spark, rows)
                 equations[places[page], places[following]] -= 1
     chances = np.linalg.solve(equations, purchases)
     assert values(conversion_chances(events_frame(spark, rows))) == [
-        (page, views[page], pytest.approx(chances[places[page]], abs=1e-3)) for page in sorted(views)
+        (page, views[page], pytest.approx(chances[places[page]], abs=1e-3))
+        for page in sorted(views)
     ]
 
 
@@ -88,6 +101,14 @@ def test_depths_follow_a_long_chain_and_its_shortcut(spark):
 
 def test_a_chain_of_thousands_of_ids_becomes_one_identity(spark):
     chain = [event(f"u{n + step:04d}", session_id=f"s{n}") for n in range(2000) for step in (0, 1)]
-    others = [event("guest", session_id="s1"), event("guest", session_id="x"), event("zoe", session_id="x")]
+    others = [
+        event("guest", session_id="s1"),
+        event("guest", session_id="x"),
+        event("zoe", session_id="x"),
+    ]
     found = identities(events_frame(spark, chain + others))
-    assert Counter(values(found.drop("user_id"))) == {("u0000", 2001, 4000): 2001, ("guest", 1, 2): 1, ("zoe", 1, 1): 1}
+    assert Counter(values(found.drop("user_id"))) == {
+        ("u0000", 2001, 4000): 2001,
+        ("guest", 1, 2): 1,
+        ("zoe", 1, 1): 1,
+    }

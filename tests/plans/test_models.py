@@ -28,7 +28,9 @@ def split(rows):
 
 def area_under_roc(scores, outcomes):
     positives = outcomes.sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
+    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (
+        positives * (~outcomes).sum()
+    )
 
 
 def products_by_user(rows):
@@ -80,8 +82,14 @@ def test_propensity_ranks_buyers_better_than_activity_does(spark, tmp_path, larg
 
 
 def test_everyone_is_scored_although_nobody_has_bought_yet(spark, tmp_path):
-    rows = [event(time=at(days=-30)), event("bob", time=at(days=-9)), event("bob", "PURCHASE", at(days=-1))]
-    result = values(purchase_propensity(spark, write_tables(tmp_path, stored_events=[*rows, event("cyd")])))
+    rows = [
+        event(time=at(days=-30)),
+        event("bob", time=at(days=-9)),
+        event("bob", "PURCHASE", at(days=-1)),
+    ]
+    result = values(
+        purchase_propensity(spark, write_tables(tmp_path, stored_events=[*rows, event("cyd")]))
+    )
     assert [row[:3] for row in result] == [("ann", 1, False), ("bob", 1, True)]
     assert all(0 < row[3] < 1 for row in result)
 
@@ -112,13 +120,22 @@ def test_every_later_event_that_continues_a_session_is_predicted(spark, awkward_
 def test_the_forecast_beats_repeating_last_week(spark, large_dir):
     rows = read_rows(large_dir)
     cut, history, _ = split(rows)
-    counts = Counter((row["source"], row["processed_time"].replace(minute=0, second=0, microsecond=0)) for row in rows)
-    hours = [(source, cut + timedelta(hours=n)) for source in {row["source"] for row in history} for n in range(168)]
+    counts = Counter(
+        (row["source"], row["processed_time"].replace(minute=0, second=0, microsecond=0))
+        for row in rows
+    )
+    hours = [
+        (source, cut + timedelta(hours=n))
+        for source in {row["source"] for row in history}
+        for n in range(168)
+    ]
     result = values(hourly_traffic_forecast(spark, large_dir))
     assert [row[:3] for row in result] == [(*hour, counts[hour]) for hour in sorted(hours)]
     assert all(row[3] >= 0 for row in result)
     error = sum(abs(actual - forecast) for _, _, actual, forecast in result)
-    assert error < sum(abs(actual - counts[source, hour - WEEK]) for source, hour, actual, _ in result)
+    assert error < sum(
+        abs(actual - counts[source, hour - WEEK]) for source, hour, actual, _ in result
+    )
 
 
 def test_sources_with_steady_patterns_of_their_own_keep_them(spark, tmp_path):
@@ -139,17 +156,23 @@ def test_recommendations_are_new_and_hit_more_often_than_popular_products(spark,
         assert rank == len(lists[user])
     assert lists.keys() == owned.keys()
     assert all(len(set(lists[user]) & (popularity.keys() - owned[user])) == 10 for user in owned)
-    popular = {user: [product for product in chart if product not in owned[user]][:10] for user in owned}
+    popular = {
+        user: [product for product in chart if product not in owned[user]][:10] for user in owned
+    }
 
     def hits(offers):
-        return sum(bool(wanted.get(user, set()) & set(products)) for user, products in offers.items())
+        return sum(
+            bool(wanted.get(user, set()) & set(products)) for user, products in offers.items()
+        )
 
     assert hits(lists) > hits(popular)
 
 
 def test_a_small_catalogue_is_recommended_whole(spark, tmp_path):
     seen = [("ann", "a"), ("ann", "b"), ("ann", "c"), ("bob", "a")]
-    rows = [event(user, "PRODUCT_VIEW", at(days=-9), {"product_id": product}) for user, product in seen]
+    rows = [
+        event(user, "PRODUCT_VIEW", at(days=-9), {"product_id": product}) for user, product in seen
+    ]
     result = product_recommendations(spark, write_tables(tmp_path, stored_events=[*rows, event()]))
     assert values(result) == [("bob", 1, "c"), ("bob", 2, "b")]
 
@@ -162,11 +185,17 @@ def test_a_small_catalogue_is_recommended_whole(spark, tmp_path):
         (product_recommendations, ["user_id", "rank", "product_id"]),
     ],
 )
-def test_rows_after_the_cut_change_nothing_that_is_learned(spark, tmp_path, usual_dir, function, learned):
+def test_rows_after_the_cut_change_nothing_that_is_learned(
+    spark, tmp_path, usual_dir, function, learned
+):
     _, history, later = split(read_rows(usual_dir))
-    changed = [row | {"event_type": "PURCHASE", "source": "new", "user_id": "guest"} for row in later]
+    changed = [
+        row | {"event_type": "PURCHASE", "source": "new", "user_id": "guest"} for row in later
+    ]
     other_dir = write_tables(tmp_path, stored_events=changed + history[::-1])
-    assert values(function(spark, other_dir), *learned) == values(function(spark, usual_dir), *learned)
+    assert values(function(spark, other_dir), *learned) == values(
+        function(spark, usual_dir), *learned
+    )
 
 
 def test_a_crawler_and_a_password_guesser_stand_out_from_busy_people(spark, tmp_path):
@@ -184,5 +213,10 @@ def test_a_crawler_and_a_password_guesser_stand_out_from_busy_people(spark, tmp_
     scored = values(abnormal_user_detection(spark, data), "user_id", "abnormal_as", "score")
     assert len(scored) == 33
     assert all(0 <= score <= 1 for _, _, score in scored)
-    assert [row[:2] for row in scored if row[1]] == [("robot", "crawler"), ("thief", "password_guesser")]
-    assert values(top_human_users(spark, data, size=1), "user_id", "event_count") == [("person0", 600)]
+    assert [row[:2] for row in scored if row[1]] == [
+        ("robot", "crawler"),
+        ("thief", "password_guesser"),
+    ]
+    assert values(top_human_users(spark, data, size=1), "user_id", "event_count") == [
+        ("person0", 600)
+    ]

@@ -1,4 +1,4 @@
-"""Profiling by shapes against a walk of the payloads. The corrupted texts are made up for the test."""
+"""Profiling by shapes against a plain walk. The corrupted texts are made up for the test."""
 
 import json
 import random
@@ -29,7 +29,9 @@ def places(value, path="$"):
 
 def test_shapes_hide_no_path_and_no_fault(spark):
     chance = random.Random(8)
-    texts = [corrupted(json.dumps(PAYLOAD, indent=chance.choice([None, 1])), chance) for _ in range(3000)]
+    texts = [
+        corrupted(json.dumps(PAYLOAD, indent=chance.choice([None, 1])), chance) for _ in range(3000)
+    ]
     occurrences, events = Counter(), Counter()
     for text in texts:
         try:

@@ -31,7 +31,9 @@ def sync(spark, tmp_path):
         database = Database(partial(stores.Recorder, tmp_path / "database", outages), "events")
         cache = Cache(partial(stores.Recorder, tmp_path / "cache"))
         events = events_frame(spark, EVENTS)
-        report = sync_stores(events, str(tmp_path / "out"), database, cache, delivery=QUICK, **options)
+        report = sync_stores(
+            events, str(tmp_path / "out"), database, cache, delivery=QUICK, **options
+        )
         return {target: tuple(counts) for target, *counts in values(report)}
 
     return run
@@ -57,16 +59,23 @@ def test_a_store_that_stays_down_fails_the_job(sync):
 
 def test_a_list_is_replaced_in_one_transaction_and_expires_at_a_fixed_time(tmp_path, sync):
     sync()
-    ((removal, fill, expiry),) = (sent for sent in stores.transactions(tmp_path / "cache") if sent[0][0] == "DEL")
+    ((removal, fill, expiry),) = (
+        sent for sent in stores.transactions(tmp_path / "cache") if sent[0][0] == "DEL"
+    )
     assert (removal, fill[:2]) == (["DEL", "recent:ann"], ["RPUSH", "recent:ann"])
     assert [json.loads(text)["eventData"] for text in fill[2:]] == [{"page": "/"}, None]
-    assert expiry == ["PEXPIREAT", "recent:ann", f"{at(days=1).replace(tzinfo=UTC).timestamp():.0f}000"]
+    assert expiry == [
+        "PEXPIREAT",
+        "recent:ann",
+        f"{at(days=1).replace(tzinfo=UTC).timestamp():.0f}000",
+    ]
 
 
 def test_only_what_changed_is_sent_but_counters_are_whole(tmp_path, sync):
     sync(since=at())
     assert [command[1] for command in commands_in(tmp_path / "database")] == [3]
-    assert sorted(command[1:] for command in commands_in(tmp_path / "cache") if command[0] == "ZADD") == [
+    to_cache = commands_in(tmp_path / "cache")
+    assert sorted(command[1:] for command in to_cache if command[0] == "ZADD") == [
         ["board:daily:2025-03-10", "1", "PAGE_VIEW"],
         ["board:hourly:2025-03-10-12", "1", "PAGE_VIEW"],
         ["board:type:all", "3", "PAGE_VIEW"],

@@ -26,7 +26,12 @@ def rows():
     users = [f"u{chance.randrange(30_000)}" for _ in range(50_000)]
     users += [f"busy{size}" for size in (200, 250, 560, 600, 3000) for _ in range(size)]
     crowd = [
-        event(user, time=at(seconds=-chance.expovariate(1e-4)), processed_time=at(days=place % 2), id=10_000 + place)
+        event(
+            user,
+            time=at(seconds=-chance.expovariate(1e-4)),
+            processed_time=at(days=place % 2),
+            id=10_000 + place,
+        )
         for place, user in enumerate(users)
     ]
     return awkward_tables()["stored_events"] + crowd
@@ -40,7 +45,8 @@ def test_distinct_users_are_close_in_every_period(spark, tmp_path, rows):
         for grain, start in starts.items():
             users[grain, start, row["event_type"]].append(row["user_id"])
     assert values(approx_distinct_users(spark, write_tables(tmp_path, stored_events=rows))) == [
-        (*period, len(ids), pytest.approx(len(set(ids)), rel=0.03)) for period, ids in sorted(users.items())
+        (*period, len(ids), pytest.approx(len(set(ids)), rel=0.03))
+        for period, ids in sorted(users.items())
     ]
 
 
@@ -67,7 +73,9 @@ def test_heavy_users_are_found_across_a_restart_and_a_replay(spark, tmp_path, ro
     result = values(approx_heavy_users(spark, write_tables(data, stored_events=rows[:-3300]), out))
     days = Counter(row["processed_time"].date() for row in rows)
     counts = Counter((row["processed_time"].date(), row["user_id"]) for row in rows)
-    assert {key for key, count in counts.items() if count >= days[key[0]] / 100} <= {row[:2] for row in result}
+    assert {key for key, count in counts.items() if count >= days[key[0]] / 100} <= {
+        row[:2] for row in result
+    }
     for day, user, estimate, total in result:
         assert total == days[day]
         assert counts[day, user] >= total / 200
@@ -78,7 +86,9 @@ def test_the_filter_passes_all_its_keys_and_few_others(spark):
     keys = spark.range(100_000).select("id", F.concat(F.lit("u"), "id").alias("key"))
     words = build_filter(keys.where("id < 50000"), "key")
     probed = probe_filter(keys, "key", words, "passes").where("passes")
-    known, unknown = probed.agg(F.count_if(F.col("id") < 50_000), F.count_if(F.col("id") >= 50_000)).first()
+    known, unknown = probed.agg(
+        F.count_if(F.col("id") < 50_000), F.count_if(F.col("id") >= 50_000)
+    ).first()
     assert known == 50_000
     assert unknown < 150
     assert words.count() < 50_000 / 2
@@ -87,8 +97,12 @@ def test_the_filter_passes_all_its_keys_and_few_others(spark):
 def test_requested_users_are_answered_from_a_filter_without_their_ids(spark, tmp_path, awkward_dir):
     tables = awkward_tables()
     known = {row["user_id"] for row in tables["stored_events"]}
-    asked = Counter(row["user_id"] for row in tables["query_requests"] if row["kind"] != "user_prefix")
+    asked = Counter(
+        row["user_id"] for row in tables["query_requests"] if row["kind"] != "user_prefix"
+    )
     del asked[None]
     result = known_user_filter(spark, awkward_dir, str(tmp_path))
     assert values(result) == sorted((user, count, user in known) for user, count in asked.items())
-    assert {kind for _, kind in spark.read.parquet(str(tmp_path / "known_users")).dtypes} == {"bigint"}
+    assert {
+        kind for _, kind in spark.read.parquet(str(tmp_path / "known_users")).dtypes
+    } == {"bigint"}

@@ -38,7 +38,9 @@ def test_keyed_messages_hold_the_events_in_each_users_order(spark, awkward_dir,
             lane = published[path.parent.name, message["msg_key"]]
             lane.append((message["id"], json.loads(message["msg_value"])))
             assert message["key_seq"] == len(lane)
-    for row in sorted(awkward_tables()["stored_events"], key=lambda row: (row["processed_time"], row["id"])):
+    for row in sorted(
+        awkward_tables()["stored_events"], key=lambda row: (row["processed_time"], row["id"])
+    ):
         try:
             payload = json.loads(row["event_data"] or "")
         except ValueError:
@@ -67,19 +69,27 @@ def test_each_file_of_the_export_holds_one_stretch_of_pages(spark, awkward_dir,
 
 
 def test_the_snapshot_is_replaced_whole_and_outlives_a_run_without_events(spark, data, out):
-    write_tables(data, stored_events=[event(event_type="A"), event(event_type="B", time=at(hours=1))])
+    write_tables(
+        data, stored_events=[event(event_type="A"), event(event_type="B", time=at(hours=1))]
+    )
     snapshot = TopTypesSnapshot(spark, out)
     hot_data_analysis(spark, data, out)
     assert values(snapshot.read(at(hours=1)), "rank", "event_type") == [(1, "B"), (2, "A")]
     findings = hot_data_analysis(spark, data, out, as_of=at(), grading=Grading(hot=1))
-    assert values(findings, "section", "level") == [("active_user", "LOW"), ("hot_type", "HOT"), ("trend", None)]
+    assert values(findings, "section", "level") == [
+        ("active_user", "LOW"),
+        ("hot_type", "HOT"),
+        ("trend", None),
+    ]
     hot_data_analysis(spark, data, out, as_of=at(days=-1))
     assert values(snapshot.read(at(minutes=59)), "rank", "event_type") == [(1, "A")]
     assert snapshot.read(at(hours=1)).isEmpty()
 
 
 def test_the_json_report_replaces_the_one_before(spark, data, out):
-    write_tables(data, stored_events=[event(time=at(microseconds=1)), event("bob", time=at(days=1))])
+    write_tables(
+        data, stored_events=[event(time=at(microseconds=1)), event("bob", time=at(days=1))]
+    )
     hot_data_report(spark, data, out)
     hot_data_report(spark, data, out, as_of=at(microseconds=1))
     lines = [json.loads(line) for path in data_files(out) for line in path.read_text().splitlines()]
@@ -95,25 +105,42 @@ def test_repeating_the_runs_of_a_date_replaces_just_their_rows(spark, data, out)
     assert types == [(at(minutes=5), 1, "NORMAL"), (at(days=1, minutes=5), 2, "HOT")]
 
 
-def test_rebuilding_some_dates_leaves_the_others_and_empties_those_without_events(spark, tmp_path, out):
-    first = write_tables(tmp_path / "first", stored_events=[event(time=at(days=day)) for day in (0, 1, 2)])
-    then = write_tables(tmp_path / "then", stored_events=[event(time=at(days=day)) for day in (0, 0, 1, 1)])
+def test_rebuilding_some_dates_leaves_the_others_and_empties_those_without_events(
+    spark, tmp_path, out
+):
+    first = write_tables(
+        tmp_path / "first", stored_events=[event(time=at(days=day)) for day in (0, 1, 2)]
+    )
+    then = write_tables(
+        tmp_path / "then", stored_events=[event(time=at(days=day)) for day in (0, 0, 1, 1)]
+    )
     rebuild_time_rollups(spark, first, out)
     untouched = data_files(f"{out}/daily_counts/event_date=2025-03-10")
     rollups = rebuild_time_rollups(spark, then, out, at(days=1).date(), at(days=2).date())
-    assert values(rollups.where("grain = 'hour'"), "bucket_start", "event_count") == [(at(), 1), (at(days=1), 2)]
+    assert values(rollups.where("grain = 'hour'"), "bucket_start", "event_count") == [
+        (at(), 1),
+        (at(days=1), 2),
+    ]
     assert data_files(f"{out}/daily_counts/event_date=2025-03-10") == untouched
 
 
 @pytest.mark.parametrize("markers_before_the_crash", [0, 1])
-def test_daily_stats_take_each_event_once_despite_a_crash(spark, data, out, markers_before_the_crash):
+def test_daily_stats_take_each_event_once_despite_a_crash(
+    spark, data, out, markers_before_the_crash
+):
     write_tables(data, stored_events=[event(time=at(days=day)) for day in (0, 1, 5)])
     daily_stats_upsert(spark, data, out)
     untouched = data_files(f"{out}/daily_stats/stat_date=2025-03-11")
     write_tables(data, stored_events=[event(processed_time=at(days=6)), event(time=at(days=6))])
     with crash_in(Folder, "write_marker", markers_before_the_crash), pytest.raises(Crash):
         daily_stats_upsert(spark, data, out)
-    merged = values(daily_stats_upsert(spark, data, out), "stat_date", "event_count", "previous_count", "last_action")
+    merged = values(
+        daily_stats_upsert(spark, data, out),
+        "stat_date",
+        "event_count",
+        "previous_count",
+        "last_action",
+    )
     assert [row[1:] for row in merged] == [
         (2, 1, "updated"),
         (1, 1, "unchanged"),
@@ -129,7 +156,9 @@ def test_daily_stats_take_each_event_once_despite_a_crash(spark, data, out, mark
 def test_a_second_deduplication_removes_nothing(spark, tmp_path, awkward_dir, out):
     kept = {id_ for (id_,) in values(deduplicate_event_table(spark, awkward_dir, out), "id")}
     removed = dict(values(spark.read.parquet(f"{out}/removed_copies")))
-    assert sorted([*kept, *removed]) == sorted(row["id"] for row in awkward_tables()["stored_events"])
+    assert sorted([*kept, *removed]) == sorted(
+        row["id"] for row in awkward_tables()["stored_events"]
+    )
     assert set(removed.values()) <= kept
     assert set(values(read_events(spark, out))) <= set(values(read_events(spark, awkward_dir)))
     again = deduplicate_event_table(spark, out, str(tmp_path / "again"))
@@ -162,7 +191,12 @@ def test_a_migration_reports_its_rows_and_can_be_repeated(spark, data, out):
     write_tables(data, stored_events=[event(id=7), event(id=2)], legacy_events=legacy)
     for _ in range(2):
         migrate_legacy_events(spark, data, out)
-        assert values(read_events(spark, out), "id", "user_id") == [(2, "ann"), (7, "ann"), (8, "bob"), (9, "bob")]
+        assert values(read_events(spark, out), "id", "user_id") == [
+            (2, "ann"),
+            (7, "ann"),
+            (8, "bob"),
+            (9, "bob"),
+        ]
     report = spark.read.json(f"{out}/migration_report")
     assert values(report, "origin", "rows_read", "rows_skipped", "rows_written") == [
         ("current", 2, 0, 2),
@@ -180,7 +214,12 @@ def test_lost_records_are_written_for_replay(spark, data, out):
 
 def test_the_schema_check_names_each_kind_of_fault(spark, tmp_path, data):
     write_tables(data, legacy_events=[event(), event()])
-    faulty = {"id": ["1", "2"], "user_id": ["ann", None], "session_id": [None, "s"], "odd.name": [1.5, None]}
+    faulty = {
+        "id": ["1", "2"],
+        "user_id": ["ann", None],
+        "session_id": [None, "s"],
+        "odd.name": [1.5, None],
+    }
     pq.write_table(pa.table(faulty), tmp_path / "data" / "stored_events.parquet")
     found = {row[:2]: row[2:] for row in values(event_table_schema_check(spark, data))}
     assert found["stored_events", "id"] == ("bigint", "string", 0, "wrong_type")
@@ -196,7 +235,9 @@ def test_the_schema_check_names_each_kind_of_fault(spark, tmp_path, data):
 def test_only_the_validation_creates_a_missing_table(spark, data):
     with pytest.raises(LayoutError, match="no event table"):
         data_flow_debug_report(spark, data)
-    assert values(storage_validation_report(spark, data), "section", "event_count") == [("total", 0)]
+    assert values(
+        storage_validation_report(spark, data), "section", "event_count"
+    ) == [("total", 0)]
     assert data_flow_debug_report(spark, data).count() == 1
 
 

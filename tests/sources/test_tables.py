@@ -28,7 +28,8 @@ def pairs(spark, *rows):
 
 def test_upserts_and_removals_equal_those_of_a_dictionary(monkeypatch, spark, tmp_path):
     monkeypatch.setattr(upsert_table, "FOLD_EVERY", 2)
-    stored, expected, chance = UpsertTable(spark, str(tmp_path), PAIR, ["key"]), {}, random.Random(2)
+    stored = UpsertTable(spark, str(tmp_path), PAIR, ["key"])
+    expected, chance = {}, random.Random(2)
     for batch_id in range(11):
         before = dict(expected)
         removed, *changed = chance.sample([None, *"abcde"], 3)
@@ -82,7 +83,9 @@ def test_an_interrupted_append_is_completed_without_copies(spark, tmp_path, move
     rows = pairs(spark, ("a", 1), ("b", 2), ("c", 3))
     with crash_in(storage.Folder, "move", moves_before_the_crash), pytest.raises(Crash):
         AppendTable(spark, str(tmp_path), PAIR, "key").append(0, rows)
-    visible = {path: time for path, time in data_files(tmp_path).items() if "_staging" not in path.parts}
+    visible = {
+        path: time for path, time in data_files(tmp_path).items() if "_staging" not in path.parts
+    }
     restarted = AppendTable(spark, str(tmp_path), PAIR, "key")
     restarted.append(0, rows)
     restarted.append(0, rows)
@@ -98,7 +101,9 @@ def test_a_time_range_reads_only_the_partitions_of_its_dates(spark, tmp_path):
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark, tmp_path):
-    session = SimpleNamespace(conf={storage.CHECKPOINT_SETTING: str(tmp_path)}, sparkContext=spark.sparkContext)
+    session = SimpleNamespace(
+        conf={storage.CHECKPOINT_SETTING: str(tmp_path)}, sparkContext=spark.sparkContext
+    )
     assert Path(storage.output_folder(session, None, "job")).parent == tmp_path
 
 
@@ -109,7 +114,9 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_messages_keep_their_content_through_the_kafka_layout(spark):
-    messages = table(spark, "topic string, msg_key string, msg_value string", [("click", None, "é")])
+    messages = table(
+        spark, "topic string, msg_key string, msg_value string", [("click", None, "é")]
+    )
     delivered = to_kafka_rows(messages, "shop-").withColumns(
         {
             "key": F.col("key").cast("binary"),

@@ -26,7 +26,16 @@ from footfall.streaming.memory import SeenLedger
 from footfall.streaming.monitoring import stream_progress_monitor
 from footfall.streaming.runner import Pace, stream_table
 from tests.support.faults import crash_in
-from tests.support.rows import at, data_files, event, log_record, request, values, wire, write_tables
+from tests.support.rows import (
+    at,
+    data_files,
+    event,
+    log_record,
+    request,
+    values,
+    wire,
+    write_tables,
+)
 
 
 def wait_until(condition, seconds=120):
@@ -43,10 +52,18 @@ def test_the_collector_publishes_once_and_keeps_its_rejects(spark, tmp_path, dat
     published = data_files(tmp_path / "out" / "topics")
     write_tables(data, collect_requests=[batch])
     result = collect_and_publish(spark, data, out)
-    assert values(result, "event_pos", "topic", "critical") == [(0, "purchase", True), (2, "pageview", False)]
+    assert values(result, "event_pos", "topic", "critical") == [
+        (0, "purchase", True),
+        (2, "pageview", False),
+    ]
     assert data_files(tmp_path / "out" / "topics") == published
-    (message,) = (json.loads(path.read_text()) for path in published if "topic=purchase" in path.parts)
-    assert (message["msg_key"], json.loads(message["msg_value"])["eventData"]) == ("1:0", {"a": [1]})
+    (message,) = (
+        json.loads(path.read_text()) for path in published if "topic=purchase" in path.parts
+    )
+    assert (message["msg_key"], json.loads(message["msg_value"])["eventData"]) == (
+        "1:0",
+        {"a": [1]},
+    )
     assert values(spark.read.parquet(f"{out}/rejected_requests"), "body", "errors") == [
         (batch["body"], [(1, "source", "Source cannot be empty")]),
         ("{cut off", [(-1, "body", "Unreadable")]),
@@ -66,11 +83,18 @@ def test_json_files_are_collected_once_however_old_they_are(spark, tmp_path, dat
 
 @pytest.mark.parametrize("step", [(AppendTable, "append", 1), (SeenLedger, "record", 0)])
 def test_the_consumer_survives_a_crash_within_a_batch(spark, data, out, step):
-    records = [log_record(0, wire()), log_record(1, wire()), log_record(2, "{"), log_record(3, None)]
+    records = [
+        log_record(0, wire()),
+        log_record(1, wire()),
+        log_record(2, "{"),
+        log_record(3, None),
+    ]
     write_tables(data, topic_records=records)
     with crash_in(*step), pytest.raises(StreamingQueryException):
         consume_to_event_table(spark, data, out)
-    write_tables(data, topic_records=[*records, log_record(4, wire(eventTime="2001-01-01T00:00:00"))])
+    write_tables(
+        data, topic_records=[*records, log_record(4, wire(eventTime="2001-01-01T00:00:00"))]
+    )
     consume_to_event_table(spark, data, out)
     assert values(read_events(spark, out), "id", "offset_no") == [(1, 0), (2, 1), (3, 4)]
     assert values(total_events(spark, out)) == [(3,)]
@@ -100,7 +124,12 @@ def test_a_resumed_consumer_appends_just_the_backlog(spark, tmp_path, data, out)
         event(id=5, topic="other", partition_no=None, offset_no=5),
     ]
     commits = [
-        {"topic": "other", "partition_no": 0, "next_offset": offset, "committed_at": at(minutes=minute)}
+        {
+            "topic": "other",
+            "partition_no": 0,
+            "next_offset": offset,
+            "committed_at": at(minutes=minute),
+        }
         for offset, minute in [(5, 0), (1, 1), (2, 1)]
     ]
     write_tables(data, topic_records=records, stored_events=stored, offset_commits=commits)

@@ -19,7 +19,9 @@ def feed(spark, tmp_path):
     """Deliver rows and run a streaming job again on the same folders."""
 
     def deliver_and_run(function, rows, table="stored_events"):
-        return function(spark, write_tables(tmp_path / "data", **{table: rows}), str(tmp_path / "out"))
+        return function(
+            spark, write_tables(tmp_path / "data", **{table: rows}), str(tmp_path / "out")
+        )
 
     return deliver_and_run
 
@@ -33,7 +35,12 @@ def test_expired_buckets_leave_the_stored_boards(spark, tmp_path, feed):
     assert hours_after(at(minutes=30)) == ["2025-03-10-12", "2025-03-11-12"]
     assert hours_after(at(days=9)) == ["2025-03-19-12"]
     stored = LiveBoards(spark, str(tmp_path / "out")).table.read()
-    assert values(stored, "board", "event_count") == [("daily", 1), ("hourly", 1), ("type", 4), ("user", 4)]
+    assert values(stored, "board", "event_count") == [
+        ("daily", 1),
+        ("hourly", 1),
+        ("type", 4),
+        ("user", 4),
+    ]
 
 
 def test_a_late_write_revives_a_list_and_silence_ends_it(feed):
@@ -41,7 +48,11 @@ def test_a_late_write_revives_a_list_and_silence_ends_it(feed):
         return values(feed(maintain_recent_lists, rows), "user_id", "list_pos", "id")
 
     assert lists_after(event(id=1), event(id=3, time=at(hours=48))) == [("ann", 1, 3)]
-    assert lists_after(event(id=2, time=at(hours=24))) == [("ann", 1, 3), ("ann", 2, 2), ("ann", 3, 1)]
+    assert lists_after(event(id=2, time=at(hours=24))) == [
+        ("ann", 1, 3),
+        ("ann", 2, 2),
+        ("ann", 3, 1),
+    ]
     assert lists_after(event("bob", id=4, time=at(hours=72, microseconds=1))) == [("bob", 1, 4)]
 
 
@@ -54,8 +65,13 @@ def test_a_late_event_joins_visits_even_at_the_end_of_one_that_lasted_days(feed)
 
 def test_a_late_record_can_be_the_original_or_link_two_chains(feed):
     def kept_after(*minutes):
-        rows = [log_record(minute, "same", logged_at=at(minutes=MIDNIGHT + minute)) for minute in minutes]
-        return values(feed(stream_drop_client_retries, rows, "topic_records"), "offset_no", "retries")
+        rows = [
+            log_record(minute, "same", logged_at=at(minutes=MIDNIGHT + minute))
+            for minute in minutes
+        ]
+        return values(
+            feed(stream_drop_client_retries, rows, "topic_records"), "offset_no", "retries"
+        )
 
     assert kept_after(5, 25) == [(5, 0), (25, 0)]
     assert kept_after(-5, 15, 25) == [(-5, 3)]
@@ -63,11 +79,15 @@ def test_a_late_record_can_be_the_original_or_link_two_chains(feed):
 
 def test_a_click_finds_its_notification_across_midnight_and_in_either_order(feed):
     def signal(kind, notice, minute):
-        return event("ann", f"NOTIFICATION_{kind}", at(minutes=MIDNIGHT + minute), {"notice_id": notice})
+        return event(
+            "ann", f"NOTIFICATION_{kind}", at(minutes=MIDNIGHT + minute), {"notice_id": notice}
+        )
 
     feed(stream_notification_clicks, [signal("CLICKED", "a", 30), signal("RECEIVED", "b", -30)])
     feed(stream_notification_clicks, [signal("RECEIVED", "a", -30), signal("RECEIVED", "c", -31)])
-    result = feed(stream_notification_clicks, [signal("CLICKED", "b", 5), signal("CLICKED", "c", 30)])
+    result = feed(
+        stream_notification_clicks, [signal("CLICKED", "b", 5), signal("CLICKED", "c", 30)]
+    )
     assert values(result, "notice_id", "clicked_at") == [
         ("a", at(minutes=MIDNIGHT + 30)),
         ("b", at(minutes=MIDNIGHT + 5)),
@@ -78,10 +98,17 @@ def test_a_click_finds_its_notification_across_midnight_and_in_either_order(feed
 def test_the_fifth_failure_raises_the_alert_across_midnight(feed):
     def alerts_after(*minutes):
         rows = [
-            event(f"u{minute % 2}", "LOGIN_FAILURE", at(minutes=MIDNIGHT + minute), ip_address="192.0.2.7")
+            event(
+                f"u{minute % 2}",
+                "LOGIN_FAILURE",
+                at(minutes=MIDNIGHT + minute),
+                ip_address="192.0.2.7",
+            )
             for minute in minutes
         ]
-        return values(feed(stream_login_failure_alerts, rows), "window_start", "failures", "user_count")
+        return values(
+            feed(stream_login_failure_alerts, rows), "window_start", "failures", "user_count"
+        )
 
     assert alerts_after(-5, -4, -3, -2, -2, 5) == []
     assert alerts_after(4) == [(at(minutes=MIDNIGHT - 5), 5, 2)]

@@ -26,7 +26,8 @@ def test_shuffled_input_and_a_replayed_batch_change_nothing(
         folder = tmp_path / name
         data_dir, out_dir = str(folder / "data"), str(folder / "out")
         shuffled = {
-            table: random.Random(1).sample(rows, len(rows)) for table, rows in awkward_tables().items()
+            table: random.Random(1).sample(rows, len(rows))
+            for table, rows in awkward_tables().items()
         }
 
         def deliver(part):

@@ -33,7 +33,19 @@ KINDS = [
     "event_page",
     "top_snapshot",
 ]
-NOT_EVENTS = [None, "", " ", "null", "7", '"text"', "[]", "{}", "{'userId': 'u1'}", '{"userId":', "{} x"]
+NOT_EVENTS = [
+    None,
+    "",
+    " ",
+    "null",
+    "7",
+    '"text"',
+    "[]",
+    "{}",
+    "{'userId': 'u1'}",
+    '{"userId":',
+    "{} x",
+]
 
 
 @cache
@@ -60,7 +72,9 @@ class _Maker:
         return value if self.chance.random() < 1 / 3 else self.pick(others)
 
     def time(self):
-        hours = [START + timedelta(days=day, hours=hour) for day in range(DAYS) for hour in (0, 22, 23)]
+        hours = [
+            START + timedelta(days=day, hours=hour) for day in range(DAYS) for hour in (0, 22, 23)
+        ]
         minutes, micros = self.pick([0, 0, 5, 10, 30, 55]), self.pick([0, 0, 0, -1, 1])
         return self.hot(SKIPPED_HOUR, hours) + timedelta(minutes=minutes, microseconds=micros)
 
@@ -70,14 +84,20 @@ class _Maker:
     def payload(self):
         pick = self.pick
         return {
-            "page": pick(["/", "/a", "/b", "purchase", "", 7, None, *(f"/p{n}" for n in range(20))]),
-            "referrer": pick(["/", "/a", "https://elsewhere.example/", None, ["/b"], f"/p{pick(range(20))}"]),
+            "page": pick(
+                ["/", "/a", "/b", "purchase", "", 7, None, *(f"/p{n}" for n in range(20))]
+            ),
+            "referrer": pick(
+                ["/", "/a", "https://elsewhere.example/", None, ["/b"], f"/p{pick(range(20))}"]
+            ),
             "product_id": self.hot("p0", [None, {}, 5, True, *(f"p{n}" for n in range(90))]),
             "amount": pick([1.005, -2.675, 7, "3.50", "-0.125", "1,5", "1e3", 1e12, True, None]),
             "query": pick(["Red  Shoes", " red\tshoes ", "É", " ", " ", 12, None]),
             "results": pick([0, "0", "007", 12, -1, "many", 1234567890, None]),
             "element": pick(["buy", "Buy", None]),
-            "position": pick(["0,0", "-1,49", "50,-50", "-51,999999", "1, 2", "1,2\n", "1234567,1", 5]),
+            "position": pick(
+                ["0,0", "-1,49", "50,-50", "-51,999999", "1, 2", "1,2\n", "1234567,1", 5]
+            ),
             "notice_id": self.hot("n0", ["n1", "n2", None]),
             **pick([{}, {"a": {"b": [1, [2, {"c": None}], []]}, "a.b": 1}]),
         }
@@ -87,7 +107,9 @@ class _Maker:
         for _ in range(1200):
             time, (topic, partition_no) = self.time(), self.pick(PARTITIONS)
             text = json.dumps(self.payload())
-            wrong_clock = self.pick([datetime(2001, 1, 1), datetime(2031, 6, 1), datetime(1969, 12, 31, 23, 59)])
+            wrong_clock = self.pick(
+                [datetime(2001, 1, 1), datetime(2031, 6, 1), datetime(1969, 12, 31, 23, 59)]
+            )
             rows.append(
                 {
                     "user_id": self.hot("guest", USERS),
@@ -126,7 +148,11 @@ class _Maker:
             {"userId": self.pick([None, "", " \t", " ", 12345, True, {}, "u" * 101, "😀" * 100])},
             {"eventType": self.pick([None, ["PURCHASE"], "T" * 51])},
             {"source": self.pick([None, " "])},
-            {"eventTime": self.pick([None, 5, "2025-02-30T00:00:00", "2025-03-01T24:00:00", time[:16]])},
+            {
+                "eventTime": self.pick(
+                    [None, 5, "2025-02-30T00:00:00", "2025-03-01T24:00:00", time[:16]]
+                )
+            },
             {"eventData": self.pick([None, "{}", [], 0])},
             {"ipAddress": self.pick(["", "192.0.2.9"]), "sessionId": self.pick([1, []])},
             {"USERID": None, "page.url": {"inner": 1}},
@@ -171,15 +197,22 @@ class _Maker:
     def collect_requests(self):
         rows = []
         for request_id in range(-5, 150):
-            batch = [self.pick([self.wire_event()] * 12 + [None, 3, []]) for _ in range(self.pick(range(6)))]
-            suffix, body = self.pick([("", self.wire_event()), ("/batch", batch)] * 8 + [("", batch)])
+            batch = [
+                self.pick([self.wire_event()] * 12 + [None, 3, []])
+                for _ in range(self.pick(range(6)))
+            ]
+            suffix, body = self.pick(
+                [("", self.wire_event()), ("/batch", batch)] * 8 + [("", batch)]
+            )
             text = json.dumps(body, indent=self.pick([None, 1]))
             rows.append(
                 {
                     "request_id": request_id,
                     "received_at": self.time(),
                     "endpoint": self.pick(["/collect", "/collect", "/api/events"]) + suffix,
-                    "forwarded_for": self.pick([None, "", " ", ",x", "\t192.0.2.5 , 192.0.2.6", "junk"]),
+                    "forwarded_for": self.pick(
+                        [None, "", " ", ",x", "\t192.0.2.5 , 192.0.2.6", "junk"]
+                    ),
                     "remote_addr": "192.0.2.1",
                     "body": self.pick([text] * 60 + [text + "]", *NOT_EVENTS]),
                 }
@@ -208,7 +241,17 @@ class _Maker:
             start, end = sorted([self.time(), self.time()])
             ranges = [(start, end)] * 6 + [(start, start), (end, start), (None, end), (start, None)]
             start, end = self.hot((SKIPPED_HOUR, datetime(2040, 1, 1)), ranges)
-            periods = [None, "", "hour", "WEEK", "month", " week", "2025-02-30", "2025-03-09-24", "2025-3-9"]
+            periods = [
+                None,
+                "",
+                "hour",
+                "WEEK",
+                "month",
+                " week",
+                "2025-02-30",
+                "2025-03-09-24",
+                "2025-3-9",
+            ]
             keys = [f"{self.time():%Y-%m-%d-%H}", f"{self.time():%Y-%m-%d}"]
             later = self.pick([0, 0, 1, 24, 24 * 7, -24 * 7])
             rows.append(
@@ -220,7 +263,9 @@ class _Maker:
                     "event_type": self.hot(None, [None] * 8 + ["NOTHING", *TYPES]),
                     "start_time": start,
                     "end_time": end,
-                    "period_text": self.pick(periods + keys * (15 if kind == "period_stats" else 0)),
+                    "period_text": self.pick(
+                        periods + keys * (15 if kind == "period_stats" else 0)
+                    ),
                     "row_limit": self.pick(LIMITS),
                     "page_no": self.pick([None, 0, 1, 2, 17, -1, 2**31 - 1]),
                 }

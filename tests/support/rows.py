@@ -39,7 +39,12 @@ def event(user_id="ann", event_type="PAGE_VIEW", time=NOON, payload=None, **colu
 
 def wire(**fields):
     """A valid wire event as a dictionary, with the given fields changed."""
-    sent = {"userId": "ann", "eventType": "PAGE_VIEW", "source": "web", "eventTime": NOON.isoformat()}
+    sent = {
+        "userId": "ann",
+        "eventType": "PAGE_VIEW",
+        "source": "web",
+        "eventTime": NOON.isoformat(),
+    }
     return sent | fields
 
 
@@ -121,7 +126,7 @@ def physical_plan(result):
 
 
 def data_files(folder):
-    """The data files under a folder with their times of change, to show that nothing was written."""
+    """The data files under a folder with their times of change, to show what was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 

@@ -22,7 +22,9 @@ ROWS_WITHOUT_INPUT = {
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 @pytest.mark.parametrize("tables", ["usual", "awkward"])
-def test_job_agrees_with_its_sql(request, side_by_side, spark, usual_dir, awkward_dir, name, tables):
+def test_job_agrees_with_its_sql(
+    request, side_by_side, spark, usual_dir, awkward_dir, name, tables
+):
     def check(name, tables):
         data_dir = usual_dir if tables == "usual" else awkward_dir
         result = JOBS[name](spark, data_dir)

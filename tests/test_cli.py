@@ -29,7 +29,9 @@ def test_options_reach_the_job(tmp_path):
     data, result = write_tables(tmp_path, stored_events=rows), str(tmp_path / "result")
     options = ["--size", "1", "--end", at().isoformat(), "--hot", "1", "--save", result]
     assert main(["top_event_types", data, *options]) == 0
-    assert pq.read_table(result).to_pylist() == [{"rank": 1, "event_type": "B", "event_count": 1, "level": "HOT"}]
+    assert pq.read_table(result).to_pylist() == [
+        {"rank": 1, "event_type": "B", "event_count": 1, "level": "HOT"}
+    ]
 
 
 def test_streams_keep_their_own_default_pace():
