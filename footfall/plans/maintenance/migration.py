@@ -12,6 +12,7 @@ from footfall.operators.reports import sections
 from footfall.sources.event_table import (
     TABLE,
     has_event_table,
+    highest_id,
     read_events,
     require_no_event_table,
     write_events,
@@ -54,13 +55,12 @@ def migrate_legacy_events(
 
 def merge_layouts(current: DataFrame, legacy: DataFrame) -> DataFrame:
     """All current rows, and the legacy rows without a twin under new ids above theirs."""
-    last_id = current.agg(F.max("id")).first()[0] or 0
     missing = checkpointed(_without_twins(legacy, current))
     converted = (
         SlicedWindow(missing, [], ["id"])
         .numbered("place")
         .select(
-            *named(origin_id="id", id=F.col("place") + last_id),
+            *named(origin_id="id", id=F.col("place") + highest_id(current)),
             *EVENT_COLUMNS,
             F.coalesce("created_at", "event_time").alias("processed_time"),
         )

@@ -31,6 +31,7 @@ class AppendTable:
         self._format = file_format
         self._folder = Folder(spark, path)
         self._folder.create()
+        self._require_own_layout()
 
     def read(self, load: str | int | None = None) -> DataFrame:
         """The rows of one load, or of all."""
@@ -59,3 +60,14 @@ class AppendTable:
         elif self._folder.exists(staging):
             self._folder.move(staging, f"load={load}")
         self._folder.release(staging)
+
+    def _require_own_layout(self) -> None:
+        """Look down one branch. Spark would overlook files that lie higher up than the loads."""
+        branch = ""
+        for level in (*self._partition_by, "load"):
+            names = self._folder.names_in(branch)
+            if not all(name.startswith(f"{level}=") for name in names):
+                raise FileExistsError(f"{self.path} holds a table of another layout.")
+            if not names:
+                return
+            branch = f"{branch}{names[0]}/"

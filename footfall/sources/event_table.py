@@ -19,6 +19,9 @@ DATED_EVENTS = layout(STORED_EVENTS, event_date=DATE)
 # The order within files, which lets Parquet's statistics prune reads for one user.
 FILE_ORDER = ("user_id", "event_time")
 
+# The load of the rows that a table holds before a consumer appends its first batch.
+EXISTING = "existing"
+
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table with its `event_date`: a partition column if it is laid out by date."""
@@ -59,8 +62,9 @@ def write_events(events: DataFrame, data_dir: str) -> None:
     """Write a new event table in few files per date. It appears whole or not at all."""
     require_no_event_table(events.sparkSession, data_dir)
     folder, draft = Folder(events.sparkSession, data_dir), f"_draft-{uuid.uuid4().hex}"
-    dated = arranged(with_event_date(events), "event_date", FILE_ORDER)
-    dated.write.partitionBy("event_date").parquet(folder / draft)
+    dated = with_event_date(events)
+    table = AppendTable(events.sparkSession, folder / draft, dated.schema, "event_date")
+    table.append(EXISTING, arranged(dated, "event_date", FILE_ORDER))
     folder.move(draft, table_entry(TABLE))
 
 
@@ -77,6 +81,11 @@ def happened_between(events: DataFrame, start: datetime | None, end: datetime |
     return events
 
 
+def highest_id(events: DataFrame) -> int:
+    """The id after which new ones start; 0 for an empty table."""
+    return events.agg(F.max("id")).first()[0] or 0
+
+
 def table_clock(events: DataFrame) -> datetime:
     """The table's own "now": its latest processing time, or the Unix epoch if it is empty."""
     return events.agg(F.max("processed_time")).first()[0] or UNIX_EPOCH

@@ -16,7 +16,14 @@ from footfall.operators.intake import REJECTED, STORED, committed_offsets, decod
 from footfall.operators.joins import lookup_join
 from footfall.operators.ordering import SlicedWindow
 from footfall.sources.append_table import AppendTable
-from footfall.sources.event_table import FILE_ORDER, open_event_table, read_events, with_event_date
+from footfall.sources.event_table import (
+    EXISTING,
+    FILE_ORDER,
+    highest_id,
+    open_event_table,
+    read_events,
+    with_event_date,
+)
 from footfall.sources.schemas import LOG_PARTITION, LOG_POSITION, POSITION, TABLES, TEXT, layout
 from footfall.sources.storage import checkpointed, output_folder, require_apart
 from footfall.sources.tables import arranged, read_table, table_path
@@ -28,9 +35,6 @@ RECORDS = "topic_records"
 
 _QUARANTINED = layout(TABLES[RECORDS], errors=ArrayType(layout(field=TEXT, message=TEXT)))
 
-# The load that comes before the first batch: whatever the consumer found when it began.
-_EXISTING = "existing"
-
 
 @job
 def consume_to_event_table(
@@ -124,7 +128,9 @@ class Consumer:
         self.quarantine.append(batch_id, rejected.withColumn("errors", wire.errors()))
 
     def _last_id(self, load: str | int) -> int:
-        return (self.events.note(load) or {}).get("last_id", 0)
+        """The highest id up to a load. Only rows that no consumer wrote are searched for it."""
+        note = self.events.note(load) or {}
+        return note["last_id"] if "last_id" in note else highest_id(self.events.read(load))
 
 
 class ResumedConsumer(Consumer):
@@ -137,16 +143,16 @@ class ResumedConsumer(Consumer):
         super().__init__(spark, out_dir)
         name = "offset_commits"
         self.commits = AppendTable(spark, table_path(out_dir, name), TABLES[name])
-        self.commits.append(_EXISTING, commits)
-        note = {"last_id": existing.agg(F.max("id")).first()[0] or 0}
-        self.events.append(_EXISTING, arranged(existing, "event_date", FILE_ORDER), note)
+        self.commits.append(EXISTING, commits)
+        note = {"last_id": highest_id(existing)}
+        self.events.append(EXISTING, arranged(existing, "event_date", FILE_ORDER), note)
         self._resume_at = checkpointed(committed_offsets(commits))
         stored_ahead = self._backlog_of(existing.select(*POSITION).dropna())
         self._stored_ahead = checkpointed(stored_ahead.distinct())
 
     def appended(self) -> DataFrame:
         """The rows that were not inherited."""
-        return self.events.read().where(F.col("id") > self._last_id(_EXISTING))
+        return self.events.read().where(F.col("id") > self._last_id(EXISTING))
 
     def consume(self, batch: DataFrame, batch_id: int) -> None:
         backlog = self._backlog_of(batch)
@@ -170,4 +176,4 @@ class ResumedConsumer(Consumer):
 
 
 def _load_before(batch_id: int) -> str | int:
-    return batch_id - 1 if batch_id else _EXISTING
+    return batch_id - 1 if batch_id else EXISTING

@@ -17,6 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "8",
         "spark.driver.memory": "6g",
+        "spark.stage.maxConsecutiveAttempts": "1000",
         "spark.ui.showConsoleProgress": "false",
         # A zone whose clocks jump within the data, so that any reliance on a zone shows.
         "spark.sql.session.timeZone": "America/New_York",

@@ -246,3 +246,17 @@ def test_a_created_table_shows_its_layout_and_takes_the_consumers_rows(spark, da
     assert "processed_time" in spark.read.parquet(f"{out}/stored_events.parquet").columns
     consume_to_event_table(spark, write_tables(data, topic_records=[log_record(0, wire())]), out)
     assert values(read_events(spark, out), "user_id") == [("ann",)]
+
+
+def test_the_consumer_carries_on_in_a_migrated_table(spark, data, out):
+    tables = {"stored_events": [event(id=7)], "legacy_events": [event("bob", id=1)]}
+    write_tables(data, **tables, topic_records=[log_record(0, wire(userId="cyd"))])
+    migrate_legacy_events(spark, data, out)
+    consume_to_event_table(spark, data, out)
+    assert values(read_events(spark, out), "id", "user_id") == [(7, "ann"), (8, "bob"), (9, "cyd")]
+
+
+def test_the_consumer_refuses_a_table_of_another_layout(spark, data):
+    write_tables(data, stored_events=[event()], topic_records=[log_record(0, wire())])
+    with pytest.raises(FileExistsError, match="another layout"):
+        consume_to_event_table(spark, data, data)

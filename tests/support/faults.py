@@ -1,5 +1,8 @@
-"""Making a job fail at a chosen point."""
+"""Making a job fail at a chosen point, or lose what its executors hold."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
@@ -18,3 +21,28 @@ def crash_in(owner, method, after=0):
         return original(*arguments, **options)
 
     return patch.object(owner, method, failing)
+
+
+@contextmanager
+def losing_executors(spark, first_pause=0.3):
+    """Within this context all shuffle output and cached blocks vanish again and again.
+
+    The pauses between losses grow, so that jobs get to their end on a slow machine too.
+    """
+    context, over = spark.sparkContext._jsc, threading.Event()
+    environment = context.sc().env()
+
+    def lose_repeatedly():
+        pauses = count(first_pause, 0.03)
+        while not over.wait(next(pauses)):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in context.getPersistentRDDs().keySet().toArray():
+                environment.blockManager().master().removeRdd(cached, False)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_repeatedly)
+        try:
+            yield
+        finally:
+            over.set()
+        losses.result()
