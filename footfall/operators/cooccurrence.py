@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
-from footfall.operators.joins import salted_join, spread, stacked
+from footfall.operators.joins import lookup_join, salted_join, spread, stacked
 from footfall.operators.ranking import top_per_group
 from footfall.sources.storage import checkpointed
 
@@ -55,7 +55,7 @@ def _with_wide_baskets(narrow_pairs: DataFrame, wide: DataFrame, size: int) -> D
     kinds = checkpointed(_kinds(wide))
     overlaps = checkpointed(_overlaps(wide, kinds))
     offers = checkpointed(_best_by_wide_baskets(wide, kinds, overlaps, size + 1))
-    offered = salted_join(kinds, offers, ["kind"], ["item"]).select("item", "partner")
+    offered = lookup_join(spread(kinds, "item"), offers, ["kind"], ["item"]).drop("kind", "widest")
     candidates = (
         stacked(narrow_pairs, offered.where(F.col("item") != F.col("partner")))
         .groupBy("item", "partner")

@@ -9,7 +9,7 @@ from footfall.catalog import job
 from footfall.functions.clock import elapsed
 from footfall.functions.columns import named, percent, record
 from footfall.functions.text import canonical_type, is_given, is_type
-from footfall.operators.joins import HotKeys, stacked
+from footfall.operators.joins import HotKeys, never_broadcast, stacked
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranking import BY_EVENT_TIME, top
 from footfall.sources.event_table import read_events
@@ -44,29 +44,42 @@ def in_sessions(events: DataFrame) -> DataFrame:
 def summarise_sessions(events: DataFrame) -> DataFrame:
     """One row per session, by aggregation alone, so no session's rows ever meet in one task.
 
-    Grouping by user and type first shrinks the rows before the distinct counts multiply them.
+    Types and users are counted apart: two distinct counts in one aggregate triple its rows.
     """
-    place = F.struct(*BY_EVENT_TIME)
-    parts = (
-        in_sessions(events)
-        .groupBy("session_id", "user_id", "event_type")
-        .agg(*named(events=F.count("*"), first=F.min(place), last=F.max(place)))
+    rows = in_sessions(events)
+    per_type = rows.groupBy("session_id", "event_type").agg(
+        *named(
+            events=F.count("*"),
+            first=F.min(F.struct(*BY_EVENT_TIME)),
+            last=F.max(F.struct(*BY_EVENT_TIME, "user_id")),
+        )
     )
-    started, ended = F.min("first.event_time"), F.max("last.event_time")
-    return parts.groupBy("session_id").agg(
+    sessions = per_type.groupBy("session_id").agg(
         *named(
-            started_at=started,
-            ended_at=ended,
-            duration_us=elapsed(started, ended),
+            started_at=F.min("first.event_time"),
+            ended_at=F.max("last")["event_time"],
             event_count=F.sum("events"),
-            user_count=F.count_distinct("user_id"),
-            distinct_types=F.count_distinct("event_type"),
+            distinct_types=F.count("*"),
             first_type=F.min_by("event_type", "first"),
             last_type=F.max_by("event_type", "last"),
-            last_user=F.max_by("user_id", "last"),
+            last_user=F.max("last")["user_id"],
             purchased=F.bool_or(is_type("PURCHASE")),
         )
     )
+    users = rows.groupBy("session_id").agg(F.count_distinct("user_id").alias("user_count"))
+    return sessions.join(never_broadcast(users), "session_id").select(
+        "session_id",
+        "started_at",
+        "ended_at",
+        elapsed("started_at", "ended_at").alias("duration_us"),
+        "event_count",
+        "user_count",
+        "distinct_types",
+        "first_type",
+        "last_type",
+        "last_user",
+        "purchased",
+    )
 
 
 def funnel(events: DataFrame, steps: Sequence[str]) -> DataFrame:
