@@ -131,8 +131,10 @@ class UpsertTable:
         return reader.option("basePath", self._folder.path).parquet(*folders)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self._values, "_removed"), "batches").alias("_row")
-        return versions.groupBy(*self.keys).agg(newest).select(*self.keys, "_row.*")
+        """One aggregate per column, so that a reader's unused columns are never read."""
+        last_batch = F.substring_index("batches", "-", -1).cast("bigint")
+        newest = (F.max_by(name, "_version").alias(name) for name in (*self._values, "_removed"))
+        return versions.withColumn("_version", last_batch).groupBy(*self.keys).agg(*newest)
 
 
 def _label(commit: range) -> str:

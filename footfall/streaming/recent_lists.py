@@ -5,24 +5,20 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.clock import moment
+from footfall.operators.joins import stacked
 from footfall.operators.ranking import BY_HANDLING, top_per_group
 from footfall.operators.recent_lists import CAPACITY, LIFETIME, live_lists
 from footfall.sources.event_table import table_clock
-from footfall.sources.schemas import BIGINT, INT, TEXT, TIME, layout
+from footfall.sources.schemas import BIGINT, TEXT, TIME, layout
 from footfall.sources.storage import output_folder
 from footfall.sources.upsert_table import UpsertTable
 from footfall.streaming.memory import exactly
 from footfall.streaming.runner import DRAIN, Pace, cached, run, stream_table
 
-_ENTRY = layout(
-    id=BIGINT,
-    event_type=TEXT,
-    source=TEXT,
-    event_time=TIME,
-    event_data=TEXT,
-    session_id=TEXT,
-    processed_time=TIME,
-)
+_HEAD = layout(user_id=TEXT, processed_time=TIME)
+_WRITE = layout(_HEAD, id=BIGINT)
+_EVENT = layout(event_type=TEXT, source=TEXT, event_time=TIME, event_data=TEXT, session_id=TEXT)
+_ENTRY = layout(_WRITE, _EVENT)
 
 
 @job
@@ -32,36 +28,54 @@ def maintain_recent_lists(
     """Keep each user's last 100 events in `recent_lists`, until 24 hours pass without one."""
     folder = output_folder(spark, out_dir, "recent-lists")
     lists = RecentLists(spark, folder)
-    events = stream_table(spark, data_dir, "stored_events", pace).select("user_id", *_ENTRY.names)
+    events = stream_table(spark, data_dir, "stored_events", pace).select(*_ENTRY.names)
     run(events, lists.update, folder, "recent_lists", pace)
-    return lists.live.read()
+    return lists.read()
 
 
 class RecentLists:
-    """The live lists, and behind them every user's last writes.
+    """The entries of the live lists, when each list was last written, and all users' last writes.
 
     A write that arrives late can close the pause in which a list seemed to have expired, and so
     bring back older entries. The last writes, at most one list's worth per user, allow for that.
+
+    Places are not stored, so a batch writes only the entries that come and go. Of the stored
+    entries it reads just the keys, unless it brings some back.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        place = layout(user_id=TEXT, list_pos=INT)
-        self.live = UpsertTable(
-            spark, f"{out_dir}/recent_lists", layout(place, _ENTRY), place.names
-        )
-        write = layout(layout(user_id=TEXT), _ENTRY)
-        self._writes = UpsertTable(spark, f"{out_dir}/last_writes", write, ["user_id", "id"])
+        self._entries = UpsertTable(spark, f"{out_dir}/recent_lists", _ENTRY, _WRITE.names)
+        self._heads = UpsertTable(spark, f"{out_dir}/list_heads", _HEAD, ["user_id"])
+        self._writes = UpsertTable(spark, f"{out_dir}/last_writes", _ENTRY, _WRITE.names)
+
+    def read(self) -> DataFrame:
+        """The entries of the live lists, with `list_pos` 1 for the newest."""
+        placed = top_per_group(self._entries.read(), ["user_id"], BY_HANDLING, CAPACITY, "list_pos")
+        return placed.select("user_id", "list_pos", "id", *_EVENT.names, "processed_time")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Rebuild the lists of the batch's users, and remove the lists that have expired."""
-        heads = self.live.before(batch_id, F.col("list_pos") == 1).drop("list_pos")
-        now = table_clock(batch.unionByName(heads))
-        expired = heads.where(F.col("processed_time") < moment(now) - LIFETIME)
-        writers = batch.select("user_id").distinct()
-        old_writes = self._writes.before(batch_id, only=exactly(writers))
-        changing = writers.union(expired.select("user_id"))
-        old_lists = self.live.before(batch_id, only=exactly(changing))
-        last = top_per_group(batch.unionByName(old_writes), ["user_id"], BY_HANDLING, CAPACITY)
-        with cached(last) as writes:
-            self._writes.swap(batch_id, old_writes, writes)
-            self.live.swap(batch_id, old_lists, live_lists(writes, now))
+        """Add a batch to its users' lists, and remove the lists that have expired."""
+        heads = self._heads.before(batch_id)
+        now = table_clock(stacked(batch, heads))
+        writers = batch.select("user_id")
+        expired = heads.where(F.col("processed_time") < moment(now) - LIFETIME).select("user_id")
+        old = self._writes.before(batch_id, only=exactly(writers)).select(*_WRITE.names)
+        both = stacked(batch.withColumn("is_new", F.lit(True)), old)
+        with cached(top_per_group(both, ["user_id"], BY_HANDLING, CAPACITY)) as last:
+            self._writes.upsert(batch_id, last.where("is_new"), _without(old, last))
+            with cached(live_lists(last, now)) as alive:
+                self._update_entries(alive, writers.unionByName(expired), batch_id)
+                ended = expired.join(alive, "user_id", "left_anti")
+                self._heads.upsert(batch_id, alive.where(F.col("list_pos") == 1), ended)
+
+    def _update_entries(self, alive: DataFrame, users: DataFrame, batch_id: int) -> None:
+        """Make `alive` the entries of `users`. Its older entries have only their keys."""
+        listed = self._entries.before(batch_id, only=exactly(users)).select(*_WRITE.names)
+        returning = _without(alive.where(F.isnull("is_new")).select(*_WRITE.names), listed)
+        revived = self._writes.before(batch_id, only=exactly(returning))
+        added = stacked(alive.where("is_new"), revived)
+        self._entries.upsert(batch_id, added, _without(listed, alive))
+
+
+def _without(writes: DataFrame, others: DataFrame) -> DataFrame:
+    return writes.join(others, _WRITE.names, "left_anti")

@@ -56,6 +56,14 @@ def test_a_late_write_revives_a_list_and_silence_ends_it(feed):
     assert lists_after(event("bob", id=4, time=at(hours=72, microseconds=1))) == [("bob", 1, 4)]
 
 
+def test_one_write_to_a_full_list_stores_one_entry_and_removes_one(spark, tmp_path, feed):
+    feed(maintain_recent_lists, [event(id=number) for number in range(100)])
+    lists = feed(maintain_recent_lists, [event(id=100)])
+    assert values(lists, "list_pos", "id") == [(place, 101 - place) for place in range(1, 101)]
+    last_batch = max((tmp_path / "out" / "recent_lists").glob("batches=*"))
+    assert values(spark.read.parquet(str(last_batch)), "id") == [(0,), (100,)]
+
+
 def test_a_late_event_joins_visits_even_at_the_end_of_one_that_lasted_days(feed):
     marathon = [event(time=at(minutes=20 * step)) for step in range(301)]
     assert feed(stream_inactivity_sessions, [*marathon, event(time=at(minutes=6030))]).count() == 2
