@@ -3,11 +3,13 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import sys
 import typing
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from footfall.arguments import ArgumentError
 from footfall.catalog import Job, all_jobs
 from footfall.plans.audits.layout import LayoutError
 from footfall.session import build_session
@@ -20,10 +22,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     jobs = all_jobs()
     options = build_parser(jobs).parse_args(arguments)
     function = jobs[options.job]
-    settings = {parameter.name: _value(parameter, options) for parameter in _settings(function)}
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("footfall").setLevel(logging.INFO)
     try:
+        settings = {parameter.name: _value(parameter, options) for parameter in _settings(function)}
         result = function(build_session(options.master), options.data_dir, **settings)
-    except (LayoutError, FileExistsError) as error:
+    except (ArgumentError, FileExistsError, LayoutError) as error:
         print(error, file=sys.stderr)
         return 1
     if options.save:

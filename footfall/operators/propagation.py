@@ -1,5 +1,6 @@
 """Passing values along the links of a graph until they settle."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from footfall.session import reusing_generated_code
 from footfall.sources.storage import Folder, output_folder
 from footfall.sources.tables import write_table
 
+_log = logging.getLogger(__name__)
+
 STEPS_PER_PASS = 8
 
 # The most links that a node may have after its links were composed with their successors.
@@ -97,4 +100,5 @@ class Workspace:
         with reusing_generated_code(rows.sparkSession):
             saved = write_table(rows, self._folder.claim(f"{name}-{version}"))
         self._folder.release(f"{name}-{version - 1}")
+        _log.info("saved version %d of %s", version, name)
         return saved

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.arguments import require_positive
 from footfall.functions.columns import ColumnOrName
 
 # Newest first by the client's clock, and by the order in which the consumer handled events.
@@ -24,7 +25,7 @@ def total_by(counts: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
 def top(rows: DataFrame, order: Sequence[str], size: int, rank: str = "rank") -> DataFrame:
     """The `size` greatest rows, ranked from 1. Each task passes on only its own best."""
-    require_positive(size)
+    require_positive(size=size)
     others = [name for name in rows.columns if name not in order]
     best = rows.orderBy(*map(F.desc, order)).limit(size)
     ranked = F.sort_array(F.collect_list(F.struct(*order, *others)), asc=False)
@@ -43,7 +44,7 @@ def top_per_group(
     For sizes up to `spark.sql.optimizer.windowGroupLimitThreshold` (1000), Spark cuts each group
     down before the shuffle, so a hot group moves only `size` rows per map task.
     """
-    require_positive(size)
+    require_positive(size=size)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
     return rows.withColumn(rank, place).where(F.col(rank) <= size)
 
@@ -51,9 +52,3 @@ def top_per_group(
 def leaders(counts: DataFrame, member: str, size: int) -> DataFrame:
     """The members with the greatest `event_count`, ties by greater text first."""
     return top(counts, ["event_count", member], size)
-
-
-def require_positive(size: int) -> None:
-    """Refuse a list size below 1."""
-    if size < 1:
-        raise ValueError(f"A list needs a size of at least 1, not {size}.")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.arguments import require_positive
 from footfall.catalog import job
 from footfall.functions.columns import named, percent
 from footfall.functions.text import is_type, search_term
@@ -50,6 +51,7 @@ def search_terms(events: DataFrame) -> DataFrame:
 
 def click_grid(events: DataFrame, cell_pixels: int) -> DataFrame:
     """One row per element and cell, with the cell's share of the element's clicks."""
+    require_positive(cell_pixels=cell_pixels)
 
     def cell(axis: int) -> Column:
         pixel = F.split_part("position", F.lit(","), F.lit(axis)).cast("int")

@@ -6,11 +6,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.arguments import ArgumentError, require_positive
 from footfall.catalog import job
 from footfall.functions.clock import moment
 from footfall.functions.columns import named, quotient
 from footfall.operators.ordering import SlicedWindow
-from footfall.operators.ranking import BY_EVENT_TIME, require_positive, top
+from footfall.operators.ranking import BY_EVENT_TIME, top
 from footfall.plans.browsing.filters import ALL_EVENTS, EVENT_VIEW, EventFilter
 from footfall.sources.event_table import happened_between, read_events, table_clock
 from footfall.sources.storage import checkpointed, output_folder
@@ -68,9 +69,9 @@ def paged_event_export(
 
 def page(events: DataFrame, page_no: int, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """The zero-based page, of at most 100 rows, with `row_pos` and the list's totals."""
-    require_positive(size)
+    require_positive(size=size)
     if page_no < 0:
-        raise ValueError(f"Pages are numbered from 0, so there is no page {page_no}.")
+        raise ArgumentError(f"Pages are numbered from 0, so there is no page {page_no}.")
     size = min(size, MAX_PAGE_SIZE)
     skipped, total = page_no * size, events.count()
     if skipped + size <= _SHALLOW_ROWS:
@@ -98,7 +99,7 @@ def page_after(
 
 def paginate(events: DataFrame, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Each event's page and place among all events and among those of its type."""
-    require_positive(size)
+    require_positive(size=size)
 
     def page_no(number: str) -> Column:
         return quotient(F.col(number) - 1, size)

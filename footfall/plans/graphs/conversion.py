@@ -5,6 +5,7 @@ from operator import mul
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.arguments import require_fraction
 from footfall.catalog import job
 from footfall.functions.columns import named
 from footfall.functions.text import is_type
@@ -39,6 +40,7 @@ def conversion_chances(events: DataFrame, tolerance: float = 0.001) -> DataFrame
     After k steps, `won` is the chance of having bought and `undecided` that of still browsing.
     The answer lies between `won` and their sum, so the iteration ends on a proven bound.
     """
+    require_fraction(tolerance=tolerance)
     workspace = Workspace(events.sparkSession, "conversion")
     outcomes = workspace.save("outcomes", _outcomes(workspace.save("steps", _steps(events))))
     states = outcomes.groupBy("target").agg(F.sum("views").alias("view_count"))

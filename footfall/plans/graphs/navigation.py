@@ -6,6 +6,7 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.arguments import require_fraction
 from footfall.catalog import job
 from footfall.functions.columns import named, record
 from footfall.functions.text import is_type
@@ -52,6 +53,7 @@ def page_ranks(events: DataFrame, damping: float = 0.85, tolerance: float = 0.00
     the damped scores that flow into it. If no node misses that equation by more than e, no score
     is off by more than the share e, which gives a stopping rule that proves the accuracy.
     """
+    require_fraction(damping=damping, tolerance=tolerance)
     workspace = Workspace(events.sparkSession, "page-ranks")
     moves = workspace.save("moves", page_moves(events))
     ends = F.array(record(node="target", views="views"), record(node="source", views=F.lit(0)))

@@ -66,7 +66,9 @@ def learn_transitions(history: DataFrame) -> DataFrame:
 
 def predict_next(events: DataFrame, wanted: Column, model: DataFrame) -> DataFrame:
     """For each `wanted` event that has one before it, what its longest known context predicts."""
-    sessions = narrowed_to(events, events.where(wanted).select("session_id"))
+    sessions = narrowed_to(
+        events, checkpointed(events.where(wanted).select("session_id").distinct())
+    )
     shown = ["id", "session_id", "previous_type", "actual_type"]
     continued = _sequences(sessions).where(wanted).dropna(subset="previous_type")
     rows = checkpointed(continued.select(*shown, *_BEFORE[1:]))

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.arguments import require_positive
 from footfall.catalog import job
 from footfall.functions.columns import named, record
 from footfall.functions.text import is_type
@@ -38,6 +39,7 @@ def event_mixes(events: DataFrame) -> DataFrame:
 
 def segment_users(events: DataFrame, segments: int) -> DataFrame:
     """Each user's mix and `segment`, by k-means over all users with equal weight."""
+    require_positive(segments=segments)
     mixes = checkpointed(event_mixes(events))
     # k-means fails if it is asked for more segments than there are different points.
     segments = mixes.select(*SHARES).distinct().limit(segments).count()

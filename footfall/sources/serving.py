@@ -17,6 +17,7 @@ from urllib.parse import unquote, urlsplit
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from footfall.arguments import require_positive
 from footfall.session import ship_with_tasks
 from footfall.sources.schemas import BIGINT, layout
 
@@ -95,6 +96,11 @@ class Delivery:
     attempts: int = 4
     first_pause_seconds: float = 0.5
 
+    def __post_init__(self):
+        require_positive(
+            connections=self.connections, batch_size=self.batch_size, attempts=self.attempts
+        )
+
     def deliver(self, rows: DataFrame, store: Store) -> DataFrame:
         """One receipt per task. Computing the receipts is what sends the rows."""
         ship_with_tasks(__name__)

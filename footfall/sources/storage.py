@@ -1,12 +1,17 @@
 """Folders and small marker files on whatever file system the cluster shares."""
 
 import json
+import logging
 import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.arguments import ArgumentError
+
+_log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,13 +33,15 @@ def shared_root(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
     """`out_dir`, or a new folder under the shared root if the caller named none."""
-    return out_dir or f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = out_dir or f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    _log.info("%s: writing to %s", label, folder)
+    return folder
 
 
 def require_apart(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Refuse to write a new version of an input table over the table itself."""
     if Folder(spark, data_dir).address == Folder(spark, out_dir).address:
-        raise ValueError(f"The output folder must differ from the data folder {data_dir}.")
+        raise ArgumentError(f"The output folder must differ from the data folder {data_dir}.")
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

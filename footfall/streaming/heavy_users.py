@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from footfall.arguments import require_fraction
 from footfall.catalog import job
 from footfall.functions.clock import date_of
 from footfall.functions.columns import named
@@ -36,6 +37,7 @@ def approx_heavy_users(
     The stream's only state is one frequent-items sketch per day, whose size depends on `share`
     and not on the number of users.
     """
+    require_fraction(share=share)
     folder = output_folder(spark, out_dir, "heavy-users")
     days = UpsertTable(spark, f"{folder}/heavy_users", _DAYS, ["processed_date"])
     listed, counters = math.ceil(2 / share), math.ceil(_COUNTERS_PER_CANDIDATE / share)

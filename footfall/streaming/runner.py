@@ -1,5 +1,7 @@
 """Reading tables as streams, and running a handler over their batches."""
 
+import logging
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -7,12 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from footfall.arguments import require_positive
 from footfall.functions.strict_json import allow_repeated_names
 from footfall.sources.schemas import TABLES
 from footfall.sources.storage import Folder
 from footfall.sources.tables import table_entry
 from footfall.sources.upsert_table import UpsertTable
 
+_log = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, int], object]
 
 # A batch is cached for a few writes only. Without the first setting even the smallest is written
@@ -38,6 +43,14 @@ class Pace:
     bytes_per_batch: int = 256 * 2**30
     file_age_days: int = 36_500
 
+    def __post_init__(self):
+        require_positive(
+            flush_seconds=self.flush_seconds,
+            files_per_batch=self.files_per_batch,
+            bytes_per_batch=self.bytes_per_batch,
+            file_age_days=self.file_age_days,
+        )
+
 
 DRAIN = Pace()
 
@@ -80,7 +93,9 @@ def start(
         # The batch's session is the stream's own, so the caller's settings stay as they are.
         for setting, value in _BATCH_SETTINGS.items():
             batch.sparkSession.conf.set(setting, value)
+        began = time.monotonic()
         handle(batch, batch_id)
+        _log.info("%s: handled batch %d in %.1f s", name, batch_id, time.monotonic() - began)
 
     allow_repeated_names(stream.sparkSession)
     writer = paced_writer(stream, out_dir, name, pace).outputMode("update")

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -44,3 +46,22 @@ def test_a_faulty_table_gives_a_failure_status(tmp_path, capsys):
     pq.write_table(pa.table({"id": [1]}), tmp_path / "stored_events.parquet")
     assert main(["storage_validation_report", str(tmp_path)]) == 1
     assert "user_id should be string but is missing" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["maintain_live_boards", "--flush-seconds", "0"], "flush_seconds must be at least 1"),
+        (["click_position_grid", "--cell-pixels", "0"], "cell_pixels must be at least 1"),
+        (["page_importance", "--damping", "1"], "damping must lie between 0 and 1"),
+    ],
+)
+def test_a_senseless_option_is_named(awkward_dir, capsys, arguments, complaint):
+    assert main([*arguments, awkward_dir]) == 1
+    assert complaint in capsys.readouterr().err
+
+
+def test_the_log_tells_where_the_tables_went(awkward_dir, caplog):
+    assert main(["known_user_filter", awkward_dir]) == 0
+    (message,) = caplog.messages
+    assert Path(message.split()[-1].removeprefix("file:"), "known_users").is_dir()
