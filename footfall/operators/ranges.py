@@ -88,6 +88,7 @@ def type_counts_in_ranges(
 
     One row per range and type with events: `rollup_count` from the hours that the range covers
     wholly, `edge_count` from the raw events of its partial hours, and their sum `event_count`.
+    The result is partitioned by range, so ranking or joining it by range shuffles no more.
     """
     proper = ranges.where(F.col("start_time") <= F.col("end_time")).select(*RANGE).distinct()
     questions = spread(checkpointed(proper), *RANGE)
@@ -96,7 +97,8 @@ def type_counts_in_ranges(
     )
     sums = {name: F.zeroifnull(F.sum(name)) for name in ("rollup_count", "edge_count")}
     return (
-        parts.groupBy(*RANGE, "event_type")
+        spread(parts, *RANGE)
+        .groupBy(*RANGE, "event_type")
         .agg(*named(event_count=sums["rollup_count"] + sums["edge_count"], **sums))
         .where(F.col("event_count") > 0)
     )

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import date_of
+from footfall.operators.joins import spread
 from footfall.operators.ranking import top_per_group
+from footfall.sources.storage import checkpointed
 
 
 def standings_over_time(gains: DataFrame, step: str, size: int) -> DataFrame:
@@ -29,22 +31,25 @@ def standings_over_time(gains: DataFrame, step: str, size: int) -> DataFrame:
     nobody = F.array().cast(f"array<{entry_type}>")
     own_history = Window.partitionBy("member").orderBy(step)
     totals = gains.withColumn("event_count", F.sum("event_count").over(own_history))
-    days = (
+    best_movers = (
         top_per_group(totals, [step], ["event_count", "member"], size)
         .groupBy(step)
         .agg(F.collect_list(F.struct("event_count", "member")).alias("movers"))
-        .groupBy(date_of(step).alias("day"))
+    )
+    days = checkpointed(
+        spread(best_movers.withColumn("day", date_of(step)), "day")
+        .groupBy("day")
         .agg(F.sort_array(F.collect_list(F.struct(step, "movers"))).alias("steps"))
-        .withColumn("day_movers", F.aggregate("steps.movers", nobody, merge))
+        .withColumn("movers", F.aggregate("steps.movers", nobody, merge))
     )
-    # This window has no partition, but it sees only one short list per calendar day.
-    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    opening = F.aggregate(F.collect_list("day_movers").over(earlier_days), nobody, merge)
-    openings = days.select("day", opening.alias("opening"))
-    start = F.array("opening").cast(f"array<array<{entry_type}>>")
+    # One short list per calendar day, however many members there are.
+    calendar = days.agg(F.sort_array(F.collect_list(F.struct("day", "movers")))).scalar()
+    earlier_days = F.filter("calendar", lambda other: other["day"] < F.col("day"))
+    opening = F.array(F.aggregate(earlier_days["movers"], nobody, merge))
+    start = opening.cast(f"array<array<{entry_type}>>")
     lists = F.slice(F.aggregate("steps.movers", start, extend), 2, F.size("steps"))
     return (
-        days.join(openings, "day")
+        days.withColumn("calendar", calendar)
         .select(F.col(f"steps.{step}").alias(step), lists.alias("entries"))
         .select(F.inline(F.arrays_zip(step, "entries")))
         .select(step, F.posexplode("entries").alias("place", "entry"))

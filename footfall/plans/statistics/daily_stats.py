@@ -12,7 +12,13 @@ from footfall.operators.joins import stacked
 from footfall.sources.event_table import read_events, table_clock
 from footfall.sources.schemas import BIGINT, DATE, TEXT, TIME, layout
 from footfall.sources.storage import Folder, output_folder
-from footfall.sources.tables import distinct_dates, empty_table, replace_partitions, write_table
+from footfall.sources.tables import (
+    arranged,
+    distinct_dates,
+    empty_table,
+    replace_partitions,
+    write_table,
+)
 
 KEY = ("user_id", "event_type", "stat_date")
 
@@ -76,12 +82,14 @@ class DailyStats:
             return
         load = _load_name(until)
         increment = events.where(F.col("processed_time") < moment(until))
-        stored = empty_table(self._spark, DAILY_STATS)
-        if since is not None:
+        if since is None:
+            # The first load is by far the largest, and replaces nothing that could be lost.
+            self._replace_dates(_merged(empty_table(self._spark, DAILY_STATS), increment, until))
+        else:
             increment = increment.where(F.col("processed_time") >= moment(since))
             dates = distinct_dates(increment, date_of("event_time"))
-            stored = self.read().where(is_on("stat_date", dates))
-        write_table(_merged(stored, increment, until), self._folder.claim(f"_staging/{load}"))
+            merged = _merged(self.read().where(is_on("stat_date", dates)), increment, until)
+            write_table(merged, self._folder.claim(f"_staging/{load}"))
         self._folder.write_marker(f"_staged/{load}")
         self._publish_staged()
 
@@ -103,11 +111,14 @@ class DailyStats:
 
     def _publish_staged(self) -> None:
         for load in self._folder.names_in("_staged")[-1:]:
-            if not self._folder.exists(f"_published/{load}"):
-                staged = self._rows_in(self._folder / f"_staging/{load}")
-                replace_partitions(staged, self._folder.path, "stat_date", ["user_id"])
-                self._folder.write_marker(f"_published/{load}")
-                self._folder.release(f"_staging/{load}")
+            staging, published = f"_staging/{load}", f"_published/{load}"
+            if self._folder.exists(staging) and not self._folder.exists(published):
+                self._replace_dates(self._rows_in(self._folder / staging))
+                self._folder.write_marker(published)
+                self._folder.release(staging)
+
+    def _replace_dates(self, rows: DataFrame) -> None:
+        replace_partitions(arranged(rows, "stat_date", ["user_id"]), self._folder.path, "stat_date")
 
     def _rows_in(self, path: str) -> DataFrame:
         return self._spark.read.schema(DAILY_STATS).parquet(path).select(*DAILY_STATS.names)

@@ -6,12 +6,13 @@ A data folder holds each table as `NAME.parquet`, which may be one file or a fol
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.clock import within_dates
 from footfall.functions.columns import EXACT_JSON, ColumnOrName
+from footfall.session import shuffle_partitions
 from footfall.sources.schemas import TABLES
 from footfall.sources.storage import Folder
 
@@ -35,14 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets Catalyst remove the joins and unions with them."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(1).select(*nulls).where(F.lit(False))
 
 
-def write_table(
-    rows: DataFrame, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
-) -> DataFrame:
-    """Replace a table with `rows` and return it as read back."""
-    _writer(rows, partition_by, sort_by).option("partitionOverwriteMode", "static").parquet(path)
+def write_table(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Replace a table with `rows`, each file in the given order, and return it as read back."""
+    (rows.sortWithinPartitions(*sort_by) if sort_by else rows).write.mode("overwrite").parquet(path)
     return _read_back(rows, path)
 
 
@@ -52,12 +51,10 @@ def write_report(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).options(**EXACT_JSON).json(path)
 
 
-def replace_partitions(
-    rows: DataFrame, path: str, partition_by: str, sort_by: Sequence[str] = ()
-) -> DataFrame:
-    """Replace only the partitions in which `rows` lie, and return the whole table."""
-    _writer(rows, partition_by, sort_by).option("partitionOverwriteMode", "dynamic").parquet(path)
-    return _read_back(rows, path)
+def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Replace only the partitions of a table in which `rows` lie."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_by).parquet(path)
 
 
 def replace_dates(
@@ -66,6 +63,7 @@ def replace_dates(
     """Make `rows` the table's content from `first` through `last`, and return the whole table.
 
     Other dates stay untouched; a date of the range for which there are no rows is emptied.
+    Each date becomes one file, so this is for rollups, whose rows per date are bounded.
     """
     table = Folder(rows.sparkSession, path)
     rows = rows.where(within_dates(date_column, first, last))
@@ -74,7 +72,9 @@ def replace_dates(
     if covered:
         for day in covered - set(distinct_dates(rows, date_column)):
             write_table(rows.drop(date_column).limit(0), table / f"{date_column}={day}")
-    return replace_partitions(rows, path, date_column)
+    by_date = rows.repartition(shuffle_partitions(rows.sparkSession), date_column)
+    replace_partitions(by_date, path, date_column)
+    return _read_back(rows, path)
 
 
 def distinct_dates(rows: DataFrame, day: ColumnOrName) -> list[date]:
@@ -87,11 +87,5 @@ def arranged(rows: DataFrame, partition_by: str, sort_by: Sequence[str] = ()) ->
     return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
 
 
-def _writer(rows: DataFrame, partition_by: str | None, sort_by: Sequence[str]) -> DataFrameWriter:
-    if partition_by is None:
-        return (rows.sortWithinPartitions(*sort_by) if sort_by else rows).write.mode("overwrite")
-    return arranged(rows, partition_by, sort_by).write.mode("overwrite").partitionBy(partition_by)
-
-
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

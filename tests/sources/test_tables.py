@@ -42,6 +42,13 @@ def test_upserts_and_removals_equal_those_of_a_dictionary(monkeypatch, spark, tm
     assert len(list(tmp_path.glob("batches=*"))) <= 4
 
 
+def test_a_table_without_rows_vanishes_from_the_plan(spark, tmp_path):
+    nothing, rows = UpsertTable(spark, str(tmp_path), PAIR, ["key"]).read(), pairs(spark, ("a", 1))
+    plan = physical_plan(rows.union(nothing).join(nothing, "key", "full"))
+    assert "Union" not in plan
+    assert "Join" not in plan
+
+
 def test_a_replayed_upsert_writes_nothing(spark, tmp_path):
     UpsertTable(spark, str(tmp_path), PAIR, ["key"]).upsert(0, pairs(spark, ("a", 1)))
     written = data_files(tmp_path)
