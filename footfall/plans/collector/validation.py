@@ -20,7 +20,7 @@ def strict_validation_errors(
 
     The reject table `strict_rejects` keeps each faulty request's raw body with its errors.
     """
-    requests = read_table(spark, data_dir, "collect_requests").distinct()
+    requests = _once_per_request(read_table(spark, data_dir, "collect_requests"))
     rejected = rejections(requests, decode_requests(requests), require_time=True)
     path = f"{output_folder(spark, out_dir, 'validation')}/strict_rejects"
     return write_table(rejected, path).select("request_id", F.inline("errors"))
@@ -51,3 +51,10 @@ def ignored_fields(requests: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def _once_per_request(requests: DataFrame) -> DataFrame:
+    """Unlike that of `distinct`, this shuffle also serves to gather errors and join them back."""
+    rest = F.struct(*(name for name in requests.columns if name != "request_id"))
+    packed = requests.groupBy("request_id").agg(F.first(rest).alias("rest"))
+    return packed.select("request_id", "rest.*")

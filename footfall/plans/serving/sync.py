@@ -64,19 +64,20 @@ def sync_stores(
     """
     counters = checkpointed(count_boards(events))
     now = latest_write(counters) or UNIX_EPOCH
-    changed = events.where(F.col("processed_time") >= moment(since)).select(*STORED_EVENTS.names)
-    too_long = any_of(F.zeroifnull(F.length(name)) > most for name, most in TEXT_LIMITS.items())
+    outbox = f"{out_dir}/outbox"
+    rows = _event_outbox(events.where(F.col("processed_time") >= moment(since)), f"{outbox}/events")
+    boards = write_table(counter_writes(unexpired(counters, now), since), f"{outbox}/counters")
+    lists = write_table(list_writes(events, now, since), f"{outbox}/recent_lists")
     plan = {
-        "events": (changed.where(~too_long), database),
-        "overlong_events": (changed.where(too_long), None),
-        "counters": (counter_writes(unexpired(counters, now), since), cache),
-        "recent_lists": (list_writes(events, now, since), cache),
+        "events": (rows.where("size = 'fitting'").drop("size"), database),
+        "overlong_events": (rows.where("size = 'overlong'"), None),
+        "counters": (boards, cache),
+        "recent_lists": (lists, cache),
     }
     tallies, no_receipts = {}, empty_table(events.sparkSession, RECEIPT)
     for target, (writes, store) in plan.items():
-        outbox = write_table(writes, f"{out_dir}/outbox/{target}")
-        receipts = delivery.deliver(outbox, store) if store else no_receipts
-        tallies[target] = stacked(outbox.agg(F.count("*").alias("writes")), receipts)
+        receipts = delivery.deliver(writes, store) if store else no_receipts
+        tallies[target] = stacked(writes.agg(F.count("*").alias("writes")), receipts)
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("writes", *RECEIPT.names))
     report = sections("target", **tallies).groupBy("target").agg(*totals)
     return write_report(report, f"{out_dir}/sync_report")
@@ -109,6 +110,16 @@ def list_writes(events: DataFrame, now: datetime, since: datetime) -> DataFrame:
     return lists.select(*named(key=key, commands=F.array(_command("DEL", key), fill, _expiry(key))))
 
 
+def _event_outbox(events: DataFrame, path: str) -> DataFrame:
+    """Write the events in one pass, parted by whether their `size` is fitting or overlong."""
+    too_long = any_of(F.length(name) > most for name, most in TEXT_LIMITS.items())
+    size = F.when(too_long, "overlong").otherwise("fitting").alias("size")
+    rows = events.select(*STORED_EVENTS.names, size)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("size").parquet(path)
+    return events.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _command(name: str, *arguments: ColumnOrName) -> Column:
     return F.array(F.lit(name), *(column(argument).cast("string") for argument in arguments))
 

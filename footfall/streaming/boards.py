@@ -11,11 +11,11 @@ from footfall.operators import wire
 from footfall.operators.counters import is_past_revival, latest_write, running_boards, unexpired
 from footfall.operators.ranking import count_by, top_per_group
 from footfall.sources.schemas import BIGINT, INT, LOG_POSITION, TEXT, TIME, layout
-from footfall.sources.storage import output_folder
+from footfall.sources.storage import cached, output_folder
 from footfall.sources.upsert_table import UpsertTable
 from footfall.streaming.consumer import RECORDS
 from footfall.streaming.memory import SeenLedger, accumulated
-from footfall.streaming.runner import DRAIN, Pace, cached, run, stream_table
+from footfall.streaming.runner import DRAIN, Pace, run, stream_table
 
 
 @job

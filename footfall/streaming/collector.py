@@ -14,18 +14,10 @@ from footfall.operators.reports import sections
 from footfall.sources.append_table import AppendTable
 from footfall.sources.json_files import read_json_requests
 from footfall.sources.schemas import BIGINT, EVENT, INT, TABLES, TEXT, TIME, layout
-from footfall.sources.storage import output_folder
+from footfall.sources.storage import cached, output_folder
 from footfall.sources.topics import NO_KAFKA, Kafka, open_topic_folders
 from footfall.streaming.memory import SeenLedger
-from footfall.streaming.runner import (
-    DRAIN,
-    Pace,
-    await_all,
-    cached,
-    paced_reader,
-    start,
-    stream_table,
-)
+from footfall.streaming.runner import DRAIN, Pace, await_all, paced_reader, start, stream_table
 
 REQUESTS = "collect_requests"
 

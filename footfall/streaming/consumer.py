@@ -25,11 +25,11 @@ from footfall.sources.event_table import (
     with_event_date,
 )
 from footfall.sources.schemas import LOG_PARTITION, LOG_POSITION, POSITION, TABLES, TEXT, layout
-from footfall.sources.storage import checkpointed, output_folder, require_apart
+from footfall.sources.storage import cached, checkpointed, output_folder, require_apart
 from footfall.sources.tables import arranged, read_table, table_path
 from footfall.sources.topics import NO_KAFKA, Kafka
 from footfall.streaming.memory import SeenLedger
-from footfall.streaming.runner import DRAIN, Pace, await_all, cached, start, stream_table
+from footfall.streaming.runner import DRAIN, Pace, await_all, start, stream_table
 
 RECORDS = "topic_records"
 

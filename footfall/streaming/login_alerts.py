@@ -10,10 +10,10 @@ from footfall.functions.clock import cell_start, date_of
 from footfall.functions.columns import named
 from footfall.functions.text import is_given, is_type
 from footfall.sources.schemas import BIGINT, DATE, TEXT, TIME, layout
-from footfall.sources.storage import output_folder
+from footfall.sources.storage import cached, output_folder
 from footfall.sources.upsert_table import UpsertTable
 from footfall.streaming.memory import near_days, roughly
-from footfall.streaming.runner import DRAIN, Pace, cached, run, stream_table
+from footfall.streaming.runner import DRAIN, Pace, run, stream_table
 
 # A window starts at every step and lasts for two.
 WINDOW_STEP = timedelta(minutes=5)

@@ -13,11 +13,11 @@ from footfall.operators.joins import stacked
 from footfall.operators.ordering import SlicedWindow
 from footfall.sources.append_table import AppendTable
 from footfall.sources.schemas import BIGINT, DOUBLE, LOG_POSITION, TABLES, TEXT, TIME, layout
-from footfall.sources.storage import output_folder
+from footfall.sources.storage import cached, output_folder
 from footfall.sources.upsert_table import UpsertTable
 from footfall.streaming.consumer import RECORDS, Consumer
 from footfall.streaming.memory import SeenLedger, accumulated
-from footfall.streaming.runner import DRAIN, Pace, await_all, cached, run, stream_table
+from footfall.streaming.runner import DRAIN, Pace, await_all, run, stream_table
 
 _MINUTE_AND_TYPE = layout(minute_start=TIME, event_type=TEXT)
 _SENDS = layout(_MINUTE_AND_TYPE, sent=BIGINT, failed=BIGINT)

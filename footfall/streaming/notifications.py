@@ -13,10 +13,10 @@ from footfall.functions.text import is_type
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.payload import having_payload_fields
 from footfall.sources.schemas import BOOLEAN, DATE, TEXT, TIME, layout
-from footfall.sources.storage import output_folder
+from footfall.sources.storage import cached, output_folder
 from footfall.sources.upsert_table import UpsertTable
 from footfall.streaming.memory import near_days, roughly
-from footfall.streaming.runner import DRAIN, Pace, cached, run, stream_table
+from footfall.streaming.runner import DRAIN, Pace, run, stream_table
 
 CLICK_WINDOW = timedelta(hours=1)
 

@@ -10,10 +10,10 @@ from footfall.operators.ranking import BY_HANDLING, top_per_group
 from footfall.operators.recent_lists import CAPACITY, LIFETIME, live_lists
 from footfall.sources.event_table import table_clock
 from footfall.sources.schemas import BIGINT, TEXT, TIME, layout
-from footfall.sources.storage import output_folder
+from footfall.sources.storage import cached, output_folder
 from footfall.sources.upsert_table import UpsertTable
 from footfall.streaming.memory import exactly
-from footfall.streaming.runner import DRAIN, Pace, cached, run, stream_table
+from footfall.streaming.runner import DRAIN, Pace, run, stream_table
 
 _HEAD = layout(user_id=TEXT, processed_time=TIME)
 _WRITE = layout(_HEAD, id=BIGINT)

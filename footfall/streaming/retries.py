@@ -10,10 +10,10 @@ from footfall.functions.clock import MICROSECOND
 from footfall.functions.columns import named
 from footfall.operators.runs import RunRule
 from footfall.sources.schemas import BIGINT, LOG_POSITION, POSITION, TEXT, TIME, layout
-from footfall.sources.storage import output_folder
+from footfall.sources.storage import cached, output_folder
 from footfall.streaming.consumer import RECORDS
 from footfall.streaming.memory import RunTable, SeenLedger
-from footfall.streaming.runner import DRAIN, Pace, cached, run, stream_table
+from footfall.streaming.runner import DRAIN, Pace, run, stream_table
 
 RETRY_WINDOW = timedelta(minutes=10)
 
