@@ -45,7 +45,9 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     word_no = _word_no(wanted.columns, BROADCAST_WORDS)
     bits = _bits(wanted.columns, _BITS_SET_IN_BROADCAST)
-    words = F.broadcast(_words(wanted, word_no, bits))
+    # Equal numbers of different types have different hashes.
+    keys = wanted.select(*(F.col(name).cast(rows.schema[name].dataType) for name in wanted.columns))
+    words = F.broadcast(_words(keys, word_no, bits))
     return rows.join(words, (word_no == F.col("word_no")) & _are_set(bits), "left_semi")
 
 

@@ -63,11 +63,12 @@ def fetch(spans: DataFrame, entries: DataFrame, keys: Sequence[str], block: int
     """
     first, last = quotient("first_no", block), quotient("last_no", block)
     stretch_end = F.least(F.col("_stretch") + _BLOCKS_PER_STRETCH - 1, last)
-    wanted = (
-        checkpointed(spans.where(F.col("first_no") <= F.col("last_no")))
-        .withColumn("_stretch", F.explode(F.sequence(first, last, F.lit(_BLOCKS_PER_STRETCH))))
-        .withColumn("_block", F.explode(F.sequence(F.col("_stretch"), stretch_end)))
+    # A very long span is dealt out in stretches before any task lists their blocks.
+    stretches = spans.where(F.col("first_no") <= F.col("last_no")).withColumn(
+        "_stretch", F.explode(F.sequence(first, last, F.lit(_BLOCKS_PER_STRETCH)))
     )
+    dealt = checkpointed(spread(stretches, *stretches.columns))
+    wanted = dealt.withColumn("_block", F.explode(F.sequence(F.col("_stretch"), stretch_end)))
     offered = never_broadcast(entries.withColumn("_block", quotient("list_no", block)))
     return (
         salted_join(wanted, offered, [*keys, "_block"], spans.columns)

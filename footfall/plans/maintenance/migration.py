@@ -48,7 +48,7 @@ def migrate_legacy_events(
         target.write_marker(_BEGUN)
     if not has_event_table(spark, folder):
         write_events(merge_layouts(current, legacy), folder)
-    written = spark.read.schema(_MERGED).parquet(table_path(folder, TABLE))
+    written = spark.read.schema(_MERGED).parquet(table_path(folder, TABLE)).dropna(subset="origin")
     write_report(_tally(current, legacy, written), f"{folder}/migration_report")
     return written.select("origin", "origin_id", *EVENT_COLUMNS, "processed_time", *POSITION)
 

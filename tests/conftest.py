@@ -76,6 +76,6 @@ def side_by_side(request):
                 outcomes[item.nodeid] = pool.submit(check, **item.callspec.params)
         outcomes[test.node.nodeid].result()
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield await_case
     pool.shutdown(cancel_futures=True)

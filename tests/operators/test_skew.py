@@ -92,10 +92,8 @@ def test_narrowing_keeps_every_wanted_row_however_full_its_filter_is(
 ):
     monkeypatch.setattr(bloom, "BROADCAST_WORDS", words)
     rows = spark.range(20_000).withColumn("key", F.nullif("id", F.lit(0)))
-    kept = {
-        id_
-        for (id_,) in values(bloom.narrowed_to(rows, rows.where("id < 1000").select("key")), "id")
-    }
+    wanted = rows.where("id < 1000").select(F.col("key").cast("int"))
+    kept = {id_ for (id_,) in values(bloom.narrowed_to(rows, wanted), "id")}
     assert kept >= set(range(1000))
     assert len(kept) <= most_kept
 

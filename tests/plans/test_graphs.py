@@ -33,14 +33,7 @@ SLOW_SHAPES = [
 ]
 
 
-@pytest.fixture(params=["usual", "awkward", "slow"])
-def rows(request, usual_dir):
-    if request.param == "usual":
-        return read_rows(usual_dir)
-    return awkward_tables()["stored_events"] if request.param == "awkward" else SLOW_SHAPES
-
-
-def test_page_ranks_are_within_a_thousandth_of_the_solution(spark, rows):
+def check_page_ranks(spark, rows):
     moves = [
         (payload_field(row, "referrer"), viewed_page(row))
         for row in rows
@@ -66,7 +59,7 @@ def test_page_ranks_are_within_a_thousandth_of_the_solution(spark, rows):
     assert sum(row[2] for row in result) == pytest.approx(1)
 
 
-def test_conversion_chances_are_within_a_thousandth_of_the_solution(spark, rows):
+def check_conversion_chances(spark, rows):
     sessions = defaultdict(list)
     for row in sorted(rows, key=lambda row: (row["event_time"], row["id"])):
         if row["session_id"] and (
@@ -89,6 +82,19 @@ def test_conversion_chances_are_within_a_thousandth_of_the_solution(spark, rows)
     ]
 
 
+@pytest.mark.parametrize("check", [check_page_ranks, check_conversion_chances])
+@pytest.mark.parametrize("shape", ["slow", "usual", "awkward"])
+def test_iterations_end_within_a_thousandth_of_the_solution(
+    request, side_by_side, spark, usual_dir, shape, check
+):
+    rows = {
+        "slow": SLOW_SHAPES,
+        "usual": read_rows(usual_dir),
+        "awkward": awkward_tables()["stored_events"],
+    }
+    side_by_side(request, lambda shape, check: check(spark, rows[shape]))
+
+
 def test_depths_follow_a_long_chain_and_its_shortcut(spark):
     rows = SLOW_SHAPES + walk("shortcut", ["/step100", "/step300"])
     depths = {page: rest for page, *rest in values(click_depths(events_frame(spark, rows)))}
