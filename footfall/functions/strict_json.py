@@ -3,19 +3,29 @@
 Reading an object straight into a struct of strings is fast, but hides whether a member was a
 string at all. Reading it as a variant tells everything and costs several times as much. Callers
 take the first way, and the second only for the texts that the first leaves in doubt.
+
+Spark's parser refuses very deep texts and very long numbers, and rounds some numbers. Callers pass
+a text through `within_limits` first, which sends just the few such texts to Python.
 """
 
 import re
 import secrets
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions import json_scan
 from footfall.functions.columns import ColumnOrName, column, compute_once, given
+from footfall.session import ship_with_tasks
+
+# The parser stops at 1,000 levels, at 1,000 digits and at names of 50,000 characters.
+_SAFE_DEPTH = 500
+_LONG_NUMBER_OR_NAME = r'(?<!\d)\d{300}|"[^"]{50000}'
 
-# A number as JSON writes it.
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# What a variant may not give back with the same value: an exponent, many digits, a surrogate.
+_FRAGILE_VALUE = r"[:,\[\\](?:\s*+-?(?:[\d.]{38}|[\d.]++[eE])|u[dD][89a-fA-F])"
 
 # A member whose number Spark may write back differently: any but a short, plain integer.
 _RESPELLED_MEMBER = r":(?<!\d:)\s*+(?:-0|-?\d++[.eE]|-?\d{19})"
@@ -35,6 +45,27 @@ def allow_repeated_names(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def within_limits(text: str, exact: bool = False) -> Column:
+    """The text of a column in a form that `parse` can read, whatever its depth and its numbers.
+
+    The outer two levels read as in the text itself. With `exact`, `object_text` gives each object
+    just below them back with the very value that it had.
+    """
+    ship_with_tasks(json_scan.__name__)
+    text, seal = F.col(text), _SEAL
+
+    def outlines(texts: pa.Array) -> pa.Array:
+        found = (one and json_scan.outline(one, seal) for one in texts.to_pylist())
+        return texts if texts.null_count == len(texts) else pa.array(found, texts.type)
+
+    is_long = F.octet_length(text) >= 2 * _SAFE_DEPTH
+    doubtful = is_long & (_may_be_deep(text) | text.rlike(_LONG_NUMBER_OR_NAME))
+    if exact:
+        doubtful |= text.rlike(_FRAGILE_VALUE)
+    outlined = F.arrow_udf(outlines, "string")(F.when(doubtful, F.make_valid_utf8(text)))
+    return F.coalesce(outlined, text)
+
+
 def parse(text: ColumnOrName, kind: str = "variant") -> Column:
     """The text as a value of the given type; null unless it is exactly one such JSON value.
 
@@ -57,9 +88,9 @@ def with_reading(rows: DataFrame, name: str, reading: Column) -> DataFrame:
     return compute_once(rows.withColumn("_reading", reading), **{name: "_reading"}).drop("_reading")
 
 
-def with_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
+def with_json(rows: DataFrame, name: str, text: str) -> DataFrame:
     """Add column `name`: the text as a variant, or null unless it is exactly one JSON value."""
-    return with_reading(rows, name, parse(text))
+    return with_reading(rows, name, parse(within_limits(text)))
 
 
 def object_type(as_text: Sequence[str] = (), as_json: Sequence[str] = ()) -> str:
@@ -113,6 +144,11 @@ def scalar_text(value: ColumnOrName) -> Column:
     return F.when(~is_container(value), F.try_variant_get(value, "$", "string"))
 
 
+def object_text(value: ColumnOrName) -> Column:
+    """An object as JSON text; as it was written, if `within_limits` has set it aside."""
+    return F.coalesce(member(value, _SEAL, "string"), F.to_json(value))
+
+
 def quote_numbers(text: ColumnOrName, names: Sequence[str]) -> Column:
     """JSON text in which the numbers under the given names are sure to read as they are written.
 
@@ -120,5 +156,15 @@ def quote_numbers(text: ColumnOrName, names: Sequence[str]) -> Column:
     In the few texts that hold such a number, those under the names are turned into strings.
     """
     text, alternatives = column(text), "|".join(map(re.escape, names))
-    quoted = F.regexp_replace(text, rf'("(?:{alternatives})"\s*:\s*)({_NUMBER})', '$1"$2"')
+    numbers = rf'("(?:{alternatives})"\s*:\s*)({json_scan.NUMBER})'
+    quoted = F.regexp_replace(text, numbers, '$1"$2"')
     return F.when(text.rlike(_RESPELLED_MEMBER), quoted).otherwise(text)
+
+
+def _may_be_deep(text: Column) -> Column:
+    """Whether many brackets are left once the innermost few levels have been taken away."""
+    opening = F.regexp_count(text, F.lit(r"[\[{]"))
+    brackets = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"?|[^\[\]{}"]++', "")
+    for _ in range(6):
+        brackets = F.regexp_replace(brackets, r"\[\]|\{\}", "")
+    return (opening >= _SAFE_DEPTH) & (F.octet_length(brackets) >= 2 * _SAFE_DEPTH)

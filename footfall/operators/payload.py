@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import strict_json
+from footfall.functions.columns import compute_once
 
 
 def with_payload_fields(events: DataFrame, *names: str, as_json: Sequence[str] = ()) -> DataFrame:
@@ -14,14 +15,16 @@ def with_payload_fields(events: DataFrame, *names: str, as_json: Sequence[str] =
     A field is null unless the payload is a JSON object and the field is a string, number or
     boolean. The fields in `as_json` are added as variants, for callers that need their kind.
     """
-    text = strict_json.quote_numbers("event_data", names)
+    events = compute_once(events, _payload=strict_json.within_limits("event_data"))
+    text = strict_json.quote_numbers("_payload", names)
     reading = strict_json.parse(text, strict_json.object_type(names, as_json))
     fields = {name: F.col("_fields")[name] for name in (*names, *as_json)}
     for name in names:
         quick = fields[name]
-        careful = strict_json.scalar_text(strict_json.member(F.try_parse_json("event_data"), name))
+        careful = strict_json.scalar_text(strict_json.member(F.try_parse_json("_payload"), name))
         fields[name] = F.when(strict_json.looks_nested(quick), careful).otherwise(quick)
-    return strict_json.with_reading(events, "_fields", reading).withColumns(fields).drop("_fields")
+    read = strict_json.with_reading(events, "_fields", reading)
+    return read.withColumns(fields).drop("_payload", "_fields")
 
 
 def having_payload_fields(events: DataFrame, *names: str) -> DataFrame:

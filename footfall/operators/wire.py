@@ -112,10 +112,11 @@ def encode_event(payload: ColumnOrName = "event_data") -> Column:
 
 def with_wire_text(events: DataFrame, name: str) -> DataFrame:
     """Add stored events' wire JSON. A stored payload that is no JSON object is left out."""
-    as_object = strict_json.parse("event_data", strict_json.object_type())
+    payload = strict_json.within_limits("event_data")
+    as_object = strict_json.parse(payload, strict_json.object_type())
     checked = strict_json.with_reading(events, "_is_object", as_object.isNotNull())
-    payload = F.when(F.col("_is_object"), F.col("event_data"))
-    return checked.withColumn(name, encode_event(payload)).drop("_is_object")
+    sendable = F.when(F.col("_is_object"), F.col("event_data"))
+    return checked.withColumn(name, encode_event(sendable)).drop("_is_object")
 
 
 def _as_array(text: str) -> Column:
@@ -127,7 +128,8 @@ def _with_events(rows: DataFrame, array_text: Column) -> DataFrame:
 
     An element is null if it is no object, or has an object or array in the place of a scalar.
     """
-    texts = compute_once(rows, _text=array_text)
+    readable = strict_json.within_limits("_sent", exact=True)
+    texts = compute_once(rows.withColumn("_sent", array_text), _text=readable).drop("_sent")
     quoted = strict_json.quote_numbers("_text", list(TEXT_FIELDS.values()))
     texts = compute_once(texts, _quoted=quoted)
     quick = F.when(F.col("_quoted") == F.col("_text"), _read_quickly("_text"))
@@ -181,6 +183,6 @@ def _with_event_columns(rows: DataFrame) -> DataFrame:
         *(name for name in rows.columns if name != "_event"),
         *(event[key].alias(name) for name, key in TEXT_FIELDS.items()),
         "event_time",
-        F.when(F.col("_has_payload"), F.to_json(payload)).alias("event_data"),
+        F.when(F.col("_has_payload"), strict_json.object_text(payload)).alias("event_data"),
         well_formed.alias("well_formed"),
     )

@@ -3,12 +3,14 @@
 import json
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
+from footfall.functions import json_scan
 from footfall.functions.columns import named
 from footfall.operators.ranking import count_by
 from footfall.session import ship_with_tasks
@@ -47,6 +49,7 @@ def profile_payloads(events: DataFrame) -> DataFrame:
     can recurse to an unknown depth, so the far fewer distinct shapes are then walked in Python.
     """
     ship_with_tasks(__name__)
+    ship_with_tasks(json_scan.__name__)
     shape = F.regexp_replace("event_data", _KEPT_IN_SHAPE, "$1$2$3$4").alias("shape")
     return (
         count_by(events, "event_type", shape)
@@ -75,8 +78,8 @@ def _walk(text: str | None, decoder: json.JSONDecoder) -> Iterator[tuple[str, st
         yield "$", "absent"
         return
     try:
-        pending = [("$", decoder.decode(text))]
-    except (ValueError, RecursionError):
+        pending = [("$", _decoded(text, decoder))]
+    except ValueError:
         yield "$", "invalid"
         return
     while pending:
@@ -88,5 +91,24 @@ def _walk(text: str | None, decoder: json.JSONDecoder) -> Iterator[tuple[str, st
             pending.extend((f"{path}[]", element) for element in value)
 
 
+def _decoded(text: str, decoder: json.JSONDecoder) -> object:
+    """The value of a text. If it is too deep for the decoder, its scalars keep only their kinds."""
+    with suppress(RecursionError):
+        return decoder.decode(text)
+    types = {"{": dict, "[": list} | {kind: type_ for type_, kind in _KINDS.items()}
+    parents, name = [[]], None
+    for kind, depth, start, end in json_scan.scan(text):
+        if kind == "name":
+            name = decoder.decode(text[start:end])
+        elif kind in types:
+            parent, value = parents[depth], types[kind]()
+            if isinstance(parent, dict):
+                parent[name] = value
+            else:
+                parent.append(value)
+            parents[depth + 1 :] = [value]
+    return parents[0][0]
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")

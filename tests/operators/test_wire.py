@@ -5,15 +5,17 @@ import random
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from footfall.functions.json_scan import outline
 from footfall.operators import intake
 from footfall.operators.payload import with_payload_fields
 from footfall.operators.wire import TEXT_FIELDS, WHOLE_BODY, decode_messages, with_wire_text
 from footfall.sources.schemas import EVENT_COLUMNS
-from tests.support.corruption import corrupted, strict_loads
+from tests.support.corruption import DEEP_PAYLOAD, FRAGILE_PAYLOADS, corrupted, strict_loads
 from tests.support.rows import at, event, events_frame, frame, log_record, request, values, wire
 
 
@@ -71,6 +73,38 @@ def test_a_payload_keeps_its_numbers_even_under_the_names_of_wire_fields(spark):
     )
 
 
+@pytest.mark.parametrize("payload", FRAGILE_PAYLOADS, ids=lambda payload: payload[:20])
+def test_a_payload_that_spark_would_round_or_refuse_is_kept_as_written(spark, payload):
+    (row,) = decoded(spark, with_field("eventData", payload))
+    assert (row.outcome, row.user_id, row.event_data) == ("stored", "ann", payload)
+
+
+def test_very_deep_and_long_values_are_still_judged_strictly(spark):
+    digits = "7" * 2000
+    texts = [
+        with_field("userId", digits),
+        with_field("unknown", DEEP_PAYLOAD),
+        with_field("userId", DEEP_PAYLOAD),
+        with_field("eventData", f"[{DEEP_PAYLOAD}]"),
+        with_field("eventData", DEEP_PAYLOAD.replace("[1]", "[1,]")),
+    ]
+    rows = decoded(spark, *texts)
+    assert [row.outcome for row in rows] == ["stored"] * 2 + ["rejected"] * 3
+    assert rows[0].user_id == digits
+
+
+def test_the_scanner_accepts_just_what_python_does():
+    chance = random.Random(9)
+    for _ in range(20_000):
+        text = corrupted('[{"a": {"b": [1.5e3, "\\u00e9", {}]}, "c": null}, -0, [[true]]]', chance)
+        try:
+            strict_loads(text)
+        except ValueError:
+            assert outline(text, "seal") is None
+        else:
+            assert len(json.loads(outline(text, "seal"))) == len(json.loads(text))
+
+
 def test_times_need_the_exact_form(spark):
     good = ["2025-05-19T19:00:00Z", "2025-05-19T19:00:00.1234569", "2025-03-09T02:30:00", None]
     bad = [

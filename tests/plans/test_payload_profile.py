@@ -5,7 +5,7 @@ import random
 from collections import Counter
 
 from footfall.plans.audits.payload_profile import profile_payloads
-from tests.support.corruption import corrupted, strict_loads
+from tests.support.corruption import DEEP_PAYLOAD, corrupted, strict_loads
 from tests.support.rows import event, events_frame, values
 
 PAYLOAD = {
@@ -45,3 +45,9 @@ def test_shapes_hide_no_path_and_no_fault(spark):
     assert values(profile.drop("event_type")) == sorted(
         (*place, count, events[place]) for place, count in occurrences.items()
     )
+
+
+def test_a_payload_of_any_depth_is_profiled(spark):
+    rows = [event(event_data=DEEP_PAYLOAD), event(event_data=DEEP_PAYLOAD[:-1])]
+    kinds = profile_payloads(events_frame(spark, rows)).groupBy("json_kind").count()
+    assert dict(values(kinds)) == dict(array=6000, invalid=1, number=1, object=6001, string=1)

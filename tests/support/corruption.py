@@ -1,9 +1,18 @@
-"""Deliberately damaging JSON text, and Python's own verdict on the result."""
+"""Made-up JSON that is extreme or deliberately damaged, and Python's own verdict on a text."""
 
 import json
 
 SPLINTERS = [*'{}[]",:\\ \t0.-e', "null", "1.50", '"x":', "[]", "{}", "NaN", "'"]
 
+DEEP_PAYLOAD = '{"query": "deep", "a": ' + '{"a":[' * 6000 + "1" + "]}" * 6000 + "}"
+FRAGILE_VALUES = ["1e400", "1e-400", "123456789" * 5, "1.2345678901234567890123e5", '"\\ud83d"']
+FRAGILE_PAYLOADS = [
+    *(f'{{"v": {value}}}' for value in FRAGILE_VALUES),
+    f'{{"v": [0, {"9" * 1500}]}}',
+    f'{{"{"n" * 60_000}": 1}}',
+    DEEP_PAYLOAD,
+]
+
 
 def corrupted(text, chance):
     """The text with up to two characters removed, replaced or preceded by a splinter of JSON."""
