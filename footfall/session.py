@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -15,6 +16,8 @@ _NUMBERED_CLASSES = "spark.sql.codegen.useIdInClassName"
 # These settings tune speed and memory; no result depends on them.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.scheduler.mode": "FAIR",
+    "spark.scheduler.allocation.file": Path(__file__).resolve().with_name("pools.xml").as_uri(),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -35,6 +38,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shares_slots_fairly(spark: SparkSession) -> bool:
+    """Whether a free task slot goes to the pool that needs it most, not to the oldest job."""
+    return spark.sparkContext.getConf().get("spark.scheduler.mode", "FIFO").upper() == "FAIR"
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster can run at once."""
     return spark.sparkContext.defaultParallelism

@@ -1,23 +1,35 @@
 """The collector: from raw requests to messages on topics."""
 
 from dataclasses import replace
+from functools import partial
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
+from footfall.arguments import ArgumentError
 from footfall.catalog import job
 from footfall.functions.clock import moment, wall_clock
 from footfall.operators import intake
 from footfall.operators.reports import sections
+from footfall.session import shares_slots_fairly
 from footfall.sources.append_table import AppendTable
 from footfall.sources.json_files import read_json_requests
 from footfall.sources.schemas import BIGINT, EVENT, INT, TABLES, TEXT, TIME, layout
 from footfall.sources.storage import cached, output_folder
 from footfall.sources.topics import NO_KAFKA, Kafka, open_topic_folders
 from footfall.streaming.memory import SeenLedger
-from footfall.streaming.runner import DRAIN, Pace, await_all, paced_reader, start, stream_table
+from footfall.streaming.runner import (
+    DRAIN,
+    Pace,
+    await_all,
+    paced_reader,
+    run_chain,
+    start,
+    stream_table,
+)
 
 REQUESTS = "collect_requests"
 
@@ -55,17 +67,30 @@ def collect_and_publish(
 
 @job
 def stream_critical_event_lane(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = DRAIN,
+    lane: Literal["both", "confirmed", "ordinary"] = "both",
 ) -> DataFrame:
-    """Give critical events a confirmed lane that never waits for ordinary ones.
+    """Give critical events a confirmed lane that does not queue behind ordinary ones.
 
-    Each lane is a query of its own, with its own checkpoint, trigger and scheduler pool.
+    Each lane is a query of its own, with its own checkpoint, trigger and scheduler pool. With fair
+    scheduling the confirmed lane gets the next free task slot. No scheduler interrupts a running
+    task, so for a firm bound on the delay run each `lane` as an application of its own.
     """
     folder = output_folder(spark, out_dir, "lanes")
-    confirmed, ordinary = ConfirmedLane(spark, folder), Lane(spark, folder)
-    await_all(confirmed.start(data_dir, pace), ordinary.start(data_dir, pace))
-    lanes = sections("lane", **{lane.name: lane.events.read() for lane in (confirmed, ordinary)})
-    return lanes.select("request_id", "event_pos", "lane", "user_id", "event_type", "event_time")
+    lanes = ConfirmedLane(spark, folder), Lane(spark, folder)
+    starters = [partial(one.start, data_dir, pace) for one in lanes if lane in ("both", one.name)]
+    if shares_slots_fairly(spark):
+        await_all(*(start_lane() for start_lane in starters))
+    elif pace.follow and lane == "both":
+        raise ArgumentError("To follow both lanes at once, set spark.scheduler.mode to FAIR.")
+    else:
+        # Jobs are served in the order of their arrival, so the confirmed lane goes first.
+        run_chain(pace, *starters)
+    events = sections("lane", **{one.name: one.events.read() for one in lanes})
+    return events.select("request_id", "event_pos", "lane", "user_id", "event_type", "event_time")
 
 
 class Collector:

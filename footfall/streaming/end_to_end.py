@@ -4,7 +4,6 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from footfall.catalog import job
 from footfall.functions.columns import named
@@ -13,7 +12,7 @@ from footfall.sources.storage import output_folder
 from footfall.sources.topics import MESSAGE
 from footfall.streaming.collector import REQUESTS, Collector
 from footfall.streaming.consumer import Consumer
-from footfall.streaming.runner import DRAIN, Pace, await_all, paced_reader, stream_table
+from footfall.streaming.runner import DRAIN, Pace, paced_reader, run_chain, stream_table
 
 
 @job
@@ -31,15 +30,12 @@ def collect_store_query_end_to_end(
     folder = output_folder(spark, out_dir, "end-to-end")
     collector = Collector(spark, folder)
     consumer = Consumer(spark, folder, identity=layout(msg_key=TEXT))
-    running: list[StreamingQuery] = []
-    if stage in ("all", "collect"):
-        running.append(collector.start(stream_table(spark, data_dir, REQUESTS, pace), pace))
-        if not pace.follow:
-            await_all(*running)
-    if stage in ("all", "consume"):
-        records = stream_topic_folders(spark, collector.topics.path, pace)
-        running.append(consumer.start(records, pace))
-    await_all(*running)
+    topics = collector.topics.path
+    starters = {
+        "collect": lambda: collector.start(stream_table(spark, data_dir, REQUESTS, pace), pace),
+        "consume": lambda: consumer.start(stream_topic_folders(spark, topics, pace), pace),
+    }
+    run_chain(pace, *(start for name, start in starters.items() if stage in ("all", name)))
     return user_type_counts(consumer.events.read())
 
 

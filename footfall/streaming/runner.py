@@ -19,6 +19,8 @@ _log = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, int], object]
 
+_POLL_SECONDS = 0.2
+
 # A batch is cached for a few writes only. Without the first setting even the smallest is written
 # as one file per shuffle partition, and compressing it would take longer than all its uses.
 _BATCH_SETTINGS = {
@@ -111,19 +113,37 @@ def upserting_into(table: UpsertTable) -> BatchHandler:
 
     def handle(updated: DataFrame, batch_id: int) -> None:
         if batch_id < table.next_batch_id():
-            # The table has this batch already, but Spark's state advances only if it is computed.
-            updated.write.format("noop").mode("overwrite").save()
+            advance_state(updated)
         else:
             table.upsert(batch_id, updated)
 
     return handle
 
 
+def advance_state(updated: DataFrame) -> None:
+    """Compute a batch that is already stored: Spark's state advances only if it is computed."""
+    updated.write.format("noop").mode("overwrite").save()
+
+
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait for the queries in turn. If one has failed, stop the later ones and raise its error."""
+    """Wait for all queries to end. As soon as any has failed, stop the rest and raise its error."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()
+
+
+def run_chain(pace: Pace, *starters: Callable[[], StreamingQuery]) -> None:
+    """Run streams of which each reads what the one before writes.
+
+    Streams that follow their input run side by side. Those that drain it run in turn.
+    """
+    running = []
+    for start_next in starters:
+        running.append(start_next())
+        if not pace.follow:
+            await_all(*running)
+    await_all(*running)
