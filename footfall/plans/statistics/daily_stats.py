@@ -1,17 +1,13 @@
 """The daily statistics table: one row per user, event type and date."""
 
-from datetime import datetime, timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.catalog import job
-from footfall.functions.clock import MICROSECOND, date_of, is_on, moment
+from footfall.functions.clock import date_of, is_on
 from footfall.functions.columns import named
 from footfall.operators.joins import stacked
-from footfall.sources.event_table import read_events, table_clock
 from footfall.sources.schemas import BIGINT, DATE, TEXT, TIME, layout
-from footfall.sources.storage import Folder, output_folder
+from footfall.sources.storage import Folder
 from footfall.sources.tables import (
     arranged,
     distinct_dates,
@@ -22,7 +18,7 @@ from footfall.sources.tables import (
 
 KEY = ("user_id", "event_type", "stat_date")
 
-# `last_load` is the end of the last load that changed the row, `previous_count` the count before.
+# `last_load` is the last load that changed the row, and `previous_count` the count before it.
 DAILY_STATS = layout(
     user_id=TEXT,
     event_type=TEXT,
@@ -30,35 +26,16 @@ DAILY_STATS = layout(
     event_count=BIGINT,
     last_event_time=TIME,
     previous_count=BIGINT,
-    last_load=TIME,
+    last_load=BIGINT,
 )
 
 
-@job
-def daily_stats_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, increment_hours: int = 24
-) -> DataFrame:
-    """Bring the table `daily_stats` up to date and show what its last load did to each row.
-
-    An empty table is first filled with the history, and the last `increment_hours` are merged
-    into it. A later run merges only the events processed since the run before.
-    """
-    events = read_events(spark, data_dir)
-    table = DailyStats(spark, f"{output_folder(spark, out_dir, 'daily-stats')}/daily_stats")
-    now = table_clock(events)
-    if table.loaded_until() is None:
-        table.merge(events, now - timedelta(hours=increment_hours))
-    table.merge(events, now + MICROSECOND)
-    return table.with_last_actions()
-
-
 class DailyStats:
     """A Parquet table laid out by date, into which events are merged load by load.
 
-    A load holds the events processed from the end of the load before until its own end, after
-    which it is named. Its merged dates are staged in full before they replace those of the
-    table. Whatever stops a merge, the next call finishes it from the staged rows, and no event
-    is ever added twice.
+    Loads are numbered from 0. A load's merged dates are staged in full before they replace those
+    of the table. Whatever stops a merge, the next call finishes it from the staged rows, and no
+    load is ever added twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -70,32 +47,27 @@ class DailyStats:
         """The stored rows."""
         return self._rows_in(self._folder.path)
 
-    def loaded_until(self) -> datetime | None:
-        """The processing time before which all events have been loaded; None before any load."""
-        return max(map(datetime.fromisoformat, self._folder.names_in("_staged")), default=None)
+    def last_load(self) -> int:
+        """The number of the last load; -1 before any."""
+        return max(map(int, self._folder.names_in("_staged")), default=-1)
 
-    def merge(self, events: DataFrame, until: datetime) -> None:
-        """Merge in those `events` processed before `until` that no earlier load has covered."""
+    def merge(self, load: int, counts: DataFrame) -> None:
+        """Merge in the `daily_counts` of a load, unless the table has that load already."""
         self._publish_staged()
-        since = self.loaded_until()
-        if since is not None and since >= until:
+        if load <= self.last_load():
             return
-        load = _load_name(until)
-        increment = events.where(F.col("processed_time") < moment(until))
-        if since is None:
+        if load == 0:
             # The first load is by far the largest, and replaces nothing that could be lost.
-            self._replace_dates(_merged(empty_table(self._spark, DAILY_STATS), increment, until))
+            self._replace_dates(_merged(empty_table(self._spark, DAILY_STATS), counts, load))
         else:
-            increment = increment.where(F.col("processed_time") >= moment(since))
-            dates = distinct_dates(increment, date_of("event_time"))
-            merged = _merged(self.read().where(is_on("stat_date", dates)), increment, until)
-            write_table(merged, self._folder.claim(f"_staging/{load}"))
+            touched = self.read().where(is_on("stat_date", distinct_dates(counts, "stat_date")))
+            write_table(_merged(touched, counts, load), self._folder.claim(f"_staging/{load}"))
         self._folder.write_marker(f"_staged/{load}")
         self._publish_staged()
 
     def with_last_actions(self) -> DataFrame:
         """Every row with its count before the last load, and what that load did to it."""
-        touched = F.col("last_load") == moment(self.loaded_until())
+        touched = F.col("last_load") == self.last_load()
         action = (
             F.when(~touched, "unchanged")
             .when(F.col("previous_count") == 0, "inserted")
@@ -110,12 +82,12 @@ class DailyStats:
         )
 
     def _publish_staged(self) -> None:
-        for load in self._folder.names_in("_staged")[-1:]:
-            staging, published = f"_staging/{load}", f"_published/{load}"
-            if self._folder.exists(staging) and not self._folder.exists(published):
-                self._replace_dates(self._rows_in(self._folder / staging))
-                self._folder.write_marker(published)
-                self._folder.release(staging)
+        load = self.last_load()
+        staging, published = f"_staging/{load}", f"_published/{load}"
+        if self._folder.exists(staging) and not self._folder.exists(published):
+            self._replace_dates(self._rows_in(self._folder / staging))
+            self._folder.write_marker(published)
+            self._folder.release(staging)
 
     def _replace_dates(self, rows: DataFrame) -> None:
         replace_partitions(arranged(rows, "stat_date", ["user_id"]), self._folder.path, "stat_date")
@@ -124,31 +96,27 @@ class DailyStats:
         return self._spark.read.schema(DAILY_STATS).parquet(path).select(*DAILY_STATS.names)
 
 
-def daily_counts(events: DataFrame) -> DataFrame:
+def daily_counts(events: DataFrame, *more_keys: Column) -> DataFrame:
     """The `event_count` and `last_event_time` per user, type and date of the event."""
-    return events.groupBy("user_id", "event_type", date_of("event_time").alias("stat_date")).agg(
+    day = date_of("event_time").alias("stat_date")
+    return events.groupBy("user_id", "event_type", day, *more_keys).agg(
         *named(event_count=F.count("*"), last_event_time=F.max("event_time"))
     )
 
 
-def _merged(stored: DataFrame, increment: DataFrame, until: datetime) -> DataFrame:
+def _merged(stored: DataFrame, counts: DataFrame, load: int) -> DataFrame:
     is_new = F.col("last_load").isNull()
     touched = F.bool_or(is_new)
     stored_count = F.sum(F.when(is_new, 0).otherwise(F.col("event_count")))
     return (
-        stacked(stored, daily_counts(increment))
+        stacked(stored, counts)
         .groupBy(*KEY)
         .agg(
             *named(
                 event_count=F.sum("event_count"),
                 last_event_time=F.max("last_event_time"),
                 previous_count=F.when(touched, stored_count).otherwise(F.max("previous_count")),
-                last_load=F.when(touched, moment(until)).otherwise(F.max("last_load")),
+                last_load=F.when(touched, load).otherwise(F.max("last_load")),
             )
         )
     )
-
-
-def _load_name(until: datetime) -> str:
-    """The time in the basic form of ISO 8601, which sorts as text and is safe in a path."""
-    return until.isoformat(timespec="microseconds").replace("-", "").replace(":", "")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from footfall.catalog import job
 from footfall.functions.clock import moment, wall_clock
 from footfall.functions.columns import named
 from footfall.operators import wire
+from footfall.operators.bloom import narrowed_to
 from footfall.operators.intake import REJECTED, STORED, committed_offsets, decode_records
 from footfall.operators.joins import lookup_join
 from footfall.operators.ordering import SlicedWindow
@@ -86,7 +88,8 @@ def resume_consumer_after_stop(
 class Consumer:
     """Stores each record once, however often and however late it is delivered.
 
-    `identity` holds the columns that tell records apart.
+    `identity` holds the columns that tell records apart. Rows that the table had before the first
+    batch, as after a deduplication or a takeover, count as stored by their positions.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, identity: StructType = LOG_POSITION):
@@ -107,7 +110,7 @@ class Consumer:
     @contextmanager
     def new_records(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """The batch's new records, decoded. They count as seen once the block has succeeded."""
-        with cached(decode_records(self._seen.unseen(batch, batch_id))) as records:
+        with cached(decode_records(self._not_inherited(batch, batch_id))) as records:
             yield records
             self._seen.record(records, batch_id)
 
@@ -127,6 +130,23 @@ class Consumer:
         rejected = records.where(F.col("outcome") == REJECTED)
         self.quarantine.append(batch_id, rejected.withColumn("errors", wire.errors()))
 
+    def _not_inherited(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The unseen records. Inherited rows are read only if the batch reaches back to them."""
+        unseen, positions = self._seen.unseen(batch, batch_id), batch.select(*POSITION)
+        if self.events.note(EXISTING) is None:
+            return unseen
+        placed = lookup_join(positions, self._inherited_ends, LOG_PARTITION, ["offset_no"])
+        doubtful = checkpointed(placed.where("offset_no <= last_offset").select(*POSITION))
+        if doubtful.isEmpty():
+            return unseen
+        held = narrowed_to(self.events.read(EXISTING).select(*POSITION), doubtful)
+        return unseen.join(held.distinct(), list(POSITION), "left_anti")
+
+    @cached_property
+    def _inherited_ends(self) -> DataFrame:
+        partitions = self.events.read(EXISTING).groupBy(*LOG_PARTITION)
+        return checkpointed(partitions.agg(F.max("offset_no").alias("last_offset")))
+
     def _last_id(self, load: str | int) -> int:
         """The highest id up to a load. Only rows that no consumer wrote are searched for it."""
         note = self.events.note(load) or {}
@@ -147,8 +167,6 @@ class ResumedConsumer(Consumer):
         note = {"last_id": highest_id(existing)}
         self.events.append(EXISTING, arranged(existing, "event_date", FILE_ORDER), note)
         self._resume_at = checkpointed(committed_offsets(commits))
-        stored_ahead = self._backlog_of(existing.select(*POSITION).dropna())
-        self._stored_ahead = checkpointed(stored_ahead.distinct())
 
     def appended(self) -> DataFrame:
         """The rows that were not inherited."""
@@ -156,8 +174,7 @@ class ResumedConsumer(Consumer):
 
     def consume(self, batch: DataFrame, batch_id: int) -> None:
         backlog = self._backlog_of(batch)
-        missing = backlog.distinct().join(self._stored_ahead, list(POSITION), "left_anti")
-        super().consume(missing, batch_id)
+        super().consume(backlog, batch_id)
         self._acknowledge(backlog, batch_id)
 
     def _backlog_of(self, rows: DataFrame) -> DataFrame:
