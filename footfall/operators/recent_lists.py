@@ -1,17 +1,24 @@
 """The rules of a user's recent list: newest write first, bounded, and expiring as a whole."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import moment
+from footfall.functions.columns import EXACT_JSON
 from footfall.operators.ranking import BY_HANDLING
 
 CAPACITY = 100
 LIFETIME = timedelta(hours=24)
 
 
+def entry_text(columns: Sequence[str]) -> Column:
+    """The given columns of an event as the JSON text of one entry."""
+    return F.to_json(F.struct(*columns), EXACT_JSON)
+
+
 def live_lists(writes: DataFrame, now: datetime) -> DataFrame:
     """The entries of the lists that are alive at `now`, from each user's last writes.
 

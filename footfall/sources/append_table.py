@@ -1,11 +1,15 @@
 """A table to which each load is appended exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.columns import EXACT_JSON
 from footfall.sources.schemas import TEXT, layout
 from footfall.sources.storage import Folder
+from footfall.sources.tables import empty_table
 
 
 class AppendTable:
@@ -34,12 +38,19 @@ class AppendTable:
         self._require_own_layout()
 
     def read(self, load: str | int | None = None) -> DataFrame:
-        """The rows of one load, or of all."""
-        reader = self._spark.read.format(self._format).schema(layout(self.schema, load=TEXT))
-        rows = reader.load(self.path)
-        if load is not None:
-            rows = rows.where(rows["load"] == str(load))
-        return rows.select(*self.schema.names)
+        """The rows of one load, or of all. For one load, no other folder is listed."""
+        if load is None:
+            return self._read_folders([""])
+        note = self.note(load)
+        if note is None or not self._partition_by:
+            return self._read_folders([f"load={load}"])
+        partitions = note["partitions"] if "partitions" in note else self._folder.names_in("")
+        return self._read_folders(f"{partition}/load={load}" for partition in partitions)
+
+    def read_before(self, load: int, values: Iterable[object]) -> DataFrame:
+        """The rows that loads with lower numbers wrote to the partitions of the given values."""
+        folders = (f"{self._partition_by[0]}={value}" for value in values)
+        return self._read_folders(folders, F.col("load").cast("bigint") < load)
 
     def note(self, load: str | int) -> dict | None:
         """What was noted with a load, or None if the load has not been written."""
@@ -49,18 +60,28 @@ class AppendTable:
     def append(self, load: str | int, rows: DataFrame, note: dict | None = None) -> None:
         """Add `rows` as the named load, or finish that load if an earlier attempt wrote it."""
         staging = f"_staging/{load}"
-        if self.note(load) is None:
+        is_new = self.note(load) is None
+        if is_new:
             writer = rows.select(*self.schema.names).write.format(self._format).mode("overwrite")
             writer.options(partitionOverwriteMode="static", **EXACT_JSON)
             writer.partitionBy(*self._partition_by).save(self._folder.claim(staging))
-            self._folder.write_marker(f"_loads/{load}", note)
-        if self._partition_by:
-            for partition in self._folder.names_in(staging):
-                self._folder.move(f"{staging}/{partition}", f"{partition}/load={load}")
-        elif self._folder.exists(staging):
+        partitions = self._folder.names_in(staging) if self._partition_by else []
+        if is_new:
+            self._folder.write_marker(f"_loads/{load}", {**(note or {}), "partitions": partitions})
+        for partition in partitions:
+            self._folder.move(f"{staging}/{partition}", f"{partition}/load={load}")
+        if not self._partition_by and self._folder.exists(staging):
             self._folder.move(staging, f"load={load}")
         self._folder.release(staging)
 
+    def _read_folders(self, names: Iterable[str], loads: Column | None = None) -> DataFrame:
+        paths = [self._folder / name for name in names if self._folder.exists(name)]
+        if not paths:
+            return empty_table(self._spark, self.schema)
+        reader = self._spark.read.format(self._format).schema(layout(self.schema, load=TEXT))
+        rows = reader.option("basePath", self.path).load(paths)
+        return (rows if loads is None else rows.where(loads)).select(*self.schema.names)
+
     def _require_own_layout(self) -> None:
         """Look down one branch. Spark would overlook files that lie higher up than the loads."""
         branch = ""

@@ -1,6 +1,7 @@
 """Live counters and the top lists that are read from them."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,23 @@ from footfall.catalog import job
 from footfall.functions.boards import board_entries
 from footfall.operators import wire
 from footfall.operators.counters import is_past_revival, latest_write, running_boards, unexpired
-from footfall.operators.ranking import count_by, top_per_group
+from footfall.operators.ranking import count_by, top_per_group, total_by
+from footfall.sources.append_table import AppendTable
 from footfall.sources.schemas import BIGINT, INT, LOG_POSITION, TEXT, TIME, layout
 from footfall.sources.storage import cached, output_folder
 from footfall.sources.upsert_table import UpsertTable
 from footfall.streaming.consumer import RECORDS
-from footfall.streaming.memory import SeenLedger, accumulated
-from footfall.streaming.runner import DRAIN, Pace, run, stream_table
+from footfall.streaming.memory import SeenLedger
+from footfall.streaming.runner import (
+    DRAIN,
+    Pace,
+    advance_state,
+    paced_reader,
+    run,
+    run_chain,
+    start,
+    stream_table,
+)
 
 
 @job
@@ -43,31 +54,37 @@ def stream_live_leaderboards(
 ) -> DataFrame:
     """Keep the top types and users of the message log in the table `leaderboards`.
 
-    Counts only grow, so a batch compares just the old leaders and the members that it changed.
+    One stream drops redeliveries and appends each batch's counts to `member_gains`. A second adds
+    those up in Spark's state store. Counts only grow, so it compares just the old leaders and the
+    members that have changed.
     """
     folder = output_folder(spark, out_dir, "leaderboards")
     seen = SeenLedger(spark, f"{folder}/ranked_records", LOG_POSITION, "logged_at")
-    counter = layout(board=TEXT, member=TEXT, event_count=BIGINT)
-    counts = UpsertTable(spark, f"{folder}/member_counts", counter, ["board", "member"])
+    counter, member = layout(board=TEXT, member=TEXT, event_count=BIGINT), ("board", "member")
+    gains = AppendTable(spark, f"{folder}/member_gains", counter)
     entry = layout(board=TEXT, rank=INT, member=TEXT, event_count=BIGINT)
     lists = UpsertTable(spark, f"{folder}/leaderboards", entry, ["board", "rank"])
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def count(batch: DataFrame, batch_id: int) -> None:
         with cached(seen.unseen(batch, batch_id)) as records:
             events = wire.decode_messages(records).where(wire.is_acceptable())
-            gains = count_by(events.select(board_entries()), *counts.keys)
-            with cached(gains), cached(accumulated(counts, batch_id, gains)) as changed:
-                counts.upsert(batch_id, changed)
-                contenders = (
-                    changed.unionByName(lists.before(batch_id).drop("rank"))
-                    .groupBy(*counts.keys)
-                    .agg(F.max("event_count").alias("event_count"))
-                )
-                ranked = top_per_group(contenders, ["board"], ["event_count", "member"], size)
-                lists.replace(batch_id, ranked)
+            gains.append(batch_id, count_by(events.select(board_entries()), *member))
             seen.record(records, batch_id)
 
-    run(stream_table(spark, data_dir, RECORDS, pace), update, folder, "leaderboards", pace)
+    def rank(changed: DataFrame, batch_id: int) -> None:
+        if batch_id < lists.next_batch_id():
+            return advance_state(changed)
+        contenders = changed.unionByName(lists.before(batch_id).drop("rank"))
+        best = contenders.groupBy(*member).agg(F.max("event_count").alias("event_count"))
+        lists.replace(batch_id, top_per_group(best, ["board"], ["event_count", "member"], size))
+
+    log = stream_table(spark, data_dir, RECORDS, pace)
+    totals = total_by(paced_reader(spark, pace).schema(counter).parquet(gains.path), *member)
+    run_chain(
+        pace,
+        partial(start, log, count, folder, "member_gains", pace),
+        partial(start, totals, rank, folder, "leaderboards", pace),
+    )
     return lists.read()
 
 

@@ -4,78 +4,109 @@ A watermark bounds state by dropping what comes too late. These jobs may drop no
 keep their past in tables sorted by time, and each batch reads only the times that it touches.
 """
 
-from datetime import date
+from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.clock import HOUR, MICROSECOND, cell_number, date_of, is_on
-from footfall.functions.columns import any_of, named, quotient
+from footfall.functions.clock import (
+    HOUR,
+    MICROSECOND,
+    cell_number,
+    date_of,
+    is_on,
+    moment,
+    window_start,
+)
+from footfall.functions.columns import ColumnOrName, any_of, named, quotient
 from footfall.operators.bloom import narrowed_to
 from footfall.operators.runs import RunRule
-from footfall.sources.schemas import BIGINT, DATE, layout
+from footfall.sources.append_table import AppendTable
+from footfall.sources.schemas import BIGINT, layout
 from footfall.sources.tables import distinct_dates
 from footfall.sources.upsert_table import KeyFilter, UpsertTable
 
-# The most stretches of time that one batch looks up in a ledger.
+# The most stretches of time that one batch looks up in a table.
 _MOST_SPANS = 32
 
+# A load that spans more hours, as a first one does, is filed under `_ANY_HOUR` instead of by hour.
+_MOST_HOURS_PER_LOAD = 24
+_ANY_HOUR = -1
+_HOUR_TICKS = HOUR // MICROSECOND
+
 
 class SeenLedger:
     """Recognises rows that arrive again, however long after their first arrival.
 
-    Copies are equal in the `identity` columns and in the never-null column `time`.
+    Copies are equal in the `identity` columns and in the never-null column `time`. The ledger is
+    only ever appended to, and a batch opens just the folders of its own hours.
     """
 
     def __init__(self, spark: SparkSession, path: str, identity: StructType, time: str):
-        # The time is kept as a number, because Parquet's statistics prune no zone-less times.
-        self._key = {
-            "_time": cell_number(time, MICROSECOND),
-            "_identity": F.struct(*identity.names),
-        }
-        schema = layout(_time=BIGINT, _identity=identity)
-        self._table = UpsertTable(spark, path, schema, schema.names)
+        self._time = time
+        self._key = {"_time": ticks(time), "_identity": F.struct(*identity.names)}
+        schema = layout(_time=BIGINT, _identity=identity, hour=BIGINT)
+        self._table = AppendTable(spark, path, schema, "hour")
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One copy of each row that no earlier batch has recorded."""
         rows = batch.distinct()
         if batch_id == 0:
             return rows
-        keys = batch.select(*named(**self._key))
-        near = any_of(F.col("_time").between(*span) for span in _time_spans(keys))
-        seen = self._table.before(batch_id, near, roughly(keys))
+        keys, hours = batch.select(*named(**self._key)), _hour_spans(batch, self._time)
+        folders = [_ANY_HOUR, *(first // _HOUR_TICKS for first, _ in hours)]
+        near = any_of(F.col("_time").between(*span) for span in _fewer_spans(hours))
+        seen = narrowed_to(self._table.read_before(batch_id, folders).where(near), keys)
         new = rows.withColumns(self._key).join(seen, keys.columns, "left_anti")
         return new.select(*batch.columns)
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
         """Note the rows as seen. Call this last, once everything made of them is stored."""
-        self._table.upsert(batch_id, rows.select(*named(**self._key)))
+        is_wide = len(_hour_spans(rows, self._time)) > _MOST_HOURS_PER_LOAD
+        hour = F.lit(_ANY_HOUR) if is_wide else quotient("_time", _HOUR_TICKS)
+        keys = rows.select(*named(**self._key)).withColumn("hour", hour)
+        self._table.append(batch_id, keys.sortWithinPartitions("hour", "_time"))
 
 
 class RunTable:
-    """The runs of rows that a `RunRule` cuts, kept up to date as rows arrive in any order."""
+    """The runs of rows that a `RunRule` cuts, kept up to date as rows arrive in any order.
+
+    Runs are sorted by their end, so a batch skips all that ended over a pause before its rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str, rule: RunRule, schema: StructType):
         self._rule = rule
-        keys = ["day", *rule.keys, "started_at"]
-        self._table = UpsertTable(spark, path, layout(layout(day=DATE), schema), keys)
+        self._bounds = {"_last": ticks("ended_at"), "_first": ticks("started_at")}
+        bounded = layout(layout(_last=BIGINT, _first=BIGINT), schema)
+        self._table = UpsertTable(spark, path, bounded, [*self._bounds, *rule.keys])
 
     def read(self) -> DataFrame:
         """All runs, including those that a later row may still extend."""
-        return self._table.read().drop("day")
+        return self._table.read().drop(*self._bounds)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge new rows into the stored runs near them, which may grow or join."""
-        # A run is filed under its first day; the rare one that outlasts the next day under null.
-        first_day = date_of("started_at")
-        day = F.when(F.date_diff(date_of("ended_at"), first_day) <= 1, first_day)
-        near = near_days(rows, self._rule.time, batch_id, -2, 1)
-        own_keys = roughly(rows.select(*self._rule.keys))
-        old = self._table.before(batch_id, near | F.isnull("day"), own_keys)
-        merged = self._rule.merge(self._rule.pieces(rows).unionByName(old.drop("day")))
-        self._table.swap(batch_id, old, merged.withColumn("day", day))
+        """Merge new rows into the stored runs within a pause of them, which may grow or join."""
+        pause = self._rule.pause // MICROSECOND
+        spans = _fewer_spans(_hour_spans(rows, self._rule.time)) if batch_id else []
+        near = any_of(
+            (F.col("_last") > first - pause) & (F.col("_first") < last + pause)
+            for first, last in spans
+        )
+        old = self._table.before(batch_id, near, roughly(rows.select(*self._rule.keys)))
+        merged = self._rule.merge(self._rule.pieces(rows).unionByName(old.drop(*self._bounds)))
+        self._table.swap(batch_id, old, merged.withColumns(self._bounds))
+
+
+def ticks(time: ColumnOrName) -> Column:
+    """A time as a number of microseconds. Parquet's statistics prune no zone-less times."""
+    return cell_number(time, MICROSECOND)
+
+
+def time_of(number: str) -> Column:
+    """The time that `ticks` has made a number of."""
+    return moment(datetime.min) + F.lit(MICROSECOND) * F.col(number)
 
 
 def roughly(keys: DataFrame) -> KeyFilter:
@@ -96,21 +127,26 @@ def near_days(rows: DataFrame, time: str, batch_id: int, first: int, last: int)
     return is_on("day", (date.fromordinal(number) for number in sorted(numbers) if number in real))
 
 
-def accumulated(table: UpsertTable, batch_id: int, gains: DataFrame) -> DataFrame:
-    """The new counters of the keys in `gains`: what was stored before the batch, plus the gains."""
-    stored = table.before(batch_id, only=exactly(gains.select(*table.keys)))
+def accumulated(
+    table: UpsertTable, batch_id: int, gains: DataFrame, where: Column | None = None
+) -> DataFrame:
+    """The new counters of the keys in `gains`: what was stored before the batch, plus the gains.
+
+    `where` is a condition on the keys that all gains meet, and that spares reading the others.
+    """
+    stored = table.before(batch_id, where, exactly(gains.select(*table.keys)))
     totals = (F.sum(name).alias(name) for name in table.schema.names if name not in table.keys)
     return gains.unionByName(stored).groupBy(*table.keys).agg(*totals)
 
 
-def _time_spans(keys: DataFrame) -> list[tuple[int, int]]:
-    """A few stretches that hold every `_time`, with the longest idle gaps left between them.
+def _hour_spans(rows: DataFrame, time: str) -> list[tuple[int, int]]:
+    """The first and last `ticks` of each hour in which rows lie. The calendar bounds the list."""
+    bounds = rows.groupBy(window_start(time, HOUR)).agg(ticks(F.min(time)), ticks(F.max(time)))
+    return sorted((first, last) for _, first, last in bounds.collect())
 
-    A batch is mostly the last seconds and a few old copies. It is summed up in one row per hour.
-    """
-    hour = quotient("_time", HOUR // MICROSECOND)
-    bounds = keys.groupBy(hour).agg(F.min("_time"), F.max("_time"))
-    hours = sorted((first, last) for _, first, last in bounds.collect())
+
+def _fewer_spans(hours: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """A few stretches that hold all the spans, with the longest idle gaps left between them."""
     if not hours:
         return []
     gaps = [(earlier[1], later[0]) for earlier, later in pairwise(hours)]

@@ -13,14 +13,15 @@ from footfall.operators.joins import stacked
 from footfall.operators.ordering import SlicedWindow
 from footfall.sources.append_table import AppendTable
 from footfall.sources.schemas import BIGINT, DOUBLE, LOG_POSITION, TABLES, TEXT, TIME, layout
-from footfall.sources.storage import cached, output_folder
+from footfall.sources.storage import cached, checkpointed, output_folder
 from footfall.sources.upsert_table import UpsertTable
 from footfall.streaming.consumer import RECORDS, Consumer
-from footfall.streaming.memory import SeenLedger, accumulated
+from footfall.streaming.memory import SeenLedger, accumulated, ticks
 from footfall.streaming.runner import DRAIN, Pace, await_all, run, stream_table
 
-_MINUTE_AND_TYPE = layout(minute_start=TIME, event_type=TEXT)
+_MINUTE_AND_TYPE = layout(tick=BIGINT, minute_start=TIME, event_type=TEXT)
 _SENDS = layout(_MINUTE_AND_TYPE, sent=BIGINT, failed=BIGINT)
+_TYPE_TOTALS = layout(event_type=TEXT, first_minute=TIME, sent=BIGINT, failed=BIGINT)
 _METRICS = layout(
     _MINUTE_AND_TYPE,
     type_sent=BIGINT,
@@ -52,21 +53,29 @@ def producer_metrics(
 ) -> DataFrame:
     """Keep the collector's running totals and rate per minute in the table `producer_metrics`.
 
-    A receipt that arrives late corrects its own minute and all the totals after it.
+    A receipt that arrives late corrects its own minute and all the totals after it. The minutes
+    before a batch's earliest are not read: each type's total stands in for them.
     """
     folder, name = output_folder(spark, out_dir, "producer-metrics"), "send_receipts"
     seen = SeenLedger(spark, f"{folder}/seen_receipts", TABLES[name], "finished_at")
     sends = UpsertTable(spark, f"{folder}/sends_per_minute", _SENDS, _MINUTE_AND_TYPE.names)
+    totals = UpsertTable(spark, f"{folder}/sends_per_type", _TYPE_TOTALS, ["event_type"])
     metrics = UpsertTable(spark, f"{folder}/producer_metrics", _METRICS, _MINUTE_AND_TYPE.names)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(seen.unseen(batch, batch_id)) as receipts:
-            sends.upsert(batch_id, accumulated(sends, batch_id, sends_per_minute(receipts)))
-            metrics.swap(batch_id, metrics.before(batch_id), running_totals(sends.read()))
+            gains = checkpointed(sends_per_minute(receipts))
+            touched = F.col("tick") >= gains.agg(F.min("tick")).first()[0]
+            stored, so_far = sends.before(batch_id, touched), totals.before(batch_id)
+            taken_back = stored.withColumns({"sent": -F.col("sent"), "failed": -F.col("failed")})
+            earlier = _per_type(stacked(so_far, taken_back))
+            metrics.upsert(batch_id, running_totals(stacked(gains, stored), earlier))
+            sends.upsert(batch_id, accumulated(sends, batch_id, gains, touched))
+            totals.replace(batch_id, _per_type(stacked(so_far, gains)))
             seen.record(receipts, batch_id)
 
     run(stream_table(spark, data_dir, name, pace), update, folder, "producer_metrics", pace)
-    return metrics.read()
+    return metrics.read().drop("tick")
 
 
 @job
@@ -140,16 +149,22 @@ def sends_per_minute(receipts: DataFrame) -> DataFrame:
     """The successful and failed attempts per minute of their answer and event type."""
     failed = F.isnotnull("error_text")
     minute = cell_start("finished_at", MINUTE).alias("minute_start")
-    return receipts.groupBy(minute, "event_type").agg(
-        *named(sent=F.count_if(~failed), failed=F.count_if(failed))
-    )
+    counts = named(sent=F.count_if(~failed), failed=F.count_if(failed))
+    sends = receipts.groupBy(minute, "event_type").agg(*counts)
+    return sends.withColumn("tick", ticks("minute_start"))
+
 
+def running_totals(sends: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The totals from the first minute through each minute of `sends`, and the rate over that time.
 
-def running_totals(sends: DataFrame) -> DataFrame:
-    """The totals from the first minute through each minute, and the rate over that uptime."""
-    first_minute = moment(sends.agg(F.min("minute_start")).first()[0])
-    minutes = sends.groupBy("minute_start").agg(*named(sent=F.sum("sent"), failed=F.sum("failed")))
-    totals = SlicedWindow(minutes, [], ["minute_start"]).running(
+    `earlier` holds each type's `first_minute` and its totals before all minutes of `sends`. They
+    take part as a minute without a time, which sorts first.
+    """
+    sums = named(sent=F.sum("sent"), failed=F.sum("failed"))
+    began = F.min(F.coalesce("first_minute", "minute_start")).alias("first_minute")
+    sends = checkpointed(stacked(sends, earlier).groupBy(*_MINUTE_AND_TYPE.names).agg(*sums, began))
+    first_minute = moment(sends.agg(began).first()[0])
+    totals = SlicedWindow(sends.groupBy("minute_start").agg(*sums), [], ["minute_start"]).running(
         sums={"total_sent": "sent", "total_failed": "failed"}
     )
     of_type = Window.partitionBy("event_type").orderBy("minute_start")
@@ -172,3 +187,11 @@ def count_outcomes(delivered: DataFrame, records: DataFrame, groups: list[Column
         .groupBy(*groups)
         .agg(*named(delivered=deliveries, redelivered=deliveries - F.count(outcome), **counts))
     )
+
+
+def _per_type(parts: DataFrame) -> DataFrame:
+    """Totals per type and sends per minute, added up into totals per type."""
+    began = F.min(F.coalesce("first_minute", "minute_start"))
+    return parts.groupBy("event_type").agg(
+        *named(first_minute=began, sent=F.sum("sent"), failed=F.sum("failed"))
+    )

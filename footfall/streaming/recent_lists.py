@@ -1,24 +1,41 @@
 """Each user's list of most recently handled events."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from itertools import pairwise
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType
 
 from footfall.catalog import job
-from footfall.functions.clock import moment
+from footfall.functions.clock import MICROSECOND
+from footfall.functions.columns import EXACT_JSON, named
 from footfall.operators.joins import stacked
 from footfall.operators.ranking import BY_HANDLING, top_per_group
-from footfall.operators.recent_lists import CAPACITY, LIFETIME, live_lists
-from footfall.sources.event_table import table_clock
+from footfall.operators.recent_lists import CAPACITY, LIFETIME, entry_text
+from footfall.session import ship_with_tasks
 from footfall.sources.schemas import BIGINT, TEXT, TIME, layout
-from footfall.sources.storage import cached, output_folder
+from footfall.sources.storage import Folder, cached, output_folder
 from footfall.sources.upsert_table import UpsertTable
-from footfall.streaming.memory import exactly
+from footfall.streaming.memory import ticks
 from footfall.streaming.runner import DRAIN, Pace, run, stream_table
 
-_HEAD = layout(user_id=TEXT, processed_time=TIME)
-_WRITE = layout(_HEAD, id=BIGINT)
+LIFETIME_TICKS = LIFETIME // MICROSECOND
+
+_KEY = layout(user_id=TEXT, id=BIGINT)
 _EVENT = layout(event_type=TEXT, source=TEXT, event_time=TIME, event_data=TEXT, session_id=TEXT)
-_ENTRY = layout(_WRITE, _EVENT)
+_ENTRY = layout(_KEY, _EVENT, processed_time=TIME)
+_HEAD = layout(head=BIGINT, user_id=TEXT, ids=ArrayType(BIGINT))
+_CHANGE = layout(_HEAD, texts=ArrayType(TEXT), old_head=BIGINT, old_ids=ArrayType(BIGINT))
+_STATE = layout(ticks=ArrayType(BIGINT), ids=ArrayType(BIGINT), texts=ArrayType(TEXT))
+
+# The head of a list that was never written, and the time before the first batch.
+_NEVER = -1
+
+Write = tuple[int, int, str]
 
 
 @job
@@ -29,53 +46,128 @@ def maintain_recent_lists(
     folder = output_folder(spark, out_dir, "recent-lists")
     lists = RecentLists(spark, folder)
     events = stream_table(spark, data_dir, "stored_events", pace).select(*_ENTRY.names)
-    run(events, lists.update, folder, "recent_lists", pace)
+    run(changed_lists(events), lists.update, folder, "recent_lists", pace)
     return lists.read()
 
 
-class RecentLists:
-    """The entries of the live lists, when each list was last written, and all users' last writes.
+def changed_lists(events: DataFrame) -> DataFrame:
+    """A stream with one row for each list that a batch of `events` has changed.
 
-    A write that arrives late can close the pause in which a list seemed to have expired, and so
-    bring back older entries. The last writes, at most one list's worth per user, allow for that.
+    `ids` and `texts` (the events' rows as JSON) are the list, newest first, and `head` is the
+    `ticks` of its last write. `old_ids` and `old_head` say how it stood before.
 
-    Places are not stored, so a batch writes only the entries that come and go. Of the stored
-    entries it reads just the keys, unless it brings some back.
+    Spark's state store keeps each user's last writes, at most one list's worth. It keeps those from
+    before an expiry too, since a late write can close the pause and so bring them back.
+    """
+    ship_with_tasks(__name__)
+    writes = events.select(
+        "user_id", *named(tick=ticks("processed_time"), id="id", text=entry_text(events.columns))
+    )
+    return (
+        writes.mapInArrow(_last_writes, writes.schema)
+        .groupBy("user_id")
+        .applyInPandasWithState(_write, _CHANGE, _STATE, "update", GroupStateTimeout.NoTimeout)
+    )
+
+
+class RecentLists:
+    """The entries of the live lists, and the lists in the order in which they will expire.
+
+    Places are not stored, so a batch writes only the entries that come and go. It reads only the
+    heads of the lists that expire with it.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self._entries = UpsertTable(spark, f"{out_dir}/recent_lists", _ENTRY, _WRITE.names)
-        self._heads = UpsertTable(spark, f"{out_dir}/list_heads", _HEAD, ["user_id"])
-        self._writes = UpsertTable(spark, f"{out_dir}/last_writes", _ENTRY, _WRITE.names)
+        self._entries = UpsertTable(spark, f"{out_dir}/recent_lists", _ENTRY, _KEY.names)
+        self._heads = UpsertTable(spark, f"{out_dir}/list_heads", _HEAD, ["head", "user_id"])
+        self._horizons = Folder(spark, f"{out_dir}/list_heads/_horizons")
 
     def read(self) -> DataFrame:
         """The entries of the live lists, with `list_pos` 1 for the newest."""
         placed = top_per_group(self._entries.read(), ["user_id"], BY_HANDLING, CAPACITY, "list_pos")
         return placed.select("user_id", "list_pos", "id", *_EVENT.names, "processed_time")
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch to its users' lists, and remove the lists that have expired."""
-        heads = self._heads.before(batch_id)
-        now = table_clock(stacked(batch, heads))
-        writers = batch.select("user_id")
-        expired = heads.where(F.col("processed_time") < moment(now) - LIFETIME).select("user_id")
-        old = self._writes.before(batch_id, only=exactly(writers)).select(*_WRITE.names)
-        both = stacked(batch.withColumn("is_new", F.lit(True)), old)
-        with cached(top_per_group(both, ["user_id"], BY_HANDLING, CAPACITY)) as last:
-            self._writes.upsert(batch_id, last.where("is_new"), _without(old, last))
-            with cached(live_lists(last, now)) as alive:
-                self._update_entries(alive, writers.unionByName(expired), batch_id)
-                ended = expired.join(alive, "user_id", "left_anti")
-                self._heads.upsert(batch_id, alive.where(F.col("list_pos") == 1), ended)
-
-    def _update_entries(self, alive: DataFrame, users: DataFrame, batch_id: int) -> None:
-        """Make `alive` the entries of `users`. Its older entries have only their keys."""
-        listed = self._entries.before(batch_id, only=exactly(users)).select(*_WRITE.names)
-        returning = _without(alive.where(F.isnull("is_new")).select(*_WRITE.names), listed)
-        revived = self._writes.before(batch_id, only=exactly(returning))
-        added = stacked(alive.where("is_new"), revived)
-        self._entries.upsert(batch_id, added, _without(listed, alive))
-
-
-def _without(writes: DataFrame, others: DataFrame) -> DataFrame:
-    return writes.join(others, _WRITE.names, "left_anti")
+    def update(self, changed: DataFrame, batch_id: int) -> None:
+        """Store a batch of `changed_lists`, and remove the lists that have expired."""
+        with cached(changed):
+            before, horizon = self._advance(changed, batch_id)
+            listed = F.when(F.col("old_head") >= before, F.col("old_ids")).otherwise(F.array())
+            changed = changed.withColumn("old_ids", listed)
+            alive = changed.where(F.col("head") >= horizon)
+            replaced = changed.where(F.size("old_ids") > 0).select(
+                "user_id", *named(head="old_head", ids="old_ids")
+            )
+            ended = stacked(replaced, self._heads.before(batch_id, _expiring(before, horizon)))
+            gone = _entry_keys(ended).subtract(_entry_keys(alive))
+            self._entries.upsert(batch_id, _added_entries(alive), gone)
+            old_heads = ended.select("head", "user_id").subtract(alive.select("head", "user_id"))
+            self._heads.upsert(batch_id, alive, old_heads)
+
+    def _advance(self, changed: DataFrame, batch_id: int) -> tuple[int, int]:
+        """The oldest head that a live list could have before the batch, and can have after it."""
+        before = self._horizons.read_marker(f"{batch_id - 1}")["head"] if batch_id else _NEVER
+        newest = changed.agg(F.max("head")).first()[0] or _NEVER
+        horizon = max(before, newest - LIFETIME_TICKS)
+        if not self._horizons.exists(f"{batch_id}"):
+            self._horizons.claim(f"{batch_id}")
+            self._horizons.write_marker(f"{batch_id}", {"head": horizon})
+            self._horizons.release(f"{batch_id - 2}")
+        return before, horizon
+
+
+def _expiring(before: int, horizon: int) -> Column:
+    return (F.col("head") >= before) & (F.col("head") < horizon)
+
+
+def _entry_keys(lists: DataFrame) -> DataFrame:
+    return lists.select("user_id", F.explode("ids").alias("id"))
+
+
+def _added_entries(lists: DataFrame) -> DataFrame:
+    texts = F.filter("texts", lambda _, place: ~F.array_contains("old_ids", F.col("ids")[place]))
+    entries = lists.select(F.explode(texts).alias("text"))
+    return entries.select(F.inline(F.array(F.from_json("text", _ENTRY, EXACT_JSON))))
+
+
+def _last_writes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop, ahead of the shuffle, the writes that a list's worth of later ones has pushed out.
+
+    Writes of users who have filled a list are held back until the task's end, so that a user with
+    a third of all rows leaves each task with one list's worth.
+    """
+    held = []
+    for batch in batches:
+        writes = pa.concat_tables([pa.table(batch), *held])
+        keys = writes.select(["user_id", "tick", "id"]).to_pandas()
+        of_user = keys.sort_values(["tick", "id"], ascending=False).groupby("user_id", sort=False)
+        stays = (of_user.cumcount() < CAPACITY).sort_index()
+        is_full = (of_user["id"].transform("size") >= CAPACITY).sort_index()
+        is_busy = is_full & keys["user_id"].isin(keys["user_id"][: batch.num_rows])
+        held = [writes.filter(pa.array(stays & is_busy))]
+        yield from writes.filter(pa.array(stays & ~is_busy)).to_batches()
+    for writes in held:
+        yield from writes.to_batches()
+
+
+def _write(
+    key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    old = writes = list(zip(*state.get)) if state.exists else []
+    for batch in batches:
+        new = zip(*(batch[name].tolist() for name in ("tick", "id", "text")))
+        writes = sorted([*writes, *new], reverse=True)[:CAPACITY]
+    # No chain of late writes can bring back one that is older than a lifetime per place.
+    writes = [write for write in writes if writes[0][0] - write[0] <= CAPACITY * LIFETIME_TICKS]
+    state.update(tuple(map(list, zip(*writes))))
+    before, after = _since_last_expiry(old), _since_last_expiry(writes)
+    if after != before:
+        times, ids, texts = map(list, zip(*after))
+        old_head, old_ids = before[0][0] if before else _NEVER, [write[1] for write in before]
+        change = (times[0], *key, ids, texts, old_head, old_ids)
+        yield pd.DataFrame([change], columns=_CHANGE.names, dtype=object)
+
+
+def _since_last_expiry(writes: list[Write]) -> list[Write]:
+    pauses = (later[0] - earlier[0] for later, earlier in pairwise(writes))
+    ends = (place for place, pause in enumerate(pauses, start=1) if pause > LIFETIME_TICKS)
+    return writes[: next(ends, None)]

@@ -1,23 +1,20 @@
 """One live row of statistics per user."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.functions.clock import date_of
-from footfall.functions.columns import named
+from footfall.functions.clock import DAY, SECOND, date_of
+from footfall.functions.columns import named, quotient
+from footfall.operators.joins import never_broadcast
 from footfall.sources.schemas import BIGINT, DATE, TEXT, TIME, layout
 from footfall.sources.storage import output_folder
 from footfall.sources.upsert_table import UpsertTable
-from footfall.streaming.memory import exactly
-from footfall.streaming.runner import DRAIN, Pace, run, stream_table
+from footfall.streaming.runner import DRAIN, Pace, await_all, start, stream_table, upserting_into
 
 _LATEST = layout(event_time=TIME, id=BIGINT, event_type=TEXT, source=TEXT, session_id=TEXT)
-
-# `day_events` counts the events of `day`, the last date on which one of the user's was processed.
-_STATS = layout(
-    user_id=TEXT, day=DATE, day_events=BIGINT, total_events=BIGINT, first_seen=TIME, latest=_LATEST
-)
+_TOTALS = layout(user_id=TEXT, total_events=BIGINT, first_seen=TIME, latest=_LATEST)
+_DAY_COUNTS = layout(day=DATE, user_id=TEXT, day_events=BIGINT)
 
 
 @job
@@ -26,39 +23,40 @@ def stream_user_realtime_stats(
 ) -> DataFrame:
     """Keep each user's totals, first and last activity and latest event in `user_stats`.
 
-    A batch writes only its own users. Midnight needs no write: a count of an earlier day
-    simply reads as 0.
+    Spark's state store does the counting, so a batch reads no table and writes only its own users.
+    The counts per day of processing go to `user_days`. Midnight needs no write: a user without a
+    row for the new day simply reads as 0.
     """
     folder = output_folder(spark, out_dir, "user-stats")
-    table = UpsertTable(spark, f"{folder}/user_stats", _STATS, ["user_id"])
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        stored = table.before(batch_id, only=exactly(batch.select("user_id")))
-        table.upsert(batch_id, _combined(_per_user_and_day(batch).unionByName(stored)))
-
+    totals = UpsertTable(spark, f"{folder}/user_stats", _TOTALS, ["user_id"])
+    days = UpsertTable(spark, f"{folder}/user_days", _DAY_COUNTS, ["day", "user_id"])
     events = stream_table(spark, data_dir, "stored_events", pace)
-    needed = events.select("user_id", "processed_time", *_LATEST.names)
-    run(needed, update, folder, "user_stats", pace)
-    stats = table.read()
-    is_today = F.col("day") == stats.agg(F.max("day")).first()[0]
-    return stats.select(
-        "user_id",
-        "total_events",
-        *named(
-            today_events=F.when(is_today, F.col("day_events")).otherwise(0),
-            first_seen="first_seen",
-            last_seen="latest.event_time",
-            last_type="latest.event_type",
-            last_source="latest.source",
-            last_session="latest.session_id",
-        ),
+    await_all(
+        start(_running_totals(events), upserting_into(totals), folder, "user_stats", pace),
+        start(_running_days(events), upserting_into(days), folder, "user_days", pace),
+    )
+    today = days.read(F.col("day") == days.read().agg(F.max("day")).first()[0])
+    return (
+        totals.read()
+        .join(never_broadcast(today), "user_id", "left")
+        .select(
+            "user_id",
+            "total_events",
+            *named(
+                today_events=F.zeroifnull("day_events"),
+                first_seen="first_seen",
+                last_seen="latest.event_time",
+                last_type="latest.event_type",
+                last_source="latest.source",
+                last_session="latest.session_id",
+            ),
+        )
     )
 
 
-def _per_user_and_day(events: DataFrame) -> DataFrame:
-    return events.groupBy("user_id", date_of("processed_time").alias("day")).agg(
+def _running_totals(events: DataFrame) -> DataFrame:
+    return events.groupBy("user_id").agg(
         *named(
-            day_events=F.count("*"),
             total_events=F.count("*"),
             first_seen=F.min("event_time"),
             latest=F.max(F.struct(*_LATEST.names)),
@@ -66,18 +64,14 @@ def _per_user_and_day(events: DataFrame) -> DataFrame:
     )
 
 
-def _combined(parts: DataFrame) -> DataFrame:
-    last_day = F.max("day").over(Window.partitionBy("user_id"))
+def _running_days(events: DataFrame) -> DataFrame:
+    """Only the last day's counts are ever shown, so a watermark may forget the days before."""
+    day_number = F.unix_date(date_of("processed_time")).cast("bigint")
+    day = F.date_from_unix_date(quotient(F.unix_seconds("midnight"), DAY // SECOND).cast("int"))
     return (
-        parts.withColumn("day_events", F.when(F.col("day") == last_day, F.col("day_events")))
-        .groupBy("user_id")
-        .agg(
-            *named(
-                day=F.max("day"),
-                day_events=F.sum("day_events"),
-                total_events=F.sum("total_events"),
-                first_seen=F.min("first_seen"),
-                latest=F.max("latest"),
-            )
-        )
+        events.withColumn("midnight", F.timestamp_seconds(day_number * (DAY // SECOND)))
+        .withWatermark("midnight", "1 hour")
+        .groupBy("midnight", "user_id")
+        .count()
+        .select(*named(day=day, user_id="user_id", day_events="count"))
     )
