@@ -32,22 +32,32 @@ class SlicedWindow:
 
     Rows that are equal in `keys` and `order` cannot be cut apart, so `order` should end with a
     unique column. Creating the window counts and samples `rows`, and divided groups are read
-    once more for their summary: checkpoint the rows first if they are costly to compute.
+    once more for their summary: checkpoint the rows first if they are costly to compute. If they
+    are also wide, pass as `outline` a checkpoint of just the columns that the window works with.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        descending: bool = False,
+        outline: DataFrame | None = None,
     ):
-        self.row_count = rows.count()
+        position = F.struct(*keys, *order)
+        placed = (rows if outline is None else outline).withColumn("_position", position)
+        self.row_count = placed.count()
         wanted = max(task_slots(rows.sparkSession), math.ceil(self.row_count / ROWS_PER_SLICE))
         self._slices = min(wanted, MAX_SLICES)
         self._columns = rows.columns
         self._group = _group_of(F.col, keys)
-        placed = rows.withColumn("_position", F.struct(*keys, *order))
         cuts = self._cuts(placed, keys)
-        self._rows = _with_slices(placed, [cut.position for cut in cuts])
+        positions = [cut.position for cut in cuts]
+        self._rows = sliced = _with_slices(placed, positions)
+        if outline is not None:
+            self._rows = _with_slices(rows.withColumn("_position", position), positions)
         divided_groups = sorted({cut.divided_group for cut in cuts} - {None})
-        self._divided = self._rows.where(F.xxhash64(self._group).isin(divided_groups))
+        self._divided = sliced.where(F.xxhash64(self._group).isin(divided_groups))
         forwards, backwards = (F.desc, F.asc) if descending else (F.asc, F.desc)
         self._in_slice = Window.partitionBy(*keys, "_slice").orderBy(*map(forwards, order))
         self._from_end = Window.partitionBy(*keys, "_slice").orderBy(*map(backwards, order))

@@ -10,13 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, cell_number, hour_start, window_start
+from footfall.functions.clock import HOUR, cell_number, date_of, hour_start, is_on, window_start
 from footfall.functions.columns import named, quotient, record
 from footfall.operators.bloom import narrowed_to
 from footfall.operators.joins import lookup_join, never_broadcast, salted_join, spread, stacked
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranking import count_by, total_by
 from footfall.sources.storage import checkpointed
+from footfall.sources.tables import distinct_dates
 
 # At equal times a start sorts before the events and an end after them: both ends are included.
 _START, _EVENT, _END = range(3)
@@ -156,13 +157,14 @@ def _edge_counts(
     )
     hour_totals = rollup.select(*_HOUR_AND_TYPE, "event_count")
     probes = lookup_join(ends, hour_totals, ["hour_start"], RANGE)
+    if time == "event_time" and "event_date" in events.columns:
+        events = events.where(is_on("event_date", distinct_dates(ends, date_of(time))))
     nearby = narrowed_to(
         events.select("event_type", time, "id", window_start(time, HOUR).alias("hour_start")),
         ends.select("hour_start"),
     )
     marks = stacked(
-        nearby.withColumn("_kind", F.lit(_EVENT)),
-        checkpointed(probes.withColumn("id", F.xxhash64(*RANGE))),
+        nearby.withColumn("_kind", F.lit(_EVENT)), probes.withColumn("id", F.xxhash64(*RANGE))
     )
     counted = _with_list_no(marks, _HOUR_AND_TYPE, time).where(F.col("_kind") != _EVENT)
     whole_hour = F.when(start < hour_start(end), F.col("event_count")).otherwise(0)
@@ -201,4 +203,5 @@ def _places(marks: DataFrame) -> DataFrame:
 def _with_list_no(marks: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add `list_no`: the number of events with the same keys up to and including each mark."""
     is_event = (F.col("_kind") == _EVENT).cast("int")
-    return SlicedWindow(marks, keys, [time, "_kind", "id"]).running(sums={"list_no": is_event})
+    in_order = SlicedWindow(checkpointed(marks), keys, [time, "_kind", "id"])
+    return in_order.running(sums={"list_no": is_event})

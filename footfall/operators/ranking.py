@@ -1,5 +1,6 @@
 """Top lists. Every order here is descending, so ties go to the greater value of the next column."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -7,11 +8,15 @@ from pyspark.sql import functions as F
 
 from footfall.arguments import require_positive
 from footfall.functions.columns import ColumnOrName
+from footfall.session import shuffle_partitions
 
 # Newest first by the client's clock, and by the order in which the consumer handled events.
 BY_EVENT_TIME = ("event_time", "id")
 BY_HANDLING = ("processed_time", "id")
 
+# A hot group is ranked in as many shares as keep each near this many rows.
+ROWS_PER_SHARE = 4000
+
 
 def count_by(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The number of rows per key, as `event_count`."""
@@ -49,6 +54,23 @@ def top_per_group(
     return rows.withColumn(rank, place).where(F.col(rank) <= size)
 
 
+def top_per_hot_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, rank: str = "rank"
+) -> DataFrame:
+    """Like `top_per_group`, where one group may have rows in every task.
+
+    The best of all those tasks would still meet in one. If that would be many rows, a middle step
+    first ranks the tasks' rows in shares. The session's shuffle partitions tell the table's scale.
+    """
+    require_positive(size=size)
+    tasks = shuffle_partitions(rows.sparkSession)
+    shares = min(size * tasks // ROWS_PER_SHARE, math.isqrt(64 * tasks))
+    if shares > 1:
+        dealt = rows.withColumn("_share", F.spark_partition_id() % shares)
+        rows = top_per_group(dealt, [*keys, "_share"], order, size, rank).drop("_share")
+    return top_per_group(rows, keys, order, size, rank)
+
+
 def leaders(counts: DataFrame, member: str, size: int) -> DataFrame:
     """The members with the greatest `event_count`, ties by greater text first."""
     return top(counts, ["event_count", member], size)

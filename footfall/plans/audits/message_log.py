@@ -155,7 +155,7 @@ def offset_gaps(events: DataFrame) -> DataFrame:
     Rows of one offset are ordered by processing time, so the two rows that meet at a gap are
     the last handled below it and the first handled above it.
     """
-    placed = events.select(*POSITION, *BY_HANDLING).dropna(subset=list(POSITION))
+    placed = checkpointed(events.select(*POSITION, *BY_HANDLING).dropna(subset=list(POSITION)))
     in_log_order = SlicedWindow(placed, LOG_PARTITION, ["offset_no", *BY_HANDLING])
     neighbours = in_log_order.preceding(F.struct("offset_no", "processed_time"), "below")
     first, last = F.col("below.offset_no") + 1, F.col("offset_no") - 1

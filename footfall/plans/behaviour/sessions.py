@@ -121,7 +121,7 @@ def common_paths(events: DataFrame, size: int) -> DataFrame:
         "session_id", *BY_EVENT_TIME, *named(third_type=canonical_type())
     )
     counts = (
-        SlicedWindow(rows, ["session_id"], BY_EVENT_TIME)
+        SlicedWindow(checkpointed(rows), ["session_id"], BY_EVENT_TIME)
         .preceding("third_type", "second_type", "first_type")
         .dropna(subset="first_type")
         .groupBy(*path)

@@ -10,30 +10,40 @@ from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranking import BY_HANDLING
 from footfall.operators.wire import with_wire_text
 from footfall.sources.event_table import read_events
-from footfall.sources.storage import output_folder
+from footfall.sources.storage import checkpointed, output_folder
+from footfall.sources.topics import NO_KAFKA, Kafka
+
+_LANE = ("topic", "msg_key")
 
 
 @job
 def publish_keyed_by_user(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, kafka: Kafka = NO_KAFKA
 ) -> DataFrame:
     """Write every stored event as a wire message keyed by user, in one JSON folder per topic.
 
     Each file under `keyed_topics` holds a stretch of the order by key and `key_seq`, so reading
     a topic's files in the order of their names gives every user's messages in order, also those
     of a user who fills many files.
+
+    If servers are named, the messages go to Kafka too. A broker keeps only the order of one
+    producer, so each key is sent by a single task, as it is stored by a single log partition.
     """
     messages = keyed_messages(read_events(spark, data_dir))
     path = f"{output_folder(spark, out_dir, 'keyed')}/keyed_topics"
-    in_order = messages.sortWithinPartitions("topic", "msg_key", "key_seq")
+    in_order = messages.sortWithinPartitions(*_LANE, "key_seq")
     in_order.write.mode("overwrite").partitionBy("topic").json(path)
-    return spark.read.schema(messages.schema).json(path).select(*messages.columns)
+    published = spark.read.schema(messages.schema).json(path).select(*messages.columns)
+    if kafka.servers:
+        kafka.write(published.repartition(*_LANE).sortWithinPartitions(*_LANE, "key_seq"))
+    return published
 
 
 def keyed_messages(events: DataFrame, routes: Mapping[str, str] = COMPACT_ROUTES) -> DataFrame:
     """One message per event; `key_seq` numbers those of one topic and user as they were handled."""
     routed = events.withColumns({"topic": topic_of("event_type", routes), "msg_key": "user_id"})
-    numbered = SlicedWindow(routed, ["topic", "msg_key"], BY_HANDLING).numbered("key_seq")
+    outline = checkpointed(routed.select(*_LANE, *BY_HANDLING))
+    numbered = SlicedWindow(routed, _LANE, BY_HANDLING, outline=outline).numbered("key_seq")
     return with_wire_text(numbered, "msg_value").select(
         "id", "topic", "msg_key", "key_seq", "msg_value"
     )

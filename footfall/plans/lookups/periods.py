@@ -17,7 +17,7 @@ from footfall.functions.clock import (
 from footfall.functions.columns import named
 from footfall.functions.text import is_given
 from footfall.operators.bloom import narrowed_to
-from footfall.operators.joins import lookup_join, salted_join
+from footfall.operators.joins import lookup_join, never_broadcast, salted_join, spread
 from footfall.operators.ranges import RANGE, count_in_ranges, hourly_counts, type_counts_in_ranges
 from footfall.plans.lookups.requests import read_requests, row_limit
 from footfall.sources.event_table import read_events
@@ -129,7 +129,12 @@ def answer_period_boards(requests: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _top_of_ranges(asked: DataFrame, counts: DataFrame) -> DataFrame:
-    """Rank each distinct range's types once, and give every request its own number of them."""
+    """Rank each distinct range's types once, and give every request its own number of them.
+
+    Each range is first cut to the greatest limit with which it is asked for.
+    """
+    limits = spread(asked.groupBy(*RANGE).agg(F.max("limit").alias("greatest_limit")), *RANGE)
     by_count = Window.partitionBy(*RANGE).orderBy(F.desc("event_count"), F.desc("event_type"))
     ranked = counts.withColumn("rank", F.row_number().over(by_count))
-    return salted_join(asked, ranked, RANGE, ["request_id"]).where(F.col("rank") <= F.col("limit"))
+    wanted = ranked.join(never_broadcast(limits), list(RANGE)).where("rank <= greatest_limit")
+    return salted_join(asked, wanted, RANGE, ["request_id"]).where(F.col("rank") <= F.col("limit"))
