@@ -39,18 +39,22 @@ def latest_write(counters: DataFrame) -> datetime | None:
     return counters.agg(F.max("last_write")).first()[0]
 
 
+def with_own_expiry(counters: DataFrame) -> DataFrame:
+    """Add the name of each counter's `bucket`, and when that `expires_at` by this counter alone."""
+    name = (
+        F.when(F.col("board") == "hourly", hour_key("bucket_start"))
+        .when(F.col("board") == "daily", day_key("bucket_start"))
+        .otherwise(_OVERALL)
+    )
+    expires_at = F.when(_is_timed(), F.col("last_write") + _lifetime())
+    return counters.withColumns({"bucket": name, "expires_at": expires_at})
+
+
 def unexpired(counters: DataFrame, now: datetime | None) -> DataFrame:
     """The counters that are alive at `now`, with their `bucket` and when it `expires_at`."""
-    bucket = Window.partitionBy("board", "bucket_start")
-    name = F.when(F.col("board") == "hourly", hour_key("bucket_start"))
-    timed = counters.where(_is_timed()).withColumns(
-        {
-            "bucket": name.otherwise(day_key("bucket_start")),
-            "expires_at": F.max("last_write").over(bucket) + _lifetime(),
-        }
-    )
-    overall = counters.where(~_is_timed()).withColumn("bucket", F.lit(_OVERALL))
-    return stacked(overall, timed.where(F.col("expires_at") >= moment(now)))
+    counters, bucket = with_own_expiry(counters), Window.partitionBy("board", "bucket_start")
+    timed = counters.where(_is_timed()).withColumn("expires_at", F.max("expires_at").over(bucket))
+    return stacked(counters.where(~_is_timed()), timed.where(F.col("expires_at") >= moment(now)))
 
 
 def is_past_revival(now: datetime | None) -> Column:

@@ -1,25 +1,25 @@
 """Bringing the serving database and the cache up to date with the event table."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.functions.clock import UNIX_EPOCH, elapsed, moment
-from footfall.functions.columns import ColumnOrName, any_of, column, named
+from footfall.functions.clock import UNIX_EPOCH, moment
+from footfall.functions.columns import any_of, record
 from footfall.operators.bloom import narrowed_to
+from footfall.operators.cache_writes import counter_writes, list_writes
 from footfall.operators.counters import count_boards, latest_write, unexpired
 from footfall.operators.joins import stacked
-from footfall.operators.ranking import BY_HANDLING, top_per_group
-from footfall.operators.recent_lists import CAPACITY, LIFETIME, live_lists
+from footfall.operators.ranking import BY_HANDLING, top_per_hot_group
+from footfall.operators.recent_lists import CAPACITY, LIFETIME, entry_text, live_lists
 from footfall.operators.reports import sections
-from footfall.operators.wire import with_wire_text
 from footfall.sources.event_table import read_events
 from footfall.sources.schemas import STORED_EVENTS, TEXT_LIMITS
 from footfall.sources.serving import DEFAULT_DELIVERY, RECEIPT, Cache, Database, Delivery, Store
 from footfall.sources.storage import checkpointed, output_folder
-from footfall.sources.tables import empty_table, write_report, write_table
+from footfall.sources.tables import empty_table, write_partitioned, write_report, write_table
 
 SERVING_TABLE = "events"
 
@@ -36,6 +36,7 @@ def sync_serving_stores(
 ) -> DataFrame:
     """Send events to the database, and counters and recent lists to the cache.
 
+    This refills stores that have lost their content; `stream_serving_updates` keeps them current.
     With `since`, only what changed from then on is sent. The writes for a store that has no
     URL are only prepared in the outbox. The result counts the writes and their delivery.
     """
@@ -66,8 +67,9 @@ def sync_stores(
     now = latest_write(counters) or UNIX_EPOCH
     outbox = f"{out_dir}/outbox"
     rows = _event_outbox(events.where(F.col("processed_time") >= moment(since)), f"{outbox}/events")
-    boards = write_table(counter_writes(unexpired(counters, now), since), f"{outbox}/counters")
-    lists = write_table(list_writes(events, now, since), f"{outbox}/recent_lists")
+    changed = unexpired(counters, now).where(F.col("last_write") >= moment(since))
+    boards = write_table(counter_writes(changed), f"{outbox}/counters")
+    lists = write_table(list_writes(_changed_lists(events, now, since)), f"{outbox}/recent_lists")
     plan = {
         "events": (rows.where("size = 'fitting'").drop("size"), database),
         "overlong_events": (rows.where("size = 'overlong'"), None),
@@ -83,48 +85,27 @@ def sync_stores(
     return write_report(report, f"{out_dir}/sync_report")
 
 
-def counter_writes(counters: DataFrame, since: datetime) -> DataFrame:
-    """Commands that set each changed counter in its board's sorted set, and the board's expiry."""
-    key = F.concat_ws(":", F.lit("board"), "board", "bucket")
-    expiry = F.when(F.isnotnull("expires_at"), _expiry(key))
-    commands = F.array_compact(F.array(_command("ZADD", key, "event_count", "member"), expiry))
-    return counters.where(F.col("last_write") >= moment(since)).select(
-        *named(key=key, commands=commands)
-    )
+def is_overlong() -> Column:
+    """Whether an event has a text that is too long for its column in the database."""
+    return any_of(F.length(name) > most for name, most in TEXT_LIMITS.items()).eqNullSafe(True)
 
 
-def list_writes(events: DataFrame, now: datetime, since: datetime) -> DataFrame:
-    """Commands that replace each changed, live recent list with its wire events, newest first."""
+def _changed_lists(events: DataFrame, now: datetime, since: datetime) -> DataFrame:
+    """The `texts` of each live recent list that was written to from `since` on."""
     # Only the last day's users have a list, and no entry is older than a day per place in it.
     young = events.where(F.col("processed_time") >= moment(now) - CAPACITY * LIFETIME)
     written_since = F.col("processed_time") >= F.greatest(moment(now) - LIFETIME, moment(since))
     writes = narrowed_to(young, events.where(written_since).select("user_id"))
-    entries = live_lists(top_per_group(writes, ["user_id"], BY_HANDLING, CAPACITY), now)
-    lists = (
-        with_wire_text(entries.where(F.col("expires_at") >= moment(since) + LIFETIME), "text")
+    entries = live_lists(top_per_hot_group(writes, ["user_id"], BY_HANDLING, CAPACITY), now)
+    entry = record(place="list_pos", text=entry_text(STORED_EVENTS.names))
+    return (
+        entries.where(F.col("expires_at") >= moment(since) + LIFETIME)
         .groupBy("user_id", "expires_at")
-        .agg(F.sort_array(F.collect_list(F.struct("list_pos", "text")))["text"].alias("texts"))
+        .agg(F.sort_array(F.collect_list(entry))["text"].alias("texts"))
     )
-    key = F.concat(F.lit("recent:"), "user_id")
-    fill = F.concat(_command("RPUSH", key), "texts")
-    return lists.select(*named(key=key, commands=F.array(_command("DEL", key), fill, _expiry(key))))
 
 
 def _event_outbox(events: DataFrame, path: str) -> DataFrame:
     """Write the events in one pass, parted by whether their `size` is fitting or overlong."""
-    too_long = any_of(F.length(name) > most for name, most in TEXT_LIMITS.items())
-    size = F.when(too_long, "overlong").otherwise("fitting").alias("size")
-    rows = events.select(*STORED_EVENTS.names, size)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("size").parquet(path)
-    return events.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _command(name: str, *arguments: ColumnOrName) -> Column:
-    return F.array(F.lit(name), *(column(argument).cast("string") for argument in arguments))
-
-
-def _expiry(key: Column) -> Column:
-    """An absolute expiry, which sending again cannot prolong. Stored times are taken as UTC."""
-    since_epoch = elapsed(moment(UNIX_EPOCH), "expires_at", timedelta(milliseconds=1))
-    return _command("PEXPIREAT", key, since_epoch)
+    size = F.when(is_overlong(), "overlong").otherwise("fitting").alias("size")
+    return write_partitioned(events.select(*STORED_EVENTS.names, size), path, "size")

@@ -45,6 +45,13 @@ def write_table(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> Data
     return _read_back(rows, path)
 
 
+def write_partitioned(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
+    """Replace a whole table with `rows`, in a folder per value, and return it as read back."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(partition_by).parquet(path)
+    return _read_back(rows, path)
+
+
 def write_report(rows: DataFrame, path: str) -> DataFrame:
     """Replace a short report with `rows` as JSON lines, and return it as read back."""
     rows.hint("rebalance").write.mode("overwrite").options(**EXACT_JSON).json(path)

@@ -5,14 +5,16 @@ from datetime import UTC
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from footfall.operators.cache_writes import cache_contents
 from footfall.plans.serving.sync import sync_serving_stores, sync_stores
 from footfall.session import ship_with_tasks
 from footfall.sources.serving import Cache, Database, Delivery
-from footfall.streaming.boards import maintain_live_boards
-from footfall.streaming.recent_lists import maintain_recent_lists
+from footfall.streaming.serving_updates import stream_serving_updates
 from tests.support import stores
-from tests.support.rows import at, event, events_frame, values
+from tests.support.rows import at, event, events_frame, values, write_tables
 
 QUICK = Delivery(connections=1, batch_size=2, attempts=3, first_pause_seconds=0)
 EVENTS = [
@@ -62,13 +64,10 @@ def test_a_list_is_replaced_in_one_transaction_and_expires_at_a_fixed_time(tmp_p
     ((removal, fill, expiry),) = (
         sent for sent in stores.transactions(tmp_path / "cache") if sent[0][0] == "DEL"
     )
-    assert (removal, fill[:2]) == (["DEL", "recent:ann"], ["RPUSH", "recent:ann"])
-    assert [json.loads(text)["eventData"] for text in fill[2:]] == [{"page": "/"}, None]
-    assert expiry == [
-        "PEXPIREAT",
-        "recent:ann",
-        f"{at(days=1).replace(tzinfo=UTC).timestamp():.0f}000",
-    ]
+    key = "user:ann:recent_events"
+    assert (removal, fill[:2]) == (["DEL", key], ["RPUSH", key])
+    assert [json.loads(text).get("event_data") for text in fill[2:]] == ['{"page": "/"}', None]
+    assert expiry == ["PEXPIREAT", key, f"{at(days=1).replace(tzinfo=UTC).timestamp():.0f}000"]
 
 
 def test_only_what_changed_is_sent_but_counters_are_whole(tmp_path, sync):
@@ -76,23 +75,51 @@ def test_only_what_changed_is_sent_but_counters_are_whole(tmp_path, sync):
     assert [command[1] for command in commands_in(tmp_path / "database")] == [3]
     to_cache = commands_in(tmp_path / "cache")
     assert sorted(command[1:] for command in to_cache if command[0] == "ZADD") == [
-        ["board:daily:2025-03-10", "1", "PAGE_VIEW"],
-        ["board:hourly:2025-03-10-12", "1", "PAGE_VIEW"],
-        ["board:type:all", "3", "PAGE_VIEW"],
-        ["board:user:all", "2", "ann"],
+        ["stats:daily:2025-03-10", "1", "PAGE_VIEW"],
+        ["stats:event_type_count", "3", "PAGE_VIEW"],
+        ["stats:hourly:2025-03-10-12", "1", "PAGE_VIEW"],
+        ["stats:user_event_count", "2", "ann"],
     ]
 
 
-def test_the_outbox_holds_what_the_streams_maintain(spark, tmp_path, awkward_dir):
+def test_a_refill_gives_the_cache_what_the_stream_maintains(spark, tmp_path, awkward_dir):
     sync_serving_stores(spark, awkward_dir, str(tmp_path))
-    counters = values(spark.read.parquet(str(tmp_path / "outbox" / "counters")))
-    assert sorted(commands[0] for _, commands in counters) == sorted(
-        ["ZADD", f"board:{board}:{bucket}", str(count), member]
-        for board, bucket, member, count in values(maintain_live_boards(spark, awkward_dir))
-    )
-    lists = values(spark.read.parquet(str(tmp_path / "outbox" / "recent_lists")))
-    assert [
-        (key.removeprefix("recent:"), place, json.loads(text)["eventType"])
-        for key, commands in lists
-        for place, text in enumerate(commands[1][2:], start=1)
-    ] == values(maintain_recent_lists(spark, awkward_dir), "user_id", "list_pos", "event_type")
+    folders = (str(tmp_path / "outbox" / name) for name in ("counters", "recent_lists"))
+    refilled = cache_contents(spark.read.parquet(*folders).withColumn("batch_id", F.lit(0)))
+    assert values(refilled) == values(stream_serving_updates(spark, awkward_dir))
+
+
+def test_the_stream_sends_only_changes_and_outlasts_an_outage(
+    monkeypatch, spark, tmp_path, data, out
+):
+    ship_with_tasks(stores.__name__)
+
+    def deliver(name, rows, outages=0):
+        def connect(store):
+            return partial(stores.Recorder, tmp_path / f"{name}-{store}", outages)
+
+        monkeypatch.setattr(Database, "at", lambda url, table: Database(connect("database"), table))
+        monkeypatch.setattr(Cache, "at", lambda url: Cache(connect("cache")))
+        write_tables(data, stored_events=rows)
+        urls = {"database": "mysql://db.test/shop", "cache": "redis://cache.test"}
+        return stream_serving_updates(spark, data, out, delivery=QUICK, **urls)
+
+    deliver("first", [*EVENTS, event("cyd", id=5)])
+    with pytest.raises(StreamingQueryException):
+        deliver("failing", [event("ann", "LOGIN", id=6, time=at(minutes=-40))], outages=99)
+    cache = deliver("again", [])
+    assert [command[1] for command in commands_in(tmp_path / "again-database")] == [6]
+    sent = commands_in(tmp_path / "again-cache")
+    assert {command[3] for command in sent if command[0] == "ZADD"} == {"LOGIN", "ann"}
+    assert [command[1] for command in sent if command[0] == "RPUSH"] == ["user:ann:recent_events"]
+    touched = cache.where("cache_key LIKE '%ann%' OR cache_key LIKE '%-11' OR member = 'ann'")
+    assert values(touched) == [
+        ("stats:hourly:2025-03-10-11", "LOGIN", 1, at(days=1, minutes=-30)),
+        ("stats:hourly:2025-03-10-11", "SEARCH", 1, at(days=1, minutes=-30)),
+        ("stats:user_event_count", "ann", 3, None),
+        ("user:ann:recent_events", "2", 2, at(days=1)),
+        ("user:ann:recent_events", "3", 1, at(days=1)),
+        ("user:ann:recent_events", "6", 3, at(days=1)),
+    ]
+    assert values(spark.read.parquet(f"{out}/database/events"), "id") == list(zip([1, 2, 3, 5, 6]))
+    assert values(spark.read.parquet(f"{out}/overlong_events"), "id") == [(4,)]
