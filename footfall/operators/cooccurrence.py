@@ -1,23 +1,35 @@
 """For each item, the items that share the most baskets with it. Exact for baskets of any size.
 
 A narrow basket adds a bounded number of partners to each of its items. A wide one, such as a
-crawler's session, would add the square of its size, and is never expanded that way:
+crawler's session, would add the square of its size, and is never expanded into rows:
 
 * Items that lie in just the same wide baskets are of one *kind*, and are matched as kinds.
-* Each kind leaves out its widest basket when it looks for other kinds. A partner with which it
-  shares only that basket has a count of 1, so just the basket's greatest items can win a tie.
+* Kinds are matched block against block, in arrays. Of each two blocks only every kind's best
+  partners are passed on, and the counts that pairs from narrow baskets ask for.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import named
-from footfall.operators.joins import lookup_join, salted_join, spread, stacked
+from footfall.functions.columns import named, quotient
+from footfall.operators.joins import lookup_join, never_broadcast, salted_join, spread, stacked
+from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranking import top_per_group
+from footfall.session import ship_with_tasks
 from footfall.sources.storage import checkpointed
 
 NARROW_BASKET = 64
 
+# A task holds at most about twice the square of this many counts.
+KINDS_PER_BLOCK = 1024
+
+_BLOCKS = ("block", "partner_block")
+_KINDS = ["kind", "partner_kind"]
+
 
 def top_partners(contents: DataFrame, size: int, narrow: int = NARROW_BASKET) -> DataFrame:
     """The `size` best partners of each item in `contents`, which has rows of `basket` and `item`.
@@ -51,76 +63,96 @@ def _narrow_pairs(contents: DataFrame) -> DataFrame:
 
 
 def _with_wide_baskets(narrow_pairs: DataFrame, wide: DataFrame, size: int) -> DataFrame:
-    """Exact counts for a set of pairs that is sure to hold each item's best."""
+    """Exact counts for a set of pairs that is sure to hold each item's best.
+
+    A partner without a narrow basket in common can win only if it is among the best by wide ones.
+    """
     kinds = checkpointed(_kinds(wide))
-    overlaps = checkpointed(_overlaps(wide, kinds))
-    offers = checkpointed(_best_by_wide_baskets(wide, kinds, overlaps, size + 1))
-    offered = lookup_join(spread(kinds, "item"), offers, ["kind"], ["item"]).drop("kind", "widest")
-    candidates = (
-        stacked(narrow_pairs, offered.where(F.col("item") != F.col("partner")))
+    partners = kinds.select(*named(partner="item", partner_kind="kind"))
+    described = narrow_pairs.join(kinds, "item", "left").join(partners, "partner", "left")
+    described = checkpointed(described.select("item", "partner", "shared", *_KINDS))
+    asked = described.select(*_KINDS).dropna().distinct()
+    members = wide.join(kinds.where("is_greatest"), "item")
+    overlaps = checkpointed(_overlaps(members, asked, size + 1))
+
+    answered = lookup_join(described, overlaps.where("was_asked"), _KINDS, ["item"], "left")
+    greatest = top_per_group(partners, ["partner_kind"], ["partner"], size + 1).drop("rank")
+    rivals = salted_join(overlaps.where("NOT was_asked"), greatest, ["partner_kind"], ["kind"])
+    offers = checkpointed(top_per_group(rivals, ["kind"], ["overlap", "partner"], size + 1))
+    offered = lookup_join(spread(kinds, "item"), offers, ["kind"], ["item"])
+    return (
+        stacked(answered, offered.where("item != partner"))
         .groupBy("item", "partner")
-        .agg(F.zeroifnull(F.sum("shared")).alias("shared"))
-    )
-    described = _attach(_attach(candidates, kinds, ["item"]), _as_partners(kinds), ["partner"])
-    overlapping = _attach(described, overlaps, ["kind", "partner_kind"])
-    return _with_wide_count(overlapping, wide).select(
-        "item", "partner", (F.col("shared") + F.col("wide_count")).alias("shared")
+        .agg(F.max(F.zeroifnull("shared") + F.zeroifnull("overlap")).alias("shared"))
     )
 
 
 def _kinds(wide: DataFrame) -> DataFrame:
-    """Each item's `widest` basket, and its `kind`: a 128-bit hash of its set of wide baskets."""
+    """Each item's `kind`. Kinds are numbered in the order of their greatest items."""
     halves = (F.sum(F.xxhash64(F.lit(seed), "basket").cast("decimal(20,0)")) for seed in (1, 2))
-    return wide.groupBy("item").agg(
-        *named(kind=F.concat_ws(":", *halves), widest=F.max(F.struct("width", "basket"))["basket"])
+    items = checkpointed(wide.groupBy("item").agg(F.concat_ws(":", *halves).alias("baskets")))
+    sets = checkpointed(items.groupBy("baskets").agg(F.max("item").alias("greatest")))
+    numbered = SlicedWindow(sets, [], ["greatest"]).numbered("kind")
+    return salted_join(items, never_broadcast(numbered), ["baskets"], ["item"]).select(
+        "item", "kind", (F.col("item") == F.col("greatest")).alias("is_greatest")
     )
 
 
-def _overlaps(wide: DataFrame, kinds: DataFrame) -> DataFrame:
-    """The wide baskets that a `kind` shares with a `partner_kind`, not counting its own widest."""
-    examples = kinds.groupBy("kind", "widest").agg(F.max("item").alias("item"))
-    members = wide.join(examples, "item")
-    seekers = checkpointed(
-        members.where(F.col("basket") != F.col("widest")).select("basket", "kind")
+def _overlaps(members: DataFrame, asked: DataFrame, size: int) -> DataFrame:
+    """The baskets shared by each pair of kinds that `was_asked` for, and by each kind's best."""
+    ship_with_tasks(__name__)
+    width = KINDS_PER_BLOCK
+    tiles = members.groupBy("basket", quotient("kind", width).alias("block"))
+    tiles = checkpointed(tiles.agg(F.collect_list(F.col("kind") % width).alias("slots")))
+    others = tiles.select("basket", *named(partner_block="block", partner_slots="slots"))
+    meetings = salted_join(tiles, never_broadcast(others), ["basket"], ["block"]).drop("basket")
+    questions = asked.select(
+        *(quotient(kind, width).alias(block) for kind, block in zip(_KINDS, _BLOCKS)),
+        (F.col("kind") % width * width + F.col("partner_kind") % width).alias("asked_cell"),
     )
-    others = members.select("basket", F.col("kind").alias("partner_kind"))
-    met = salted_join(seekers, others, ["basket"], ["kind"])
-    return met.groupBy("kind", "partner_kind").agg(F.count("*").alias("overlap"))
-
-
-def _best_by_wide_baskets(
-    wide: DataFrame, kinds: DataFrame, overlaps: DataFrame, size: int
-) -> DataFrame:
-    """Each kind's best partners if only wide baskets counted; no others can win without help."""
-    widest = kinds.select("kind", "widest").distinct()
-    greatest_of_kind = top_per_group(_as_partners(kinds), ["partner_kind"], ["partner"], size)
-    overlapping = overlaps.join(widest, "kind").join(greatest_of_kind.drop("rank"), "partner_kind")
-    greatest_in_basket = top_per_group(wide, ["basket"], ["item"], size).select(
-        *named(widest="basket", partner="item", wide_count=F.lit(1))
-    )
-    scored = (
-        stacked(
-            _with_wide_count(overlapping, wide),
-            salted_join(widest, greatest_in_basket, ["widest"], ["kind"]),
-        )
-        .groupBy("kind", "partner")
-        .agg(F.max("wide_count").alias("wide_count"))
-    )
-    best = top_per_group(scored, ["kind"], ["wide_count", "partner"], size)
-    return best.select("kind", "partner")
-
-
-def _with_wide_count(pairs: DataFrame, wide: DataFrame) -> DataFrame:
-    """Add `wide_count`: the pair's `overlap`, and 1 if the partner is in the `widest` basket."""
-    present = wide.select(*named(widest="basket", partner="item", in_widest=F.lit(1)))
-    count = F.zeroifnull("overlap") + F.zeroifnull("in_widest")
-    return _attach(pairs, present, ["widest", "partner"]).withColumn("wide_count", count)
-
-
-def _as_partners(kinds: DataFrame) -> DataFrame:
-    return kinds.select(*named(partner="item", partner_kind="kind"))
-
 
-def _attach(pairs: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    """A left join between plain shuffles, whose skewed partitions adaptive execution can split."""
-    return pairs.join(lookup, keys, "left")
+    def match(
+        key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        cells, counts, wanted = _count_cells(rows, width)
+        block, partner_block = (number.as_py() for number in key)
+        choices = {False: _best(cells, counts, width, size), True: np.isin(cells, wanted)}
+        for was_asked, chosen in choices.items():
+            slots, partner_slots = np.divmod(cells[chosen], width)
+            kinds = [block * width + slots, partner_block * width + partner_slots]
+            columns = [*kinds, counts[chosen], np.full(len(slots), was_asked)]
+            yield pa.record_batch(columns, names=[*_KINDS, "overlap", "was_asked"])
+
+    blocks = spread(stacked(meetings, questions), *_BLOCKS).groupBy(*_BLOCKS)
+    schema = "kind bigint, partner_kind bigint, overlap bigint, was_asked boolean"
+    answer = F.when(F.col("was_asked"), F.col("partner_kind"))
+    found = blocks.applyInArrow(match, schema).withColumn("answer", answer)
+    best = top_per_group(found, ["kind", "answer"], ["overlap", "partner_kind"], size)
+    return best.select(*_KINDS, "overlap", "was_asked")
+
+
+def _count_cells(batches: Iterator[pa.RecordBatch], width: int) -> tuple[np.ndarray, ...]:
+    """The cells of two blocks in which baskets meet, how many do, and the cells asked for."""
+    cells = counts = np.zeros(0, np.int64)
+    wanted, fresh, fresh_cells = [], [], 0
+    for batch in batches:
+        wanted.append(batch["asked_cell"].drop_null().to_numpy())
+        for own, other in zip(batch["slots"].drop_null(), batch["partner_slots"].drop_null()):
+            fresh.append(np.add.outer(own.values.to_numpy() * width, other.values).ravel())
+            fresh_cells += len(fresh[-1])
+            if fresh_cells > width**2:
+                (cells, counts), fresh, fresh_cells = _tallied(cells, counts, fresh), [], 0
+    return *_tallied(cells, counts, fresh), np.concatenate(wanted)
+
+
+def _tallied(cells: np.ndarray, counts: np.ndarray, fresh: list) -> tuple[np.ndarray, np.ndarray]:
+    merged, totals = np.unique(np.concatenate([cells, *fresh]), return_counts=True)
+    totals[np.searchsorted(merged, cells)] += counts - 1
+    return merged, totals
+
+
+def _best(cells: np.ndarray, counts: np.ndarray, width: int, size: int) -> np.ndarray:
+    """The places of each row's `size` highest counts; of equal ones, those in the last columns."""
+    rows = cells // width
+    from_end = np.searchsorted(rows, rows, "right") - np.arange(len(rows))
+    return np.lexsort((counts, rows))[from_end <= size]

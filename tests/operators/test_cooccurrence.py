@@ -6,7 +6,9 @@ from itertools import permutations
 
 import pytest
 
+from footfall.operators import cooccurrence
 from footfall.operators.cooccurrence import top_partners
+from tests.support.costs import measured
 from tests.support.rows import table, values
 
 
@@ -26,7 +28,8 @@ def contents_of(spark, baskets):
 
 
 @pytest.mark.parametrize("narrow", [0, 4, 1000])
-def test_the_split_into_narrow_and_wide_baskets_changes_nothing(spark, narrow):
+def test_the_split_into_narrow_and_wide_baskets_changes_nothing(monkeypatch, spark, narrow):
+    monkeypatch.setattr(cooccurrence, "KINDS_PER_BLOCK", 8)
     chance = random.Random(5)
     items = ["", "😀", "～", *(f"i{number}" for number in range(70))]
     widths = [73, 60, 45, 12, 12, 9, 6, 5] + [1, 2, 3, 4] * 15
@@ -43,3 +46,13 @@ def test_two_huge_baskets_are_not_expanded_into_their_billions_of_pairs(spark):
     assert len(found) == 2 * len(items)
     assert found[:2] == [("00000", 1, "00001", 3), ("00000", 2, "49999", 2)]
     assert found[-2:] == [("59999", 1, "59998", 1), ("59999", 2, "59997", 1)]
+
+
+def test_many_overlapping_wide_baskets_never_become_a_table_of_all_pairs(spark):
+    chance, items = random.Random(6), [f"i{number}" for number in range(600)]
+    baskets = [chance.sample(items, 300) for _ in range(20)]
+    with measured(spark) as cost:
+        result = top_partners(contents_of(spark, baskets), 10)
+        found = values(result, "item", "rank", "partner", "shared", "baskets")
+    assert found == from_all_pairs(baskets, 10)
+    assert cost.rows_shuffled < len(items) ** 2 / 3
