@@ -1,7 +1,5 @@
 """Telling crawlers and password guessers from people."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,8 @@ from footfall.catalog import job
 from footfall.functions.boards import TOP_USERS
 from footfall.functions.clock import HOUR, MICROSECOND, SECOND, elapsed, window_start
 from footfall.functions.columns import named
-from footfall.functions.text import canonical_type, is_type
+from footfall.functions.text import canonical_type
+from footfall.operators.joins import never_broadcast, salted_join
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranking import BY_EVENT_TIME, count_by, leaders
 from footfall.sources.event_table import read_events
@@ -17,12 +16,15 @@ from footfall.sources.storage import checkpointed
 
 ABNORMAL_SCORE = 0.6
 
-# Longer gaps lie between visits, and say nothing about a user's pace within one.
-_LONGEST_GAP = timedelta(minutes=30)
-
 # The evidence at which a signal reaches half its strength: gaps seen, or failures in an hour.
 _HALF_EVIDENCE = 5
 
+# The events in one hour at which volume alone reaches half its strength.
+_HALF_FLOOD = 500
+
+# Added to every gap, so that one of zero has a logarithm too.
+_CLOCK_GRAIN_SECONDS = 0.01
+
 
 @job
 def abnormal_user_detection(
@@ -38,15 +40,19 @@ def top_human_users(
 ) -> DataFrame:
     """Rank the most active users, leaving out the crawlers and password guessers."""
     users = score_users(read_events(spark, data_dir), threshold)
-    people = users.where(F.isnull("abnormal_as")).select("user_id", "event_count", "score")
+    is_person = F.isnull("abnormal_as") | (F.col("abnormal_as") == "attacked_account")
+    people = users.where(is_person).select("user_id", "event_count", "score")
     return leaders(people, "user_id", size)
 
 
 def score_users(events: DataFrame, threshold: float = ABNORMAL_SCORE) -> DataFrame:
-    """Each user's habits, `score` and `abnormal_as`: crawler, password_guesser or null.
+    """Each user's habits, `score` and, from the threshold on, what they are `abnormal_as`.
 
-    A crawler is more regular, faster, more monotonous and busier than the median user. That
-    counts only as far as there are enough gaps to show it. A guesser fails many logins in an hour.
+    A `crawler` is more regular, faster, more monotonous and busier than the median user, or keeps
+    time like a clock at any pace, or sends more in an hour than a person could. Timing counts only
+    as far as there are enough gaps to show it. A `password_guesser` fails many logins in an hour,
+    alone or with other ids from one address. An id that is tried from such an address but mostly
+    does other things is an `attacked_account`.
     """
     habits = checkpointed(user_habits(events))
     measures = ("gap_spread", "typical_gap_seconds", "type_entropy", "peak_hour_events")
@@ -56,41 +62,60 @@ def score_users(events: DataFrame, threshold: float = ABNORMAL_SCORE) -> DataFra
     def short_of(value: Column, norm: Column) -> Column:
         return F.greatest(1 - F.try_divide(value, norm), F.lit(0.0))
 
-    def strength(evidence: str) -> Column:
-        return F.col(evidence) / (F.col(evidence) + _HALF_EVIDENCE)
+    def strength(evidence: str, half: int = _HALF_EVIDENCE) -> Column:
+        return F.col(evidence) / (F.col(evidence) + half)
 
     signs = [short_of(F.col(name), F.lit(usual[name])) for name in measures[:-1]]
     signs.append(short_of(F.lit(usual["peak_hour_events"]), F.col("peak_hour_events")))
-    crawling, guessing = strength("gaps") * sum(signs) / len(signs), strength("peak_hour_failures")
-    kind = F.when(crawling >= guessing, "crawler").otherwise("password_guesser")
-    scored = habits.withColumn("score", F.greatest(crawling, guessing))
+    # Even gaps that are purely random have a spread above 1.
+    clockwork = short_of(F.col("gap_spread"), F.lit(1.0))
+    by_timing = strength("gaps") * F.greatest(sum(signs) / len(signs), clockwork)
+    crawling = F.greatest(by_timing, strength("peak_hour_events", _HALF_FLOOD))
+    alone, from_address = strength("peak_hour_failures"), strength("address_failures")
+    is_victim = (alone < threshold) & (2 * F.col("failures") < F.col("event_count"))
+    kind = (
+        F.when(crawling == F.col("score"), "crawler")
+        .when(is_victim, "attacked_account")
+        .otherwise("password_guesser")
+    )
+    scored = habits.withColumn("score", F.greatest(crawling, alone, from_address))
     return scored.withColumn("abnormal_as", F.when(F.col("score") >= threshold, kind))
 
 
 def user_habits(events: DataFrame) -> DataFrame:
-    """Each user's event mix, busiest hour and timing."""
+    """Each user's event mix, busiest hour, timing and failed logins, from one scan of `events`."""
+    kind = canonical_type()
+    address = F.when(kind.isin("LOGIN", "LOGIN_FAILURE"), F.nullif("ip_address", F.lit("")))
+    derived = named(kind=kind, address=address, hour=window_start("event_time", HOUR))
+    rows = checkpointed(events.select("user_id", *BY_EVENT_TIME, *derived))
     count = F.col("event_count")
     entropy = F.log2(F.sum(count)) - F.sum(count * F.log2(count)) / F.sum(count)
     mixes = (
-        count_by(events, "user_id", canonical_type())
+        count_by(rows, "user_id", "kind")
         .groupBy("user_id")
         .agg(*named(event_count=F.sum(count), type_entropy=F.round(entropy, 6)))
     )
     peaks = (
-        events.groupBy("user_id", window_start("event_time", HOUR))
-        .agg(*named(events=F.count("*"), failures=F.count_if(is_type("LOGIN_FAILURE"))))
+        rows.groupBy("user_id", "hour")
+        .agg(*named(events=F.count("*"), failed=F.count_if(F.col("kind") == "LOGIN_FAILURE")))
         .groupBy("user_id")
-        .agg(*named(peak_hour_events=F.max("events"), peak_hour_failures=F.max("failures")))
+        .agg(
+            *named(
+                peak_hour_events=F.max("events"),
+                peak_hour_failures=F.max("failed"),
+                failures=F.sum("failed"),
+            )
+        )
     )
-    return mixes.join(peaks, "user_id").join(_timing(events), "user_id")
+    habits = mixes.join(peaks, "user_id").join(_timing(rows), "user_id")
+    return habits.join(_address_failures(rows), "user_id", "left").fillna({"address_failures": 0})
 
 
-def _timing(events: DataFrame) -> DataFrame:
+def _timing(rows: DataFrame) -> DataFrame:
     """Gaps are compared on a logarithmic scale, where a slow and a fast clock are equally even."""
-    in_order = SlicedWindow(events.select("user_id", *BY_EVENT_TIME), ["user_id"], BY_EVENT_TIME)
-    gap = elapsed("before", "event_time")
-    within_visit = gap.between(1, _LONGEST_GAP // MICROSECOND)
-    log_gap = F.when(within_visit, F.log(gap / (SECOND // MICROSECOND)))
+    in_order = SlicedWindow(rows.select("user_id", *BY_EVENT_TIME), ["user_id"], BY_EVENT_TIME)
+    seconds = elapsed("before", "event_time") / (SECOND // MICROSECOND)
+    log_gap = F.log(seconds + _CLOCK_GRAIN_SECONDS)
     return (
         in_order.preceding("event_time", "before")
         .groupBy("user_id")
@@ -102,3 +127,15 @@ def _timing(events: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def _address_failures(rows: DataFrame) -> DataFrame:
+    """For each user, the worst hour of any address from which one of their logins failed.
+
+    Only failures beyond the successes count, so that the typing errors of a whole office do not.
+    """
+    logins, failed = rows.dropna(subset="address"), F.col("kind") == "LOGIN_FAILURE"
+    surplus = (F.count_if(failed) - F.count_if(~failed)).alias("surplus")
+    hours = logins.groupBy("address", "hour").agg(surplus).where("surplus > 0")
+    tried = salted_join(logins.where(failed), never_broadcast(hours), ["address", "hour"], ["id"])
+    return tried.groupBy("user_id").agg(F.max("surplus").alias("address_failures"))

@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
+from footfall.functions.columns import named
 from footfall.functions.text import canonical_type
 from footfall.operators.bloom import narrowed_to
 from footfall.operators.joins import lookup_join, stacked
@@ -20,8 +21,8 @@ from footfall.sources.tables import write_table
 # The types that went before, nearest first. A context is the first two, one or none of them.
 _BEFORE = ("previous_type", "second_previous_type")
 
-# A context of two types is trusted over its shorter form once it was seen this often.
-MIN_PAIR_SIGHTINGS = 50
+# In the blend with a context of two types, its shorter form weighs as much as so many sightings.
+_SHORTER_FORM_WEIGHT = 50
 
 
 @job
@@ -48,20 +49,29 @@ def next_event_prediction(
 
 
 def learn_transitions(history: DataFrame) -> DataFrame:
-    """A Markov model with back-off: the type that most often followed each `context`."""
+    """An interpolated Markov model: the `next_type` that is likeliest after each `context`.
+
+    What followed two types is blended with what followed the nearer one alone, by their counts.
+    """
     contexts = F.explode(F.array(_context(1), _context(2)))
     continued = _sequences(history).withColumn("context", contexts)
     observed = stacked(
         continued.where(F.isnotnull(F.element_at("context", -1))),
         history.select(_context(0).alias("context"), canonical_type().alias("actual_type")),
     )
-    likeliest = F.max(F.struct("event_count", "actual_type"))["actual_type"]
-    return (
-        count_by(observed, "context", "actual_type")
-        .groupBy("context")
-        .agg(likeliest.alias("next_type"), F.sum("event_count").alias("sightings"))
-        .where((F.size("context") < 2) | (F.col("sightings") >= MIN_PAIR_SIGHTINGS))
-    )
+    counts = checkpointed(count_by(observed, "context", "actual_type"))
+    share = F.col("event_count") / F.sum("event_count").over(Window.partitionBy("context"))
+    short = checkpointed(counts.where(F.size("context") < 2).withColumn("weight", share))
+    pairs = counts.where(F.size("context") == 2).withColumn("shorter", F.slice("context", 1, 1))
+
+    # Of the types that never followed a pair, only the favourite of its shorter form can win.
+    favourites = _likeliest(short).select(*named(shorter="context", actual_type="next_type"))
+    seen_pairs = pairs.select("context", "shorter").distinct()
+    rivals = stacked(pairs, lookup_join(seen_pairs, favourites, ["shorter"], ["context"]))
+    shares = short.select(F.col("context").alias("shorter"), "actual_type", "weight")
+    weighed = lookup_join(rivals, shares, ["shorter", "actual_type"], ["context"])
+    blend = F.zeroifnull("event_count") + _SHORTER_FORM_WEIGHT * F.col("weight")
+    return _likeliest(stacked(short, weighed.withColumn("weight", blend)))
 
 
 def predict_next(events: DataFrame, wanted: Column, model: DataFrame) -> DataFrame:
@@ -81,8 +91,14 @@ def predict_next(events: DataFrame, wanted: Column, model: DataFrame) -> DataFra
     return rows.select(*shown, F.coalesce("after_2", "after_1", commonest).alias("predicted_type"))
 
 
+def _likeliest(weighed: DataFrame) -> DataFrame:
+    best = F.max(F.struct("weight", "actual_type"))["actual_type"]
+    return weighed.groupBy("context").agg(*named(next_type=best, sightings=F.sum("event_count")))
+
+
 def _sequences(events: DataFrame) -> DataFrame:
-    rows = in_sessions(events).withColumn("actual_type", canonical_type())
+    kept = ["session_id", *BY_EVENT_TIME, "processed_time", canonical_type().alias("actual_type")]
+    rows = checkpointed(in_sessions(events).select(*kept))
     return SlicedWindow(rows, ["session_id"], BY_EVENT_TIME).preceding("actual_type", *_BEFORE)
 
 

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.arguments import require_positive
 from footfall.catalog import job
 from footfall.functions.clock import WEEK, calendar_day, date_of
 from footfall.functions.columns import named, record
@@ -29,9 +30,6 @@ FEATURES = (
     *(f"{kind.lower()}_share" for kind in SIGNAL_TYPES),
 )
 
-# The model learns from how users stood one, two and three weeks before the cut.
-TRAINING_WEEKS = 3
-
 _FADING_DAYS = 14
 _SHARE_PRIOR_EVENTS = 5
 _REGULARISATION = 0.01
@@ -48,15 +46,18 @@ def purchase_propensity(
     out_dir: str | None = None,
     cut: datetime | None = None,
     model_path: str | None = None,
+    training_weeks: int = 3,
 ) -> DataFrame:
     """Score each user's chance of a purchase in the week from the cut, beside what happened.
 
     The model is learned from before the cut and saved as `propensity_model`, unless
-    `model_path` names one that was saved earlier.
+    `model_path` names one that was saved earlier. Its labelled examples are all users as they stood
+    at the start of each of the last `training_weeks`; their features come from the whole history.
     """
+    require_positive(training_weeks=training_weeks)
     events = read_events(spark, data_dir)
     cut = cut or default_cut(events)
-    weeks = range(1 if model_path else TRAINING_WEEKS + 1)
+    weeks = range(1 if model_path else training_weeks + 1)
     users = checkpointed(user_features(events, cut, weeks))
     if model_path:
         model = PropensityModel.load(spark, model_path)

@@ -2,30 +2,30 @@
 
 from datetime import datetime
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.arguments import require_positive
 from footfall.catalog import job
 from footfall.functions.columns import named
 from footfall.functions.text import is_type
-from footfall.operators.cooccurrence import top_partners
-from footfall.operators.joins import lookup_join, stacked
+from footfall.operators.joins import never_broadcast, salted_join, spread, stacked
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.payload import having_payload_fields
 from footfall.operators.ranges import fetch
 from footfall.operators.ranking import top_per_group
 from footfall.plans.models.holdout import default_cut, is_history
+from footfall.session import task_slots
 from footfall.sources.event_table import read_events
 from footfall.sources.storage import checkpointed, output_folder
 from footfall.sources.tables import write_table
 
 INTERACTION_TYPES = ("PRODUCT_VIEW", "ADD_TO_CART", "PURCHASE")
+TASTES = 32
 
-# The size of the model: how many nearest neighbours it knows of each product.
-NEIGHBOURS = 20
-
-# Added to a product's visits, so that one chance meeting of rare products counts for little.
-_SHRINKAGE = 10
+# The chart of the most popular products, which fills the lists that the tastes leave short.
+_POPULARITY = -1
 
 
 @job
@@ -35,44 +35,77 @@ def product_recommendations(
     out_dir: str | None = None,
     cut: datetime | None = None,
     size: int = 10,
+    tastes: int = TASTES,
 ) -> DataFrame:
     """Recommend to each user products that they had not touched by the cut, best first."""
     events = read_events(spark, data_dir)
     history = events.where(is_history(cut or default_cut(events)))
     path = f"{output_folder(spark, out_dir, 'recommendations')}/recommendations"
-    return write_table(recommend(history, size), path)
+    return write_table(recommend(history, size, tastes), path)
 
 
-def recommend(history: DataFrame, size: int) -> DataFrame:
-    """Item-based nearest neighbours: a user's products vote for those met in the same visits.
+def recommend(history: DataFrame, size: int, tastes: int = TASTES) -> DataFrame:
+    """Factorise all interactions into `tastes`, and rank products by the taste that suits best.
 
-    The most popular products fill the lists for which there are too few votes.
+    A product scores the greatest, over all tastes, of the user's weight times its own. Within a
+    taste all users then rank products alike, so the exact best are at the top of that taste's
+    chart, and no user is ever compared with the whole catalogue.
     """
+    require_positive(size=size, tastes=tastes)
     interactions = having_payload_fields(history.where(is_type(*INTERACTION_TYPES)), "product_id")
-    visit = F.xxhash64("user_id", "session_id").alias("basket")
-    touched = checkpointed(interactions.select("user_id", visit, *named(item="product_id")))
-    owned = checkpointed(touched.select("user_id", "item").distinct())
-    neighbours = top_partners(touched, NEIGHBOURS).select(
-        "item", "partner", (F.col("shared") / (F.col("baskets") + _SHRINKAGE)).alias("score")
+    owned = checkpointed(interactions.select("user_id", "product_id").distinct())
+    users, products = _numbered(owned, "user_id"), _numbered(owned, "product_id")
+    leanings = users.withColumns({"taste": F.lit(_POPULARITY), "weight": F.lit(0.0)})
+    appeals = products.withColumns({"taste": F.lit(_POPULARITY), "weight": F.lit(0.0)})
+    if not owned.isEmpty():
+        user_factors, product_factors = _factorise(owned, users, products, tastes)
+        leanings = stacked(leanings, _per_taste(users, user_factors))
+        appeals = stacked(appeals, _per_taste(products, product_factors))
+
+    by_appeal = ["weight", "count", "product_id"]
+    charts = SlicedWindow(checkpointed(appeals), ["taste"], by_appeal, descending=True)
+    # So far down a chart, `size` of the products must be new to the user.
+    spans = leanings.select(
+        "user_id",
+        "taste",
+        *named(leaning="weight", first_no=F.lit(1), last_no=F.col("count") + size),
     )
-    votes = lookup_join(owned, checkpointed(neighbours), ["item"], ["user_id"])
+    offers = fetch(spans, charts.numbered("list_no"), ["taste"], block=8)
+    score = F.max(F.col("leaning") * F.col("weight"))
     candidates = (
-        stacked(
-            votes.select("user_id", F.col("partner").alias("item"), "score"),
-            _popular_fill(owned, size),
-            owned.withColumn("is_own", F.lit(True)),
-        )
-        .groupBy("user_id", "item")
-        .agg(*named(score=F.round(F.sum("score"), 9), users=F.max("users"), is_own=F.max("is_own")))
+        stacked(offers, owned.withColumn("is_own", F.lit(True)))
+        .groupBy("user_id", "product_id")
+        .agg(*named(score=score, users=F.max("count"), is_own=F.max("is_own")))
         .where(F.isnull("is_own"))
     )
-    best = top_per_group(candidates, ["user_id"], ["score", "users", "item"], size)
-    return best.select("user_id", "rank", F.col("item").alias("product_id"))
+    best = top_per_group(candidates, ["user_id"], ["score", "users", "product_id"], size)
+    return best.select("user_id", "rank", "product_id")
+
+
+def _numbered(owned: DataFrame, key: str) -> DataFrame:
+    """Each user or product with its `count` of interactions and a number as `id`."""
+    counts = checkpointed(owned.groupBy(key).count())
+    return checkpointed(SlicedWindow(counts, [], [key]).numbered("id"))
+
+
+def _factorise(
+    owned: DataFrame, users: DataFrame, products: DataFrame, tastes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The non-negative factors of implicit ALS (Hu, Koren and Volinsky, ICDM 2008)."""
+    for key, numbers, name in (("user_id", users, "user"), ("product_id", products, "item")):
+        numbers = never_broadcast(numbers.select(key, F.col("id").alias(name)))
+        owned = checkpointed(salted_join(owned, numbers, [key], ["user_id", "product_id"]))
+    ratings = spread(owned.select("user", "item", F.lit(1.0).alias("rating")), "user", "item")
+    learner = ALS(
+        rank=tastes, maxIter=8, regParam=0.2, implicitPrefs=True, alpha=10, nonnegative=True, seed=0
+    )
+    learner.setNumBlocks(task_slots(owned.sparkSession))
+    model = learner.fit(ratings.sortWithinPartitions("user", "item"))
+    return model.userFactors, model.itemFactors
 
 
-def _popular_fill(owned: DataFrame, size: int) -> DataFrame:
-    """For each user enough of the most popular products that `size` of them must be new."""
-    popularity = checkpointed(owned.groupBy("item").agg(F.count("*").alias("users")))
-    chart = SlicedWindow(popularity, [], ["users", "item"], descending=True).numbered("list_no")
-    spans = owned.groupBy("user_id").agg(*named(first_no=F.lit(1), last_no=F.count("*") + size))
-    return fetch(spans, chart, []).select("user_id", "item", "users")
+def _per_taste(numbered: DataFrame, factors: DataFrame) -> DataFrame:
+    weights = numbered.join(never_broadcast(factors), "id").select(
+        *numbered.columns, F.posexplode("features").alias("taste", "weight")
+    )
+    return weights.where("weight > 0")

@@ -17,8 +17,11 @@ from footfall.sources.storage import checkpointed
 
 WEEK_HOURS = 7 * 24
 
-# The weekly pattern is learned from at most this many whole weeks before the cut.
-SEASON_WEEKS = 6
+# All past weeks count, each this much of the one after it.
+FADING = 0.8
+
+# The trend is drawn towards none; the more so, the fewer weeks there are to show one.
+_TREND_RIDGE = 0.5
 
 # A trend fitted to a few weeks is not believed beyond these multiples of their mean.
 _TREND_LIMITS = (0.25, 2.0)
@@ -46,11 +49,16 @@ def forecast_week(events: DataFrame, cut: datetime | None = None) -> DataFrame:
     place = named(week=F.floor(hours / WEEK_HOURS), slot=F.pmod(hours, WEEK_HOURS).cast("int"))
     counts = hourly.where(hours < WEEK_HOURS).select("source", *place, "event_count")
     past = counts.where(F.col("week") < 0)
-    growth, shape = _season(past)
-    weeks = len(growth)
+    first_hour = past.agg(F.min(F.col("week") * WEEK_HOURS + F.col("slot"))).first()[0] or -1
+    growth, shape = _season(past, first_hour)
+
+    # How often each hour of the week has come round, and what those weeks weigh together.
+    rounds = F.floor((F.col("slot") - first_hour) / WEEK_HOURS)
+    weight = F.pow(FADING, -1 - F.col("week"))
+    all_weights = (1 - F.pow(FADING, rounds)) / (1 - FADING)
 
     # Each past count as it would be at the level of the forecast week.
-    scaled = F.col("event_count") * F.get(F.lit(growth), (F.col("week") + weeks).cast("int"))
+    scaled = F.col("event_count") * F.get(F.lit(growth), (F.col("week") + len(growth)).cast("int"))
     slots = F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1)))
     grid = past.select("source").distinct().withColumn("slot", slots)
     seen = (
@@ -60,8 +68,8 @@ def forecast_week(events: DataFrame, cut: datetime | None = None) -> DataFrame:
             *named(
                 in_grid=F.bool_or(F.isnull("week")),
                 actual_count=F.zeroifnull(F.sum(F.when(F.col("week") == 0, F.col("event_count")))),
-                mean=F.zeroifnull(F.sum(scaled)) / weeks,
-                low=F.when(F.count(scaled) == weeks, F.min(scaled)).otherwise(0.0),
+                mean=F.zeroifnull(F.try_divide(F.sum(weight * scaled), all_weights)),
+                low=F.when(F.count(scaled) == rounds, F.min(scaled)).otherwise(0.0),
                 high=F.zeroifnull(F.max(scaled)),
             )
         )
@@ -78,19 +86,27 @@ def forecast_week(events: DataFrame, cut: datetime | None = None) -> DataFrame:
     )
 
 
-def _season(past: DataFrame) -> tuple[list[float], list[float]]:
+def _season(past: DataFrame, first_hour: int) -> tuple[list[float], list[float]]:
     """The growth from each past week to the next one to come, and each hour's share of a week.
 
-    Both come from the hourly totals of the last whole weeks: at most 1008 numbers.
+    Both come from the hourly totals of all sources, whose number the calendar bounds. A first week
+    that began late counts for the part of a week's traffic that it could see.
     """
-    first_hour = past.agg(F.min(F.col("week") * WEEK_HOURS + F.col("slot"))).first()[0] or 0
-    weeks = min(max(-first_hour // WEEK_HOURS, 1), SEASON_WEEKS)
-    totals = np.zeros((weeks, 7, 24))
-    hourly_totals = total_by(past.where(F.col("week") >= -weeks), "week", "slot")
-    for week, slot, count in hourly_totals.collect():
-        totals[week, slot // 24, slot % 24] = count
-    shares = totals / max(totals.sum(), 1)
-    shape = np.outer(shares.sum(axis=(0, 2)), shares.sum(axis=(0, 1)))
-    line = np.polyfit(range(-weeks, 0), weeks * shares.sum(axis=(1, 2)), deg=int(weeks > 2))
-    levels = np.clip(np.polyval(line, range(-weeks, 1)), *_TREND_LIMITS)
-    return (levels[-1] / levels[:-1]).tolist(), shape.ravel().tolist()
+    weeks = np.arange(first_hour // WEEK_HOURS, 0)
+    totals = np.zeros((len(weeks), WEEK_HOURS))
+    for week, slot, count in total_by(past, "week", "slot").collect():
+        totals[week, slot] = count
+    if not totals.any():
+        return [1.0], [0.0] * WEEK_HOURS
+    fading = FADING ** (-1.0 - weeks)
+    observed = np.add.outer(weeks * WEEK_HOURS, range(WEEK_HOURS)) >= first_hour
+    usual = (fading @ totals / np.maximum(fading @ observed, 1)).reshape(7, 24)
+    shape = np.outer(usual.sum(axis=1), usual.sum(axis=0)).ravel() / usual.sum() ** 2
+
+    # A weighted line through the weeks' levels, each of which is its total over its coverage.
+    weights = fading * (observed @ shape)
+    weighted_levels = fading * totals.sum(axis=1) / usual.sum()
+    offsets = np.append(weeks, 0) - np.average(weeks, weights=weights)
+    slope = weighted_levels @ offsets[:-1] / (weights @ offsets[:-1] ** 2 + _TREND_RIDGE)
+    levels = np.clip(weighted_levels.sum() / weights.sum() + slope * offsets, *_TREND_LIMITS)
+    return (levels[-1] / levels[:-1]).tolist(), shape.tolist()

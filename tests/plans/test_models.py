@@ -8,13 +8,21 @@ import pandas as pd
 import pytest
 
 from footfall.plans.models.abnormal_users import abnormal_user_detection, top_human_users
-from footfall.plans.models.next_event import next_event_prediction
+from footfall.plans.models.next_event import learn_transitions, next_event_prediction
 from footfall.plans.models.propensity import purchase_propensity
 from footfall.plans.models.recommendations import INTERACTION_TYPES, product_recommendations
 from footfall.plans.models.segments import SHARES, user_segments
 from footfall.plans.models.traffic import hourly_traffic_forecast
 from tests.support.awkward import awkward_tables
-from tests.support.rows import at, event, payload_field, read_rows, values, write_tables
+from tests.support.rows import (
+    at,
+    event,
+    events_frame,
+    payload_field,
+    read_rows,
+    values,
+    write_tables,
+)
 
 WEEK = timedelta(weeks=1)
 
@@ -117,6 +125,29 @@ def test_every_later_event_that_continues_a_session_is_predicted(spark, awkward_
     assert {row[4] for row in result} <= {row["event_type"].upper() for row in history}
 
 
+def test_a_rare_pair_of_types_counts_by_its_sightings(spark):
+    paths = ["ABC"] * 10 + ["XBD"] * 11 + ["YBC"] + ["BD"] * 2
+    rows = [
+        event(event_type=kind, session_id=f"s{number}")
+        for number, path in enumerate(paths)
+        for kind in path
+    ]
+    model = values(learn_transitions(events_frame(spark, rows)), "context", "next_type")
+    after = {"".join(reversed(context)): kind for context, kind in model}
+    assert (after["B"], after["AB"], after["YB"]) == ("D", "C", "D")
+
+
+def test_the_forecast_learns_from_all_weeks_with_fading_weights(spark, tmp_path):
+    def forecast(weeks_ago):
+        steady = [event(time=at(weeks=-week)) for week in range(13)]
+        rows = steady + [event(time=at(weeks=-weeks_ago), source="rare")]
+        data = write_tables(tmp_path / str(weeks_ago), stored_events=rows)
+        rare = hourly_traffic_forecast(spark, data).where("source = 'rare'")
+        return sum(count for (count,) in values(rare, "forecast_count"))
+
+    assert 0 < forecast(11) < forecast(4)
+
+
 def test_the_forecast_beats_repeating_last_week(spark, large_dir):
     rows = read_rows(large_dir)
     cut, history, _ = split(rows)
@@ -198,7 +229,7 @@ def test_rows_after_the_cut_change_nothing_that_is_learned(
     )
 
 
-def test_a_crawler_and_a_password_guesser_stand_out_from_busy_people(spark, tmp_path):
+def test_machines_and_password_guessers_stand_out_from_busy_people(spark, tmp_path):
     chance = np.random.default_rng(6)
     kinds = ["PAGE_VIEW", "SEARCH", "PRODUCT_VIEW", "BUTTON_CLICK", "LOGIN"]
     rows = [
@@ -208,13 +239,23 @@ def test_a_crawler_and_a_password_guesser_stand_out_from_busy_people(spark, tmp_
     ]
     rows += [event("robot", time=at(seconds=2 * step)) for step in range(700)]
     rows += [event("thief", "login_failure", at(seconds=step**2)) for step in range(20)]
+    rows += [event("burst") for _ in range(900)]
+    rows += [event("clock", kinds[step % 5], at(minutes=31 * step)) for step in range(800)]
+    targets = ["person1", *(f"target{number}" for number in range(300))]
+    rows += [event(user, "LOGIN_FAILURE", ip_address="192.0.2.66") for user in targets]
+    office = ["LOGIN", "LOGIN", "LOGIN_FAILURE"]
+    rows += [event(f"person{n}", office[n % 3], ip_address="192.0.2.8") for n in range(3, 30)]
     rows += [event("brief"), event("brief"), event("brief", time=at(seconds=1))]
     data = write_tables(tmp_path, stored_events=rows)
     scored = values(abnormal_user_detection(spark, data), "user_id", "abnormal_as", "score")
-    assert len(scored) == 33
+    assert len(scored) == 335
     assert all(0 <= score <= 1 for _, _, score in scored)
     assert [row[:2] for row in scored if row[1]] == [
+        ("burst", "crawler"),
+        ("clock", "crawler"),
+        ("person1", "attacked_account"),
         ("robot", "crawler"),
+        *((user, "password_guesser") for user in sorted(targets[1:])),
         ("thief", "password_guesser"),
     ]
     assert values(top_human_users(spark, data, size=1), "user_id", "event_count") == [
