@@ -2,5 +2,4 @@ SELECT
     row_number() OVER (ORDER BY event_time DESC, id DESC)::INTEGER AS row_pos,
     id, user_id, event_type, source, event_time, session_id, device_info, ip_address
 FROM stored_events
-WHERE event_time <= (SELECT max(processed_time) FROM stored_events)
 QUALIFY row_pos <= 20

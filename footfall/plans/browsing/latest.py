@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.operators.ranking import BY_EVENT_TIME, BY_HANDLING, top, top_per_group
+from footfall.functions.clock import date_of, is_on
+from footfall.operators.joins import sized
+from footfall.operators.ranking import BY_EVENT_TIME, BY_HANDLING, top, top_per_hot_group
 from footfall.plans.browsing.filters import ALL_EVENTS, EVENT_VIEW, EventFilter
 from footfall.sources.event_table import read_events
 from footfall.sources.schemas import POSITION
+from footfall.sources.storage import checkpointed
+from footfall.sources.tables import distinct_dates
 
 DEFAULT_USER_EVENTS = 100
-MAX_USER_EVENTS = 1000
 
 
 @job
@@ -20,20 +23,25 @@ def latest_events_per_user(
     limit: int = DEFAULT_USER_EVENTS,
     only: EventFilter = ALL_EVENTS,
 ) -> DataFrame:
-    """List each user's newest events (at most 1000) without their payloads."""
+    """List each user's newest events without their payloads."""
     events = only.apply(read_events(spark, data_dir)).select("id", *EVENT_VIEW)
-    return newest_per(events, ["user_id"], min(limit, MAX_USER_EVENTS))
+    return newest_per(events, ["user_id"], limit)
 
 
 @job
 def latest_events_per_type(
     spark: SparkSession, data_dir: str, limit: int = 20, only: EventFilter = ALL_EVENTS
 ) -> DataFrame:
-    """List the newest events of each event type with their payloads."""
-    events = only.apply(read_events(spark, data_dir)).select(
-        "event_type", "id", "user_id", "source", "event_time", "event_data", "processed_time"
-    )
-    return newest_per(events, ["event_type"], limit)
+    """List the newest events of each event type with their payloads.
+
+    Only types, times and ids are ranked. Payloads are then read just for the winners' dates.
+    """
+    events = only.apply(read_events(spark, data_dir))
+    ranked = newest_per(events.select("event_type", *BY_EVENT_TIME), ["event_type"], limit)
+    winners = checkpointed(ranked.select("id", "row_pos", date_of("event_time").alias("day")))
+    recent = events.where(is_on("event_date", distinct_dates(winners, "day")))
+    shown = ["id", "user_id", "source", "event_time", "event_data", "processed_time"]
+    return recent.join(sized(winners), "id").select("event_type", "row_pos", *shown)
 
 
 @job
@@ -67,5 +75,5 @@ def last_handled_events(
 def newest_per(events: DataFrame, keys: list[str], limit: int) -> DataFrame:
     """The `limit` newest events of each group: the keys, `row_pos` from 1, the other columns."""
     others = [name for name in events.columns if name not in keys]
-    newest = top_per_group(events, keys, BY_EVENT_TIME, limit, "row_pos")
+    newest = top_per_hot_group(events, keys, BY_EVENT_TIME, limit, "row_pos")
     return newest.select(*keys, "row_pos", *others)

@@ -13,12 +13,11 @@ from footfall.functions.columns import named, quotient
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranking import BY_EVENT_TIME, top
 from footfall.plans.browsing.filters import ALL_EVENTS, EVENT_VIEW, EventFilter
-from footfall.sources.event_table import happened_between, read_events, table_clock
+from footfall.sources.event_table import happened_between, read_events
 from footfall.sources.storage import checkpointed, output_folder
 from footfall.sources.tables import write_table
 
 DEFAULT_PAGE_SIZE = 20
-MAX_PAGE_SIZE = 100
 
 # Down to this row a page is cut from a top list; a deeper one needs the rows numbered.
 _SHALLOW_ROWS = 1000
@@ -47,10 +46,9 @@ def events_after_cursor(
 ) -> DataFrame:
     """Show the page that follows a given event, at the same cost however deep it lies.
 
-    Without a cursor it starts at the table's clock, and so skips the events dated in the future.
+    Without a cursor it shows the first page.
     """
-    events = read_events(spark, data_dir)
-    return page_after(only.apply(events), last_time or table_clock(events), last_id, size)
+    return page_after(only.apply(read_events(spark, data_dir)), last_time, last_id, size)
 
 
 @job
@@ -68,33 +66,43 @@ def paged_event_export(
 
 
 def page(events: DataFrame, page_no: int, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """The zero-based page, of at most 100 rows, with `row_pos` and the list's totals."""
+    """The zero-based page with `row_pos` and the list's totals.
+
+    A page without events is one row with the totals and `row_pos` 0.
+    """
     require_positive(size=size)
     if page_no < 0:
         raise ArgumentError(f"Pages are numbered from 0, so there is no page {page_no}.")
-    size = min(size, MAX_PAGE_SIZE)
     skipped, total = page_no * size, events.count()
-    if skipped + size <= _SHALLOW_ROWS:
-        numbered = top(events, BY_EVENT_TIME, skipped + size, "list_no")
-    else:
-        numbered = SlicedWindow(events, [], BY_EVENT_TIME, descending=True).numbered("list_no")
     totals = named(
-        row_pos=(F.col("list_no") - skipped).cast("int"),
         total_elements=F.lit(total).cast("bigint"),
         total_pages=F.lit(math.ceil(total / size)).cast("bigint"),
     )
+    if skipped >= total:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in events.schema)
+        return events.sparkSession.range(1).select(F.lit(0).alias("row_pos"), *totals, *nulls)
+    if skipped + size <= _SHALLOW_ROWS:
+        numbered = top(events, BY_EVENT_TIME, skipped + size, "list_no")
+    else:
+        numbered = SlicedWindow(events, [], BY_EVENT_TIME, descending=True).numbered("list_no")
     on_page = numbered.where(F.col("list_no").between(skipped + 1, skipped + size))
-    return on_page.select(*totals, *events.columns)
+    row_pos = (F.col("list_no") - skipped).cast("int").alias("row_pos")
+    return on_page.select(row_pos, *totals, *events.columns)
 
 
 def page_after(
-    events: DataFrame, last_time: datetime, last_id: int | None, size: int = DEFAULT_PAGE_SIZE
+    events: DataFrame,
+    last_time: datetime | None,
+    last_id: int | None,
+    size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
     """The page that follows the given event or, without an id, that starts at `last_time`."""
+    if last_time is None and last_id is not None:
+        raise ArgumentError("A cursor with last_id needs last_time too.")
     rest = happened_between(events, None, last_time).select("id", *EVENT_VIEW)
     if last_id is not None:
         rest = rest.where((F.col("event_time") < moment(last_time)) | (F.col("id") < last_id))
-    return top(rest, BY_EVENT_TIME, min(size, MAX_PAGE_SIZE), "row_pos")
+    return top(rest, BY_EVENT_TIME, size, "row_pos")
 
 
 def paginate(events: DataFrame, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:

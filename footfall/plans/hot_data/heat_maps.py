@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.grading import DEFAULT_GRADING, Grading, activity_score
-from footfall.operators.ranking import BY_HANDLING, top_per_group
+from footfall.operators.joins import stacked
+from footfall.operators.ranking import BY_HANDLING, top_per_hot_group
 from footfall.plans.browsing.filters import ALL_EVENTS, EventFilter
 from footfall.sources.event_table import read_events
 
@@ -20,21 +21,31 @@ def user_heat_maps(
     only: EventFilter = ALL_EVENTS,
     grading: Grading = DEFAULT_GRADING,
 ) -> DataFrame:
-    """Count the types among each user's last handled events, with an activity score and level."""
-    return heat_maps(only.apply(read_events(spark, data_dir)), last_events, grading)
+    """Count the types among each user's last handled events, with an activity score and level.
 
+    A user who is asked for by name and has no events gets one row with zeros and the lowest level.
+    """
+    events = only.apply(read_events(spark, data_dir)).select("user_id", "event_type", *BY_HANDLING)
+    recent = top_per_hot_group(events, ["user_id"], BY_HANDLING, last_events)
+    if only.user_id is not None:
+        recent = stacked(recent, spark.range(1).select(F.lit(only.user_id).alias("user_id")))
+    return heat_maps(recent, ["user_id"], grading)
 
-def heat_maps(
-    events: DataFrame, last_events: int = HEAT_MAP_EVENTS, grading: Grading = DEFAULT_GRADING
-) -> DataFrame:
-    """One row per user and type. All steps share one shuffle by user."""
-    user = Window.partitionBy("user_id")
+
+def heat_maps(entries: DataFrame, keys: list[str], grading: Grading = DEFAULT_GRADING) -> DataFrame:
+    """One row per list, as `keys` name it, and type among its entries.
+
+    An entry without a type counts for nothing, but sees to it that its list has a row even if it is
+    otherwise empty. That row has the empty text as its type.
+    """
+    whole = Window.partitionBy(*keys)
     return (
-        top_per_group(events, ["user_id"], BY_HANDLING, last_events)
-        .groupBy("user_id", "event_type")
-        .agg(F.count("*").alias("type_count"))
-        .withColumn("recent_events", F.sum("type_count").over(user))
-        .withColumn("distinct_types", F.count("*").over(user))
+        entries.groupBy(*keys, "event_type")
+        .agg(F.count("event_type").alias("type_count"))
+        .withColumn("recent_events", F.sum("type_count").over(whole))
+        .withColumn("distinct_types", F.count("event_type").over(whole))
+        .where("type_count > 0 OR recent_events = 0")
+        .fillna({"event_type": ""})
         .withColumn("activity_score", activity_score("recent_events", "distinct_types"))
         .withColumn("activity_level", grading.activity_level("activity_score"))
     )

@@ -1,10 +1,10 @@
 """Requests for a page of events."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.functions.clock import HOUR, window_start
+from footfall.functions.clock import HOUR, hour_start, window_start
 from footfall.functions.columns import named, quotient
 from footfall.operators.bloom import narrowed_to
 from footfall.operators.joins import lookup_join, stacked
@@ -12,10 +12,13 @@ from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranges import fetch, hourly_counts
 from footfall.operators.ranking import BY_EVENT_TIME, total_by
 from footfall.plans.browsing.filters import EVENT_VIEW
-from footfall.plans.browsing.pages import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE
+from footfall.plans.browsing.pages import DEFAULT_PAGE_SIZE
 from footfall.plans.lookups.requests import asked_types, in_both_lists, read_requests, row_limit
 from footfall.sources.event_table import read_events
 from footfall.sources.storage import checkpointed
+from footfall.sources.tables import read_table
+
+MAX_PAGE_SIZE = 100
 
 _LIST_HOUR = ["type_filter", "hour_start"]
 
@@ -26,13 +29,69 @@ def event_page_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_pages(read_requests(spark, data_dir, "event_page"), read_events(spark, data_dir))
 
 
+@job
+def cursor_page_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the requests for the page that follows a given event, among all or within a type."""
+    requests = read_table(spark, data_dir, "cursor_requests")
+    return answer_cursors(requests, read_events(spark, data_dir))
+
+
 def answer_pages(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per request and event, or a single row with `row_pos` 0 for an empty page.
+    """One row per request and event, or a single row with `row_pos` 0 for an empty page."""
+    skipped = F.zeroifnull("page_no") * _size()
+    asked = requests.select("request_id", asked_types(), *named(size=_size(), skipped=skipped))
+    return _pages(asked.where("size >= 1 AND skipped >= 0"), _list_hours(events), events)
+
+
+def answer_cursors(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per request and event that is older than its cursor, up to the size of a page.
+
+    The cursor need not name a stored event. Without one the page is the first, and half a cursor or
+    a size below 1 gives no rows.
+    """
+    hours = _list_hours(events)
+    asked = requests.select(
+        "request_id", asked_types(), *named(size=_size(), event_time="after_time", id="after_id")
+    ).where("size >= 1")
+    from_top = asked.where("event_time IS NULL AND id IS NULL").withColumn("skipped", F.lit(0))
+    continued = _with_skipped(asked.dropna(subset=list(BY_EVENT_TIME)), hours, events)
+    pages = _pages(checkpointed(stacked(continued, from_top)), hours, events)
+    return pages.where("row_pos > 0").drop("total_elements", "total_pages")
+
+
+def _size() -> Column:
+    return row_limit(DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE)
+
+
+def _list_hours(events: DataFrame) -> DataFrame:
+    return checkpointed(total_by(in_both_lists(hourly_counts(events)), *_LIST_HOUR))
+
+
+def _with_skipped(cursors: DataFrame, hours: DataFrame, events: DataFrame) -> DataFrame:
+    """Count the events from the list's top through each cursor; whole hours by their totals."""
+    hour = hour_start("event_time").alias("hour_start")
+    entered = checkpointed(cursors.select("type_filter", hour).distinct())
+    listed = narrowed_to(in_both_lists(events.select("event_type", *BY_EVENT_TIME, hour)), entered)
+    singles = lookup_join(checkpointed(listed), entered, _LIST_HOUR, ["id"], "left_semi")
+    wholes = hours.join(entered, _LIST_HOUR, "left_anti")
+    marks = stacked(
+        singles.withColumn("event_count", F.lit(1)),
+        wholes.withColumnRenamed("hour_start", "event_time"),
+        cursors,
+    ).select(*cursors.columns, "event_count")
+    # A cursor has no count, so it sorts after the event that it names.
+    order = [*BY_EVENT_TIME, "event_count", "request_id"]
+    newest_first = SlicedWindow(checkpointed(marks), ["type_filter"], order, descending=True)
+    counted = newest_first.running(sums={"skipped": "event_count"})
+    return counted.dropna(subset="request_id").drop("event_count")
+
+
+def _pages(asked: DataFrame, hours: DataFrame, events: DataFrame) -> DataFrame:
+    """The `size` events of each request's list that follow the `skipped` ones.
 
     Hourly counts tell in which hours the pages lie, and only those hours' events are sorted.
     """
-    hours = checkpointed(total_by(in_both_lists(hourly_counts(events)), *_LIST_HOUR))
-    spans = checkpointed(_spans(requests, hours))
+    spans = checkpointed(_spans(asked, hours))
     wanted = checkpointed(_needed_hours(hours, spans))
     timed = events.select("id", *EVENT_VIEW, window_start("event_time", HOUR).alias("hour_start"))
     listed = in_both_lists(narrowed_to(timed, wanted.select("hour_start")))
@@ -56,16 +115,10 @@ def answer_pages(requests: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def _spans(requests: DataFrame, hours: DataFrame) -> DataFrame:
-    """The places of each valid request's page in its list, and the list's totals."""
-    size, total = F.col("size"), F.zeroifnull("event_count")
-    asked = requests.select(
-        "request_id",
-        asked_types(),
-        *named(size=row_limit(DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE), page_no=F.zeroifnull("page_no")),
-    ).where((size >= 1) & (F.col("page_no") >= 0))
+def _spans(asked: DataFrame, hours: DataFrame) -> DataFrame:
+    """The places of each request's page in its list, and the list's totals."""
+    size, skipped, total = F.col("size"), F.col("skipped"), F.zeroifnull("event_count")
     lengths = total_by(hours, "type_filter")
-    skipped = F.col("page_no") * size
     return lookup_join(asked, lengths, ["type_filter"], ["request_id"], "left").select(
         "request_id",
         "type_filter",

@@ -9,12 +9,21 @@ from footfall.operators import recent_lists
 from footfall.operators.bloom import narrowed_to
 from footfall.operators.joins import salted_join, stacked
 from footfall.operators.ranges import RANGE, count_in_ranges, fetch, locate
-from footfall.operators.ranking import BY_EVENT_TIME, BY_HANDLING, count_by, top_per_group, total_by
+from footfall.operators.ranking import (
+    BY_EVENT_TIME,
+    BY_HANDLING,
+    count_by,
+    top_per_group,
+    top_per_hot_group,
+    total_by,
+)
 from footfall.plans.browsing.filters import EVENT_VIEW
-from footfall.plans.browsing.latest import DEFAULT_USER_EVENTS, MAX_USER_EVENTS
+from footfall.plans.browsing.latest import DEFAULT_USER_EVENTS
+from footfall.plans.hot_data.heat_maps import HEAT_MAP_EVENTS, heat_maps
 from footfall.plans.lookups.requests import asked_types, in_both_lists, read_requests, row_limit
 from footfall.sources.event_table import read_events
 
+MAX_USER_EVENTS = 1000
 PREFIX_EVENTS = 3
 DEFAULT_RECENT_EVENTS = 20
 
@@ -56,14 +65,21 @@ def recent_list_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_recent_lists(requests, read_events(spark, data_dir))
 
 
+@job
+def heat_map_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each request for a recent list the heat map of that list as it stood at that moment."""
+    requests = read_requests(spark, data_dir, "recent_events")
+    return answer_heat_maps(requests, read_events(spark, data_dir))
+
+
 def answer_newest_events(requests: DataFrame, events: DataFrame) -> DataFrame:
     """Each list that is asked for is ranked once, however many requests read from it."""
     limit = row_limit(DEFAULT_USER_EVENTS, MAX_USER_EVENTS)
     spans = requests.select(
         "request_id", "user_id", asked_types(), *named(first_no=F.lit(1), last_no=limit)
     )
-    listed = narrowed_to(in_both_lists(events), spans.select(*_USER_LIST))
-    entries = top_per_group(listed, _USER_LIST, BY_EVENT_TIME, MAX_USER_EVENTS, "list_no")
+    listed = narrowed_to(in_both_lists(events.select("id", *EVENT_VIEW)), spans.select(*_USER_LIST))
+    entries = top_per_hot_group(listed, _USER_LIST, BY_EVENT_TIME, MAX_USER_EVENTS, "list_no")
     return fetch(spans, entries, _USER_LIST, block=10).select(
         "request_id", F.col("list_no").alias("row_pos"), "id", *EVENT_VIEW
     )
@@ -139,6 +155,14 @@ def answer_recent_lists(requests: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def answer_heat_maps(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """Every request gets an answer; for an unknown user or an expired list it is all zeros."""
+    keys = ["request_id", "user_id"]
+    entries = answer_recent_lists(requests.withColumn("row_limit", F.lit(HEAT_MAP_EVENTS)), events)
+    maps = heat_maps(stacked(entries, requests.select(*keys)), keys)
+    return maps.select("request_id", "event_type", *maps.drop("request_id", "event_type").columns)
+
+
 def _is_answerable() -> Column:
     proper_range = F.coalesce(F.col("start_time") <= F.col("end_time"), F.lit(False))
     return F.col("user_id").isNotNull() & proper_range

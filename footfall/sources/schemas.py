@@ -92,4 +92,12 @@ TABLES = {
         row_limit=INT,
         page_no=INT,
     ),
+    "cursor_requests": layout(
+        request_id=BIGINT,
+        requested_at=TIME,
+        event_type=TEXT,
+        after_time=TIME,
+        after_id=BIGINT,
+        row_limit=INT,
+    ),
 }

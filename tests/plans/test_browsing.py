@@ -8,7 +8,8 @@ from footfall.plans.browsing.latest import (
     last_handled_events,
     latest_events_per_user,
 )
-from footfall.plans.browsing.pages import event_page, page, page_after
+from footfall.plans.browsing.pages import event_page, events_after_cursor, page, page_after
+from footfall.plans.hot_data.heat_maps import user_heat_maps
 from footfall.plans.statistics.event_types import top_event_types, total_events
 from footfall.sources.event_table import read_events
 from tests.support.awkward import SKIPPED_HOUR, awkward_tables
@@ -53,9 +54,23 @@ def test_filters_and_columns_reach_the_scan(spark, usual_dir):
     assert "ReadSchema: struct<user_id:string,event_type:string>" in plan
 
 
-@pytest.mark.parametrize("page_no", [0, 9, 10, len(IDS) // 100, 500])
+@pytest.mark.parametrize("page_no", [0, 9, 10, len(IDS) // 100])
 def test_shallow_and_deep_pages_are_stretches_of_one_order(spark, awkward_dir, page_no):
-    assert ids_of(event_page(spark, awkward_dir, page_no, size=5000)) == IDS[page_no * 100 :][:100]
+    assert ids_of(event_page(spark, awkward_dir, page_no, size=100)) == IDS[page_no * 100 :][:100]
+
+
+def test_a_page_is_as_large_as_asked_and_has_its_totals_even_past_the_end(spark, awkward_dir):
+    assert ids_of(event_page(spark, awkward_dir, size=5000)) == IDS
+    past_the_end = event_page(spark, awkward_dir, page_no=1, size=5000)
+    assert values(past_the_end) == [(0, len(IDS), 1, *[None] * 8)]
+
+
+def test_cursor_pages_from_the_start_cover_the_whole_table(spark, awkward_dir):
+    seen, cursor = [], ()
+    while rows := sorted(events_after_cursor(spark, awkward_dir, *cursor, size=700).collect()):
+        seen += [row.id for row in rows]
+        cursor = rows[-1].event_time, rows[-1].id
+    assert seen == IDS
 
 
 def test_the_page_after_an_event_continues_among_tied_times(spark, awkward_dir):
@@ -72,9 +87,9 @@ def test_an_impossible_page_is_refused(spark, awkward_dir, page_no, size):
         page(read_events(spark, awkward_dir), page_no, size)
 
 
-def test_a_user_gets_at_most_a_thousand_events(spark, tmp_path):
-    data = write_tables(tmp_path, stored_events=[event() for _ in range(1001)])
-    assert latest_events_per_user(spark, data, limit=5000).count() == 1000
+def test_a_user_gets_as_many_events_as_asked_for(spark, tmp_path):
+    data = write_tables(tmp_path, stored_events=[event() for _ in range(1002)])
+    assert latest_events_per_user(spark, data, limit=1001).count() == 1001
 
 
 def test_test_traffic_is_found_by_its_prefix(spark, tmp_path):
@@ -83,3 +98,10 @@ def test_test_traffic_is_found_by_its_prefix(spark, tmp_path):
     assert ids_of(
         last_handled_events(spark, data, 3, EventFilter(user_prefix="probe-"))
     ) == [1, 2, 3]
+
+
+def test_an_unknown_user_who_is_asked_for_has_an_empty_heat_map(spark, tmp_path):
+    data = write_tables(tmp_path, stored_events=[event()])
+    for user, expected in [("ann", ("PAGE_VIEW", 1, 1, 1, 11.0)), ("bob", ("", 0, 0, 0, 0.0))]:
+        heat_map = user_heat_maps(spark, data, only=EventFilter(user_id=user))
+        assert values(heat_map) == [(user, *expected, "LOW")]

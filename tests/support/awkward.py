@@ -61,6 +61,7 @@ def awkward_tables(seed=0):
         "collect_requests": requests,
         "send_receipts": maker.send_receipts(requests),
         "query_requests": maker.query_requests(),
+        "cursor_requests": maker.cursor_requests(events),
     }
 
 
@@ -271,3 +272,24 @@ class _Maker:
                 }
             )
         return rows
+
+    def cursor_requests(self, events):
+        rows = []
+        for request_id in range(120):
+            seen = self.pick(events)
+            time, id_ = seen["event_time"], seen["id"]
+            beyond = [(datetime(1900, 1, 1), 0), (datetime(2040, 1, 1), 0)]
+            unstored = [(self.time(), id_), (time, -999), *beyond]
+            cursors = [(time, id_)] * 6 + unstored + [(time, None), (None, id_)]
+            after_time, after_id = self.hot((None, None), cursors)
+            rows.append(
+                {
+                    "request_id": request_id,
+                    "requested_at": self.time(),
+                    "event_type": self.hot(None, [seen["event_type"]] * 9 + ["NOTHING", *TYPES]),
+                    "after_time": after_time,
+                    "after_id": after_id,
+                    "row_limit": self.pick(LIMITS),
+                }
+            )
+        return rows
