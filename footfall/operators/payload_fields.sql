@@ -7,7 +7,7 @@ payloads AS (
             (key, json_extract_string(doc, '$.' || key))
             FOR key IN [
                 'page', 'referrer', 'element', 'position', 'query', 'results', 'product_id',
-                'amount', 'notice_id'
+                'amount', 'notice_id', 'duration', 'action'
             ]
             IF json_type(doc, '$.' || key) NOT IN ('OBJECT', 'ARRAY', 'NULL')
         ]) AS field

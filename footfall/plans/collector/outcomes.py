@@ -1,14 +1,15 @@
-"""The answer that each batch call to the collector has earned."""
+"""The answer that each call to the collector has earned."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions import strict_json
 from footfall.functions.columns import named
 from footfall.functions.routing import is_critical
+from footfall.operators import wire
 from footfall.operators.joins import never_broadcast
 from footfall.sources.tables import read_table
 
@@ -24,6 +25,48 @@ def batch_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def single_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the collector's answer to each call that carried a single event."""
+    return single_outcomes(
+        read_table(spark, data_dir, "collect_requests"),
+        read_table(spark, data_dir, "send_receipts"),
+    )
+
+
+def single_outcomes(
+    requests: DataFrame, receipts: DataFrame, timeout: timedelta = CONFIRMATION_TIMEOUT
+) -> DataFrame:
+    """Each call's `status`: UNREADABLE, INVALID or ACCEPTED, unless its caller waits for more.
+
+    A critical event at /collect is CONFIRMED if the broker confirmed an attempt within `timeout`,
+    and is DELIVERY_FAILED otherwise.
+    """
+    calls = requests.where(F.col("endpoint").isin("/collect", "/api/events"))
+    is_awaited = (F.col("endpoint") == "/collect") & is_critical("event_type")
+    at_once = (
+        F.when(~F.col("well_formed"), "UNREADABLE")
+        .when(~wire.is_acceptable(), "INVALID")
+        .when(~is_awaited, "ACCEPTED")
+    )
+    sent_type = F.when(F.col("well_formed"), F.col("event_type"))
+    judged = wire.decode_messages(calls, "body").select(
+        "request_id", "endpoint", *named(event_type=sent_type, at_once=at_once)
+    )
+    confirmations = (
+        receipts.where((F.col("event_pos") == 0) & _confirms(timeout))
+        .groupBy("request_id")
+        .agg(F.min("finished_at").alias("earliest"))
+    )
+    delivery = F.when(F.isnull("earliest"), "DELIVERY_FAILED").otherwise("CONFIRMED")
+    answer = named(
+        status=F.coalesce("at_once", delivery),
+        confirmed_at=F.when(F.isnull("at_once"), F.col("earliest")),
+    )
+    answered = judged.distinct().join(never_broadcast(confirmations), "request_id", "left")
+    return answered.select("request_id", "endpoint", "event_type", *answer)
+
+
 def batch_outcomes(
     requests: DataFrame, receipts: DataFrame, timeout: timedelta = CONFIRMATION_TIMEOUT
 ) -> DataFrame:
@@ -43,7 +86,7 @@ def batch_outcomes(
         )
         .withColumn("critical", is_critical(F.try_variant_get("element", "$.eventType", "string")))
     )
-    in_time = F.col("error_text").isNull() & (F.col("finished_at") <= F.col("sent_at") + timeout)
+    in_time = _confirms(timeout)
     sends = receipts.groupBy("request_id", "event_pos").agg(F.bool_or(in_time).alias("confirmed"))
     succeeded = F.when(F.col("critical"), F.col("confirmed")).otherwise(F.isnotnull("confirmed"))
     counts = (
@@ -63,3 +106,7 @@ def batch_outcomes(
         .otherwise("PARTIAL")
     )
     return counts.withColumn("status", status).drop("readable")
+
+
+def _confirms(timeout: timedelta) -> Column:
+    return F.col("error_text").isNull() & (F.col("finished_at") <= F.col("sent_at") + timeout)

@@ -2,10 +2,12 @@
 
 import json
 from collections import defaultdict
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from footfall.functions.grading import Grading
 from footfall.functions.routing import COMPACT_ROUTES
@@ -19,14 +21,17 @@ from footfall.plans.hot_data.analysis import TopTypesSnapshot, hot_data_analysis
 from footfall.plans.hot_data.history import scheduled_hot_data_runs
 from footfall.plans.maintenance.deduplication import deduplicate_event_table
 from footfall.plans.maintenance.migration import migrate_legacy_events
-from footfall.plans.statistics.daily_stats import daily_stats_upsert
+from footfall.plans.maintenance.repair import repair_event_table_from_log
+from footfall.plans.maintenance.typed_payloads import typed_payload_tables
 from footfall.plans.statistics.rollups import rebuild_time_rollups
 from footfall.sources.event_table import read_events
 from footfall.sources.storage import Folder
+from footfall.sources.topics import Kafka
 from footfall.streaming.collector import collect_and_publish
 from footfall.streaming.consumer import consume_to_event_table
+from footfall.streaming.daily_stats import daily_stats_upsert
 from tests.support.awkward import awkward_tables
-from tests.support.faults import Crash, crash_in
+from tests.support.faults import crash_in
 from tests.support.rows import at, data_files, event, log_record, values, wire, write_tables
 
 
@@ -60,6 +65,18 @@ def test_keyed_messages_hold_the_events_in_each_users_order(spark, awkward_dir,
     assert published == expected
 
 
+def test_kafka_gets_each_users_messages_from_one_task_in_order(monkeypatch, spark, awkward_dir):
+    tasks = []
+    monkeypatch.setattr(Kafka, "write", lambda _, rows: tasks.extend(rows.rdd.glom().collect()))
+    published = publish_keyed_by_user(spark, awkward_dir, kafka=Kafka("broker:9092"))
+    assert sum(map(len, tasks)) == published.count()
+    for messages in tasks:
+        sent = defaultdict(int)
+        for message in messages:
+            sent[message.topic, message.msg_key] += 1
+            assert message.key_seq == sent[message.topic, message.msg_key]
+
+
 def test_each_file_of_the_export_holds_one_stretch_of_pages(spark, awkward_dir, out):
     paged_event_export(spark, awkward_dir, out)
     stretches = sorted(pq.read_table(path)["page_no"].to_pylist() for path in data_files(out))
@@ -132,7 +149,8 @@ def test_daily_stats_take_each_event_once_despite_a_crash(
     daily_stats_upsert(spark, data, out)
     untouched = data_files(f"{out}/daily_stats/stat_date=2025-03-11")
     write_tables(data, stored_events=[event(processed_time=at(days=6)), event(time=at(days=6))])
-    with crash_in(Folder, "write_marker", markers_before_the_crash), pytest.raises(Crash):
+    crash = crash_in(Folder, "write_marker", markers_before_the_crash)
+    with crash, pytest.raises(StreamingQueryException, match="Crash"):
         daily_stats_upsert(spark, data, out)
     merged = values(
         daily_stats_upsert(spark, data, out),
@@ -153,6 +171,92 @@ def test_daily_stats_take_each_event_once_despite_a_crash(
     assert data_files(out) == written
 
 
+def test_daily_stats_count_a_later_file_whatever_its_processing_times(spark, data, out):
+    daily_stats_upsert(spark, write_tables(data, stored_events=[event()]), out)
+    write_tables(data, stored_events=[event(), event(processed_time=at(days=-9))])
+    for _ in range(2):
+        result = daily_stats_upsert(spark, data, out)
+        assert values(result, "event_count", "previous_count", "last_action") == [(3, 1, "updated")]
+
+
+def test_a_repair_moves_and_restores_rows_and_a_second_does_nothing(spark, tmp_path, data, out):
+    records = [
+        log_record(0, wire()),
+        log_record(1, wire()),
+        log_record(2, wire(userId="bob", eventTime=None)),
+        log_record(3, wire(userId="cyd", eventTime=None, eventData={"a": 1})),
+        log_record(4, wire(userId=" ")),
+        log_record(5, wire(), logged_at=at(seconds=2, microseconds=1)),
+    ]
+    handled = {"processed_time": at(seconds=2), "topic": "other", "partition_no": 0}
+    rows = [
+        event(id=1, offset_no=0, **handled),
+        event(id=2, offset_no=3, **handled),
+        event("bob", id=3, time=at(days=-1), processed_time=at(seconds=2)),
+        event(id=4, session_id="other", offset_no=9, **handled),
+        event(id=5, processed_time=at(seconds=1)),
+    ]
+    write_tables(data, stored_events=rows, topic_records=records * 2)
+    repaired = repair_event_table_from_log(spark, data, out)
+    assert values(repaired, "stored_id", "action", "offset_no") == [
+        (None, "restored", 3),
+        (1, "kept", 0),
+        (2, "moved", 1),
+        (3, "moved", 2),
+        (4, "kept", 9),
+        (5, "kept", None),
+    ]
+    assert values(spark.read.parquet(f"{out}/repairs")) == [
+        (2, "moved", ("other", 0, 3), ("other", 0, 1)),
+        (3, "moved", (None, None, None), ("other", 0, 2)),
+        (6, "restored", None, ("other", 0, 3)),
+    ]
+    restored = read_events(spark, out).where("id = 6")
+    assert values(restored, "event_time", "event_data") == [(at(seconds=2), '{"a":1}')]
+    write_tables(out, topic_records=records)
+    again = repair_event_table_from_log(spark, out, str(tmp_path / "again"))
+    assert values(again, "action") == [("kept",)] * 6
+
+
+def test_typed_tables_hold_their_familys_fields_and_set_bad_values_aside(spark, data, out):
+    payloads = [
+        ("page_view", '{"page": 7, "duration": "-012", "amount": "x"}'),
+        ("PAGE_VIEW", '{"duration": 1.0}'),
+        ("LINK_CLICK", '{"position": "-5,999999999"}'),
+        ("CLICK", '{"position": "1, 2"}'),
+        ("SEARCH", '{"results": 1234567890}'),
+        ("PURCHASE", '{"amount": -2.675}'),
+        ("PURCHASE", f'{{"amount": "999999999.994{"9" * 50}"}}'),
+        ("PURCHASE", '{"amount": 1e2}'),
+        ("PURCHASE ", '{"action": true, "amount": 1}'),
+        ("SEARCH", '{"results": "cut'),
+    ]
+    rows = [event("ann", kind, id=n, event_data=text) for n, (kind, text) in enumerate(payloads)]
+    typed_payload_tables(spark, write_tables(data, stored_events=rows), out)
+    typed = typed_payload_tables(spark, data, out).drop("user_id", "event_time")
+    assert [[value for value in row[1:] if value is not None] for row in values(typed)] == [
+        ["pageview", "7", -12, 0],
+        ["pageview", 1],
+        ["click", -5, 999_999_999, 0],
+        ["click", 1],
+        ["search", 1],
+        ["purchase", Decimal("-2.68"), 0],
+        ["purchase", Decimal("999999999.99"), 0],
+        ["purchase", 1],
+        ["other", "true", 0],
+        ["search", 0],
+    ]
+    assert values(spark.read.parquet(f"{out}/unconverted_values")) == [
+        (1, "duration", "1.0"),
+        (3, "position", "1, 2"),
+        (4, "results", "1234567890"),
+        (7, "amount", "1e2"),
+    ]
+    clicks = spark.read.parquet(f"{out}/click_events")
+    assert {"session_id", "element", "x", "y"} < set(clicks.columns)
+    assert (clicks.count(), "page" in clicks.columns) == (2, False)
+
+
 def test_a_second_deduplication_removes_nothing(spark, tmp_path, awkward_dir, out):
     kept = {id_ for (id_,) in values(deduplicate_event_table(spark, awkward_dir, out), "id")}
     removed = dict(values(spark.read.parquet(f"{out}/removed_copies")))
