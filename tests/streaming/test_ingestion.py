@@ -5,11 +5,19 @@ import os
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from footfall.operators.intake import committed_offsets
+from footfall.plans.behaviour.engagement import search_term_report
+from footfall.plans.collector.keyed_publisher import publish_keyed_by_user
+from footfall.plans.collector.outcomes import batch_request_outcomes
+from footfall.plans.collector.validation import strict_validation_errors
+from footfall.plans.maintenance.deduplication import deduplicate_event_table
 from footfall.plans.statistics.event_types import total_events
 from footfall.sources.append_table import AppendTable
 from footfall.sources.event_table import read_events
@@ -24,8 +32,9 @@ from footfall.streaming.consumer import Consumer, consume_to_event_table, resume
 from footfall.streaming.end_to_end import collect_store_query_end_to_end
 from footfall.streaming.memory import SeenLedger
 from footfall.streaming.monitoring import stream_progress_monitor
-from footfall.streaming.runner import Pace, stream_table
-from tests.support.faults import crash_in
+from footfall.streaming.runner import Pace, await_all, start, stream_table
+from tests.support.corruption import FRAGILE_PAYLOADS
+from tests.support.faults import Crash, crash_in
 from tests.support.rows import (
     at,
     data_files,
@@ -70,6 +79,46 @@ def test_the_collector_publishes_once_and_keeps_its_rejects(spark, tmp_path, dat
     ]
 
 
+def test_extreme_payloads_pass_from_request_to_table_and_topic_unchanged(spark, data, out):
+    sent = json.dumps(wire(eventType="SEARCH", eventData="@"))
+    body = ",".join(sent.replace('"@"', payload) for payload in ["null", *FRAGILE_PAYLOADS])
+    batch = request(1, f"[{body}]", "/collect/batch")
+    write_tables(data, collect_requests=[batch], send_receipts=[])
+    collect_store_query_end_to_end(spark, data, out)
+    stored = values(read_events(spark, out), "event_data")
+    assert stored == [(None,), *sorted(zip(FRAGILE_PAYLOADS))]
+    messages = "".join(text for (text,) in values(publish_keyed_by_user(spark, out), "msg_value"))
+    assert all(payload in messages for payload in FRAGILE_PAYLOADS)
+    assert values(search_term_report(spark, out), "term") == [("deep",)]
+    assert values(batch_request_outcomes(spark, data), "total_events", "status") == [(9, "PARTIAL")]
+    assert strict_validation_errors(spark, data).isEmpty()
+
+
+def test_consuming_into_a_deduplicated_table_stores_no_record_again(spark, tmp_path, data, out):
+    write_tables(data, topic_records=[log_record(offset, wire()) for offset in (0, 1, 3)])
+    consume_to_event_table(spark, data, out)
+    compacted = str(tmp_path / "compacted")
+    deduplicate_event_table(spark, out, compacted)
+    write_tables(data, topic_records=[log_record(offset, wire()) for offset in (2, 4)])
+    stored = consume_to_event_table(spark, data, compacted)
+    assert values(stored, "offset_no") == [(0,), (1,), (2,), (3,), (4,)]
+
+
+def test_the_failure_of_any_following_stream_ends_them_all(spark, data, out):
+    def fail(batch, batch_id):
+        raise Crash
+
+    pace = Pace(follow=True, flush_seconds=1)
+    events = stream_table(spark, write_tables(data, stored_events=[event()]), "stored_events", pace)
+    healthy = start(events, lambda batch, batch_id: None, out, "healthy", pace)
+    watchdog = threading.Timer(60, healthy.stop)
+    watchdog.start()
+    with pytest.raises(StreamingQueryException):
+        await_all(healthy, start(events, fail, out, "failing", pace))
+    assert watchdog.is_alive() and not healthy.isActive
+    watchdog.cancel()
+
+
 def test_json_files_are_collected_once_however_old_they_are(spark, tmp_path, data, out):
     drop = tmp_path / "drop"
     drop.mkdir()
@@ -174,6 +223,40 @@ def test_a_stalled_ordinary_lane_does_not_hold_up_confirmations(monkeypatch, spa
     assert values(lanes.result(), "event_pos", "lane") == [(0, "ordinary"), (1, "confirmed")]
 
 
+def test_confirmations_overtake_the_ordinary_lanes_queued_tasks(monkeypatch, spark, data, out):
+    write_tables(data, collect_requests=[request(1, wire(eventType="CHECKOUT"))])
+    context, write, slow_job_over = spark.sparkContext, Lane.write, threading.Event()
+
+    def queueing(lane, batch, batch_id):
+        if lane.name == "confirmed":
+            wait_until(lambda: context.statusTracker().getJobIdsForGroup("slow"))
+            return write(lane, batch, batch_id)
+        write(lane, batch, batch_id)
+        context.setJobGroup("slow", "two minutes of tasks for every slot", interruptOnCancel=True)
+        nap = F.reflect(F.lit("java.lang.Thread"), F.lit("sleep"), F.col("id") % 2 + 200)
+        tasks = 600 * os.cpu_count()
+        with suppress(Py4JJavaError):
+            spark.range(tasks, numPartitions=tasks).select(nap).collect()
+        slow_job_over.set()
+
+    monkeypatch.setattr(Lane, "write", queueing)
+    with ThreadPoolExecutor(1) as pool:
+        lanes = pool.submit(stream_critical_event_lane, spark, data, out)
+        try:
+            wait_until(lambda: ConfirmedLane(spark, out).confirmations.note(0) is not None, 60)
+            assert not slow_job_over.is_set()
+        finally:
+            context.cancelJobGroup("slow")
+    assert values(lanes.result(), "lane") == [("confirmed",)]
+
+
+def test_each_lane_can_run_alone(spark, data, out):
+    write_tables(data, collect_requests=[request(1, [wire(), wire(eventType="CHECKOUT")])])
+    for lane, expected in [("ordinary", [(0,)]), ("confirmed", [(0,), (1,)])]:
+        result = stream_critical_event_lane(spark, data, out, lane=lane)
+        assert values(result, "event_pos") == expected
+
+
 def test_nothing_is_confirmed_that_was_not_written(spark, data, out):
     write_tables(data, collect_requests=[request(1, wire(eventType="PURCHASE"))])
     lane = ConfirmedLane(spark, out)

@@ -1,5 +1,6 @@
 """Streams end with the same result however their input is ordered, cut and interrupted."""
 
+import inspect
 import random
 
 import pytest
@@ -13,7 +14,7 @@ from tests.support.rows import forget_last_batch, write_tables
 STREAMS = {
     name: function
     for name, function in all_jobs().items()
-    if function.__module__.startswith("footfall.streaming") and defining_sql(function)
+    if "pace" in inspect.signature(function).parameters and defining_sql(function)
 }
 PARTS = 3
 

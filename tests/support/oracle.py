@@ -14,12 +14,10 @@ from footfall.sources.schemas import TABLES
 def run_sql(sql, data_dir):
     """The column names and rows of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name, schema in TABLES.items():
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "**" / "*.parquet" if path.is_dir() else path
-                columns = ", ".join(schema.names)
-                connection.execute(f"CREATE VIEW {name} AS SELECT {columns} FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "**" / "*.parquet" if path.is_dir() else path
+            columns = ", ".join(TABLES[path.stem].names) if path.stem in TABLES else "*"
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT {columns} FROM '{files}'")
         result = connection.execute(sql)
         return [entry[0] for entry in result.description], result.fetchall()
 

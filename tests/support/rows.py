@@ -72,6 +72,23 @@ def log_record(offset_no, value, **columns):
     }
 
 
+def receipt(request_id, event_pos=0, seconds=0, sent_at=NOON, **columns):
+    """A row of `send_receipts` for an attempt that was answered after so many seconds."""
+    return {
+        "request_id": request_id,
+        "event_pos": event_pos,
+        "event_type": "PAGE_VIEW",
+        "sent_at": sent_at,
+        "finished_at": sent_at + timedelta(seconds=seconds),
+        **columns,
+    }
+
+
+def question(request_id, kind, requested_at=NOON, **columns):
+    """A row of `query_requests`."""
+    return {"request_id": request_id, "requested_at": requested_at, "kind": kind, **columns}
+
+
 def frame(spark, name, rows):
     """Rows as a DataFrame in the layout of the named table."""
     return spark.createDataFrame(_arrow(name, rows), TABLES[name])

@@ -12,6 +12,7 @@ STATED_IN_SQL = [name for name, function in JOBS.items() if defining_sql(functio
 # The jobs that have something to say even about empty tables, with their number of rows.
 ROWS_WITHOUT_INPUT = {
     "data_flow_debug_report": 1,
+    "event_page": 1,
     "event_table_schema_check": 28,
     "hot_data_report": 3,
     "storage_validation_report": 1,

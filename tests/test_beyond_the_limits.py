@@ -3,19 +3,23 @@
 import pytest
 
 from footfall.catalog import all_jobs
-from footfall.operators import bloom, joins, ordering
+from footfall.operators import bloom, joins, ordering, ranking
 from tests.support.oracle import assert_matches_sql
 
 JOBS = all_jobs()
 WITH_A_SECOND_PATH = [
     "click_position_grid",
+    "cursor_page_lookups",
     "deduplicate_event_table",
     "event_page_lookups",
+    "latest_events_per_type",
     "log_table_reconciliation",
     "period_board_lookups",
     "purchase_attribution",
+    "query_cache_audit",
     "range_counts_from_rollup",
     "recent_list_lookups",
+    "repair_event_table_from_log",
     "top_session_paths",
     "top_snapshot_lookups",
     "user_event_lookups",
@@ -31,6 +35,7 @@ def tiny_limits():
         patch.setattr(joins, "BROADCAST_ROWS", 0)
         patch.setattr(bloom, "BROADCAST_WORDS", 1)
         patch.setattr(ordering, "ROWS_PER_SLICE", 100)
+        patch.setattr(ranking, "ROWS_PER_SHARE", 1)
         yield
 
 
