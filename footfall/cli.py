@@ -17,9 +17,9 @@ from footfall.session import build_session
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and show or save its result. Returns the exit status."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> int:
+    """Run one job, by default of the catalog, and show or save its result. Returns the status."""
+    jobs = jobs or all_jobs()
     options = build_parser(jobs).parse_args(arguments)
     function = jobs[options.job]
     logging.basicConfig(format="%(asctime)s %(message)s")
