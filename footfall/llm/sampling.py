@@ -9,17 +9,19 @@ from footfall.sources.storage import checkpointed
 
 _DRAWS = 2**53
 
+# So many more rows are drawn that even a small sample is all but sure to be full.
+_SPARE_ROWS = 50
+
 
 def sample_per_label(examples: DataFrame, size: int) -> DataFrame:
     """At most `size` different examples of each `label`, the same however the rows are laid out.
 
-    Each row draws a number from its content. Only about `size` different rows per label have a
-    draw low enough to be shuffled at all, so a label with most of the rows overloads no task.
+    Each row draws a number from its content. Only about twice `size` different rows per label have
+    a draw low enough to be shuffled at all, so a label with most of the rows overloads no task.
     """
-    counts = checkpointed(examples.groupBy("label").count())
     drawn = examples.withColumn("draw", F.pmod(F.xxhash64(*examples.columns), _DRAWS) / _DRAWS)
-    lucky = lookup_join(drawn, counts, ["label"], ["draw"]).where(
-        F.col("draw") < size / F.col("count")
-    )
+    chance = (2 * size + _SPARE_ROWS) / F.approx_count_distinct("draw")
+    chances = checkpointed(drawn.groupBy("label").agg(chance.alias("chance")))
+    lucky = lookup_join(drawn, chances, ["label"], ["draw"]).where("draw < chance")
     sample = top_per_group(lucky.distinct(), ["label"], ["draw"], size)
     return checkpointed(sample.select(*examples.columns))
