@@ -70,14 +70,15 @@ def tokenize(html: str) -> Iterator[Token]:
             text = _decoded(html[position:start])
             yield Token(position, nesting.text_feature(), text, len(text.split()))
         position = end
-        name = markup and markup["name"] and markup["name"].lower()
-        if name in _NEVER_SHOWN:
-            if not (markup["closing"] or markup["attributes"].endswith("/")):
-                closing = re.compile(rf"</{name}\b", re.IGNORECASE).search(html, end)
-                position = closing.start() if closing else len(html)
-        elif name:
-            tag = nesting.close(name) if markup["closing"] else nesting.open(name, markup["attributes"])
+        if not (markup and markup["name"]):
+            continue
+        name, attributes = markup["name"].lower(), markup["attributes"]
+        if name not in _NEVER_SHOWN:
+            tag = nesting.close(name) if markup["closing"] else nesting.open(name, attributes)
             yield Token(start, tag and f"<{tag}>", " " * (name == "br"), 0, name not in INLINE)
+        elif not (markup["closing"] or attributes.endswith("/")):
+            closing = re.compile(rf"</{name}\b", re.IGNORECASE).search(html, end)
+            position = closing.start() if closing else len(html)
 
 
 class _Nesting:
@@ -122,7 +123,8 @@ class _Nesting:
         words = {name, *re.findall("[a-z]+", _STATE_CLASS.sub("", names))}
         is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         heads_page = "header" in words and not any(self._counts[kind] for kind in _CONTENT)
-        return name in _FURNITURE_ELEMENTS or bool(words & _FURNITURE_WORDS) or is_hidden or heads_page
+        is_marked = name in _FURNITURE_ELEMENTS or bool(words & _FURNITURE_WORDS)
+        return is_marked or is_hidden or heads_page
 
 
 def _decoded(text: str) -> str:

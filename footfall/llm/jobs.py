@@ -107,7 +107,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str, max_edits: int = 1) -
 
 
 def source_mixture(spark: SparkSession, data_dir: str, length_tilt: float = 1.0) -> DataFrame:
-    """Plan how many words of each document a mix takes in which the sources weigh 1, 2, 3, 1, ..."""
+    """Plan the words that a mix takes of each document, with the sources weighing 1, 2, 3, ..."""
     docs = read_corpus_table(spark, data_dir, "documents")
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan_mixture(docs, SOURCE_WEIGHTS, length_tilt=length_tilt).select(
@@ -140,3 +140,20 @@ def document_token_counts(
 
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        capture_verdicts,
+        page_articles,
+        document_languages,
+        document_quality,
+        document_licenses,
+        deduplicated_lines,
+        near_duplicate_groups,
+        benchmark_contamination,
+        source_mixture,
+        document_token_counts,
+    )
+}

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_positive
@@ -58,7 +58,7 @@ class ContentModel:
 
 
 def best_stretch(scores: Iterable[float]) -> slice:
-    """The consecutive scores with the greatest sum: the first such, and none if no sum is above 0."""
+    """The first stretch of scores with the greatest sum; an empty one if no sum is above 0."""
     best, best_total, start, total = slice(0, 0), 0.0, 0, 0.0
     for place, score in enumerate(scores):
         if total <= 0:
@@ -72,7 +72,7 @@ def best_stretch(scores: Iterable[float]) -> slice:
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """The pages that label themselves, by having one `article` element or else one `main`."""
 
-    def span_of(name: str):
+    def span_of(name: str) -> Column:
         opening, closing = F.lit(rf"(?i)<{name}\b[^<>]*+>"), F.lit(rf"(?i)</{name}\s*+>")
         start = F.regexp_instr("html", opening) - 1 + F.length(F.regexp_substr("html", opening))
         span = record(start=start, end=F.regexp_instr("html", closing) - 1)
@@ -91,9 +91,8 @@ def fit_content_model(labelled: DataFrame, sample_pages: int = 2000) -> ContentM
     in these columns are left out. Without any page, the model keeps its built-in weights.
     """
     require_positive(sample_pages=sample_pages)
-    examples = labelled.select(
-        F.lit(True).alias("label"), F.make_valid_utf8("html").alias("html"), "content_start", "content_end"
-    ).dropna()
+    page = named(label=F.lit(True), html=F.make_valid_utf8("html"))
+    examples = labelled.select(*page, "content_start", "content_end").dropna()
     sample = spread(sample_per_label(examples, sample_pages))
     counts = (
         sample.mapInArrow(_count_features, "feature string, inside bigint, total bigint")

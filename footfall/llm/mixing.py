@@ -190,7 +190,8 @@ def _newton_step(sums: DataFrame) -> DataFrame:
     high = F.when(is_short, F.col("high")).otherwise(multiplier)
     proposal = multiplier + F.log(F.try_divide("target", "words")) * F.try_divide("words", "slope")
     slack = 1e-9 * (high - low)
-    moved = F.when(proposal.between(low - slack, high + slack), proposal).otherwise((low + high) / 2)
+    is_within = proposal.between(low - slack, high + slack)
+    moved = F.when(is_within, proposal).otherwise((low + high) / 2)
     return sums.withColumns(
         dict(multiplier=F.when(_is_settled(), multiplier).otherwise(moved), low=low, high=high)
     )
@@ -206,7 +207,8 @@ def _rounded(rates: DataFrame) -> DataFrame:
     def round_source(cells: pa.Table) -> pa.Table:
         cells = cells.sort_by([("size", "descending")])
         owed, extras = 0.0, []
-        for size, documents, rate in zip(*cells.select(["size", "documents", "rate"]).to_pydict().values()):
+        columns = (cells[name].to_pylist() for name in ("size", "documents", "rate"))
+        for size, documents, rate in zip(*columns):
             owed += documents * size * (rate % 1)
             extras.append(min(max(round(owed / size), 0), documents) if rate % 1 else 0)
             owed -= extras[-1] * size

@@ -88,7 +88,7 @@ class PieceVocabulary:
         touching = {pair for piece in scores for pair in zip(piece, piece[1:])}
         self._touching = pd.Index(sorted(self._key(numbers[a], numbers[b]) for a, b in touching))
 
-    def _key(self, left, right):
+    def _key(self, left: int | np.ndarray, right: int | np.ndarray) -> int | np.ndarray:
         return left * len(self._costs) + right
 
     def _count_pre_tokens(self, pre_tokens: pa.Array) -> np.ndarray:
@@ -138,7 +138,8 @@ class PieceVocabulary:
         def offer(place: int) -> None:
             if (key := self._key(symbols[place], symbols[after[place]])) in self._pairs:
                 pair = self._pairs.get_loc(key)
-                heapq.heappush(agenda, (int(self._ranks[pair]), place, key, int(self._merged[pair])))
+                rank, merged = int(self._ranks[pair]), int(self._merged[pair])
+                heapq.heappush(agenda, (rank, place, key, merged))
 
         for place in range(1, len(sequence)):
             offer(place)

@@ -20,7 +20,7 @@ from footfall.sources.storage import checkpointed
 ACTIONS = ("remove", "allow", "block")
 
 # The host and path of a URL whose scheme, user and port may each be missing.
-_URL = r"^\s*+(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+_URL = r"^\s*+(?:[\w+.-]++://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
@@ -58,8 +58,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     They reach from `valid_from` up to but not including `valid_to`, which is null if the span is
     open. `labels` and `segments` count the parts of the rule's host and path.
     """
-    time_type = entries.schema["effective_at"].dataType
-    expiry = (F.col("expires_at") if "expires_at" in entries.columns else F.lit(None)).cast(time_type)
+    never = F.lit(None).cast(entries.schema["effective_at"].dataType)
+    expiry = F.col("expires_at") if "expires_at" in entries.columns else never
     entry = record(
         precedence=F.array_position(F.lit(list(ACTIONS)), F.col("action")),
         lasts=expiry.isNull(),
