@@ -85,9 +85,8 @@ def misplaced_rows(events: DataFrame, records: DataFrame) -> DataFrame:
     # Records have no id, so at equal times they sort before the rows that ask for them.
     in_order = SlicedWindow(checkpointed(marks), ["content"], ["time", "id", "offer"])
     matched = in_order.running(maxima={"match": "offer"}).dropna(subset=["id", "match"])
-    return matched.select(
-        "id", *named(action=F.lit("moved"), old_position="position", new_position="match.position")
-    )
+    moved = matched.groupBy("id", *named(action=F.lit("moved"), old_position="position"))
+    return moved.agg(F.max("match")["position"].alias("new_position"))
 
 
 def lost_rows(events: DataFrame, records: DataFrame) -> DataFrame:

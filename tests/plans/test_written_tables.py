@@ -181,7 +181,7 @@ def test_daily_stats_count_a_later_file_whatever_its_processing_times(spark, dat
 
 def test_a_repair_moves_and_restores_rows_and_a_second_does_nothing(spark, tmp_path, data, out):
     records = [
-        log_record(0, wire()),
+        log_record(0, wire(eventTime=None)),
         log_record(1, wire()),
         log_record(2, wire(userId="bob", eventTime=None)),
         log_record(3, wire(userId="cyd", eventTime=None, eventData={"a": 1})),
