@@ -13,11 +13,14 @@ _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStore
 # Spark numbers the class that it generates for each stage, so equal stages are compiled anew.
 _NUMBERED_CLASSES = "spark.sql.codegen.useIdInClassName"
 
+# Spark cannot read this file from a zipped package; the pools then share the slots equally.
+_POOLS = Path(__file__).resolve().with_name("pools.xml")
+
 # These settings tune speed and memory; no result depends on them.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.scheduler.mode": "FAIR",
-    "spark.scheduler.allocation.file": Path(__file__).resolve().with_name("pools.xml").as_uri(),
+    **({"spark.scheduler.allocation.file": _POOLS.as_uri()} if _POOLS.is_file() else {}),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

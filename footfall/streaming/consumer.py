@@ -1,5 +1,6 @@
 """The consumer: from the records of all topics to rows of the event table, each exactly once."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -70,16 +71,24 @@ def consume_to_event_table(
 
 @job
 def resume_consumer_after_stop(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = DRAIN,
+    in_place: bool = False,
 ) -> DataFrame:
     """Take over from a stopped consumer at its committed offsets, and return the rows appended.
 
-    `out_dir` gets the merged event table and the commits, old and new.
+    `out_dir` gets the commits, old and new, and a copy of the event table laid out by date, to
+    which the backlog is appended. A table that has this layout already can be appended to
+    `in_place` instead.
     """
     folder = output_folder(spark, out_dir, "resumed")
     require_apart(spark, data_dir, folder)
-    existing, commits = read_events(spark, data_dir), read_table(spark, data_dir, "offset_commits")
-    consumer = ResumedConsumer(spark, folder, existing, commits)
+    events = open_event_table(spark, data_dir if in_place else folder)
+    if not in_place:
+        events.append(EXISTING, arranged(read_events(spark, data_dir), "event_date", FILE_ORDER))
+    consumer = ResumedConsumer(spark, folder, events, read_table(spark, data_dir, "offset_commits"))
     await_all(consumer.start(stream_table(spark, data_dir, RECORDS, pace), pace))
     shown = ["id", "user_id", "event_type", "source", "event_time", "session_id"]
     return consumer.appended().select(*POSITION, *shown)
@@ -92,8 +101,14 @@ class Consumer:
     batch, as after a deduplication or a takeover, count as stored by their positions.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, identity: StructType = LOG_POSITION):
-        self.events = open_event_table(spark, out_dir)
+    def __init__(
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        identity: StructType = LOG_POSITION,
+        events: AppendTable | None = None,
+    ):
+        self.events = events or open_event_table(spark, out_dir)
         self.quarantine = AppendTable(spark, f"{out_dir}/quarantined_records", _QUARANTINED)
         self._seen = SeenLedger(spark, f"{out_dir}/seen_records", identity, "logged_at")
         self._out_dir, self._identity = out_dir, identity.names
@@ -120,63 +135,81 @@ class Consumer:
         Ids continue where the batch before ended. The shuffle that numbers the rows also lays
         them out: each task gets a stretch of dates and users, and so writes few, sorted files.
         """
-        last_id = self._last_id(_load_before(batch_id))
+        last_id = self._last_id_before(batch_id)
         storable = with_event_date(records.where(F.col("outcome") == STORED))
         in_file_order = SlicedWindow(storable, [], ["event_date", *FILE_ORDER, *self._identity])
         stamped = in_file_order.numbered("id").withColumns(
             {"id": F.col("id") + last_id, "processed_time": moment(wall_clock())}
         )
-        self.events.append(batch_id, stamped, {"last_id": last_id + in_file_order.row_count})
+        note = {"last_id": last_id + in_file_order.row_count}
+        self.events.append(self._load_of(batch_id), stamped, note)
         rejected = records.where(F.col("outcome") == REJECTED)
         self.quarantine.append(batch_id, rejected.withColumn("errors", wire.errors()))
 
     def _not_inherited(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The unseen records. Inherited rows are read only if the batch reaches back to them."""
         unseen, positions = self._seen.unseen(batch, batch_id), batch.select(*POSITION)
-        if self.events.note(EXISTING) is None:
+        if self._inherited is None:
             return unseen
         placed = lookup_join(positions, self._inherited_ends, LOG_PARTITION, ["offset_no"])
         doubtful = checkpointed(placed.where("offset_no <= last_offset").select(*POSITION))
         if doubtful.isEmpty():
             return unseen
-        held = narrowed_to(self.events.read(EXISTING).select(*POSITION), doubtful)
+        held = narrowed_to(self._inherited.select(*POSITION), doubtful)
         return unseen.join(held.distinct(), list(POSITION), "left_anti")
 
+    @cached_property
+    def _inherited(self) -> DataFrame | None:
+        return None if self.events.note(EXISTING) is None else self.events.read(EXISTING)
+
     @cached_property
     def _inherited_ends(self) -> DataFrame:
-        partitions = self.events.read(EXISTING).groupBy(*LOG_PARTITION)
+        partitions = self._inherited.groupBy(*LOG_PARTITION)
         return checkpointed(partitions.agg(F.max("offset_no").alias("last_offset")))
 
-    def _last_id(self, load: str | int) -> int:
-        """The highest id up to a load. Only rows that no consumer wrote are searched for it."""
-        note = self.events.note(load) or {}
-        return note["last_id"] if "last_id" in note else highest_id(self.events.read(load))
+    def _load_of(self, batch_id: int) -> str:
+        return str(batch_id)
+
+    def _last_id_before(self, batch_id: int) -> int:
+        if batch_id:
+            return self.events.note(self._load_of(batch_id - 1))["last_id"]
+        return 0 if self._inherited is None else highest_id(self._inherited)
 
 
 class ResumedConsumer(Consumer):
     """A consumer that inherits another's table and commits.
 
-    The other may have stored records that it never acknowledged; those are not stored again.
+    The other may have stored records that it never acknowledged; those are not stored again. Its
+    loads may be numbered too, so this consumer's bear the name of the takeover.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, existing: DataFrame, commits: DataFrame):
-        super().__init__(spark, out_dir)
+    def __init__(self, spark: SparkSession, out_dir: str, events: AppendTable, commits: DataFrame):
+        super().__init__(spark, out_dir, events=events)
         name = "offset_commits"
         self.commits = AppendTable(spark, table_path(out_dir, name), TABLES[name])
-        self.commits.append(EXISTING, commits)
-        note = {"last_id": highest_id(existing)}
-        self.events.append(EXISTING, arranged(existing, "event_date", FILE_ORDER), note)
+        self._takeover = self.commits.note(EXISTING) or {
+            "name": uuid.uuid4().hex,
+            "last_id": highest_id(events.read()),
+        }
+        self.commits.append(EXISTING, commits, self._takeover)
         self._resume_at = checkpointed(committed_offsets(commits))
 
     def appended(self) -> DataFrame:
         """The rows that were not inherited."""
-        return self.events.read().where(F.col("id") > self._last_id(EXISTING))
+        return self.events.read().where(F.col("id") > self._takeover["last_id"])
 
     def consume(self, batch: DataFrame, batch_id: int) -> None:
         backlog = self._backlog_of(batch)
         super().consume(backlog, batch_id)
         self._acknowledge(backlog, batch_id)
 
+    @cached_property
+    def _inherited(self) -> DataFrame:
+        return self.events.read().where(F.col("id") <= self._takeover["last_id"])
+
+    def _load_of(self, batch_id: int) -> str:
+        return f"{self._takeover['name']}-{batch_id}"
+
     def _backlog_of(self, rows: DataFrame) -> DataFrame:
         placed = lookup_join(rows, self._resume_at, LOG_PARTITION, ["offset_no"], "left")
         is_due = F.isnull("next_offset") | (F.col("offset_no") >= F.col("next_offset"))
@@ -184,13 +217,10 @@ class ResumedConsumer(Consumer):
 
     def _acknowledge(self, backlog: DataFrame, batch_id: int) -> None:
         reached = backlog.select(*LOG_PARTITION, (F.col("offset_no") + 1).alias("next_offset"))
+        before = self.commits.read(batch_id - 1 if batch_id else EXISTING)
         offsets = (
-            reached.unionByName(committed_offsets(self.commits.read(_load_before(batch_id))))
+            reached.unionByName(committed_offsets(before))
             .groupBy(*LOG_PARTITION)
             .agg(*named(next_offset=F.max("next_offset"), committed_at=moment(wall_clock())))
         )
         self.commits.append(batch_id, offsets)
-
-
-def _load_before(batch_id: int) -> str | int:
-    return batch_id - 1 if batch_id else EXISTING

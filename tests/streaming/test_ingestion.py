@@ -202,6 +202,19 @@ def test_a_resumed_consumer_appends_just_the_backlog(spark, tmp_path, data, out)
     assert resume_consumer_after_stop(spark, out, str(tmp_path / "again")).isEmpty()
 
 
+def test_a_table_in_the_own_layout_is_taken_over_without_a_copy(spark, tmp_path, data, out):
+    records = [log_record(offset, wire()) for offset in range(4)]
+    consume_to_event_table(spark, write_tables(data, topic_records=records[:2]), out)
+    inherited = data_files(out)
+    write_tables(out, topic_records=records, offset_commits=[])
+    for _ in range(2):
+        appended = resume_consumer_after_stop(spark, out, str(tmp_path / "next"), in_place=True)
+        assert values(appended, "offset_no") == [(2,), (3,)]
+    assert values(read_events(spark, out), "id", "offset_no") == [(1, 0), (2, 1), (3, 2), (4, 3)]
+    assert inherited.items() <= data_files(out).items()
+    assert not (tmp_path / "next" / "stored_events.parquet").exists()
+
+
 def test_a_stalled_ordinary_lane_does_not_hold_up_confirmations(monkeypatch, spark, data, out):
     write_tables(data, collect_requests=[request(1, [wire(), wire(eventType="CHECKOUT")])])
     resume, write = threading.Event(), Lane.write
