@@ -59,7 +59,8 @@ def find_benchmark_overlap(
     ).where("own_width > 0")
     widths = sorted(row.own_width for row in items.select("own_width").distinct().collect())
     winnower = _Winnower(widths, gram_words)
-    item_marks = items.select("item_id", "own_width", F.inline(winnower.column()["marks"]))
+    all_marks = map_texts("text", winnower, _WINNOWED)["marks"]
+    item_marks = items.select("item_id", "own_width", F.inline(all_marks))
     item_windows = checkpointed(
         _extended(item_marks.where("width = own_width"))
         .groupBy("fingerprint", "window")
@@ -67,10 +68,8 @@ def find_benchmark_overlap(
     )
     fingerprints = checkpointed(item_windows.select("fingerprint").distinct())
 
-    winnowed = replace(winnower, bitmap=_bitmap(fingerprints)).column()
-    marked = checkpointed(
-        docs.select(document_key().alias("doc_key"), F.inline(F.array(winnowed)))
-    )
+    winnowed = map_texts("text", replace(winnower, bitmap=_bitmap(fingerprints)), _WINNOWED)
+    marked = checkpointed(docs.select(document_key().alias("doc_key"), F.inline(F.array(winnowed))))
     marks = marked.select("doc_key", F.inline("marks"))
     hits = lookup_join(marks, fingerprints, ["fingerprint"], ["doc_key"], "left_semi")
     shared = lookup_join(_extended(hits), item_windows, ["fingerprint", "window"], ["doc_key"])
@@ -99,11 +98,8 @@ class _Winnower:
     gram_words: int
     bitmap: np.ndarray | None = None
 
-    def column(self) -> Column:
+    def __call__(self, texts: pa.Array) -> pa.StructArray:
         """`n_words` and `marks`: each fingerprint with the passage whose windows all chose it."""
-        return map_texts("text", self._winnow, _WINNOWED)
-
-    def _winnow(self, texts: pa.Array) -> pa.StructArray:
         data, offsets = utf8_of(texts)
         folded = np.insert(data, offsets, ord(" ")).tobytes().translate(_FOLD) + b" " * 8
         in_word = np.frombuffer(folded, np.uint8) != ord(" ")

@@ -14,7 +14,7 @@ from footfall.llm.main_text import extract_main_text, fit_content_model, label_b
 from footfall.llm.mixing import plan_mixture
 from footfall.llm.quality import QualityRules, assess_quality
 from footfall.llm.simhash import group_near_duplicates
-from footfall.llm.tokens import PieceVocabulary, count_tokens
+from footfall.llm.tokens import count_tokens, load_vocabulary
 from footfall.llm.url_lists import judge_captures
 from footfall.llm.words import or_empty
 
@@ -130,7 +130,7 @@ def document_token_counts(
 ) -> DataFrame:
     """Count the bytes and tokens of every document, and flag those beyond a context limit."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return count_tokens(docs, PieceVocabulary(model)).select(
+    return count_tokens(docs, load_vocabulary(model)).select(
         "doc_id",
         F.octet_length(or_empty("text")).cast("bigint").alias("n_bytes"),
         "n_tokens",

@@ -4,7 +4,7 @@ The kernel of two texts is the number of character n-grams, of every length up t
 are present in both, scaled so that a text has kernel 1 with itself (the blended spectrum of
 Shawe-Taylor and Cristianini, 2004). Kernel ridge regression learns one function per language,
 which should be 1 on that language and 0 on the rest. The functions are sums of kernels with a few
-hundred landmarks (the Nyström method), so the driver solves a system of that size only.
+hundred landmarks (the Nyström method), so the system to solve is only of that size.
 """
 
 from collections.abc import Callable, Iterator

@@ -31,6 +31,9 @@ MOST_FEATURES = 1000
 # The elements of which running text is made.
 _PROSE = INLINE | set("blockquote h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 
+# The elements that often structure an article, but may also lay out a page.
+_STRUCTURE = set("caption dd dl dt figcaption figure hr section table tbody td th thead tr".split())
+
 # What is believed without labelled pages weighs as much as this many labelled tokens.
 _PRIOR_TOKENS = 5
 
@@ -133,7 +136,7 @@ def _prior(feature: str) -> float:
         return 0.8 if feature == "<a>" else 0.1
     if name in _PROSE:
         return 0.9
-    return 0.3 if feature.startswith("<") else 0.7
+    return 0.3 if feature.startswith("<") and name not in _STRUCTURE else 0.7
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

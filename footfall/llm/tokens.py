@@ -39,33 +39,9 @@ _PROBES = ("", " ", "The  quick\tbrown fox\n", "ﬁ Ⅻ ①② é \U0010ffff\U0
 
 
 class PieceVocabulary:
-    """The merges of a SentencePiece BPE model with byte fallback and without normalisation."""
-
-    def __init__(self, path: str | None = None):
-        """Read the model at `path` on this machine; by default the one in `TOKENIZER_DIR`."""
-        if path is None and "TOKENIZER_DIR" not in os.environ:
-            raise ArgumentError("Name a tokenizer model, or set TOKENIZER_DIR.")
-        path = path or str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
-        model = SentencePieceProcessor(model_file=path)
-        scores = {
-            model.id_to_piece(number).replace(_SPACE_MARK, " "): model.get_score(number)
-            for number in range(len(model))
-            if not (model.is_control(number) or model.is_unknown(number) or model.is_byte(number))
-        }
-        self._index(scores)
-        spans_words = any(re.search("[^ ] ", piece) for piece in scores)
-        expected = [len(model.encode(probe)) for probe in _PROBES]
-        if spans_words or self.count(pa.array(_PROBES)).to_pylist() != expected:
-            raise ArgumentError(f"{path} is no plain BPE model with byte fallback.")
+    """The merges that BPE pieces allow. Those that make a piece of a higher score come first."""
 
-    def count(self, texts: pa.Array) -> pa.Array:
-        """The number of tokens of each text."""
-        pre_tokens, firsts = _pre_tokens(texts)
-        different = pre_tokens.dictionary_encode()
-        counts = self._count_pre_tokens(different.dictionary)[different.indices.to_numpy()]
-        return pa.array(_sums(counts, firsts))
-
-    def _index(self, scores: dict[str, float]) -> None:
+    def __init__(self, scores: dict[str, float]):
         """Number the symbols, and tabulate what each costs and what each pair merges into.
 
         The symbols 1 to 4 stand for all unknown characters of that many bytes.
@@ -88,6 +64,13 @@ class PieceVocabulary:
         touching = {pair for piece in scores for pair in zip(piece, piece[1:])}
         self._touching = pd.Index(sorted(self._key(numbers[a], numbers[b]) for a, b in touching))
 
+    def count(self, texts: pa.Array) -> pa.Array:
+        """The number of tokens of each text."""
+        pre_tokens, firsts = _pre_tokens(texts)
+        different = pre_tokens.dictionary_encode()
+        counts = self._count_pre_tokens(different.dictionary)[different.indices.to_numpy()]
+        return pa.array(_sums(counts, firsts))
+
     def _key(self, left: int | np.ndarray, right: int | np.ndarray) -> int | np.ndarray:
         return left * len(self._costs) + right
 
@@ -154,6 +137,28 @@ class PieceVocabulary:
         return self._costs[symbols].sum()
 
 
+def load_vocabulary(path: str | None = None) -> PieceVocabulary:
+    """Read a SentencePiece BPE model on this machine; by default the one in `TOKENIZER_DIR`.
+
+    A model without byte fallback, or one that normalises text, is refused.
+    """
+    if path is None and "TOKENIZER_DIR" not in os.environ:
+        raise ArgumentError("Name a tokenizer model, or set TOKENIZER_DIR.")
+    path = path or str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    model = SentencePieceProcessor(model_file=path)
+    scores = {
+        model.id_to_piece(number).replace(_SPACE_MARK, " "): model.get_score(number)
+        for number in range(len(model))
+        if not (model.is_control(number) or model.is_unknown(number) or model.is_byte(number))
+    }
+    vocabulary = PieceVocabulary(scores)
+    spans_words = any(re.search("[^ ] ", piece) for piece in scores)
+    expected = [len(model.encode(probe)) for probe in _PROBES]
+    if spans_words or vocabulary.count(pa.array(_PROBES)).to_pylist() != expected:
+        raise ArgumentError(f"{path} is no plain BPE model with byte fallback.")
+    return vocabulary
+
+
 def count_tokens(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     """Add `n_tokens`: the tokens of the whole `text`, without any token for its begin or end.
 

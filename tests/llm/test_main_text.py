@@ -1,4 +1,7 @@
-"""Extracting articles: the scan against brute force, the learned weights, and odd markup."""
+"""Extracting articles: the scan against brute force, the learned weights, and odd markup.
+
+The pages are made up, and some are deliberately broken.
+"""
 
 import html
 import re

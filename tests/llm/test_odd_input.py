@@ -15,7 +15,7 @@ from footfall.llm.main_text import extract_main_text, fit_content_model, label_b
 from footfall.llm.mixing import plan_mixture
 from footfall.llm.quality import assess_quality
 from footfall.llm.simhash import group_near_duplicates
-from footfall.llm.tokens import PieceVocabulary, count_tokens
+from footfall.llm.tokens import count_tokens, load_vocabulary
 from footfall.llm.url_lists import judge_captures
 from tests.llm.support import DOCUMENT_COLUMNS, sentence
 from tests.support.rows import table, values
@@ -71,7 +71,7 @@ OPERATORS = {
     "lines": (lambda docs: drop_repeated_lines(docs, count_as="count"), "count = 1", [2]),
     "mixing": (lambda docs: plan_mixture(docs, [1]), "copies > 0", WITH_WORDS),
     "simhash": (group_near_duplicates, "component_id = 3", [None, 3, 4]),
-    "tokens": (lambda docs: count_tokens(docs, PieceVocabulary()), "n_tokens > 0", WITH_WORDS),
+    "tokens": (lambda docs: count_tokens(docs, load_vocabulary()), "n_tokens > 0", WITH_WORDS),
 }
 
 # The ids that each stage leaves when it gets the rows above.

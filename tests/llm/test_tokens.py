@@ -2,18 +2,21 @@
 
 import os
 import random
+import subprocess
+import sys
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from sentencepiece import SentencePieceProcessor
 
 from footfall.arguments import ArgumentError
 from footfall.llm import tokens
 from footfall.llm.jobs import document_token_counts
-from footfall.llm.tokens import DEFAULT_MODEL, PieceVocabulary
+from footfall.llm.tokens import DEFAULT_MODEL, load_vocabulary
 from tests.llm.support import by_id, documents
 from tests.support.rows import read_rows
 
@@ -22,7 +25,7 @@ PARTS = [*" ▁\n\r;a=-é語\0", "  ", "the", "ing", "<s>", "<0x41>"]
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return PieceVocabulary()
+    return load_vocabulary()
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +69,13 @@ def test_every_document_is_counted_whole(spark, library, usual_dir, tmp_path):
     ]
 
 
+def test_executors_can_count_without_having_the_library(vocabulary):
+    script = "import pickle, sys; sys.modules['footfall'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(vocabulary.count)
+    subprocess.run([sys.executable, "-c", script], input=shipped, check=True)
+
+
 def test_a_model_has_to_be_named_somewhere(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(ArgumentError, match="TOKENIZER_DIR"):
-        PieceVocabulary()
+        load_vocabulary()
