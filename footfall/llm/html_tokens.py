@@ -4,20 +4,25 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import filterfalse
 from typing import NamedTuple
 
 # The feature of everything that surrounds an article: menus, adverts, comments and the like.
 FURNITURE = "furniture"
 
+# The feature of the tags within an `article` or `main` that are not those of running text.
+INNER = "inner"
+
 # HTML elements, by how they are read.
 _NEVER_SHOWN = {"iframe", "noscript", "script", "style", "template", "textarea", "title"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = set(
+_INLINE = set(
     """a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q s samp
     small span strike strong sub sup time tt u var wbr""".split()
 )
+PROSE = _INLINE | set("blockquote h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+CONTAINERS = {"article", "main"}
 _ENDED_BY_SIBLING = {"dd", "dt", "li", "option", "td", "th"}
-_CONTENT = {"article", "main"}
 _FURNITURE_ELEMENTS = set("aside button dialog footer form menu nav select svg".split())
 
 # Words in a class, id or role that mark an element as furniture.
@@ -28,6 +33,9 @@ _FURNITURE_WORDS = set(
     sponsor sponsored subscribe""".split()
 )
 
+# Whole classes, ids and roles that mark an element as no furniture, whatever it lies in.
+_MAIN_NAMES = {"article-body", "entry-content", "main", "main-content"}
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(?P<closing>/?)(?P<name>[A-Za-z][^\s/>]*+)
@@ -36,7 +44,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+
+# A class such as has-sidebar or comments-open says something about an element, not what it is.
+_STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]|[-_](?:open|closed|enabled)$")
 
 
 class Token(NamedTuple):
@@ -75,7 +85,7 @@ def tokenize(html: str) -> Iterator[Token]:
         name, attributes = markup["name"].lower(), markup["attributes"]
         if name not in _NEVER_SHOWN:
             tag = nesting.close(name) if markup["closing"] else nesting.open(name, attributes)
-            yield Token(start, tag and f"<{tag}>", " " * (name == "br"), 0, name not in INLINE)
+            yield Token(start, tag and f"<{tag}>", " " * (name == "br"), 0, name not in _INLINE)
         elif not (markup["closing"] or attributes.endswith("/")):
             closing = re.compile(rf"</{name}\b", re.IGNORECASE).search(html, end)
             position = closing.start() if closing else len(html)
@@ -95,16 +105,15 @@ class _Nesting:
     def open(self, name: str, attributes: str) -> str:
         """Enter an element, and return what its start tag counts as; nothing within furniture."""
         block = self._open[-1].block
-        if block == "p" and name not in INLINE or {block, name} <= _ENDED_BY_SIBLING:
+        if block == "p" and name not in _INLINE or {block, name} <= _ENDED_BY_SIBLING:
             self.close(block)
-        outer = self._open[-1]
-        inherited = outer.in_furniture and name != "main"
-        in_furniture = inherited or self._is_furniture(name, attributes)
+        outer, in_furniture = self._open[-1], self._is_furniture(name, attributes)
+        feature = self._tag_feature(FURNITURE if in_furniture else name)
         if name not in _VOID and not (name == "svg" and attributes.endswith("/")):
-            block = outer.block if name in INLINE else name
+            block = outer.block if name in _INLINE else name
             self._open.append(_Element(name, block, in_furniture, outer.in_link or name == "a"))
             self._counts[name] += 1
-        return "" if inherited else FURNITURE if in_furniture else name
+        return "" if in_furniture and outer.in_furniture else feature
 
     def close(self, name: str) -> str:
         """Leave an element and all within it, and return what its end tag counts as."""
@@ -112,19 +121,28 @@ class _Nesting:
             element = self._open.pop()
             self._counts[element.name] -= 1
             if element.name == name:
-                return "" if element.in_furniture else name
+                return "" if element.in_furniture else self._tag_feature(name)
         return ""
 
+    def _tag_feature(self, name: str) -> str:
+        return name if name in PROSE or name in CONTAINERS or not self._in_container() else INNER
+
+    def _in_container(self) -> bool:
+        return any(self._counts[name] for name in CONTAINERS)
+
     def _is_furniture(self, name: str, attributes: str) -> bool:
-        if name in ("html", "body", "main"):
-            return False
+        """Whether an element that is about to open is furniture, or part of some."""
         values = dict(_ATTRIBUTE.findall(attributes.lower()))
-        names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-        words = {name, *re.findall("[a-z]+", _STATE_CLASS.sub("", names))}
-        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        heads_page = "header" in words and not any(self._counts[kind] for kind in _CONTENT)
+        marks = " ".join(values.get(key, "").strip("'\"") for key in ("class", "id", "role"))
+        names = {name, *filterfalse(_STATE_CLASS.search, marks.split())}
+        page_is_a_form = name == "article" and self._counts["form"]
+        if name in ("html", "body") or names & _MAIN_NAMES or page_is_a_form:
+            return False
+        words = set(re.findall("[a-z]+", " ".join(names)))
         is_marked = name in _FURNITURE_ELEMENTS or bool(words & _FURNITURE_WORDS)
-        return is_marked or is_hidden or heads_page
+        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+        heads_page = "header" in words and not self._in_container()
+        return self._open[-1].in_furniture or is_marked or is_hidden or heads_page
 
 
 def _decoded(text: str) -> str:

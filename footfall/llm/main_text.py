@@ -8,7 +8,7 @@ that it is not. One scan then finds the stretch of the page with the highest tot
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,19 +18,19 @@ from footfall.arguments import require_positive
 from footfall.functions.columns import named, record
 from footfall.llm.batches import map_texts
 from footfall.llm.corpus import with_fields
-from footfall.llm.html_tokens import FURNITURE, INLINE, Token, tokenize
+from footfall.llm.html_tokens import CONTAINERS, FURNITURE, INNER, PROSE, Token, tokenize
 from footfall.llm.sampling import sample_per_label
 from footfall.operators.joins import spread
 
 # The words that outweigh a tag which is surely no content, as found in the paper.
 TAG_COST = 3.25
 
+# The border that an author draws with `article` or `main` counts as so many tags.
+_BORDER_TAGS = 10
+
 # Pages can invent elements without end, so only this many features get a learned weight.
 MOST_FEATURES = 1000
 
-# The elements of which running text is made.
-_PROSE = INLINE | set("blockquote h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
-
 # The elements that often structure an article, but may also lay out a page.
 _STRUCTURE = set("caption dd dl dt figcaption figure hr section table tbody td th thead tr".split())
 
@@ -47,17 +47,20 @@ class ContentModel:
     def score(self, token: Token) -> float:
         """What the token adds to a stretch: above zero for words, below for a tag."""
         chance = self.chances.get(token.feature) or _prior(token.feature)
-        return -TAG_COST * (1 - chance) if token.feature.startswith("<") else chance * token.words
+        if not token.feature.startswith("<"):
+            return chance * token.words
+        return -TAG_COST * (1 - chance) * (_BORDER_TAGS if token.feature[1:-1] in CONTAINERS else 1)
 
     def main_text(self, html: str) -> str:
-        """The blocks of the page's best stretch, without any furniture that it encloses."""
+        """The whole blocks that the page's best stretch touches, without furniture among them."""
         tokens = list(tokenize(html))
-        region = tokens[best_stretch(map(self.score, tokens))]
-        blocks = (
-            "".join(token.text for token in block if token.feature != FURNITURE).split()
-            for _, block in groupby(region, lambda token: token.ends_block)
-        )
-        return "\n\n".join(" ".join(words) for words in blocks if words)
+        block_numbers = list(accumulate(int(token.ends_block) for token in tokens))
+        blocks = {number: [] for number in block_numbers[best_stretch(map(self.score, tokens))]}
+        for number, token in zip(block_numbers, tokens):
+            if number in blocks and token.feature != FURNITURE:
+                blocks[number].append(token.text)
+        texts = (" ".join("".join(parts).split()) for parts in blocks.values())
+        return "\n\n".join(filter(None, texts))
 
 
 def best_stretch(scores: Iterable[float]) -> slice:
@@ -134,7 +137,9 @@ def _prior(feature: str) -> float:
         return 0.01
     if name == "a":
         return 0.8 if feature == "<a>" else 0.1
-    if name in _PROSE:
+    if name == INNER:
+        return 0.95
+    if name in PROSE:
         return 0.9
     return 0.3 if feature.startswith("<") and name not in _STRUCTURE else 0.7
 

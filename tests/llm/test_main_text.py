@@ -42,12 +42,21 @@ def test_no_stretch_scores_more_than_the_one_found(scores):
         f"<title>{FIRST}</title><script>a='<p>{FIRST}'</script><!-- <p>x -->{ARTICLE}<style>p{{",
         f'<body class=sidebar-left><div class="has-sidebar" title="a > b">{ARTICLE}<p hidden>Ho',
         f"<form><nav><a>Never closed</a><MAIN>{ARTICLE}</MAIN></b></div>",
+        f"<form><div class=comments-open><article>{ARTICLE}</article><p>{FIRST}</div></form>",
     ],
 )
 def test_only_the_article_is_left(page):
     assert ContentModel().main_text(page) == TEXT
 
 
+def test_short_blocks_and_links_at_the_ends_of_an_article_stay():
+    ending = "<aside>See also</aside><p>Read <a>the whole report</a></p><footer>Tags</footer>"
+    page = f"<article><header><h1>News</h1></header>{ARTICLE}{ending}</article>"
+    assert ContentModel({"<p>": 0.99, "<h1>": 0.99}).main_text(page) == (
+        f"News\n\n{TEXT}\n\nRead the whole report"
+    )
+
+
 def test_references_and_white_space_are_normalised():
     page = f"<p> {FIRST}\n\t caf&eacute; &lt;b&gt; &amp;amp; un<b>broken</b><br>&#0000000065; < 1 "
     assert ContentModel().main_text(page) == f"{FIRST} café <b> &amp; unbroken A < 1"
