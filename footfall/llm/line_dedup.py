@@ -9,7 +9,7 @@ Two exact steps come first and spare most of the work. Equal lines are reduced t
 are made only for lines that share a long segment with another line, as all close lines do.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from footfall.arguments import ArgumentError
 from footfall.functions.columns import compute_once, given, named, quotient, record
 from footfall.llm.corpus import document_key, texts_for, with_findings, with_text
 from footfall.llm.words import has_word, lines_of
-from footfall.operators.joins import lookup_join, never_broadcast, spread
+from footfall.operators.bloom import narrowed_to
+from footfall.operators.joins import never_broadcast, salted_join, spread
 from footfall.sources.storage import checkpointed
 
 # Equal lines are recognised by these two hashes, 128 bits in all.
@@ -48,7 +49,7 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = 1, fuzzy_from: int = 2
     )
     originals = different.where("copies > 1").select(*_DIGEST, *named(earlier="place"))
     repeats = (
-        lookup_join(lines.drop("segments"), originals, _DIGEST, ["place"])
+        _matched(lines.drop("segments"), originals, _DIGEST)
         .where("earlier < place")
         .select("place", "earlier", F.lit(0).alias("edits"))
         .distinct()
@@ -148,7 +149,13 @@ def _suspects(different: DataFrame, docs: DataFrame) -> DataFrame:
 def _with_shared_key(rows: DataFrame) -> DataFrame:
     """The rows whose `key` occurs more than once. Only the keys are shuffled to find out."""
     shared = checkpointed(rows.groupBy("key").count().where("count > 1").select("key"))
-    return lookup_join(rows, shared, ["key"], ["place"], "left_semi")
+    return _matched(rows, shared, ["key"])
+
+
+def _matched(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that few rows survive. A Bloom filter keeps most others out of the shuffle."""
+    candidates = checkpointed(narrowed_to(rows, lookup.select(*keys)))
+    return salted_join(candidates, never_broadcast(lookup), keys, ["place"])
 
 
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
@@ -156,7 +163,7 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     variants = checkpointed(_with_shared_key(_variants(suspects, max_edits)))
     earliest = variants.groupBy("key").agg(F.min("place").alias("earlier"))
     pairs = checkpointed(
-        lookup_join(variants, earliest, ["key"], ["place"])
+        salted_join(variants, never_broadcast(earliest), ["key"], ["place"])
         .where("earlier < place")
         .select("place", "earlier")
         .distinct()
@@ -164,7 +171,7 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     )
     originals = suspects.select(*named(earlier="place", original="line"))
     verified = compute_once(
-        lookup_join(pairs, originals, ["earlier"], ["place"]),
+        salted_join(pairs, never_broadcast(originals), ["earlier"], ["place"]),
         edits=_edits(F.col("line"), F.col("original"), max_edits),
     ).where("edits >= 0")
     first = F.min(F.struct("earlier", "edits")).alias("first")
