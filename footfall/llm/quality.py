@@ -6,6 +6,7 @@ its menus while a page of menus does not. Very short and very repetitive texts a
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +50,8 @@ BOILERPLATE_PHRASES = (
     "we use cookies",
 )
 
+_PLACE_BITS = 31
+
 _SYMBOL = r"[#*$%&|<>]"
 _SEPARATOR = r"[|•·›→]|\s[>»/]\s"
 _SHOUTED_MARKS = r"[!?#*$%&~^=]{2,}"
@@ -153,26 +156,36 @@ def _broken_rule(line: Column, rules: QualityRules) -> Column:
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a window of `width` words that the text has twice or more."""
-    windows = grams(words, width)
-
-    def placed(window: Column, place: Column) -> Column:
-        joined = F.concat_ws(" ", *(window[f"w{n}"] for n in range(width)))
-        return record(window=joined, place=place)
-
-    def covered(in_order: Column) -> Column:
-        def has_twin(entry: Column, n: Column) -> Column:
-            before, after = F.get(in_order, n - 1), F.get(in_order, n + 1)
-            return (entry.window == before.window) | (entry.window == after.window)
-
-        starts = F.filter(in_order, has_twin).place
-        places = F.transform(starts, lambda start: F.sequence(start, start + width - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
-
-    # Windows with different hashes differ, which spares most texts the sort.
-    may_repeat = given(F.transform(windows, lambda window: F.xxhash64(window)), _surplus) > 0
-    in_order = F.sort_array(F.transform(windows, placed))
-    return F.when(may_repeat, given(in_order, covered)).otherwise(0)
+    """How many words lie in a window of `width` words that the text has twice or more.
+
+    Sorting numbers that hold a window's hash above its place finds the few windows that may repeat.
+    Only those are sorted and compared by their words.
+    """
+
+    def hash_and_place(window: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(window), _PLACE_BITS).bitwiseOR(place)
+
+    def text_and_place(number: Column) -> Column:
+        place = number.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        return record(text=F.array_join(F.slice(words, place + 1, width), " "), place=place)
+
+    numbers = F.transform(grams(words, width), hash_and_place)
+    suspects = _having_a_twin(numbers, lambda number: F.shiftright(number, _PLACE_BITS))
+    repeated = _having_a_twin(F.transform(suspects, text_and_place), lambda window: window.text)
+    places = F.transform(repeated.place, lambda start: F.sequence(start, start + width - 1))
+    return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _having_a_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose `key`, by which they sort first, another value has too."""
+
+    def among(in_order: Column) -> Column:
+        def has_twin(value: Column, n: Column) -> Column:
+            return key(value).isin(key(F.get(in_order, n - 1)), key(F.get(in_order, n + 1)))
+
+        return F.filter(in_order, has_twin)
+
+    return given(F.sort_array(values), among)
 
 
 def _surplus(values: Column) -> Column:
