@@ -32,6 +32,8 @@ from footfall.sources.storage import checkpointed
 
 SEED = 42
 
+_TILE = ["pool", "ones", "shard"]
+
 # So many pairs are compared, and so many shingles counted, at once: about a megabyte of either.
 _PAIRS_AT_ONCE = 2**17
 _SHINGLES_AT_ONCE = 2**14
@@ -109,15 +111,16 @@ def spanning_links(fingerprints: DataFrame, radius: int, tiling: Tiling = Tiling
     if not 0 <= radius < 32:
         raise ArgumentError(f"radius must be from 0 to 31, not {radius}.")
     tiles = checkpointed(_tiles(fingerprints, radius, tiling))
+    shards = tiles.groupBy("pool", "ones").agg(F.collect_list("shard").alias("shards"))
     reachable = F.explode(F.sequence("ones", F.col("ones") + radius))
-    left = tiles.select("pool", *named(left=F.struct("ones", "shard"), rows="tile", ones=reachable))
-    right = tiles.select("pool", "ones", *named(right=F.struct("ones", "shard"), columns="tile"))
-    pairs = left.join(never_broadcast(right), ["pool", "ones"]).where("left <= right")
-    return (
-        spread(pairs, "pool", "left", "right")
-        .select("rows", "columns")
-        .mapInArrow(partial(_compare_tiles, radius=radius), "source bigint, target bigint")
+    visitors = tiles.select("pool", *named(own=F.struct(*_TILE), visitor="tile", ones=reachable))
+    visits = (
+        lookup_join(visitors, checkpointed(shards), ["pool", "ones"], ["own"])
+        .select("pool", "ones", "own", "visitor", F.explode("shards").alias("shard"))
+        .where(F.col("own") <= F.struct(*_TILE))
     )
+    pairs = spread(visits, *_TILE).join(never_broadcast(tiles), _TILE).select("visitor", "tile")
+    return pairs.mapInArrow(partial(_compare_tiles, radius=radius), "source bigint, target bigint")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -168,7 +171,7 @@ def _tiles(fingerprints: DataFrame, radius: int, tiling: Tiling) -> DataFrame:
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, columns in zip(batch["rows"], batch["columns"]):
+        for rows, columns in zip(batch["visitor"], batch["tile"]):
             nodes, roots = _forest(rows.values.to_numpy(), columns.values.to_numpy(), radius)
             linked = nodes != roots
             if linked.any():
