@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -132,19 +133,19 @@ def _added_entries(lists: DataFrame) -> DataFrame:
 def _last_writes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop, ahead of the shuffle, the writes that a list's worth of later ones has pushed out.
 
-    Writes of users who have filled a list are held back until the task's end, so that a user with
-    a third of all rows leaves each task with one list's worth.
+    The writes of a user who has filled a list are held back for as long as more keep coming, so
+    that a user with a third of all rows leaves each task with one list's worth.
     """
     held = []
     for batch in batches:
         writes = pa.concat_tables([pa.table(batch), *held])
-        keys = writes.select(["user_id", "tick", "id"]).to_pandas()
-        of_user = keys.sort_values(["tick", "id"], ascending=False).groupby("user_id", sort=False)
-        stays = (of_user.cumcount() < CAPACITY).sort_index()
-        is_full = (of_user["id"].transform("size") >= CAPACITY).sort_index()
-        is_busy = is_full & keys["user_id"].isin(keys["user_id"][: batch.num_rows])
-        held = [writes.filter(pa.array(stays & is_busy))]
-        yield from writes.filter(pa.array(stays & ~is_busy)).to_batches()
+        users = writes["user_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        counts = np.bincount(users)
+        places = np.argsort(np.lexsort((writes["id"], writes["tick"], users)))
+        stays = np.cumsum(counts)[users] - places <= CAPACITY
+        is_busy = (counts[users] >= CAPACITY) & np.isin(users, users[: batch.num_rows])
+        held = [writes.filter(stays & is_busy)]
+        yield from writes.filter(stays & ~is_busy).to_batches()
     for writes in held:
         yield from writes.to_batches()
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.functions.clock import DAY, SECOND, date_of
-from footfall.functions.columns import named, quotient
+from footfall.functions.clock import DAY, cell_number, date_of
+from footfall.functions.columns import named
 from footfall.operators.joins import never_broadcast
 from footfall.sources.schemas import BIGINT, DATE, TEXT, TIME, layout
 from footfall.sources.storage import output_folder
@@ -66,12 +66,11 @@ def _running_totals(events: DataFrame) -> DataFrame:
 
 def _running_days(events: DataFrame) -> DataFrame:
     """Only the last day's counts are ever shown, so a watermark may forget the days before."""
-    day_number = F.unix_date(date_of("processed_time")).cast("bigint")
-    day = F.date_from_unix_date(quotient(F.unix_seconds("midnight"), DAY // SECOND).cast("int"))
+    # A watermark needs an instant after the Unix epoch, and any that grows with the day will do.
+    instant = F.timestamp_seconds(2 * (cell_number("processed_time", DAY) + 1))
     return (
-        events.withColumn("midnight", F.timestamp_seconds(day_number * (DAY // SECOND)))
-        .withWatermark("midnight", "1 hour")
-        .groupBy("midnight", "user_id")
-        .count()
-        .select(*named(day=day, user_id="user_id", day_events="count"))
+        events.withColumn("instant", instant)
+        .withWatermark("instant", "1 second")
+        .groupBy("instant", date_of("processed_time").alias("day"), "user_id")
+        .agg(F.count("*").alias("day_events"))
     )

@@ -18,7 +18,17 @@ def test_copies_from_all_over_the_history_are_recognised(spark, tmp_path):
     assert values(unseen, "offset_no") == [(offset,) for offset in range(1, 100, 2)]
 
 
-def test_the_times_of_a_batch_are_pushed_down_to_the_ledgers_files(spark, tmp_path):
+def test_a_batch_opens_only_its_own_hours_and_pushes_its_times_down(spark, tmp_path):
     ledger = SeenLedger(spark, str(tmp_path), LOG_POSITION, "logged_at")
-    ledger.record(records(spark, [1]), 0)
+    ledger.record(records(spark, [1, 2]), 0)
     assert "GreaterThanOrEqual(_time," in physical_plan(ledger.unseen(records(spark, [2]), 1))
+    assert len(ledger.unseen(records(spark, [2]), 1).inputFiles()) == 1
+    assert ledger.unseen(records(spark, [3]), 1).inputFiles() == []
+
+
+def test_the_ledger_never_rewrites_what_it_has(spark, tmp_path):
+    ledger = SeenLedger(spark, str(tmp_path), LOG_POSITION, "logged_at")
+    for batch_id in range(9):
+        ledger.record(records(spark, [batch_id]), batch_id)
+    assert spark.read.parquet(str(tmp_path)).count() == 9
+    assert values(ledger.unseen(records(spark, range(9)), 8), "offset_no") == [(8,)]

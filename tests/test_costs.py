@@ -42,21 +42,26 @@ def arrivals(numbers, seconds_apart):
     [
         ("consume_to_event_table", 10),
         ("maintain_recent_lists", 10),
-        ("producer_metrics", 60),
+        ("producer_metrics", 600),
         ("stream_drop_client_retries", 900),
         ("stream_inactivity_sessions", 1800),
         ("stream_live_leaderboards", 10),
         ("stream_user_realtime_stats", 10),
     ],
 )
-def test_a_batch_of_one_row_does_not_read_the_history(spark, data, out, name, seconds_apart):
-    history = 2000
-    JOBS[name](spark, write_tables(data, **arrivals(range(-history, 0), seconds_apart)), out)
-    with measured(spark) as idle:
-        JOBS[name](spark, data, out)
-    with measured(spark) as busy:
-        JOBS[name](spark, write_tables(data, **arrivals([0], seconds_apart)), out)
-    assert 0 < busy.rows_read - idle.rows_read < history / 20
+def test_a_batch_of_one_row_reads_no_more_after_a_tenfold_history(
+    spark, tmp_path, name, seconds_apart
+):
+    def rows_read(history):
+        data, out = str(tmp_path / f"data-{history}"), str(tmp_path / f"out-{history}")
+        JOBS[name](spark, write_tables(data, **arrivals(range(-history, 0), seconds_apart)), out)
+        with measured(spark) as idle:
+            JOBS[name](spark, data, out)
+        with measured(spark) as busy:
+            JOBS[name](spark, write_tables(data, **arrivals([0], seconds_apart)), out)
+        return busy.rows_read - idle.rows_read
+
+    assert 0 < rows_read(2000) <= rows_read(200) < 100
 
 
 @pytest.fixture(scope="module")
