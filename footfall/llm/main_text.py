@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.arguments import require_positive
-from footfall.functions.columns import named, record
+from footfall.functions.columns import compute_once, named, record
 from footfall.llm.batches import map_texts
 from footfall.llm.corpus import with_fields
 from footfall.llm.html_tokens import CONTAINERS, FURNITURE, INNER, PROSE, Token, tokenize
-from footfall.llm.sampling import sample_per_label
+from footfall.llm.sampling import sample_rows
 from footfall.operators.joins import spread
 
 # The words that outweigh a tag which is surely no content, as found in the paper.
@@ -84,7 +84,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
         span = record(start=start, end=F.regexp_instr("html", closing) - 1)
         return F.when(F.regexp_count("html", opening) == 1, span)
 
-    spans = pages.select("html", F.coalesce(span_of("article"), span_of("main")).alias("span"))
+    spans = compute_once(pages.select("html"), span=F.coalesce(span_of("article"), span_of("main")))
     labelled = spans.select("html", *named(content_start="span.start", content_end="span.end"))
     return labelled.where("content_start < content_end")
 
@@ -97,9 +97,9 @@ def fit_content_model(labelled: DataFrame, sample_pages: int = 2000) -> ContentM
     in these columns are left out. Without any page, the model keeps its built-in weights.
     """
     require_positive(sample_pages=sample_pages)
-    page = named(label=F.lit(True), html=F.make_valid_utf8("html"))
-    examples = labelled.select(*page, "content_start", "content_end").dropna()
-    sample = spread(sample_per_label(examples, sample_pages))
+    html = F.make_valid_utf8("html").alias("html")
+    examples = labelled.select(html, "content_start", "content_end").dropna()
+    sample = spread(sample_rows(examples, sample_pages))
     counts = (
         sample.mapInArrow(_count_features, "feature string, inside bigint, total bigint")
         .groupBy("feature")

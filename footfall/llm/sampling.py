@@ -1,6 +1,11 @@
-"""Bounded samples for fitting models."""
+"""Bounded samples for fitting models.
 
-from pyspark.sql import DataFrame
+Each row draws a number from its content, so a sample does not depend on how the rows are laid out,
+and copies count once. Only about twice the wanted number of rows have a draw low enough to be
+shuffled at all, so a label with most of the rows overloads no task.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup_join
@@ -13,15 +18,26 @@ _DRAWS = 2**53
 _SPARE_ROWS = 50
 
 
+def sample_rows(examples: DataFrame, size: int) -> DataFrame:
+    """At most `size` different examples."""
+    drawn = _with_draw(examples)
+    lucky = drawn.where(F.col("draw") < drawn.agg(_chance(size)).first().chance)
+    return checkpointed(lucky.distinct().orderBy("draw").limit(size).drop("draw"))
+
+
 def sample_per_label(examples: DataFrame, size: int) -> DataFrame:
-    """At most `size` different examples of each `label`, the same however the rows are laid out.
-
-    Each row draws a number from its content. Only about twice `size` different rows per label have
-    a draw low enough to be shuffled at all, so a label with most of the rows overloads no task.
-    """
-    drawn = examples.withColumn("draw", F.pmod(F.xxhash64(*examples.columns), _DRAWS) / _DRAWS)
-    chance = (2 * size + _SPARE_ROWS) / F.approx_count_distinct("draw")
-    chances = checkpointed(drawn.groupBy("label").agg(chance.alias("chance")))
+    """At most `size` different examples of each `label`."""
+    drawn = _with_draw(examples)
+    chances = checkpointed(drawn.groupBy("label").agg(_chance(size)))
     lucky = lookup_join(drawn, chances, ["label"], ["draw"]).where("draw < chance")
     sample = top_per_group(lucky.distinct(), ["label"], ["draw"], size)
     return checkpointed(sample.select(*examples.columns))
+
+
+def _with_draw(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("draw", F.pmod(F.xxhash64(*examples.columns), _DRAWS) / _DRAWS)
+
+
+def _chance(size: int) -> Column:
+    wanted = F.lit(2 * size + _SPARE_ROWS)
+    return F.try_divide(wanted, F.approx_count_distinct("draw")).alias("chance")
