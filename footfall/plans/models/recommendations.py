@@ -22,7 +22,7 @@ from footfall.sources.storage import checkpointed, output_folder
 from footfall.sources.tables import write_table
 
 INTERACTION_TYPES = ("PRODUCT_VIEW", "ADD_TO_CART", "PURCHASE")
-TASTES = 32
+TASTES = 64
 
 # The chart of the most popular products, which fills the lists that the tastes leave short.
 _POPULARITY = -1
@@ -47,9 +47,9 @@ def product_recommendations(
 def recommend(history: DataFrame, size: int, tastes: int = TASTES) -> DataFrame:
     """Factorise all interactions into `tastes`, and rank products by the taste that suits best.
 
-    A product scores the greatest, over all tastes, of the user's weight times its own. Within a
-    taste all users then rank products alike, so the exact best are at the top of that taste's
-    chart, and no user is ever compared with the whole catalogue.
+    A product scores the greatest, over all tastes, of the user's weight times its own, which grows
+    with the root of its number of users. Within a taste all users then rank products alike, so the
+    exact best are at the top of that taste's chart, and no user meets the whole catalogue.
     """
     require_positive(size=size, tastes=tastes)
     interactions = having_payload_fields(history.where(is_type(*INTERACTION_TYPES)), "product_id")
@@ -61,6 +61,7 @@ def recommend(history: DataFrame, size: int, tastes: int = TASTES) -> DataFrame:
         user_factors, product_factors = _factorise(owned, users, products, tastes)
         leanings = stacked(leanings, _per_taste(users, user_factors))
         appeals = stacked(appeals, _per_taste(products, product_factors))
+        appeals = appeals.withColumn("weight", F.col("weight") * F.sqrt("count"))
 
     by_appeal = ["weight", "count", "product_id"]
     charts = SlicedWindow(checkpointed(appeals), ["taste"], by_appeal, descending=True)
@@ -97,7 +98,7 @@ def _factorise(
         owned = checkpointed(salted_join(owned, numbers, [key], ["user_id", "product_id"]))
     ratings = spread(owned.select("user", "item", F.lit(1.0).alias("rating")), "user", "item")
     learner = ALS(
-        rank=tastes, maxIter=8, regParam=0.2, implicitPrefs=True, alpha=10, nonnegative=True, seed=0
+        rank=tastes, maxIter=8, regParam=3, implicitPrefs=True, alpha=10, nonnegative=True, seed=0
     )
     learner.setNumBlocks(task_slots(owned.sparkSession))
     model = learner.fit(ratings.sortWithinPartitions("user", "item"))
