@@ -1,6 +1,6 @@
 """A table to which each load is appended exactly once."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +27,13 @@ class AppendTable:
         schema: StructType,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        options: Mapping[str, str] = EXACT_JSON,
     ):
         self.path = path
         self.schema = schema
         self._spark = spark
         self._partition_by = [partition_by] if partition_by else []
-        self._format = file_format
+        self._format, self._options = file_format, options
         self._folder = Folder(spark, path)
         self._folder.create()
         self._require_own_layout()
@@ -63,7 +64,7 @@ class AppendTable:
         is_new = self.note(load) is None
         if is_new:
             writer = rows.select(*self.schema.names).write.format(self._format).mode("overwrite")
-            writer.options(partitionOverwriteMode="static", **EXACT_JSON)
+            writer.options(partitionOverwriteMode="static", **self._options)
             writer.partitionBy(*self._partition_by).save(self._folder.claim(staging))
         partitions = self._folder.names_in(staging) if self._partition_by else []
         if is_new:

@@ -16,6 +16,9 @@ from footfall.session import shuffle_partitions
 from footfall.sources.schemas import TABLES
 from footfall.sources.storage import Folder
 
+# Options for tables that streams look rows up in: a filter on a sorted column skips whole pages.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 def table_entry(name: str) -> str:
     """The name under which a table lies in a data folder."""

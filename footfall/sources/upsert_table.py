@@ -8,13 +8,10 @@ from pyspark.sql.types import StructType
 
 from footfall.sources.schemas import BOOLEAN, TEXT, layout
 from footfall.sources.storage import Folder
-from footfall.sources.tables import empty_table
+from footfall.sources.tables import SMALL_PAGES, empty_table
 
 FOLD_EVERY = 8
 
-# A filter on the first key column skips whole pages, so this is the least that a lookup reads.
-PAGE_ROWS = 1000
-
 # Picks rows by their key columns alone, and so keeps or drops all versions of a key together.
 KeyFilter = Callable[[DataFrame], DataFrame]
 
@@ -101,8 +98,7 @@ class UpsertTable:
         earlier = self._commits()
         data, marker = f"batches={_label(commit)}", f"_commits/{_label(commit)}"
         stored = changes.to(layout(self.schema, _removed=BOOLEAN)).sortWithinPartitions(*self.keys)
-        writer = stored.write.mode("overwrite").option("parquet.page.row.count.limit", PAGE_ROWS)
-        writer.parquet(self._folder.claim(data))
+        stored.write.mode("overwrite").options(**SMALL_PAGES).parquet(self._folder.claim(data))
         self._folder.claim(marker)
         self._folder.write_marker(marker)
         # Folders that this very batch superseded stay, for its replay and for running readers.

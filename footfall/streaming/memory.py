@@ -25,7 +25,8 @@ from footfall.operators.bloom import narrowed_to
 from footfall.operators.runs import RunRule
 from footfall.sources.append_table import AppendTable
 from footfall.sources.schemas import BIGINT, layout
-from footfall.sources.tables import distinct_dates
+from footfall.sources.storage import checkpointed
+from footfall.sources.tables import SMALL_PAGES, distinct_dates
 from footfall.sources.upsert_table import KeyFilter, UpsertTable
 
 # The most stretches of time that one batch looks up in a table.
@@ -48,7 +49,7 @@ class SeenLedger:
         self._time = time
         self._key = {"_time": ticks(time), "_identity": F.struct(*identity.names)}
         schema = layout(_time=BIGINT, _identity=identity, hour=BIGINT)
-        self._table = AppendTable(spark, path, schema, "hour")
+        self._table = AppendTable(spark, path, schema, "hour", options=SMALL_PAGES)
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One copy of each row that no earlier batch has recorded."""
@@ -64,9 +65,9 @@ class SeenLedger:
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
         """Note the rows as seen. Call this last, once everything made of them is stored."""
-        is_wide = len(_hour_spans(rows, self._time)) > _MOST_HOURS_PER_LOAD
-        hour = F.lit(_ANY_HOUR) if is_wide else quotient("_time", _HOUR_TICKS)
-        keys = rows.select(*named(**self._key)).withColumn("hour", hour)
+        keys = rows.select(*named(**self._key)).withColumn("hour", quotient("_time", _HOUR_TICKS))
+        if len(_hour_spans(rows, self._time)) > _MOST_HOURS_PER_LOAD:
+            keys = keys.repartitionByRange("_time").withColumn("hour", F.lit(_ANY_HOUR))
         self._table.append(batch_id, keys.sortWithinPartitions("hour", "_time"))
 
 
@@ -95,6 +96,7 @@ class RunTable:
             for first, last in spans
         )
         old = self._table.before(batch_id, near, roughly(rows.select(*self._rule.keys)))
+        old = checkpointed(old) if spans else old
         merged = self._rule.merge(self._rule.pieces(rows).unionByName(old.drop(*self._bounds)))
         self._table.swap(batch_id, old, merged.withColumns(self._bounds))
 
@@ -114,11 +116,6 @@ def roughly(keys: DataFrame) -> KeyFilter:
     return lambda stored: narrowed_to(stored, keys)
 
 
-def exactly(keys: DataFrame) -> KeyFilter:
-    """The stored rows of just these keys, each of which has a bounded number of them."""
-    return lambda stored: narrowed_to(stored, keys).join(keys.distinct(), keys.columns, "left_semi")
-
-
 def near_days(rows: DataFrame, time: str, batch_id: int, first: int, last: int) -> Column:
     """Whether a stored row's `day` lies from `first` to `last` days after a date of the batch."""
     own = distinct_dates(rows, date_of(time)) if batch_id else []
@@ -127,14 +124,9 @@ def near_days(rows: DataFrame, time: str, batch_id: int, first: int, last: int)
     return is_on("day", (date.fromordinal(number) for number in sorted(numbers) if number in real))
 
 
-def accumulated(
-    table: UpsertTable, batch_id: int, gains: DataFrame, where: Column | None = None
-) -> DataFrame:
-    """The new counters of the keys in `gains`: what was stored before the batch, plus the gains.
-
-    `where` is a condition on the keys that all gains meet, and that spares reading the others.
-    """
-    stored = table.before(batch_id, where, exactly(gains.select(*table.keys)))
+def accumulated(table: UpsertTable, stored: DataFrame, gains: DataFrame) -> DataFrame:
+    """The new counters of the keys in `gains`: those among the `stored` rows, plus the gains."""
+    stored = stored.join(gains.select(*table.keys), table.keys, "left_semi")
     totals = (F.sum(name).alias(name) for name in table.schema.names if name not in table.keys)
     return gains.unionByName(stored).groupBy(*table.keys).agg(*totals)
 

@@ -66,11 +66,11 @@ def producer_metrics(
         with cached(seen.unseen(batch, batch_id)) as receipts:
             gains = checkpointed(sends_per_minute(receipts))
             touched = F.col("tick") >= gains.agg(F.min("tick")).first()[0]
-            stored, so_far = sends.before(batch_id, touched), totals.before(batch_id)
+            stored, so_far = checkpointed(sends.before(batch_id, touched)), totals.before(batch_id)
             taken_back = stored.withColumns({"sent": -F.col("sent"), "failed": -F.col("failed")})
             earlier = _per_type(stacked(so_far, taken_back))
             metrics.upsert(batch_id, running_totals(stacked(gains, stored), earlier))
-            sends.upsert(batch_id, accumulated(sends, batch_id, gains, touched))
+            sends.upsert(batch_id, accumulated(sends, stored, gains))
             totals.replace(batch_id, _per_type(stacked(so_far, gains)))
             seen.record(receipts, batch_id)
 
@@ -94,7 +94,7 @@ def consumer_processing_stats(
             cached(seen.unseen(batch, batch_id)) as records,
             cached(count_outcomes(batch, decode_records(records), groups)) as gains,
         ):
-            stats.upsert(batch_id, accumulated(stats, batch_id, gains))
+            stats.upsert(batch_id, accumulated(stats, stats.before(batch_id), gains))
             seen.record(records, batch_id)
 
     run(stream_table(spark, data_dir, RECORDS, pace), update, folder, "processing_stats", pace)

@@ -8,7 +8,7 @@ from footfall.functions.clock import DAY, cell_number, date_of
 from footfall.functions.columns import named
 from footfall.operators.joins import never_broadcast
 from footfall.sources.schemas import BIGINT, DATE, TEXT, TIME, layout
-from footfall.sources.storage import output_folder
+from footfall.sources.storage import cached, output_folder
 from footfall.sources.upsert_table import UpsertTable
 from footfall.streaming.runner import DRAIN, Pace, await_all, start, stream_table, upserting_into
 
@@ -30,12 +30,20 @@ def stream_user_realtime_stats(
     folder = output_folder(spark, out_dir, "user-stats")
     totals = UpsertTable(spark, f"{folder}/user_stats", _TOTALS, ["user_id"])
     days = UpsertTable(spark, f"{folder}/user_days", _DAY_COUNTS, ["day", "user_id"])
+    last_day = UpsertTable(spark, f"{folder}/last_day", layout(day=DATE), ["day"])
+
+    def store_days(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            upserting_into(days)(changed, batch_id)
+            seen = changed.select("day").union(last_day.before(batch_id))
+            last_day.replace(batch_id, seen.agg(F.max("day").alias("day")))
+
     events = stream_table(spark, data_dir, "stored_events", pace)
     await_all(
         start(_running_totals(events), upserting_into(totals), folder, "user_stats", pace),
-        start(_running_days(events), upserting_into(days), folder, "user_days", pace),
+        start(_running_days(events), store_days, folder, "user_days", pace),
     )
-    today = days.read(F.col("day") == days.read().agg(F.max("day")).first()[0])
+    today = days.read(F.col("day") == last_day.read().agg(F.max("day")).first()[0])
     return (
         totals.read()
         .join(never_broadcast(today), "user_id", "left")

@@ -1,6 +1,8 @@
 """Jobs read no more than their work needs."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -23,6 +25,17 @@ from tests.support.rows import (
 
 JOBS = all_jobs()
 
+# How far apart the rows lie that each stream is fed.
+SECONDS_APART = {
+    "consume_to_event_table": 10,
+    "maintain_recent_lists": 10,
+    "producer_metrics": 600,
+    "stream_drop_client_retries": 900,
+    "stream_inactivity_sessions": 1800,
+    "stream_live_leaderboards": 10,
+    "stream_user_realtime_stats": 10,
+}
+
 
 def arrivals(numbers, seconds_apart):
     """Rows of ever new users for all three streams, with the row 0 at noon."""
@@ -37,28 +50,30 @@ def arrivals(numbers, seconds_apart):
     }
 
 
-@pytest.mark.parametrize(
-    ("name", "seconds_apart"),
-    [
-        ("consume_to_event_table", 10),
-        ("maintain_recent_lists", 10),
-        ("producer_metrics", 600),
-        ("stream_drop_client_retries", 900),
-        ("stream_inactivity_sessions", 1800),
-        ("stream_live_leaderboards", 10),
-        ("stream_user_realtime_stats", 10),
-    ],
-)
-def test_a_batch_of_one_row_reads_no_more_after_a_tenfold_history(
-    spark, tmp_path, name, seconds_apart
-):
+@pytest.fixture(scope="module")
+def streamed(spark, tmp_path_factory):
+    """The data and output folders of each stream, once it has taken in 200 rows and 2000."""
+    root = tmp_path_factory.mktemp("streamed")
+
+    def take_in(name, history):
+        data, out = (str(root / f"{name}-{history}" / part) for part in ("data", "out"))
+        write_tables(data, **arrivals(range(-history, 0), SECONDS_APART[name]))
+        JOBS[name](spark, data, out)
+        return data, out
+
+    cases = list(product(SECONDS_APART, (200, 2000)))
+    with ThreadPoolExecutor(6) as pool:
+        return dict(zip(cases, pool.map(take_in, *zip(*cases))))
+
+
+@pytest.mark.parametrize("name", SECONDS_APART)
+def test_a_batch_of_one_row_reads_no_more_after_a_tenfold_history(spark, streamed, name):
     def rows_read(history):
-        data, out = str(tmp_path / f"data-{history}"), str(tmp_path / f"out-{history}")
-        JOBS[name](spark, write_tables(data, **arrivals(range(-history, 0), seconds_apart)), out)
+        data, out = streamed[name, history]
         with measured(spark) as idle:
             JOBS[name](spark, data, out)
         with measured(spark) as busy:
-            JOBS[name](spark, write_tables(data, **arrivals([0], seconds_apart)), out)
+            JOBS[name](spark, write_tables(data, **arrivals([0], 0)), out)
         return busy.rows_read - idle.rows_read
 
     assert 0 < rows_read(2000) <= rows_read(200) < 100
