@@ -1,3 +1,3 @@
 """Footfall: behaviour-event collection, storage and analytics as PySpark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from footfall.catalog import job
 from footfall.functions.boards import SNAPSHOT_LIFETIME, TOP_TYPES, TOP_USERS
-from footfall.functions.clock import cell_start, date_of, elapsed, moment, window_start
+from footfall.functions.clock import (
+    cell_start,
+    date_of,
+    elapsed,
+    moment,
+    window_start,
+    within_dates,
+)
 from footfall.functions.columns import named
 from footfall.functions.grading import DEFAULT_GRADING, Grading
 from footfall.operators.joins import lookup_join
@@ -36,7 +43,14 @@ def scheduled_hot_data_runs(
 
     The runs of the given dates, or all runs, replace their earlier rows. Returns the table.
     """
-    runs = graded_runs(read_events(spark, data_dir), grading)
+    events = read_events(spark, data_dir)
+    if last_date:
+        events = events.where(within_dates(date_of("processed_time"), None, last_date))
+    if first_date:
+        # Earlier events only set the counts that the first run starts from, so they make one step.
+        opening = moment(first_date) - 2 * RUN_INTERVAL
+        events = events.withColumn("processed_time", F.greatest("processed_time", opening))
+    runs = graded_runs(events, grading)
     path = f"{output_folder(spark, out_dir, 'hot-data')}/run_history"
     dated = runs.withColumn("run_date", date_of("run_time"))
     return replace_dates(dated, path, "run_date", first_date, last_date).drop("run_date")

@@ -21,6 +21,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.scheduler.mode": "FAIR",
     **({"spark.scheduler.allocation.file": _POOLS.as_uri()} if _POOLS.is_file() else {}),
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

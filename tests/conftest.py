@@ -19,6 +19,7 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.stage.maxConsecutiveAttempts": "1000",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         # A zone whose clocks jump within the data, so that any reliance on a zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
