@@ -53,9 +53,9 @@ def plan_mixture(
 
     The columns are `doc_id`, `doc_key`, `source`, `size` (in words), `source_size`, `target`,
     `rate` and `copies`. A source's words miss its target by little more than half its longest
-    document at worst, and usually by less than its shortest. The null source is a source like any
-    other. Null and wordless texts get no copy. Each repeated row is planned for itself, ties are
-    broken by a hash with `seed`, reruns agree, and other columns are not read.
+    document at worst, and usually by far less. The null source is a source like any other. Null
+    and wordless texts get no copy. Each repeated row is planned for itself, ties are broken by a
+    hash with `seed`, reruns agree, and other columns are not read.
     """
     require_positive(max_copies=max_copies, weights=len(weights))
     if not 0 <= length_tilt <= 1:

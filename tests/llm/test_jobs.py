@@ -1,6 +1,7 @@
 """What holds for the jobs as a whole: their plans, their SQL and their command line."""
 
 import ast
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,16 +13,16 @@ from footfall.llm.jobs import JOBS, benchmark_contamination
 from tests.support.costs import measured
 from tests.support.oracle import assert_matches_sql
 
-WITHOUT_PYTHON = ["document_licenses", "document_quality", "deduplicated_lines"]
+WITHOUT_PYTHON = {"document_licenses", "document_quality", "deduplicated_lines"}
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"capture_verdicts"}))
-def test_no_job_plans_a_cross_join_and_some_need_no_python(spark, data_root, name):
-    with measured(spark) as cost:
-        JOBS[name](spark, str(data_root / "sf0.001")).collect()
+@pytest.mark.parametrize("uses_python", [False, True])
+def test_no_job_plans_a_cross_join_and_some_need_no_python(spark, data_root, uses_python):
+    names = JOBS.keys() - WITHOUT_PYTHON - {"capture_verdicts"} if uses_python else WITHOUT_PYTHON
+    with measured(spark) as cost, ThreadPoolExecutor(len(names)) as pool:
+        list(pool.map(lambda name: JOBS[name](spark, str(data_root / "sf0.001")).collect(), names))
     assert not any(join in cost.plans for join in ("Cartesian", "NestedLoop"))
-    uses_python = any(node in cost.plans for node in ("EvalPython", "InPandas", "InArrow"))
-    assert uses_python == (name not in WITHOUT_PYTHON)
+    assert any(node in cost.plans for node in ("EvalPython", "InPandas", "InArrow")) == uses_python
 
 
 def test_the_contamination_report_agrees_with_its_sql(spark, usual_dir):
