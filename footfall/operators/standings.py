@@ -10,10 +10,10 @@ from footfall.sources.storage import checkpointed
 
 
 def standings_over_time(gains: DataFrame, step: str, size: int) -> DataFrame:
-    """The `size` members with the greatest running total, at each time in column `step`.
+    """Each board's `size` members with the greatest running total, at each time in column `step`.
 
-    `gains` has one row per step and `member`, with the `event_count` gained in that step. The
-    result has `step`, `rank`, `member` and the running `event_count`.
+    `gains` has one row per `board`, step and `member`, with the `event_count` gained in that step.
+    The result has `step`, `board`, `rank`, `member` and the running `event_count`.
 
     Totals only grow, so the list at one step lies within the list before it and the best of the
     members that just moved. That leaves `size` entries per step however many members there
@@ -29,29 +29,32 @@ def standings_over_time(gains: DataFrame, step: str, size: int) -> DataFrame:
 
     entry_type = "struct<event_count: bigint, member: string>"
     nobody = F.array().cast(f"array<{entry_type}>")
-    own_history = Window.partitionBy("member").orderBy(step)
+    own_history = Window.partitionBy("board", "member").orderBy(step)
     totals = gains.withColumn("event_count", F.sum("event_count").over(own_history))
     best_movers = (
-        top_per_group(totals, [step], ["event_count", "member"], size)
-        .groupBy(step)
+        top_per_group(totals, ["board", step], ["event_count", "member"], size)
+        .groupBy("board", step)
         .agg(F.collect_list(F.struct("event_count", "member")).alias("movers"))
     )
     days = checkpointed(
-        spread(best_movers.withColumn("day", date_of(step)), "day")
-        .groupBy("day")
+        spread(best_movers.withColumn("day", date_of(step)), "board", "day")
+        .groupBy("board", "day")
         .agg(F.sort_array(F.collect_list(F.struct(step, "movers"))).alias("steps"))
         .withColumn("movers", F.aggregate("steps.movers", nobody, merge))
     )
-    # One short list per calendar day, however many members there are.
-    calendar = days.agg(F.sort_array(F.collect_list(F.struct("day", "movers")))).scalar()
-    earlier_days = F.filter("calendar", lambda other: other["day"] < F.col("day"))
+    # One short list per board and calendar day, however many members there are.
+    calendar = days.agg(F.sort_array(F.collect_list(F.struct("board", "day", "movers")))).scalar()
+    earlier_days = F.filter(
+        "calendar", lambda other: (other["board"] == F.col("board")) & (other["day"] < F.col("day"))
+    )
     opening = F.array(F.aggregate(earlier_days["movers"], nobody, merge))
     start = opening.cast(f"array<array<{entry_type}>>")
     lists = F.slice(F.aggregate("steps.movers", start, extend), 2, F.size("steps"))
     return (
         days.withColumn("calendar", calendar)
-        .select(F.col(f"steps.{step}").alias(step), lists.alias("entries"))
-        .select(F.inline(F.arrays_zip(step, "entries")))
-        .select(step, F.posexplode("entries").alias("place", "entry"))
-        .select(step, (F.col("place") + 1).alias("rank"), "entry.member", "entry.event_count")
+        .select("board", F.col(f"steps.{step}").alias(step), lists.alias("entries"))
+        .select("board", F.inline(F.arrays_zip(step, "entries")))
+        .select(step, "board", F.posexplode("entries").alias("place", "entry"))
+        .withColumn("rank", F.col("place") + 1)
+        .select(step, "board", "rank", "entry.member", "entry.event_count")
     )

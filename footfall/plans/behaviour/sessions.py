@@ -9,7 +9,7 @@ from footfall.catalog import job
 from footfall.functions.clock import elapsed
 from footfall.functions.columns import named, percent, record
 from footfall.functions.text import canonical_type, is_given, is_type
-from footfall.operators.joins import HotKeys, never_broadcast, stacked
+from footfall.operators.joins import HotKeys, stacked
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranking import BY_EVENT_TIME, top
 from footfall.sources.event_table import read_events
@@ -44,42 +44,33 @@ def in_sessions(events: DataFrame) -> DataFrame:
 def summarise_sessions(events: DataFrame) -> DataFrame:
     """One row per session, by aggregation alone, so no session's rows ever meet in one task.
 
-    Types and users are counted apart: two distinct counts in one aggregate triple its rows.
+    One pass counts each session's events by type and by user. The second step adds up both kinds
+    of parts, so it needs neither a distinct count nor a join.
     """
-    rows = in_sessions(events)
-    per_type = rows.groupBy("session_id", "event_type").agg(
-        *named(
-            events=F.count("*"),
-            first=F.min(F.struct(*BY_EVENT_TIME)),
-            last=F.max(F.struct(*BY_EVENT_TIME, "user_id")),
-        )
+    by_type, by_user = ["session_id", "event_type"], ["session_id", "user_id"]
+    at = F.struct(*BY_EVENT_TIME)
+    totals = named(events=F.count("*"), first=F.min(at), last=F.max(at))
+    parts = (
+        in_sessions(events)
+        .groupingSets([by_type, by_user], *by_type, "user_id")
+        .agg((F.grouping("user_id") == 0).alias("of_user"), *totals)
     )
-    sessions = per_type.groupBy("session_id").agg(
+    of_type, of_user = ~F.col("of_user"), F.col("of_user")
+    started_at, ended_at = F.min("first.event_time"), F.max("last.event_time")
+    return parts.groupBy("session_id").agg(
         *named(
-            started_at=F.min("first.event_time"),
-            ended_at=F.max("last")["event_time"],
-            event_count=F.sum("events"),
-            distinct_types=F.count("*"),
-            first_type=F.min_by("event_type", "first"),
-            last_type=F.max_by("event_type", "last"),
-            last_user=F.max("last")["user_id"],
+            started_at=started_at,
+            ended_at=ended_at,
+            duration_us=elapsed(started_at, ended_at),
+            event_count=F.sum(F.when(of_type, F.col("events"))),
+            user_count=F.count("user_id"),
+            distinct_types=F.count_if(of_type),
+            first_type=F.min_by("event_type", F.when(of_type, F.col("first"))),
+            last_type=F.max_by("event_type", F.when(of_type, F.col("last"))),
+            last_user=F.max_by("user_id", F.when(of_user, F.col("last"))),
             purchased=F.bool_or(is_type("PURCHASE")),
         )
     )
-    users = rows.groupBy("session_id").agg(F.count_distinct("user_id").alias("user_count"))
-    return sessions.join(never_broadcast(users), "session_id").select(
-        "session_id",
-        "started_at",
-        "ended_at",
-        elapsed("started_at", "ended_at").alias("duration_us"),
-        "event_count",
-        "user_count",
-        "distinct_types",
-        "first_type",
-        "last_type",
-        "last_user",
-        "purchased",
-    )
 
 
 def funnel(events: DataFrame, steps: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.catalog import job
-from footfall.functions.boards import SNAPSHOT_LIFETIME, TOP_TYPES, TOP_USERS
+from footfall.functions.boards import SNAPSHOT_LIFETIME, TOP_TYPES, TOP_USERS, board_entries
 from footfall.functions.clock import (
     cell_start,
     date_of,
@@ -20,7 +20,6 @@ from footfall.functions.grading import DEFAULT_GRADING, Grading
 from footfall.operators.joins import lookup_join
 from footfall.operators.ordering import SlicedWindow
 from footfall.operators.ranking import count_by
-from footfall.operators.reports import sections
 from footfall.operators.standings import standings_over_time
 from footfall.plans.lookups.requests import read_requests
 from footfall.sources.event_table import read_events
@@ -68,13 +67,14 @@ def top_snapshot_lookups(
 
 def graded_runs(events: DataFrame, grading: Grading = DEFAULT_GRADING) -> DataFrame:
     """Both boards of each run, which sees the events processed strictly before it."""
-    types = _standings(events, "event_type", TOP_TYPES)
-    users = _standings(events, "user_id", TOP_USERS)
-    return sections(
-        "board",
-        type=types.withColumn("level", grading.hot_level("event_count")),
-        user=users.withColumn("level", grading.activity_level("event_count")),
-    ).select("run_time", "board", "rank", "member", "event_count", "level")
+    is_type = F.col("board") == "type"
+    size = F.when(is_type, TOP_TYPES).otherwise(TOP_USERS)
+    level = F.when(is_type, grading.hot_level("event_count"))
+    return (
+        _standings(events.select("processed_time", board_entries()), max(TOP_TYPES, TOP_USERS))
+        .where(F.col("rank") <= size)
+        .withColumn("level", level.otherwise(grading.activity_level("event_count")))
+    )
 
 
 def snapshots(events: DataFrame) -> DataFrame:
@@ -83,8 +83,9 @@ def snapshots(events: DataFrame) -> DataFrame:
     A run that saw nothing new stores the same entries again, and so renews them.
     """
     entry = F.struct("rank", F.col("member").alias("event_type"), "event_count")
+    types = events.select("processed_time", *named(board=F.lit("type"), member="event_type"))
     changes = (
-        _standings(events, "event_type", TOP_TYPES)
+        _standings(types, TOP_TYPES)
         .groupBy("run_time")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
@@ -110,9 +111,8 @@ def answer_snapshot_reads(requests: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _standings(events: DataFrame, member: str, size: int) -> DataFrame:
-    gains = count_by(
-        events, *named(since=window_start("processed_time", RUN_INTERVAL), member=member)
-    )
+def _standings(entries: DataFrame, size: int) -> DataFrame:
+    since = window_start("processed_time", RUN_INTERVAL).alias("since")
+    gains = count_by(entries, since, "board", "member")
     seen_at = F.col("since") + RUN_INTERVAL
     return standings_over_time(gains.withColumn("run_time", seen_at), "run_time", size)

@@ -103,6 +103,8 @@ def dated_dir(spark, tmp_path_factory):
         ("publish_keyed_by_user", 3),
         ("range_counts_from_rollup", 1.1),
         ("range_top_types", 1.1),
+        ("scheduled_hot_data_runs", 1),
+        ("session_summaries", 1),
         ("stored_offset_gaps", 1),
         ("top_session_paths", 1),
         ("trailing_period_counts", 1),
