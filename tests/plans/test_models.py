@@ -102,6 +102,14 @@ def test_everyone_is_scored_although_nobody_has_bought_yet(spark, tmp_path):
     assert all(0 < row[3] < 1 for row in result)
 
 
+@pytest.mark.parametrize("weeks", [1, 4])
+def test_training_weeks_bound_the_examples_but_not_the_history(spark, tmp_path, weeks):
+    folder = write_tables(tmp_path, stored_events=[event(time=at(days=-90)), event()])
+    (user,) = purchase_propensity(spark, folder, training_weeks=weeks).collect()
+    # Without a buyer, the score is the smoothed base rate of one example per week.
+    assert (user.history_events, user.score) == (1, pytest.approx(1 / (weeks + 2)))
+
+
 def test_next_events_are_predicted_better_than_by_any_constant(spark, tmp_path, usual_dir):
     result = next_event_prediction(spark, usual_dir, str(tmp_path))
     rows = result.toPandas()
