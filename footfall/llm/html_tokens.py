@@ -23,7 +23,9 @@ _INLINE = set(
 PROSE = _INLINE | set("blockquote h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 CONTAINERS = {"article", "main"}
 _ENDED_BY_SIBLING = {"dd", "dt", "li", "option", "td", "th"}
-_FURNITURE_ELEMENTS = set("aside button dialog footer form menu nav select svg".split())
+_FURNITURE_ELEMENTS = set(
+    "aside audio button canvas dialog footer form menu nav object select svg video".split()
+)
 
 # Words in a class, id or role that mark an element as furniture.
 _FURNITURE_WORDS = set(
@@ -48,6 +50,12 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # A class such as has-sidebar or comments-open says something about an element, not what it is.
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]|[-_](?:open|closed|enabled)$")
 
+# A name such as commentList. Generated names such as bxAdRt have shorter parts and mean nothing.
+_CAMEL_CASE = re.compile(r"(?<![A-Za-z\d])[A-Za-z][a-z]++(?:[A-Z][a-z]{2,}+)++(?![A-Za-z\d])")
+
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces; two characters count as a word.
+_UNSPACED_WORD = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u9fff]{2}")
+
 
 class Token(NamedTuple):
     """A tag, whose `feature` is in angle brackets, or the text between two tags."""
@@ -78,7 +86,7 @@ def tokenize(html: str) -> Iterator[Token]:
         start, end = markup.span() if markup else (len(html), len(html))
         if start > position:
             text = _decoded(html[position:start])
-            yield Token(position, nesting.text_feature(), text, len(text.split()))
+            yield Token(position, nesting.text_feature(), text, _word_count(text))
         position = end
         if not (markup and markup["name"]):
             continue
@@ -132,19 +140,31 @@ class _Nesting:
 
     def _is_furniture(self, name: str, attributes: str) -> bool:
         """Whether an element that is about to open is furniture, or part of some."""
-        values = dict(_ATTRIBUTE.findall(attributes.lower()))
+        values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
         marks = " ".join(values.get(key, "").strip("'\"") for key in ("class", "id", "role"))
-        names = {name, *filterfalse(_STATE_CLASS.search, marks.split())}
+        names = {name, *filterfalse(_STATE_CLASS.search, map(_hyphenated, marks.split()))}
         page_is_a_form = name == "article" and self._counts["form"]
         if name in ("html", "body") or names & _MAIN_NAMES or page_is_a_form:
             return False
         words = set(re.findall("[a-z]+", " ".join(names)))
         is_marked = name in _FURNITURE_ELEMENTS or bool(words & _FURNITURE_WORDS)
-        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+        style = values.get("style", "").replace(" ", "").lower()
+        is_hidden = "hidden" in values or "display:none" in style
         heads_page = "header" in words and not self._in_container()
         return self._open[-1].in_furniture or is_marked or is_hidden or heads_page
 
 
+def _hyphenated(name: str) -> str:
+    """A name in lower case, with hyphens between its words unless they make one, as in sideBar."""
+    if name.lower() not in _FURNITURE_WORDS:
+        name = _CAMEL_CASE.sub(lambda found: re.sub(r"\B(?=[A-Z])", "-", found[0]), name)
+    return name.lower()
+
+
+def _word_count(text: str) -> int:
+    return len(text.split()) + (0 if text.isascii() else len(_UNSPACED_WORD.findall(text)))
+
+
 def _decoded(text: str) -> str:
     """Text with its character references decoded, also numbers too long for Python to read."""
     if "&#" in text:

@@ -6,7 +6,7 @@ that it is not. One scan then finds the stretch of the page with the highest tot
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 
@@ -55,7 +55,8 @@ class ContentModel:
         """The whole blocks that the page's best stretch touches, without furniture among them."""
         tokens = list(tokenize(html))
         block_numbers = list(accumulate(int(token.ends_block) for token in tokens))
-        blocks = {number: [] for number in block_numbers[best_stretch(map(self.score, tokens))]}
+        stretch = _with_headline(tokens, best_stretch(map(self.score, tokens)))
+        blocks = {number: [] for number in block_numbers[stretch]}
         for number, token in zip(block_numbers, tokens):
             if number in blocks and token.feature != FURNITURE:
                 blocks[number].append(token.text)
@@ -131,6 +132,18 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _with_headline(tokens: Sequence[Token], stretch: slice) -> slice:
+    """Start a stretch that has no `h1` at the one from which only layout tags part it, if any."""
+    if all(token.feature != "h1" for token in tokens[stretch]):
+        for place in reversed(range(stretch.start)):
+            token = tokens[place]
+            if token.words and token.feature == "h1":
+                return slice(place, stretch.stop)
+            if token.words or token.feature.strip("<>") in (FURNITURE, *CONTAINERS):
+                break
+    return stretch
+
+
 def _prior(feature: str) -> float:
     name = feature.strip("<>")
     if name == FURNITURE:

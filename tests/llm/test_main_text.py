@@ -43,6 +43,11 @@ def test_no_stretch_scores_more_than_the_one_found(scores):
         f'<body class=sidebar-left><div class="has-sidebar" title="a > b">{ARTICLE}<p hidden>Ho',
         f"<form><nav><a>Never closed</a><MAIN>{ARTICLE}</MAIN></b></div>",
         f"<form><div class=comments-open><article>{ARTICLE}</article><p>{FIRST}</div></form>",
+        f"<div class=sideBar>{FIRST}</div>{ARTICLE}<div class=commentList>{ARTICLE * 2}</div>",
+        f"<div class='hasSidebar sc-bxAdRt'>{ARTICLE}</div><p STYLE='Display: None'>{FIRST}",
+        f"<article><p>{FIRST}</p><video>Your browser cannot play this.</video><p>{SECOND}</p>",
+        f"<div><h1>Site</h1></div><nav><a>Home</a></nav><div><div>{ARTICLE}</div></div>",
+        f"<div><h1>Site</h1></div><article>{ARTICLE}</article>",
     ],
 )
 def test_only_the_article_is_left(page):
@@ -57,6 +62,20 @@ def test_short_blocks_and_links_at_the_ends_of_an_article_stay():
     )
 
 
+def test_a_short_headline_before_layout_tags_stays():
+    page = f"<div><div><h1>News</h1></div>\n<div><div>{ARTICLE}</div></div></div>"
+    assert ContentModel().main_text(page) == f"News\n\n{TEXT}"
+
+
+@pytest.mark.parametrize(
+    "paragraph",
+    ["今天镇上发生了很多事情，人们都在讨论。", "วันนี้มีเรื่องเกิดขึ้นมากมายในเมือง"],
+)
+def test_an_article_without_spaces_outweighs_a_short_notice(paragraph):
+    page = f"<article><p>{paragraph}<p>{paragraph}</article><div>Made by the site's owners</div>"
+    assert ContentModel().main_text(page) == f"{paragraph}\n\n{paragraph}"
+
+
 def test_references_and_white_space_are_normalised():
     page = f"<p> {FIRST}\n\t caf&eacute; &lt;b&gt; &amp;amp; un<b>broken</b><br>&#0000000065; < 1 "
     assert ContentModel().main_text(page) == f"{FIRST} café <b> &amp; unbroken A < 1"
