@@ -1,13 +1,17 @@
-"""Counting the tokens of a SentencePiece BPE model by merging whole batches as arrays.
+"""Counting the tokens of a BPE model by merging whole batches as arrays.
 
 The different pre-tokens of a batch lie end to end in one array of symbols. In each step every one
 of them merges its pair of the lowest rank, the leftmost of equals, and those with nothing left to
-merge leave the array with their count. The tokenizer's library only reads the vocabulary.
+merge leave the array with their count. The tokenizer's library never merges: it reads the
+vocabulary and, for a byte-level model, cuts the texts into pre-tokens.
 """
 
 import heapq
+import json
 import os
 import re
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +20,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from footfall.arguments import ArgumentError
 from footfall.functions.columns import record
@@ -38,60 +44,44 @@ _LONGEST_IN_STEP = 256
 _PROBES = ("", " ", "The  quick\tbrown fox\n", "ﬁ Ⅻ ①② é \U0010ffff\U0010fffe", "<s>12345</s>")
 
 
-class PieceVocabulary:
-    """The merges that BPE pieces allow. Those that make a piece of a higher score come first."""
+class Vocabulary(ABC):
+    """Numbered symbols, the tokens that each of them costs, and the merges between them."""
 
-    def __init__(self, scores: dict[str, float]):
-        """Number the symbols, and tabulate what each costs and what each pair merges into.
-
-        The symbols 1 to 4 stand for all unknown characters of that many bytes.
-        """
-        chars = sorted(set("".join(scores)))
-        numbers = {piece: n for n, piece in enumerate(dict.fromkeys([*chars, *scores]), start=5)}
-        costs = (1 if piece in scores else len(piece.encode()) for piece in numbers)
-        self._costs = np.array([*range(5), *costs])
-        self._chars = pd.Index(np.array(list(map(ord, chars)), np.uint32))
-        ranks = {score: rank for rank, score in enumerate(sorted({*scores.values()}, reverse=True))}
-        merges = [
-            (self._key(numbers[piece[:cut]], numbers[piece[cut:]]), ranks[score], numbers[piece])
-            for piece, score in scores.items()
-            for cut in range(1, len(piece))
-            if piece[:cut] in numbers and piece[cut:] in numbers
-        ]
+    def __init__(self, costs: Sequence[int], merges: Iterable[tuple[int, int, int, int]]):
+        """A merge is its left and right symbol, its rank and the symbol made. None uses 0."""
+        self._costs = np.array(costs)
+        rows = ((self._key(left, right), rank, made) for left, right, rank, made in merges)
         # A pair that is not found gets the place -1, and with it this last row.
-        pairs, self._ranks, self._merged = np.array([*merges, (-1, _NO_MERGE, 0)]).T.copy()
+        pairs, self._ranks, self._merged = np.array([*rows, (-1, _NO_MERGE, 0)]).T.copy()
         self._pairs = pd.Index(pairs)
-        touching = {pair for piece in scores for pair in zip(piece, piece[1:])}
-        self._touching = pd.Index(sorted(self._key(numbers[a], numbers[b]) for a, b in touching))
 
+    @abstractmethod
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text."""
-        pre_tokens, firsts = _pre_tokens(texts)
-        different = pre_tokens.dictionary_encode()
-        counts = self._count_pre_tokens(different.dictionary)[different.indices.to_numpy()]
-        return pa.array(_sums(counts, firsts))
+
+    @abstractmethod
+    def _count_pre_tokens(self, codes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """The tokens of the code points between each two consecutive `firsts`."""
+
+    def _count_texts(self, pre_tokens: pa.Array, firsts: np.ndarray) -> np.ndarray:
+        """The tokens between each two consecutive `firsts`. Equal pre-tokens are merged once."""
+        encoded = pre_tokens.dictionary_encode()
+        different = encoded.dictionary
+        codes = np.frombuffer(utf8_of(different)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        starts = np.append(0, np.cumsum(pc.utf8_length(different).to_numpy()))
+        return _sums(self._count_pre_tokens(codes, starts)[encoded.indices.to_numpy()], firsts)
 
     def _key(self, left: int | np.ndarray, right: int | np.ndarray) -> int | np.ndarray:
         return left * len(self._costs) + right
 
-    def _count_pre_tokens(self, pre_tokens: pa.Array) -> np.ndarray:
-        codes = np.frombuffer(utf8_of(pre_tokens)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-        firsts = np.append(0, np.cumsum(pc.utf8_length(pre_tokens).to_numpy()))
-        known = self._chars.get_indexer(codes)
-        widths = 1 + np.searchsorted([0x80, 0x800, 0x10000], codes, "right")
-        symbols = np.where(known < 0, widths, known + 5)
-        # No merge joins two characters that stand side by side in no piece, so cut there too.
-        opens = np.ones(len(symbols) + 1, bool)
-        opens[1:-1] = self._touching.get_indexer(self._key(symbols[:-1], symbols[1:])) < 0
-        opens[firsts] = True
-        bounds = np.flatnonzero(opens)
-        lengths = np.diff(bounds)
-        short = lengths <= _LONGEST_IN_STEP
+    def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The tokens of each of the sequences that lie end to end in `symbols`."""
+        bounds, short = np.append(0, np.cumsum(lengths)), lengths <= _LONGEST_IN_STEP
         counts = np.zeros(len(lengths), np.int64)
         counts[short] = self._merge_in_step(symbols[np.repeat(short, lengths)], lengths[short])
         for number in np.flatnonzero(~short):
             counts[number] = self._merge_alone(symbols[bounds[number] : bounds[number + 1]])
-        return _sums(counts, np.searchsorted(bounds, firsts))
+        return counts
 
     def _merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The tokens of each sequence, all sequences making one merge per step."""
@@ -137,14 +127,99 @@ class PieceVocabulary:
         return self._costs[symbols].sum()
 
 
-def load_vocabulary(path: str | None = None) -> PieceVocabulary:
-    """Read a SentencePiece BPE model on this machine; by default the one in `TOKENIZER_DIR`.
+class PieceVocabulary(Vocabulary):
+    """The merges that BPE pieces allow. Those that make a piece of a higher score come first."""
+
+    def __init__(self, scores: dict[str, float]):
+        """Number the symbols, and tabulate what each costs and what each pair merges into.
+
+        The symbols 1 to 4 stand for all unknown characters of that many bytes.
+        """
+        chars = sorted(set("".join(scores)))
+        numbers = {piece: n for n, piece in enumerate(dict.fromkeys([*chars, *scores]), start=5)}
+        costs = (1 if piece in scores else len(piece.encode()) for piece in numbers)
+        self._chars = pd.Index(np.array(list(map(ord, chars)), np.uint32))
+        ranks = {score: rank for rank, score in enumerate(sorted({*scores.values()}, reverse=True))}
+        merges = [
+            (numbers[piece[:cut]], numbers[piece[cut:]], ranks[score], numbers[piece])
+            for piece, score in scores.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in numbers and piece[cut:] in numbers
+        ]
+        super().__init__([*range(5), *costs], merges)
+        touching = {pair for piece in scores for pair in zip(piece, piece[1:])}
+        self._touching = pd.Index(sorted(self._key(numbers[a], numbers[b]) for a, b in touching))
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        """The number of tokens of each text. The name of a special token is ordinary text."""
+        return pa.array(self._count_texts(*_pre_tokens(texts)))
 
-    A model without byte fallback, or one that normalises text, is refused.
+    def _count_pre_tokens(self, codes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        known = self._chars.get_indexer(codes)
+        widths = 1 + np.searchsorted([0x80, 0x800, 0x10000], codes, "right")
+        symbols = np.where(known < 0, widths, known + 5)
+        # No merge joins two characters that stand side by side in no piece, so cut there too.
+        opens = np.ones(len(symbols) + 1, bool)
+        opens[1:-1] = self._touching.get_indexer(self._key(symbols[:-1], symbols[1:])) < 0
+        opens[firsts] = True
+        bounds = np.flatnonzero(opens)
+        return _sums(self._merge(symbols, np.diff(bounds)), np.searchsorted(bounds, firsts))
+
+
+class ByteVocabulary(Vocabulary):
+    """A byte-level BPE model in the JSON form of `tokenizers`, which executors need as well."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        """Take the merges in their order. A token's symbol is its id plus one."""
+        description = json.loads(tokenizer.to_str())
+        if not _is_plain_byte_bpe(description):
+            raise ArgumentError("The tokenizer is no plain byte-level BPE model.")
+        model = description["model"]
+        numbers = {token: number + 1 for token, number in model["vocab"].items()}
+        merges = (
+            (numbers[left], numbers[right], rank, numbers[left + right])
+            for rank, (left, right) in enumerate(model["merges"])
+        )
+        super().__init__([0] + [1] * max(numbers.values()), merges)
+        alphabet, word_end = sorted(ByteLevel.alphabet()), model["end_of_word_suffix"] or ""
+        self._alphabet = np.array(list(map(ord, alphabet)), np.uint32)
+        self._inner, self._final = (
+            np.array([numbers[char + suffix] for char in alphabet]) for suffix in ("", word_end)
+        )
+        added = sorted((token["content"] for token in description["added_tokens"]), reverse=True)
+        self._added = re.compile("|".join(map(re.escape, added)) or "(?!)")
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        """The number of tokens of each text. The name of a special token is one token."""
+        parts = list(map(self._added.split, texts.to_pylist()))
+        words = pa.array(map(self._words, parts), pa.large_list(pa.large_string()))
+        counts = self._count_texts(words.values, words.offsets.to_numpy())
+        return pa.array(counts + [len(own) - 1 for own in parts])
+
+    def _words(self, parts: Iterable[str]) -> list[str]:
+        if self._normalizer is not None:
+            parts = map(self._normalizer.normalize_str, parts)
+        return [word for part in parts for word, _ in self._splitter.pre_tokenize_str(part)]
+
+    def _count_pre_tokens(self, codes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        letters, lasts = np.searchsorted(self._alphabet, codes), firsts[1:] - 1
+        symbols = self._inner[letters]
+        symbols[lasts] = self._final[letters[lasts]]
+        return self._merge(symbols, np.diff(firsts))
+
+
+def load_vocabulary(path: str | None = None) -> Vocabulary:
+    """Read a BPE model on this machine; by default `DEFAULT_MODEL` in `TOKENIZER_DIR`.
+
+    A `.json` file must hold a byte-level model. Any other must hold a SentencePiece model that
+    has byte fallback and does not normalise text. Other models are refused.
     """
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ArgumentError("Name a tokenizer model, or set TOKENIZER_DIR.")
     path = path or str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    if path.endswith(".json"):
+        return ByteVocabulary(Tokenizer.from_file(path))
     model = SentencePieceProcessor(model_file=path)
     scores = {
         model.id_to_piece(number).replace(_SPACE_MARK, " "): model.get_score(number)
@@ -159,16 +234,31 @@ def load_vocabulary(path: str | None = None) -> PieceVocabulary:
     return vocabulary
 
 
-def count_tokens(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `n_tokens`: the tokens of the whole `text`, without any token for its begin or end.
 
-    Null and empty texts have none, and the names of special tokens are ordinary text. Every row
-    is counted for itself, and an input column of that name is replaced.
+    Null and empty texts have none, and the names of special tokens count as in the model's own
+    library. Every row is counted for itself, and an input column of that name is replaced.
     """
     counts = map_texts("text", vocabulary.count, "bigint", _CHUNK_BYTES)
     return with_fields(docs, record(n_tokens=counts))
 
 
+def _is_plain_byte_bpe(description: dict) -> bool:
+    """Whether a tokenizer merges bytes and has none of the options that would change a count."""
+    model, splitter = description["model"], description["pre_tokenizer"] or {}
+    steps = splitter.get("pretokenizers") or [splitter]
+    if model["type"] != "BPE" or steps[-1].get("type") != "ByteLevel":
+        return False
+    suffixes = ("", model["end_of_word_suffix"] or "")
+    flags = ["lstrip", "rstrip", "single_word"] + ["normalized"] * bool(description["normalizer"])
+    return (
+        all(char + suffix in model["vocab"] for char in ByteLevel.alphabet() for suffix in suffixes)
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+        and not any(token[flag] for token in description["added_tokens"] for flag in flags)
+    )
+
+
 def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words with the spaces before them, and the number of each text's first and of the end.
 

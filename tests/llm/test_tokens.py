@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer, models
 
 from footfall.arguments import ArgumentError
 from footfall.llm import tokens
@@ -21,6 +22,7 @@ from tests.llm.support import by_id, documents
 from tests.support.rows import read_rows
 
 PARTS = [*" ▁\n\r;a=-é語\0", "  ", "the", "ing", "<s>", "<0x41>"]
+BYTE_PARTS = [*PARTS, "<|endoftext|>", "<|startoftext|>", "'s", "The", "12", "e\u0301"]
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +35,18 @@ def library():
     return SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
 
 
+@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
+def byte_model(request):
+    """A model's path and vocabulary, and a function that counts texts with its own library."""
+    path = str(Path(os.environ["TOKENIZER_DIR"], request.param))
+    tokenizer = Tokenizer.from_file(path)
+
+    def library_counts(texts):
+        return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
+
+    return path, load_vocabulary(path), library_counts
+
+
 def assert_counted_alike(vocabulary, library, texts):
     assert vocabulary.count(pa.array(texts)).to_pylist() == list(map(len, library.encode(texts)))
 
@@ -69,6 +83,30 @@ def test_every_document_is_counted_whole(spark, library, usual_dir, tmp_path):
     ]
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text() | st.lists(st.sampled_from(BYTE_PARTS)).map("".join), min_size=1))
+def test_byte_level_models_count_as_their_library_does(byte_model, texts):
+    _, vocabulary, library_counts = byte_model
+    assert vocabulary.count(pa.array(texts)).to_pylist() == library_counts(texts)
+
+
+def test_byte_level_models_count_whole_documents(spark, byte_model, data_root, tmp_path):
+    path, _, library_counts = byte_model
+    rows = read_rows(str(data_root / "sf0.001"), "documents")
+    texts = [None, "", "a" * 20_000, "語" * 5000, *(row["text"] for row in rows)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    counted = by_id(document_token_counts(spark, str(tmp_path), path))
+    assert [row.n_tokens for row in counted] == library_counts(texts)
+
+
+@pytest.mark.parametrize("model", [models.BPE(), models.WordPiece()])
+def test_other_kinds_of_tokenizer_are_refused(tmp_path, model):
+    path = str(tmp_path / "other.json")
+    Tokenizer(model).save(path)
+    with pytest.raises(ArgumentError, match="byte-level"):
+        load_vocabulary(path)
+
+
 def test_executors_can_count_without_having_the_library(vocabulary):
     script = "import pickle, sys; sys.modules['footfall'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps(vocabulary.count)
