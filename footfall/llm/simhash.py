@@ -44,7 +44,7 @@ class Tiling:
     """How many fingerprints make a tile, and a pool. These affect only speed and memory."""
 
     tile_rows: int = 2**14
-    pool_rows: int = 2**16
+    pool_rows: int = 2**13
 
     def __post_init__(self):
         require_positive(tile_rows=self.tile_rows, pool_rows=self.pool_rows)
@@ -170,25 +170,26 @@ def _tiles(fingerprints: DataFrame, radius: int, tiling: Tiling) -> DataFrame:
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, columns in zip(batch["visitor"], batch["tile"]):
-            nodes, roots = _forest(rows.values.to_numpy(), columns.values.to_numpy(), radius)
-            linked = nodes != roots
-            if linked.any():
-                yield pa.record_batch({"source": nodes[linked], "target": roots[linked]})
+    for batch in filter(len, batches):
+        forests = [
+            _forest(rows.values.to_numpy(), columns.values.to_numpy(), radius)
+            for rows, columns in zip(batch["visitor"], batch["tile"])
+        ]
+        yield pa.record_batch(list(map(np.concatenate, zip(*forests))), ["source", "target"])
 
 
 def _forest(rows: np.ndarray, columns: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """The fingerprints of two tiles, each with the least one to which close pairs connect it."""
-    nodes, numbers = np.unique(np.concatenate([rows, columns]), return_inverse=True)
+    """Both ends of the fewest links that connect what the close pairs of two tiles connect."""
+    nodes = rows if np.array_equal(rows, columns) else np.concatenate([rows, columns])
     roots = np.arange(len(nodes))
     step = max(1, _PAIRS_AT_ONCE // len(columns))
     for start in range(0, len(rows), step):
-        differences = (rows[start : start + step, None] ^ columns).view(np.uint64)
-        close = np.flatnonzero(np.bitwise_count(differences) <= radius)
-        row, column = np.divmod(close, len(columns))
-        roots = _united(roots, numbers[start + row], numbers[len(rows) + column])
-    return nodes, nodes[roots]
+        distances = np.bitwise_count((rows[start : start + step, None] ^ columns).view(np.uint64))
+        if distances.min() <= radius:
+            row, column = np.divmod(np.flatnonzero(distances <= radius), len(columns))
+            roots = _united(roots, start + row, len(nodes) - len(columns) + column)
+    linked = nodes != nodes[roots]
+    return nodes[linked], nodes[roots[linked]]
 
 
 def _united(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:

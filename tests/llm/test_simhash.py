@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -68,6 +69,17 @@ def test_a_crowd_of_near_copies_gives_links_in_proportion(spark):
     assert spanning_links(table(spark, "fingerprint bigint", crowd), 4).count() == len(crowd) - 1
 
 
+def test_the_usual_pools_lose_no_pair_among_many_fingerprints(spark):
+    chance, count = random.Random(17), 100_000
+    assert len(_pool_masks(count, 4, Tiling().pool_rows)) > 1
+    prints = [chance.getrandbits(64) for _ in range(count)]
+    flips = (sum(1 << bit for bit in chance.sample(range(64), 1 + n % 5)) for n in range(5000))
+    pairs = [(bits - 2**63, (bits ^ flip) - 2**63) for bits, flip in zip(prints, flips)]
+    rows = [bits - 2**63 for bits in prints] + [copy for _, copy in pairs]
+    links = values(spanning_links(spark.createDataFrame(pa.table({"fingerprint": rows})), 4))
+    assert set(map(frozenset, links)) == {frozenset(pair) for pair in pairs if distance(*pair) <= 4}
+
+
 def test_pools_are_used_only_where_they_save_comparisons():
     counts = [len(_pool_masks(count, 4, 2**16)) for count in (0, 10**5, 10**8, 3 * 10**10)]
     assert counts == [1, 1, 5, 15]
