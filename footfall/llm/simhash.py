@@ -1,13 +1,13 @@
 """Near-duplicate detection by SimHash (Charikar, STOC 2002), with an exact comparison in tiles.
 
-The different fingerprints are packed into tiles of one population count. Two tiles are compared
-by exclusive-or and bit counts, unless their population counts differ by more than the radius: no
-fingerprints of such tiles can be within it. Each comparison passes on only a spanning forest of
-its links, so a group of near copies never turns into all its pairs.
-
-Comparing all tiles takes quadratic time. Where that would cost more than the alternative, the
-fingerprints are first dealt into smaller pools, several times over, in such a way that every close
-pair meets in one of them (Manku, Jain and Das Sarma, WWW 2007). The result is the same.
+The different fingerprints are put into buckets by their bits under each of several masks, in such a
+way that every close pair meets in a bucket (Manku, Jain and Das Sarma, WWW 2007). Buckets travel
+together in pools. A pool is one tile, or if it is crowded, several tiles for each population count.
+
+Tiles are compared by exclusive-or and bit counts, leaving out the stretches that lie in different
+buckets or whose population counts differ by more than the radius: those cannot be within it. Each
+comparison passes on only a spanning forest of its links, so a group of near copies never turns into
+all its pairs.
 """
 
 import math
@@ -18,7 +18,7 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -119,8 +119,10 @@ def spanning_links(fingerprints: DataFrame, radius: int, tiling: Tiling = Tiling
         .select("pool", "ones", "own", "visitor", F.explode("shards").alias("shard"))
         .where(F.col("own") <= F.struct(*_TILE))
     )
-    pairs = spread(visits, *_TILE).join(never_broadcast(tiles), _TILE).select("visitor", "tile")
-    return pairs.mapInArrow(partial(_compare_tiles, radius=radius), "source bigint, target bigint")
+    pairs = spread(visits, *_TILE).join(never_broadcast(tiles), _TILE)
+    return pairs.select("mask", "visitor", "tile").mapInArrow(
+        partial(_compare_tiles, radius=radius), "source bigint, target bigint"
+    )
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -138,60 +140,94 @@ def _pool_masks(count: int, radius: int, pool_rows: int) -> list[int]:
     """The cheapest set of bit masks such that any close pair agrees under one of them.
 
     Of `radius + spare` blocks of bits, a close pair agrees in at least `spare`. With none to
-    spare, the only mask is empty and there is one pool.
+    spare, the only mask is empty and all pairs meet. That takes quadratic time, so it is only for
+    what fits into one pool, or for a radius so wide that single blocks would save nothing.
     """
 
-    def partners(spare: int) -> float:
+    def partners(spare: int, at_least: int = 0) -> float:
         masked_bits = 64 * spare / max(radius + spare, 1)
-        return math.comb(radius + spare, spare) * min(count, max(pool_rows, count / 2**masked_bits))
+        return math.comb(radius + spare, spare) * max(at_least, count / 2**masked_bits)
 
-    spare = min(range(4), key=partners)
+    fewest = 1 if count > pool_rows and partners(1) < partners(0) else 0
+    spare = min(range(fewest, 4), key=partial(partners, at_least=pool_rows))
     blocks = [sum(1 << bit for bit in range(n, 64, radius + spare)) for n in range(radius + spare)]
     masks = np.array([sum(chosen) for chosen in combinations(blocks, spare)], np.uint64)
     return masks.view(np.int64).tolist()
 
 
 def _tiles(fingerprints: DataFrame, radius: int, tiling: Tiling) -> DataFrame:
-    """The fingerprints of each `pool` with so many `ones`, as one `tile` or several by `shard`."""
+    """Each `pool` of a `mask` as one `tile`, or if it is crowded, as several by `ones` and `shard`.
+
+    Both are 0 for a pool that is one tile.
+    """
     count = fingerprints.count()
     masks = F.lit(_pool_masks(count, radius, tiling.pool_rows)).cast("array<bigint>")
     masked = F.col("fingerprint").bitwiseAND(F.col("mask"))
     number = F.pmod(F.xxhash64("mask", masked), 1 + count // tiling.pool_rows)
-    placed = fingerprints.withColumn("mask", F.explode(masks)).select(
-        "fingerprint", *named(pool=F.xxhash64("mask", number), ones=F.bit_count("fingerprint"))
+    placed = fingerprints.withColumn("mask", F.explode(masks)).withColumns(
+        {"pool": F.xxhash64("mask", number), "ones": F.bit_count("fingerprint")}
+    )
+    crowded = checkpointed(
+        placed.groupBy("pool", "ones")
+        .count()
+        .withColumn("in_pool", F.sum("count").over(Window.partitionBy("pool")))
+        .where(F.col("in_pool") > tiling.tile_rows)
+        .select("pool", "ones", F.ceil(F.col("count") / tiling.tile_rows).alias("shards"))
     )
-    shards = F.ceil(F.count("*") / tiling.tile_rows).alias("shards")
-    sizes = checkpointed(placed.groupBy("pool", "ones").agg(shards))
-    return (
-        lookup_join(placed, sizes, ["pool", "ones"], ["fingerprint"])
-        .groupBy("pool", "ones", F.pmod(F.xxhash64("fingerprint"), "shards").alias("shard"))
-        .agg(F.collect_list("fingerprint").alias("tile"))
+    if crowded.isEmpty():
+        placed = placed.withColumn("shards", F.lit(None).cast("bigint"))
+    else:
+        placed = lookup_join(placed, crowded, ["pool", "ones"], ["fingerprint"], "left")
+    ones = F.when(F.col("shards").isNotNull(), F.col("ones")).otherwise(0)
+    shard = F.zeroifnull(F.pmod(F.xxhash64("fingerprint"), "shards"))
+    return placed.groupBy("mask", "pool", *named(ones=ones, shard=shard)).agg(
+        F.collect_list("fingerprint").alias("tile")
     )
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         forests = [
-            _forest(rows.values.to_numpy(), columns.values.to_numpy(), radius)
-            for rows, columns in zip(batch["visitor"], batch["tile"])
+            _forest(rows.values.to_numpy(), columns.values.to_numpy(), mask.as_py(), radius)
+            for mask, rows, columns in zip(batch["mask"], batch["visitor"], batch["tile"])
         ]
         yield pa.record_batch(list(map(np.concatenate, zip(*forests))), ["source", "target"])
 
 
-def _forest(rows: np.ndarray, columns: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Both ends of the fewest links that connect what the close pairs of two tiles connect."""
+def _forest(
+    rows: np.ndarray, columns: np.ndarray, mask: int, radius: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of a forest of links that connects the close pairs in the buckets of two tiles."""
     nodes = rows if np.array_equal(rows, columns) else np.concatenate([rows, columns])
-    roots = np.arange(len(nodes))
-    step = max(1, _PAIRS_AT_ONCE // len(columns))
-    for start in range(0, len(rows), step):
-        distances = np.bitwise_count((rows[start : start + step, None] ^ columns).view(np.uint64))
-        if distances.min() <= radius:
-            row, column = np.divmod(np.flatnonzero(distances <= radius), len(columns))
-            roots = _united(roots, start + row, len(nodes) - len(columns) + column)
+    bits, roots = nodes.view(np.uint64), np.arange(len(nodes))
+    # Buckets lie further apart than a population count plus the radius can reach.
+    places = 128 * np.unique(nodes & mask, return_inverse=True)[1] + np.bitwise_count(bits)
+    for own, others in _stretches(places, len(rows), radius):
+        close = np.flatnonzero(np.bitwise_count(bits[own, None] ^ bits[others]) <= radius)
+        row, column = np.divmod(close, len(others))
+        roots = _united(roots, own[row], others[column])
     linked = nodes != nodes[roots]
     return nodes[linked], nodes[roots[linked]]
 
 
+def _stretches(
+    places: np.ndarray, split: int, radius: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of the nodes before `split`, each with the nodes after it whose places are in reach.
+
+    If there are none after it, the nodes meet each other.
+    """
+    rows, alone = np.argsort(places[:split]), split == len(places)
+    columns = rows if alone else split + np.argsort(places[split:])
+    own, others = places[rows], places[columns]
+    firsts = np.arange(split) if alone else np.searchsorted(others, own - radius)
+    ends = np.searchsorted(others, own + radius, "right")
+    step = max(1, _PAIRS_AT_ONCE // ((ends - firsts).max() + math.isqrt(_PAIRS_AT_ONCE)))
+    for start in range(0, split, step):
+        run = slice(start, start + step)
+        yield rows[run], columns[firsts[start] : ends[run][-1]]
+
+
 def _united(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Each node's root once the given pairs of nodes are connected."""
     while (apart := roots[ones] != roots[others]).any():

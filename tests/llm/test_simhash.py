@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 from footfall.llm.jobs import near_duplicate_groups
 from footfall.llm.simhash import Tiling, _pool_masks, drop_near_duplicates, simhash, spanning_links
 from tests.llm.support import ascii_lower, by_id, documents, sentence, spaced_words
+from tests.support.costs import measured
 from tests.support.rows import read_rows, table, values
 
 
@@ -80,9 +81,29 @@ def test_the_usual_pools_lose_no_pair_among_many_fingerprints(spark):
     assert set(map(frozenset, links)) == {frozenset(pair) for pair in pairs if distance(*pair) <= 4}
 
 
+def test_five_times_the_fingerprints_make_at_most_five_times_the_rows(spark):
+    def rows_made(count):
+        with measured(spark) as cost:
+            spanning_links(spark.range(count).selectExpr("xxhash64(id) AS fingerprint"), 4).count()
+        return cost.most_rows_made
+
+    assert 100_000 <= rows_made(100_000) <= 5 * rows_made(20_000)
+
+
+def test_crowded_pools_beside_usual_ones_lose_no_link(spark):
+    chance = random.Random(19)
+    prints = {chance.getrandbits(64) - 2**63 for _ in range(1000)}
+    prints |= {bits ^ 15 << chance.randrange(60) for bits in sorted(prints)[::4]}
+    prints |= {chance.getrandbits(64) & 0x6318C6318C6318C6 for _ in range(1500)}
+    rows = table(spark, "fingerprint bigint", zip(prints))
+    links = values(spanning_links(rows, 4, Tiling(1200, 800)))
+    close = [(one, other) for one in prints for other in prints if distance(one, other) <= 4]
+    assert components(prints, links) == components(prints, close)
+
+
 def test_pools_are_used_only_where_they_save_comparisons():
     counts = [len(_pool_masks(count, 4, 2**16)) for count in (0, 10**5, 10**8, 3 * 10**10)]
-    assert counts == [1, 1, 5, 15]
+    assert counts == [1, 5, 5, 15]
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -2,6 +2,7 @@
 
 import json
 import tempfile
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +10,10 @@ from types import SimpleNamespace
 
 @contextmanager
 def measured(spark):
-    """After this context, its value has the `rows_read`, `rows_shuffled` and `plans` within it."""
+    """After this context, its value has the `rows_read`, `rows_shuffled` and `plans` within it.
+
+    `most_rows_made` is the largest output of any one step of those plans.
+    """
     cost = SimpleNamespace()
     with tempfile.TemporaryDirectory() as folder:
         with _logging_events(spark, Path(folder)):
@@ -20,6 +24,12 @@ def measured(spark):
     written = (task["Shuffle Write Metrics"] for task in tasks)
     cost.rows_shuffled = sum(metrics["Shuffle Records Written"] for metrics in written)
     cost.plans = "\n".join(event.get("physicalPlanDescription", "") for event in events)
+    made = Counter()
+    for event in events:
+        for metric in event.get("Task Info", {}).get("Accumulables", []):
+            if metric.get("Name") == "number of output rows":
+                made[metric["ID"]] += int(metric["Update"])
+    cost.most_rows_made = max(made.values(), default=0)
 
 
 @contextmanager
