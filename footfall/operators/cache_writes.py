@@ -41,14 +41,19 @@ def list_writes(lists: DataFrame) -> DataFrame:
     return lists.select(*named(key=key, commands=commands), "expires_at")
 
 
-def cache_contents(writes: DataFrame) -> DataFrame:
+def cache_contents(writes: DataFrame, lists: DataFrame | None = None) -> DataFrame:
     """What the cache holds once it has run the writes in the order of their `batch_id`.
 
     One row per `cache_key` and `member`: a counter with its count as `amount`, or the id of a list
     entry with its place. Keys are left out that expired before the latest write to any list.
+
+    If the writes to lists are stored apart from those to counters, pass them as `lists`. Otherwise
+    all `writes` have to be read for each kind.
     """
-    is_list = F.col("commands")[0][0] == "DEL"
-    lists, counters = writes.where(is_list), writes.where(~is_list)
+    counters = writes
+    if lists is None:
+        is_list = F.col("commands")[0][0] == "DEL"
+        lists, counters = writes.where(is_list), writes.where(~is_list)
     now = lists.agg(F.max("expires_at") - LIFETIME).first()[0]
     last = named(commands=F.max_by("commands", "batch_id"), expires_at=F.max("expires_at"))
 

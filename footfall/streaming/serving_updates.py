@@ -68,7 +68,7 @@ def stream_serving_updates(
         start(changed_counters, counters.send, folder, "served_counters", pace),
         start(changed_lists(events), send_lists, folder, "served_lists", pace),
     )
-    return cache_contents(counters.delivered().unionByName(lists.delivered()))
+    return cache_contents(counters.delivered(), lists.delivered())
 
 
 class Channel:

@@ -14,6 +14,7 @@ from footfall.session import ship_with_tasks
 from footfall.sources.serving import Cache, Database, Delivery
 from footfall.streaming.serving_updates import stream_serving_updates
 from tests.support import stores
+from tests.support.costs import measured
 from tests.support.rows import at, event, events_frame, values, write_tables
 
 QUICK = Delivery(connections=1, batch_size=2, attempts=3, first_pause_seconds=0)
@@ -123,3 +124,20 @@ def test_the_stream_sends_only_changes_and_outlasts_an_outage(
     ]
     assert values(spark.read.parquet(f"{out}/database/events"), "id") == list(zip([1, 2, 3, 5, 6]))
     assert values(spark.read.parquet(f"{out}/overlong_events"), "id") == [(4,)]
+
+
+def test_the_delivered_counters_are_read_back_once(spark, data, out):
+    stream_serving_updates(spark, write_tables(data, stored_events=EVENTS), out)
+    counters, lists = (
+        spark.read.parquet(f"{out}/cache/{name}").count() for name in ("counters", "recent_lists")
+    )
+    with measured(spark) as cost:
+        stream_serving_updates(spark, data, out).collect()
+    assert cost.rows_read <= counters + 2 * lists
+
+
+@pytest.mark.parametrize("rows", [[], [*EVENTS, *EVENTS, event("", None, id=5)]])
+def test_counters_and_lists_read_back_alike_apart_and_mixed(spark, data, out, rows):
+    cache = stream_serving_updates(spark, write_tables(data, stored_events=rows), out)
+    mixed = spark.read.parquet(f"{out}/cache", recursiveFileLookup=True)
+    assert values(cache) == values(cache_contents(mixed))
