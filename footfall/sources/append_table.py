@@ -75,6 +75,31 @@ class AppendTable:
             self._folder.move(staging, f"load={load}")
         self._folder.release(staging)
 
+    def append_except(
+        self, load: str | int, rows: DataFrame, is_unfit: Column, unfit: "AppendTable"
+    ) -> None:
+        """Like `append` without partitions, but rows for which `is_unfit` holds go to `unfit`.
+
+        One pass writes both kinds to a hidden folder. The fit rows are moved into place, and the
+        others are copied, since their table may lie on another file system.
+        """
+        is_unfit = is_unfit.eqNullSafe(True)
+        parts, unfit_rows = f"_parts/{load}", rows.where(is_unfit)
+        fit_part = f"{parts}/unfit=false"
+        if self.note(load) is None:
+            writer = rows.select(*self.schema.names, is_unfit.alias("unfit")).write
+            writer.options(partitionOverwriteMode="static", **self._options).mode("overwrite")
+            writer.format(self._format).partitionBy("unfit").save(self._folder.claim(parts))
+            unfit_rows = self._read_folders([f"{parts}/unfit=true"])
+            if self._folder.exists(fit_part):
+                self._folder.write_marker(f"_loads/{load}", {"partitions": []})
+        if self._folder.exists(fit_part):
+            self._folder.move(fit_part, f"load={load}")
+        else:
+            self.append(load, empty_table(self._spark, self.schema))
+        unfit.append(load, unfit_rows)
+        self._folder.release(parts)
+
     def _read_folders(self, names: Iterable[str], loads: Column | None = None) -> DataFrame:
         paths = [self._folder / name for name in names if self._folder.exists(name)]
         if not paths:

@@ -2,7 +2,7 @@
 
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,9 +50,9 @@ def stream_serving_updates(
     overlong = AppendTable(spark, f"{folder}/overlong_events", STORED_EVENTS)
 
     def send_events(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            rows.send(batch.where(~is_overlong()), batch_id)
-            overlong.append(batch_id, batch.where(is_overlong()))
+        # Unless it may open more files than there are kinds of events, a task sorts them by kind.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", "3")
+        rows.send_except(batch, batch_id, is_overlong(), overlong)
 
     def send_lists(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
@@ -93,15 +93,29 @@ class Channel:
         """Deliver one batch, and return once the store has confirmed all of it."""
         if self._record.note(batch_id) is not None:
             advance_state(rows)
-        self._record.append(batch_id, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        if self._store:
-            recorded = self._record.read(batch_id).drop("batch_id")
-            self._delivery.deliver(recorded, self._store).count()
+        self._record.append(batch_id, _with_batch_id(rows, batch_id))
+        self._forward(batch_id)
+
+    def send_except(
+        self, rows: DataFrame, batch_id: int, is_unfit: Column, unfit: AppendTable
+    ) -> None:
+        """Like `send` for a stream without state, but set the unfit rows aside in `unfit`."""
+        self._record.append_except(batch_id, _with_batch_id(rows, batch_id), is_unfit, unfit)
+        self._forward(batch_id)
 
     def delivered(self) -> DataFrame:
         """Everything that was delivered, with its `batch_id`."""
         return self._record.read()
 
+    def _forward(self, batch_id: int) -> None:
+        if self._store:
+            recorded = self._record.read(batch_id).drop("batch_id")
+            self._delivery.deliver(recorded, self._store).count()
+
+
+def _with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
 
 def _store_at(location: str) -> Store | None:
     scheme = urlsplit(location).scheme

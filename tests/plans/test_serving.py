@@ -1,6 +1,7 @@
 """Delivery to the database and the cache."""
 
 import json
+import re
 from datetime import UTC
 from functools import partial
 
@@ -141,3 +142,13 @@ def test_counters_and_lists_read_back_alike_apart_and_mixed(spark, data, out, ro
     cache = stream_serving_updates(spark, write_tables(data, stored_events=rows), out)
     mixed = spark.read.parquet(f"{out}/cache", recursiveFileLookup=True)
     assert values(cache) == values(cache_contents(mixed))
+
+
+def test_overlong_events_are_set_aside_without_caching_or_sorting_the_batch(spark, data, out):
+    with measured(spark) as cost:
+        stream_serving_updates(spark, write_tables(data, stored_events=EVENTS * 2), out)
+    assert not re.search(r"InMemoryTableScan .*device_info|Sort \[unfit", cost.plans)
+    delivered = spark.read.parquet(f"{out}/database/events")
+    assert values(delivered, "id") == list(zip([1, 1, 2, 2, 3, 3]))
+    overlong = spark.read.parquet(f"{out}/overlong_events")
+    assert values(overlong, "id", "device_info") == [(4, "x" * 256)] * 2

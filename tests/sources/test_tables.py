@@ -151,3 +151,28 @@ def test_json_files_hold_one_event_or_an_array(spark, tmp_path):
     (tmp_path / "many.json").write_text(f" [{sent % 'bob'}, {sent % ''}, {sent % 'cyd'}]")
     accepted = accepted_events(decode_requests(read_json_requests(spark.read, str(tmp_path))))
     assert values(accepted, "user_id", "event_pos") == [("ann", 0), ("bob", 0), ("cyd", 2)]
+
+
+def append_except_negative(spark, folder, rows):
+    """Append load 0 as a newly started process would, and return what the two tables hold."""
+    fit, unfit = (AppendTable(spark, str(folder / name), PAIR) for name in ("fit", "unfit"))
+    fit.append_except(0, pairs(spark, *rows), F.col("value") < 0, unfit)
+    return [values(spark.read.parquet(one.path), *PAIR.names) for one in (fit, unfit)]
+
+
+@pytest.mark.parametrize("fit", [[], [(None, None), ("a", 1), ("a", 1)]])
+@pytest.mark.parametrize("unfit", [[], [("", -1), ("", -1)]])
+def test_each_row_goes_to_one_of_two_tables(spark, tmp_path, fit, unfit):
+    assert append_except_negative(spark, tmp_path, fit + unfit) == [fit, unfit]
+    written = data_files(tmp_path)
+    assert append_except_negative(spark, tmp_path, fit + unfit) == [fit, unfit]
+    assert data_files(tmp_path) == written
+    assert all(path.parent.name == "load=0" for path in written)
+
+
+@pytest.mark.parametrize("moves", range(4))
+def test_an_interrupted_append_to_two_tables_is_finished_by_its_repeat(spark, tmp_path, moves):
+    rows = [("a", 1), ("b", -1)]
+    with crash_in(storage.Folder, "move", moves), pytest.raises(Crash):
+        append_except_negative(spark, tmp_path, rows)
+    assert append_except_negative(spark, tmp_path, rows) == [rows[:1], rows[1:]]
