maintain_recent_lists: take a list's removals from its own row

Symptom: Every batch went over its changed lists seven times and shuffled the key of each live entry, even when nothing was stored that could be removed.
Evidence: Two set differences, for entries and for heads, made 2 sort-merge joins and 6 of the 9 exchanges on 698,004 events. The events themselves are read only once.
Fix: A changed list holds its old and new ids, so array_except gives what it lost. Only the lists due to expire are joined, by user, to those just renewed, and the first batch looks for no removals.
Effect: at 1 GB of input CPU 1001 -> 731 s, shuffle 0.64 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 1.49 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3523 -> 3352 s, shuffle 3.83 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 23.18 -> 9.01 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 978 -> 757 s, shuffle 0.54 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 1.32 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -93,15 +93,12 @@ class RecentLists:
         with cached(changed):
             before, horizon = self._advance(changed, batch_id)
             listed = F.when(F.col("old_head") >= before, F.col("old_ids")).otherwise(F.array())
-            changed = changed.withColumn("old_ids", listed)
-            alive = changed.where(F.col("head") >= horizon)
-            replaced = changed.where(F.size("old_ids") > 0).select(
-                "user_id", *named(head="old_head", ids="old_ids")
-            )
-            ended = stacked(replaced, self._heads.before(batch_id, _expiring(before, horizon)))
-            gone = _entry_keys(ended).subtract(_entry_keys(alive))
+            alive = changed.withColumn("old_ids", listed).where(F.col("head") >= horizon)
+            gone = old_heads = None
+            if batch_id:
+                due = self._heads.before(batch_id, _expiring(before, horizon))
+                gone, old_heads = _outdated_keys(alive, due, horizon)
             self._entries.upsert(batch_id, _added_entries(alive), gone)
-            old_heads = ended.select("head", "user_id").subtract(alive.select("head", "user_id"))
             self._heads.upsert(batch_id, alive, old_heads)
 
     def _advance(self, changed: DataFrame, batch_id: int) -> tuple[int, int]:
@@ -120,8 +117,24 @@ def _expiring(before: int, horizon: int) -> Column:
     return (F.col("head") >= before) & (F.col("head") < horizon)
 
 
+def _outdated_keys(alive: DataFrame, due: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame]:
+    """The keys of the stored entries, and of the stored heads, that a batch removes.
+
+    A changed list that is `alive` tells by its own row what it has lost. A list that is `due` to
+    expire loses all its entries, unless the batch has renewed it.
+    """
+    replaced = alive.where(F.size("old_ids") > 0)
+    was_due = F.col("old_head") < horizon
+    renewed = replaced.where(was_due).select(F.col("user_id").alias("renewed"))
+    expired = due.join(renewed, F.col("user_id").eqNullSafe(F.col("renewed")), "left_anti")
+    lost = replaced.select("user_id", F.array_except("old_ids", "ids").alias("ids"))
+    moved = replaced.where(~was_due & (F.col("old_head") != F.col("head")))
+    old_heads = moved.select("user_id", F.col("old_head").alias("head"))
+    return _entry_keys(stacked(lost, expired)), stacked(old_heads, due)
+
+
 def _entry_keys(lists: DataFrame) -> DataFrame:
-    return lists.select("user_id", F.explode("ids").alias("id"))
+    return lists.select("user_id", F.explode(F.array_distinct("ids")).alias("id"))
 
 
 def _added_entries(lists: DataFrame) -> DataFrame:
