collect_store_query_end_to_end: cache raw text only for rejects

Symptom: The consumer cached every event twice, as raw message and as decoded columns, and goes over that cache eight times a batch.
Evidence: Each of those passes took in 83 MB of cached blocks for 156,005 records, though only the quarantine uses the raw text. Requests, topic files and event table are each read once in a first batch.
Fix: The consumer keeps msg_value only for rejected records before it caches the batch. The other jobs that use the consumer share the change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 663 -> 740 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 10.80 -> 7.13 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 147 -> 147 MB; at 6 GB of input CPU 1966 -> 1537 s, shuffle 5.44 -> 5.44 GB, spill 1.02 -> 0.11 GB, read 65.66 -> 43.40 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 554 -> 738 MB; with hot keys, at 1 GB of input CPU 666 -> 611 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 10.82 -> 7.14 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 147 -> 147 MB.

@@ -124,8 +124,13 @@ class Consumer:
 
     @contextmanager
     def new_records(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """The batch's new records, decoded. They count as seen once the block has succeeded."""
-        with cached(decode_records(self._not_inherited(batch, batch_id))) as records:
+        """The batch's new records, decoded. They count as seen once the block has succeeded.
+
+        Only rejected records keep their `msg_value`, so that no event is cached in two forms.
+        """
+        decoded = decode_records(self._not_inherited(batch, batch_id))
+        rejected_text = F.when(F.col("outcome") == REJECTED, F.col("msg_value"))
+        with cached(decoded.withColumn("msg_value", rejected_text)) as records:
             yield records
             self._seen.record(records, batch_id)
 

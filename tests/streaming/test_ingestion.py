@@ -39,6 +39,7 @@ from tests.support.rows import (
     at,
     data_files,
     event,
+    frame,
     log_record,
     request,
     values,
@@ -151,6 +152,26 @@ def test_the_consumer_survives_a_crash_within_a_batch(spark, data, out, step):
     assert values(quarantined, "offset_no", "errors") == [(2, [("event", "Malformed")])]
 
 
+def test_only_rejected_records_are_cached_with_their_text(spark, out):
+    batch = frame(spark, "topic_records", [log_record(0, wire()), log_record(1, "[]")])
+    with Consumer(spark, out).new_records(batch, 0) as records:
+        assert values(records, "outcome", "msg_value") == [("rejected", "[]"), ("stored", None)]
+
+
+def test_odd_records_are_stored_dropped_or_quarantined_as_they_came(spark, data, out):
+    # The broken messages are made up for the test.
+    nameless = json.dumps(wire(userId=None))
+    texts = [wire(), None, "", "null", "{cut off", nameless]
+    records = [log_record(*placed) for placed in [*enumerate(texts), (0, "[]"), (None, wire())]]
+    stored = consume_to_event_table(spark, write_tables(data, topic_records=records * 2), out)
+    assert values(stored, "offset_no", "user_id") == [(None, "ann"), (0, "ann")]
+    assert values(spark.read.parquet(f"{out}/quarantined_records"), "offset_no", "msg_value") == [
+        (0, "[]"),
+        (4, "{cut off"),
+        (5, nameless),
+    ]
+
+
 def test_a_following_consumer_stores_what_arrives_while_it_runs(spark, data, out):
     write_tables(data, topic_records=[log_record(0, wire())])
     consumer, pace = Consumer(spark, out), Pace(follow=True, flush_seconds=1)
